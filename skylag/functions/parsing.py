@@ -7,7 +7,7 @@ MINUTES_PER_DAY = 24 * 60
 
 _DELAY = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_CLOCK = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
+_CLOCK_DIGITS = r"\A[0-9]++\z"
 
 
 def parse_delay(text: Column) -> Column:
@@ -23,7 +23,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_clock(text: Column) -> Column:
     """Minutes since midnight from `HHmm`. Leading zeros may be missing; seconds are ignored."""
-    trimmed = F.trim(text)
-    digits = F.lpad(trimmed, 4, "0")
-    minutes = digits.substr(1, 2).cast("int") * 60 + digits.substr(3, 2).cast("int")
-    return F.when((trimmed != "") & digits.rlike(_CLOCK), minutes)
+    digits = F.trim(text).substr(1, 4)
+    number = F.when(digits.rlike(_CLOCK_DIGITS), digits.cast("int"))
+    hour, minute = (number / 100).cast("int"), number % 100
+    return F.when((hour < 24) & (minute < 60), hour * 60 + minute)

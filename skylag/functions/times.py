@@ -1,6 +1,6 @@
 """Date and time arithmetic that never passes through the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def interval_start(moment: Column, seconds: int) -> Column:
     return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
 
 
+def calendar_day(day: date) -> Column:
+    """A date of any year. A plain literal goes through the JVM's zone and its older calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def zoneless(moment: datetime) -> Column:
     """A naive datetime as a zoneless timestamp."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -25,6 +25,16 @@ TYPED_FLIGHT_SCHEMA = (
 )
 
 
+def evaluate_once(rows: DataFrame, keep: Sequence[str], **costly: Column) -> DataFrame:
+    """The `keep` columns and some `costly` ones, which are computed only once per row.
+
+    The optimiser copies a plain column's expression into every filter that tests it. It leaves
+    alone what comes out of a generator, so the values are passed through one.
+    """
+    computed = rows.select(*keep, *(value.alias(name) for name, value in costly.items()))
+    return computed.select(*keep, F.inline(F.array(F.struct(*costly)))) if costly else computed
+
+
 def typed(
     flights: DataFrame, required: Sequence[str] = (), optional: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,14 +44,10 @@ def typed(
     present and valid; an invalid `optional` one is null.
     """
     names = [*required, *optional]
-    parsed = [PARSERS[name](F.col(name)).alias(name) for name in names if name in PARSERS]
+    parsed = {name: PARSERS[name](F.col(name)) for name in names if name in PARSERS}
     codes = [name for name in names if name not in PARSERS]
-    present = flights.where(all_present(required))
-    if not parsed:
-        return present.select(*names)
-    # Behind a generator each field is parsed once; otherwise every later filter would repeat it.
-    once = F.inline(F.array(F.struct(*parsed)))
-    return present.select(*codes, once).where(all_present(required)).select(*names)
+    usable = all_present(required)
+    return evaluate_once(flights.where(usable), codes, **parsed).where(usable).select(*names)
 
 
 def scheduled_departure() -> Column:

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.conditions import all_of, all_present, any_of
+from skylag.operators.fields import evaluate_once
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER, WIRE_NAMES
 
+# All twelve members in order, each a string of printable ASCII without escapes.
+_PLAIN_MEMBERS = (rf'"{member}": ?+"([ !#-\[\]-~]*+)"' for member in WIRE_NAMES.values())
+_PLAIN_MESSAGE = r"\{" + ", ?+".join(_PLAIN_MEMBERS) + r"\}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,30 +27,45 @@ def encode_flights(flights: DataFrame) -> DataFrame:
     return flights.select(message.cast("binary").alias("payload"))
 
 
+def _plain_values(text: Column, fields: Sequence[str]) -> Column:
+    """The values of a message in the form that publishers write, or null for any other."""
+    groups = '"'.join(f"${FIELDS.index(field) + 1}" for field in fields)
+    values = F.regexp_replace(text, rf"\A(?:{_PLAIN_MESSAGE}\z|(?s:.*))", groups)
+    no_values = '"' * (len(fields) - 1)
+    return F.split(F.nullif(values, F.lit(no_values)), '"')
+
+
+def _parsed_values(text: Column, fields: Sequence[str]) -> Column:
+    """The values of any one JSON object in UTF-8, or null for any other text.
+
+    `from_json` overlooks whatever follows the first value. Inside an envelope, such leftovers
+    break the parse or keep it from reaching the closing member.
+    """
+    members = [WIRE_NAMES[field] for field in fields]
+    wrapped = F.concat(F.lit('{"body":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
+    body = ", ".join(f"{member} string" for member in members)
+    schema = f"body array<struct<{body}>>, closed boolean, corrupt string"
+
+    def unwrap(envelope: Column) -> Column:
+        whole = envelope.closed & envelope.corrupt.isNull() & (F.size(envelope.body) == 1)
+        return F.when(whole, F.array(*(envelope.body[0][member] for member in members)))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+
+
 def decode_flights(
     messages: DataFrame, fields: Sequence[str] = FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per message: the `keep` columns, then the flight's `fields` as text.
 
-    A payload that is not exactly one well-formed JSON object in UTF-8 gives nulls. Asking for
-    fewer fields is cheaper, because the parser skips the other members.
+    A payload that is not exactly one well-formed JSON object in UTF-8 gives nulls. Nearly all
+    messages have one plain form, which a pattern reads at half the cost of the JSON parser.
     """
-    # `from_json` overlooks whatever follows the first value. Inside an envelope, such leftovers
-    # break the parse or keep it from reaching the closing member.
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    members = ", ".join(f"{WIRE_NAMES[field]} string" for field in fields)
-    schema = f"body array<struct<{members}>>, closed boolean, corrupt string"
-    # Behind a generator the parse runs once; otherwise every later filter would repeat it.
-    parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
-
-    envelope = F.col("envelope")
-    whole = envelope.closed & envelope.corrupt.isNull() & (F.size(envelope.body) == 1)
-    return (
-        messages.select(*keep, parsed.alias("envelope"))
-        .select(*keep, F.when(whole, envelope.body[0]).alias("flight"))
-        .select(*keep, *(F.col(f"flight.{WIRE_NAMES[field]}").alias(field) for field in fields))
-    )
+    text = F.col("payload").cast("string")
+    values = F.coalesce(_plain_values(text, fields), _parsed_values(text, fields))
+    decoded = evaluate_once(messages, keep, values=values)
+    named = (F.col("values")[index].alias(field) for index, field in enumerate(fields))
+    return decoded.select(*keep, *named)
 
 
 def is_void() -> Column:
@@ -65,8 +85,9 @@ def mentioning(messages: DataFrame, code_sets: Iterable[Sequence[str]]) -> DataF
     JSON can spell a word only literally or with a backslash, so no match is ever lost. The
     messages that remain still have to be decoded and tested.
     """
-    text = F.col("payload").cast("string")
-    literal = any_of(
-        all_of(text.contains(code) for code in codes if code.isalpha()) for codes in code_sets
-    )
-    return messages.where(literal | text.contains("\\"))
+
+    def holds(text: str) -> Column:
+        return F.contains("payload", F.lit(text.encode()))
+
+    words = sorted({tuple(sorted(filter(str.isalpha, codes))) for codes in code_sets})
+    return messages.where(any_of(all_of(map(holds, codes)) for codes in words) | holds("\\"))

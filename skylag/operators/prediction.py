@@ -7,6 +7,7 @@ optimiser's passes then run over the timetable's few combinations and not over e
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -25,11 +26,12 @@ class CategoricalModel:
     """One coefficient for each value of each feature, shrunk towards zero by a ridge `penalty`.
 
     Values are hashed, so there is no vocabulary to gather; null and unseen ones have no effect of
-    their own.
+    their own. The fitted model is saved at `path`.
     """
 
     features: Mapping[str, Column]
     penalty: float
+    path: str
 
     def predict_mean(self, known: DataFrame, label: Column, unknown: DataFrame) -> DataFrame:
         """Learn a numeric `label` from the `known` rows and add `prediction` to the `unknown`."""
@@ -42,8 +44,7 @@ class CategoricalModel:
             return unknown.withColumn("prediction", F.lit(examples.metrics["any_label"] or 0.0))
         # This estimator divides its penalty by the spread of the label; make up for that.
         strength = self.penalty * examples.metrics["spread"] / examples.metrics["weight"]
-        model = LinearRegression(regParam=strength, **_OPTIMISER).fit(self._hashed(examples.rows))
-        scored = model.transform(self._hashed(self._with_features(unknown)))
+        scored = self._scored(LinearRegression(regParam=strength, **_OPTIMISER), examples, unknown)
         return scored.select(*unknown.columns, "prediction")
 
     def predict_chance(self, known: DataFrame, event: Column, unknown: DataFrame) -> DataFrame:
@@ -58,10 +59,15 @@ class CategoricalModel:
             smoothed = ((examples.metrics["any_label"] or 0.0) * seen + 1) / (seen + 2)
             return unknown.withColumn("prediction", F.lit(smoothed))
         strength = self.penalty / examples.metrics["weight"]
-        model = LogisticRegression(regParam=strength, **_OPTIMISER).fit(self._hashed(examples.rows))
-        scored = model.transform(self._hashed(self._with_features(unknown)))
-        chance = vector_to_array("probability")[1]
-        return scored.select(*unknown.columns, chance.alias("prediction"))
+        estimator = LogisticRegression(regParam=strength, **_OPTIMISER)
+        chance = vector_to_array("probability")[1].alias("prediction")
+        return self._scored(estimator, examples, unknown).select(*unknown.columns, chance)
+
+    def _scored(self, estimator: Estimator, examples: Materialized, rows: DataFrame) -> DataFrame:
+        fitted = estimator.fit(self._hashed(examples.rows))
+        fitted.save(self.path)
+        # The saved copy is free of the training summary, which cannot be sent to executors.
+        return type(fitted).load(self.path).transform(self._hashed(self._with_features(rows)))
 
     def _names(self) -> list[str]:
         return [f"feature_{name}" for name in self.features]

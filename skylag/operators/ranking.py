@@ -138,25 +138,31 @@ def _entry(ranking: Ranking) -> Column:
     return F.when(ranking.competes(), entry)
 
 
-def ranking_board(totals: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    """All places of several rankings in one table, given their `ranking_totals`."""
+def ranking_board(
+    totals: DataFrame, rankings: Sequence[Ranking], per: Sequence[str] = ()
+) -> DataFrame:
+    """All places of several rankings in one table, given their `ranking_totals`.
+
+    Totals that differ in the further columns `per` are ranked separately.
+    """
     means = (
-        totals.select(F.inline(F.array(*map(_entry, rankings))))
+        totals.select(*per, F.inline(F.array(*map(_entry, rankings))))
         .where(F.col("ranking").isNotNull())
-        .groupBy("ranking", "scope", "ranked_code", "places")
+        .groupBy(*per, "ranking", "scope", "ranked_code", "places")
         .agg(pooled_mean("delay").alias("avg_delay"))
     )
     return (
-        with_places(means, ["ranking", "scope"], "ranked_code")
+        with_places(means, [*per, "ranking", "scope"], "ranked_code")
         .where(F.col("places").isNull() | (F.col("place") <= F.col("places")))
         .withColumn("scope_code", joined_key("scope"))
-        .select("ranking", "scope_code", "place", "ranked_code", "avg_delay")
+        .select(*per, "ranking", "scope_code", "place", "ranked_code", "avg_delay")
     )
 
 
-def board_items(board: DataFrame) -> DataFrame:
+def board_items(board: DataFrame, *keep: str) -> DataFrame:
     """A board's places as store items, such as `LGA-BOS-Q0` with the mean as text."""
     return board.select(
+        *keep,
         F.col("ranking").alias("store_name"),
         joined_key("scope_code", "ranked_code").alias("item_key"),
         mean_text(F.col("avg_delay")).alias("item_value"),

@@ -68,7 +68,8 @@ def learn_arrival_delay(
         for part in _split(read_table(spark, data_dir, "flights"), first_test_day)
     )
     features = {code: F.col(code) for code in ("unique_carrier", "origin", "dest")}
-    model = CategoricalModel({**features, "route": joined_key("origin", "dest")}, penalty=20.0)
+    features["route"] = joined_key("origin", "dest")
+    model = CategoricalModel(features, penalty=20.0, path=f"{output_dir}/model")
     lost = F.col("arr_delay") - F.col("dep_delay")
     bounded = F.greatest(F.lit(-MAX_MINUTES_EN_ROUTE), F.least(lost, F.lit(MAX_MINUTES_EN_ROUTE)))
     predicted = F.col("dep_delay") + F.round("prediction", 2)
@@ -109,8 +110,8 @@ def learn_late_risk(
         "month": F.month("flight_date"),
     }
     is_late = F.col("dep_delay") >= LATE_MINUTES
-    scored = CategoricalModel(features, penalty=10.0).predict_chance(earlier, is_late, later)
-    risks = scored.select(
+    model = CategoricalModel(features, penalty=10.0, path=f"{output_dir}/model")
+    risks = model.predict_chance(earlier, is_late, later).select(
         scheduled_departure(),
         *CODES,
         is_late.alias("is_late"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.delimited import plain_fields, quoted_fields
+from skylag.operators.fields import evaluate_once
 from skylag.schema import FIELDS, WIRE_NAMES
 
 _HEADER_START = WIRE_NAMES[FIELDS[0]]
@@ -30,9 +31,7 @@ def _shortfall(line: Column, fields: Column) -> Column:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the twelve fields as they stand between commas, and a `reason` if some are missing."""
     line, fields = F.col("line_text"), F.col("fields")
-    # Behind a generator a line is split once; otherwise every later filter would repeat it.
-    split = lines.withColumn("fields", F.explode(F.array(plain_fields(line, len(FIELDS)))))
-    return split.select(
+    return evaluate_once(lines, lines.columns, fields=plain_fields(line, len(FIELDS))).select(
         *lines.columns,
         _shortfall(line, fields).alias("reason"),
         *(F.get(fields, index).alias(name) for index, name in enumerate(FIELDS)),
@@ -49,7 +48,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(fields.isNull(), "bad_quoting").otherwise(_shortfall(line, fields))
     values = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(FIELDS))]
     return (
-        lines.withColumn("fields", F.explode(F.array(quoted_fields(line))))
+        evaluate_once(lines, lines.columns, fields=quoted_fields(line))
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull() | (F.get(fields, 0) != _HEADER_START))
         .select(*lines.columns, "reason", *map(Column.alias, values, FIELDS))

@@ -4,6 +4,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag import watchlist
 from skylag.functions.conditions import is_listed
@@ -26,10 +27,8 @@ from skylag.operators.legs import (
     TRIP,
     Trip,
     TripRules,
-    best_legs,
     connection,
     flights_of_trips,
-    least_delays,
     usable_legs,
 )
 from skylag.operators.messages import decode_flights, mentioning
@@ -53,16 +52,26 @@ class _RevisingJob(StreamJob):
         self.contenders = Table(spark, f"{self.folder}/contenders", LEG_SCHEMA)
 
     @abstractmethod
-    def revise(self, arrived: DataFrame, batch: Batch) -> None:
-        """Bring the itineraries up to date with the contenders that have just `arrived`."""
+    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
+        """Bring the itineraries up to date, given all `best` legs and the slots that `changed`."""
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        legs = materialize(rows).rows
-        minima = materialize(least_delays(legs.unionByName(self.contenders.read())))
-        arrived = materialize(legs.join(minima.lookup, [*SLOT, "arr_delay"], "left_semi"))
-        if arrived.row_count:
-            self.contenders.append(arrived.rows, batch)
-            self.revise(arrived.rows, batch)
+        arrived = materialize(rows)
+        if not arrived.row_count:
+            return
+        offers = arrived.rows.withColumn("offer", F.col("arr_delay"))
+        is_changed = F.col("offer") == F.col("arr_delay")
+        slots = materialize(
+            offers.unionByName(self.contenders.read(), allowMissingColumns=True)
+            .groupBy(*SLOT)
+            .agg(F.min("arr_delay").alias("arr_delay"), F.min("offer").alias("offer")),
+            changes=F.count_if(is_changed),
+        )
+        if slots.metrics["changes"]:
+            at_least = [*SLOT, "arr_delay"]
+            self.contenders.append(arrived.rows.join(slots.lookup, at_least, "left_semi"), batch)
+            best = self.contenders.read().join(slots.lookup, at_least, "left_semi")
+            self.revise(best, slots.lookup.where(is_changed), batch)
 
 
 class ItineraryStore(_RevisingJob):
@@ -85,8 +94,7 @@ class ItineraryStore(_RevisingJob):
         flights = decode_flights(mentioning(source, routes), LEG_FIELDS)
         return usable_legs(flights_of_trips(flights, self.trips, self.rules), self.rules)
 
-    def revise(self, arrived: DataFrame, batch: Batch) -> None:
-        best = best_legs(self.contenders.read())
+    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
         items = itinerary_items(best, self.rules, is_listed(TRIP, self.trips))
         self.stores.replace_scopes(items, trip_of_key, batch)
 
@@ -107,12 +115,12 @@ class AllItineraries(_RevisingJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return usable_legs(decode_flights(source, LEG_FIELDS), self.rules)
 
-    def revise(self, arrived: DataFrame, batch: Batch) -> None:
+    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
         connections = connection(self.rules)
-        affected = materialize(arrived.withColumns(connections).select(*CONNECTION).distinct())
-        known = self.contenders.read().withColumns(connections)
-        best = best_legs(known.join(affected.lookup, CONNECTION, "left_semi").drop(*CONNECTION))
-        self.report.append(pair_legs(best, self.rules), batch)
+        affected = best.withColumns(connections).join(
+            changed.withColumns(connections), CONNECTION, "left_semi"
+        )
+        self.report.append(pair_legs(affected.drop(*CONNECTION), self.rules), batch)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*REPORT_COLUMNS)

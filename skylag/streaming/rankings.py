@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skylag import watchlist
 from skylag.functions.parsing import parse_delay
+from skylag.functions.times import calendar_day
 from skylag.operators.messages import decode_flights, mentioning
 from skylag.operators.ranking import (
     BOARD_SCHEMA,
@@ -24,6 +25,7 @@ from skylag.operators.ranking import (
     ranking_totals,
 )
 from skylag.plans.ingest import publish_lines
+from skylag.scratch import materialize
 from skylag.sinks.stores import ITEM_ID, Mirror, Stores, ranking_scope
 from skylag.sinks.tables import Batch, Table
 from skylag.sources.tables import stream_table
@@ -109,6 +111,10 @@ class Rankings(StreamJob):
         return board_items(self.result().where(F.col("ranking").isin(self._stored)))
 
 
+def _refresh(month: date) -> Batch:
+    return Batch("monthly refresh", month.toordinal())
+
+
 class MonthlyRouteStore(RunningAggregate):
     """A route store that is refreshed once per month of the topic's time and never deletes.
 
@@ -134,20 +140,28 @@ class MonthlyRouteStore(RunningAggregate):
 
     def put_months(self, before: date = date.max) -> None:
         """Put the ranking of every month that starts `before` a day and has not been put yet."""
-        months = self.table.read().where(F.col("month") < before).select("month").distinct()
-        for month in sorted(row.month for row in months.collect()):
-            refresh = Batch("monthly refresh", month.toordinal())
-            if not self.stores.table.holds(refresh):
-                self.stores.put(self._items_through(month), refresh, unique=True)
+        seen = sorted(row.month for row in self.table.read().select("month").distinct().collect())
+        due = [month for month in seen if month < before and not self._is_put(month)]
+        if not due:
+            return
+        items = materialize(self._items_through(due)).rows
+        for month in due:
+            self.stores.put(items.where(F.col("through") == month), _refresh(month), unique=True)
 
     def result(self) -> DataFrame:
-        current = self._items_through(date.max).select(*ITEM_ID, F.lit(False).alias("is_stale"))
+        current = self._items_through([date.max]).select(*ITEM_ID, F.lit(False).alias("is_stale"))
         items = self.stores.items().join(current, ITEM_ID, "left").fillna({"is_stale": True})
         return _stored_means(items, "is_stale")
 
-    def _items_through(self, month: date) -> DataFrame:
-        totals = self.table.read().where(F.col("month") <= month)
-        return board_items(ranking_board(totals, [self.ranking]))
+    def _is_put(self, month: date) -> bool:
+        return self.stores.table.holds(_refresh(month))
+
+    def _items_through(self, months: list[date]) -> DataFrame:
+        """For each of the months, the items of the ranking over all messages until its end."""
+        ends = F.array(*map(calendar_day, months))
+        totals = self.table.read().withColumn("through", F.explode(ends))
+        so_far = totals.where(F.col("month") <= F.col("through"))
+        return board_items(ranking_board(so_far, [self.ranking], per=["through"]), "through")
 
 
 def rank_exported_routes(lines: DataFrame, topic: Topic, folder: str) -> Rankings:

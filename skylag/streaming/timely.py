@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.parsing import parse_date
+from skylag.functions.times import calendar_day
 from skylag.operators.itineraries import REPORT_SCHEMA, pair_legs
 from skylag.operators.legs import (
     LEG_FIELDS,
@@ -64,7 +65,8 @@ class TimelyItineraries(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         first_open = self.first_open_day()
-        reason = F.coalesce("reason", F.when(F.col("day") < first_open, "day_closed"))
+        overtaken = F.col("day") < calendar_day(first_open)
+        reason = F.coalesce("reason", F.when(overtaken, "day_closed"))
         payload = F.when(reason.isNotNull(), F.col("payload"))
         messages = materialize(rows.withColumns({"reason": reason, "payload": payload})).rows
         self.set_aside.append(messages.where(F.col("reason").isNotNull()), batch)
@@ -85,12 +87,12 @@ class TimelyItineraries(StreamJob):
     def _close(self, best: DataFrame, first_open: date, batch: Batch) -> None:
         """Each table is written before those it comes from, so a replay finds them intact."""
         last_leg_day = F.date_add(connection(self.rules)["travel_date"], self.rules.stay_days)
-        closed = last_leg_day < first_open
+        closed = last_leg_day < calendar_day(first_open)
         if not best.where(closed).isEmpty():
             self.report.append(pair_legs(best.where(closed), self.rules), batch)
         self.open_legs.replace(best.where(~closed), batch)
-        day = self.spark.range(1, numPartitions=1).select(F.lit(first_open).alias("first_open_day"))
-        self._progress.replace(day, batch)
+        row = self.spark.range(1, numPartitions=1)
+        self._progress.replace(row.withColumn("first_open_day", calendar_day(first_open)), batch)
 
 
 def stream_timely_itineraries(
