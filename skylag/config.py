@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from skylag.operators.ranking import Ranking
 from skylag.sinks.dynamodb import DynamoMirror, ServiceTable
 from skylag.sinks.stores import Mirror
+from skylag.sources.shards import ShardConnector
 from skylag.sources.topics import Topic, open_topic
 from skylag.streaming.rankings import STANDING_RANKINGS, Rankings
 
@@ -50,6 +51,14 @@ def mirror_from(settings: Settings) -> Mirror | None:
     return DynamoMirror(tables, section.get("options", {}))
 
 
+def connector_from(settings: Settings) -> ShardConnector | None:
+    """The connector that the `connector` section of a configuration describes, if it has one."""
+    if "connector" not in settings:
+        return None
+    _check_keys("connector", settings["connector"], ["format", "columns"], ["options"])
+    return ShardConnector(**settings["connector"])
+
+
 @dataclass(frozen=True)
 class RankingService:
     """Where the flights come from, which rankings are kept, and where they go."""

@@ -13,17 +13,19 @@ def plain_fields(line: Column, count: int) -> Column:
     return F.split(line, ",", count + 1)
 
 
-def _unquoted(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, still in their quotes, or null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), fields)
 
 
-def quoted_fields(line: Column) -> Column:
-    """The fields of a CSV line without their quotes, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(fields, _unquoted)
+def csv_value(field: Column) -> Column:
+    """What a CSV field says: its text without the quoting, or null if that is empty."""
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(field)
     )
 
 

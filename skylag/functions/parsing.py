@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTES_PER_DAY = 24 * 60
-
 _DELAY = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_CLOCK_DIGITS = r"\A[0-9]++\z"
+_CLOCK = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9]\z"
 
 
 def parse_delay(text: Column) -> Column:
@@ -24,6 +22,5 @@ def parse_date(text: Column) -> Column:
 def parse_clock(text: Column) -> Column:
     """Minutes since midnight from `HHmm`. Leading zeros may be missing; seconds are ignored."""
     digits = F.trim(text).substr(1, 4)
-    number = F.when(digits.rlike(_CLOCK_DIGITS), digits.cast("int"))
-    hour, minute = (number / 100).cast("int"), number % 100
-    return F.when((hour < 24) & (minute < 60), hour * 60 + minute)
+    number = digits.cast("int")
+    return F.when(digits.rlike(_CLOCK), (number / 100).cast("int") * 60 + number % 100)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skylag.functions.times import hour_of
+
 KEY_SEPARATOR = "-"
 
 # What a ranking store holds for a group that has no valid delay.
@@ -31,16 +33,21 @@ def flight_label(carrier: Column, number: Column) -> Column:
     return F.concat(carrier, F.lit(" "), number)
 
 
-def departure_text(departure: Column) -> Column:
-    """A zoneless timestamp as `HH:mm dd/MM/yyyy`.
+def _digits(number: Column, width: int = 2) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
 
-    `date_format` is avoided because it moves times that the session's zone skips in spring.
-    """
-    return F.regexp_replace(
-        departure.cast("string"), r"^(\d+)-(\d+)-(\d+) (\d+:\d+).*", "$4 $3/$2/$1"
+
+def day_text(day: Column, separator: str = "-") -> Column:
+    """A date as `dd-MM-yyyy`."""
+    return F.concat_ws(
+        separator, _digits(F.day(day)), _digits(F.month(day)), _digits(F.year(day), 4)
     )
 
 
-def day_text(day: Column) -> Column:
-    """A date as `dd-MM-yyyy`."""
-    return F.regexp_replace(day.cast("string"), r"^(\d+)-(\d+)-(\d+)", "$3-$2-$1")
+def departure_text(day: Column, minutes: Column) -> Column:
+    """A local time of day as `HH:mm dd/MM/yyyy`.
+
+    `date_format` is avoided because it moves times that the session's zone skips in spring.
+    """
+    clock = F.concat_ws(":", _digits(hour_of(minutes)), _digits(minutes % 60))
+    return F.concat_ws(" ", clock, day_text(day, "/"))

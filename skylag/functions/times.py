@@ -5,10 +5,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTES_PER_DAY = 24 * 60
+SECONDS_PER_HOUR = 60 * 60
+
+_EPOCH = datetime(1970, 1, 1)
+
 
 def at_clock(day: Column, minutes: Column) -> Column:
     """The zoneless timestamp `minutes` after the start of `day`."""
-    return F.timestamp_add("MINUTE", minutes, day.cast("timestamp_ntz"))
+    elapsed = F.unix_date(day).cast("bigint") * MINUTES_PER_DAY + minutes
+    return zoneless(_EPOCH) + elapsed.cast("interval minute")
 
 
 def hour_of(minutes: Column) -> Column:
@@ -40,7 +46,12 @@ def zoneless(moment: datetime) -> Column:
 
 def utc_reading(instant: Column) -> Column:
     """What a UTC clock shows at an instant, as a zoneless timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(_EPOCH))
+
+
+def utc_instant(reading: Column) -> Column:
+    """The instant at which a UTC clock shows a zoneless timestamp. Watermarks need one."""
+    return F.timestamp_seconds((reading - zoneless(_EPOCH)).cast("decimal(20, 6)"))
 
 
 def utc_now() -> datetime:

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.operators.extremes import group_minima
 from skylag.scratch import materialize
 
 # PageRank steps between two written states and tests for convergence.
@@ -15,26 +16,25 @@ STEPS_PER_CHECK = 8
 def fewest_hops(links: DataFrame, network: str) -> DataFrame:
     """Per `network`, the fewest `legs` from every `origin` to every other `dest` it can reach.
 
-    A breadth-first search from all origins at once. Only the pairs found last are extended, so
-    each pair meets each of its onward links once.
+    A breadth-first search from all origins at once, which extends only the longest chains found
+    so far. While these are many, they grow by one link. Once they are no more than the links,
+    they grow by any known chain, so the depth doubles and a long thin network takes few steps.
     """
     pair = [network, "origin", "dest"]
-    moves_on = F.col("origin") != F.col("dest")
-    frontier = materialize(links.select(*pair).where(moves_on).distinct())
-    onward = frontier.lookup.withColumnRenamed("origin", "stop")
-    levels = [frontier.rows.withColumn("legs", F.lit(1))]
-    while frontier.row_count:
-        legs = len(levels) + 1
-        reached = (
-            frontier.rows.withColumnRenamed("dest", "stop")
-            .join(onward, [network, "stop"])
-            .where(moves_on)
-            .select(*pair, F.lit(legs).alias("legs"))
-        )
-        shortest = functools.reduce(DataFrame.union, levels, reached).groupBy(*pair).min("legs")
-        frontier = materialize(shortest.where(F.col("min(legs)") == legs).select(*pair))
-        levels.append(frontier.rows.withColumn("legs", F.lit(legs)))
-    return functools.reduce(DataFrame.union, levels)
+    legs, moves_on = F.col("legs"), F.col("origin") != F.col("dest")
+    known = materialize(links.where(moves_on).select(*pair, F.lit(1).alias("legs")).distinct())
+    link_count = longest_count = known.row_count
+    depth = 1
+    while longest_count:
+        stride = depth if longest_count <= link_count else 1
+        longest = known.rows.where(legs == depth).drop("legs").withColumnRenamed("dest", "stop")
+        onward = known.lookup.where(legs <= stride).withColumnRenamed("origin", "stop")
+        extended = longest.join(onward, [network, "stop"]).withColumn("legs", legs + depth)
+        chains = known.rows.unionByName(extended.where(moves_on).drop("stop"))
+        depth += stride
+        known = materialize(group_minima(chains, pair, "legs"), longest=F.count_if(legs == depth))
+        longest_count = known.metrics["longest"]
+    return known.rows
 
 
 def _moves(links: DataFrame, damping: float) -> DataFrame:

@@ -20,8 +20,12 @@ REPORT_SCHEMA = (
 REPORT_COLUMNS = [column.split()[0] for column in REPORT_SCHEMA.split(", ")]
 
 
+def _departure() -> Column:
+    return departure_text(F.col("flight_date"), F.col("crs_dep_time"))
+
+
 def pair_legs(
-    best: DataFrame,
+    best: Materialized,
     rules: TripRules = STANDARD_RULES,
     *,
     trips: Materialized | None = None,
@@ -32,10 +36,10 @@ def pair_legs(
     A table of distinct `trips`, or a condition on the first leg's report columns, narrows the
     result before any pair is formed. Texts are built once per leg, not once per pair.
     """
-    legs = materialize(best).numbered("row_no")
+    legs = best.numbered("row_no")
     details = {
         "flight": flight_label(F.col("unique_carrier"), F.col("flight_num")),
-        "depart": departure_text(F.col("sched_dep")),
+        "depart": _departure(),
         "delay": F.col("arr_delay"),
     }
     first = as_first(legs, "row_no", day_text(F.col("flight_date")).alias("day"), **details)
@@ -51,19 +55,14 @@ def pair_legs(
 
 
 def itinerary_items(
-    best: DataFrame, rules: TripRules = STANDARD_RULES, trip_filter: Column | None = None
+    departures: DataFrame, rules: TripRules = STANDARD_RULES, trip_filter: Column | None = None
 ) -> DataFrame:
-    """The itineraries of the given best legs as store items.
+    """Itineraries as store items, given one row and `arr_delay` for every best `DEPARTURE`.
 
-    The key joins the three airports and both departures, and the value both delays. Flights that
-    tie with the same departure are merged before pairing, so no pair is formed twice.
+    The key joins the three airports and both departures, and the value both delays.
     """
-    departures = best.drop("unique_carrier", "flight_num").distinct()
     legs = materialize(departures).numbered("row_no")
-    details = {
-        "depart": departure_text(F.col("sched_dep")),
-        "delay": number_text(F.col("arr_delay")),
-    }
+    details = {"depart": _departure(), "delay": number_text(F.col("arr_delay"))}
     pairs = tiled_join(
         as_first(legs, "row_no", **details), as_second(legs, rules, "row_no", **details), CONNECTION
     )

@@ -1,4 +1,4 @@
-"""Joins whose output is much larger than their input, spread evenly over the cluster."""
+"""Joins that stay evenly spread over the cluster when one key holds much of the data."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.scratch import materialize
+from skylag.session import shuffle_partitions
 
 # The most rows of one side and key that meet the other side in one place.
 TILE_ROWS = 1000
@@ -19,8 +20,22 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     The number of partitions is fixed, because adaptive execution would size them by the small
     input and leave the large output to a few tasks.
     """
-    spark = rows.sparkSession
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
+def _rows_per_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its `left_rows` and `right_rows`, counted on the map side first."""
+    lefts = left.select(*keys, F.lit(True).alias("is_left"))
+    both = lefts.union(right.select(*keys, F.lit(False)))
+    return both.groupBy(*keys).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    )
+
+
+def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur on both sides, each once."""
+    counts = _rows_per_side(left, right, keys)
+    return counts.where(F.least("left_rows", "right_rows") > 0).select(*keys)
 
 
 def _tiled(rows: DataFrame, grids: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
@@ -30,10 +45,14 @@ def _tiled(rows: DataFrame, grids: DataFrame, keys: Sequence[str], side: str) ->
     def bands(name: str) -> Column:
         return F.coalesce(f"{name}_bands", F.lit(1))
 
-    return rows.join(grids, list(keys), "left").select(
-        *rows.columns,
-        F.pmod("row_no", bands(side)).alias(f"{side}_band"),
-        F.explode(F.sequence(F.lit(0), bands(other) - 1)).alias(f"{other}_band"),
+    return (
+        rows.join(grids, list(keys), "left")
+        .where(bands(other) > 0)
+        .select(
+            *rows.columns,
+            F.pmod("row_no", bands(side)).alias(f"{side}_band"),
+            F.explode(F.sequence(F.lit(0), bands(other) - 1)).alias(f"{other}_band"),
+        )
     )
 
 
@@ -46,29 +65,21 @@ def tiled_join(
     and the number of tasks follows the number of result rows. Both inputs are read twice, so
     they should be stored tables. Each needs a well-spread `row_no`, which is dropped.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    is_hot = F.col("left_bands") * F.col("right_bands") > 1
-    grids = materialize(
-        sides.groupBy(*keys).agg(
-            F.ceil(left_rows / tile_rows).alias("left_bands"),
-            F.ceil(right_rows / tile_rows).alias("right_bands"),
-            (left_rows.cast("double") * right_rows).alias("pairs"),
-        ),
-        pairs=F.sum("pairs"),
-        hot_keys=F.count_if(is_hot),
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    grids = _rows_per_side(left, right, keys).select(
+        *keys,
+        F.ceil(left_rows / tile_rows).alias("left_bands"),
+        F.ceil(right_rows / tile_rows).alias("right_bands"),
+        (left_rows.cast("double") * right_rows).alias("pairs"),
     )
+    is_hot = F.greatest("left_bands", "right_bands") > 1
+    pairs, hot_keys = grids.agg(F.zeroifnull(F.sum("pairs")), F.count_if(is_hot)).first()
     on = list(keys)
-    if grids.metrics["hot_keys"]:
-        hot = grids.lookup.where(is_hot)
+    if hot_keys:
+        hot = materialize(grids.where(is_hot)).lookup
         left, right = _tiled(left, hot, keys, "left"), _tiled(right, hot, keys, "right")
         on += ["left_band", "right_band"]
 
-    tasks = max(
-        int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil((grids.metrics["pairs"] or 0) / PAIRS_PER_TASK),
-    )
+    tasks = max(shuffle_partitions(left.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
     left, right = (side.drop("row_no").repartition(tasks, *on) for side in (left, right))
     return left.join(right.hint("merge"), on).drop("left_band", "right_band")

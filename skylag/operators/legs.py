@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.conditions import all_present, is_listed
 from skylag.operators.extremes import group_minima, rows_at_minimum
-from skylag.operators.fields import scheduled_departure, typed
+from skylag.operators.fields import typed
 from skylag.schema import FLIGHT_KEY
 from skylag.scratch import materialize
 
@@ -18,6 +18,9 @@ FIRST, SECOND = 1, 2
 # Flights compete with those that agree in these columns.
 SLOT = ["leg", "origin", "dest", "flight_date"]
 
+# Flights of one slot that leave at the same time share a key in the itinerary store.
+DEPARTURE = [*SLOT, "crs_dep_time"]
+
 # A first and a second leg fit together if they agree in these columns.
 CONNECTION = ["via", "travel_date"]
 
@@ -28,7 +31,7 @@ LEG_FIELDS = [*FLIGHT_KEY, "dest", "crs_dep_time", "arr_delay"]
 
 LEG_SCHEMA = (
     "leg int, origin string, dest string, flight_date date, unique_carrier string, "
-    "flight_num string, sched_dep timestamp_ntz, arr_delay double"
+    "flight_num string, crs_dep_time int, arr_delay double"
 )
 
 Trip = tuple[str, str, str, date]
@@ -48,33 +51,39 @@ class TripRules:
     stay_days: int = 2
 
     def in_period(self) -> Column:
-        """A test on the untyped date, which reaches the scan; valid dates sort like their text."""
+        """Valid dates sort like their text, so this also tests untyped ones, within the scan."""
         return F.col("flight_date").between(str(self.first_day), str(self.last_day))
 
 
 STANDARD_RULES = TripRules()
 
 
-def candidate_legs(flights: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFrame:
-    """One row in `LEG_SCHEMA` for each kind of leg that an untyped flight is scheduled to suit."""
-    scheduled = typed(
-        flights.where(rules.in_period()),
-        required=["flight_date", "crs_dep_time"],
-        optional=["origin", "dest", "unique_carrier", "flight_num", "arr_delay"],
-    )
+def legs_of(flights: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFrame:
+    """One row in `LEG_SCHEMA` for each kind of leg that a typed flight is scheduled to suit."""
     kinds = (
         F.when(F.col("crs_dep_time") < rules.split_minute, F.lit([FIRST]))
         .when(F.col("crs_dep_time") > rules.split_minute, F.lit([SECOND]))
         .otherwise(F.lit([FIRST, SECOND]))
     )
-    return scheduled.withColumn("leg", F.explode(kinds)).select(
-        *SLOT, "unique_carrier", "flight_num", scheduled_departure(), "arr_delay"
+    return (
+        flights.where(rules.in_period() & F.col("crs_dep_time").isNotNull())
+        .withColumn("leg", F.explode(kinds))
+        .select(*SLOT, "unique_carrier", "flight_num", "crs_dep_time", "arr_delay")
     )
 
 
+def candidate_legs(flights: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFrame:
+    """The legs of untyped flights. Flights outside the period are dropped before parsing."""
+    return legs_of(typed(flights.where(rules.in_period()), optional=LEG_FIELDS), rules)
+
+
+def is_usable() -> Column:
+    """Whether a leg has both airports and an arrival delay to be judged by."""
+    return all_present(["origin", "dest", "arr_delay"])
+
+
 def usable_legs(flights: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFrame:
-    """The candidates that have both airports and an arrival delay to be judged by."""
-    return candidate_legs(flights, rules).where(all_present(["origin", "dest", "arr_delay"]))
+    return candidate_legs(flights, rules).where(is_usable())
 
 
 def least_delays(legs: DataFrame) -> DataFrame:

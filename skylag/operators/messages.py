@@ -9,10 +9,6 @@ from skylag.functions.conditions import all_of, all_present, any_of
 from skylag.operators.fields import evaluate_once
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER, WIRE_NAMES
 
-# All twelve members in order, each a string of printable ASCII without escapes.
-_PLAIN_MEMBERS = (rf'"{member}": ?+"([ !#-\[\]-~]*+)"' for member in WIRE_NAMES.values())
-_PLAIN_MESSAGE = r"\{" + ", ?+".join(_PLAIN_MEMBERS) + r"\}"
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,30 +23,27 @@ def encode_flights(flights: DataFrame) -> DataFrame:
     return flights.select(message.cast("binary").alias("payload"))
 
 
-def _plain_values(text: Column, fields: Sequence[str]) -> Column:
-    """The values of a message in the form that publishers write, or null for any other."""
-    groups = '"'.join(f"${FIELDS.index(field) + 1}" for field in fields)
-    values = F.regexp_replace(text, rf"\A(?:{_PLAIN_MESSAGE}\z|(?s:.*))", groups)
-    no_values = '"' * (len(fields) - 1)
-    return F.split(F.nullif(values, F.lit(no_values)), '"')
+def _has_no_leftovers(payload: Column) -> Column:
+    """Whether nothing follows a payload's first JSON object, which `from_json` would overlook.
 
+    That is plain if no brace closes before the last byte. Any other payload must make exactly one
+    element of an array, and leave the array open for a second.
+    """
+    closes_early = F.contains(payload.substr(F.lit(1), F.length(payload) - 1), F.lit(b"}"))
+    opened = F.concat(F.lit("["), payload.cast("string"))
+    alone, followed = (F.json_array_length(F.concat(opened, F.lit(end))) for end in ("]", ",0]"))
+    return ~closes_early | ((alone == 1) & (followed == 2))
 
-def _parsed_values(text: Column, fields: Sequence[str]) -> Column:
-    """The values of any one JSON object in UTF-8, or null for any other text.
 
-    `from_json` overlooks whatever follows the first value. Inside an envelope, such leftovers
-    break the parse or keep it from reaching the closing member.
-    """
-    members = [WIRE_NAMES[field] for field in fields]
-    wrapped = F.concat(F.lit('{"body":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
-    body = ", ".join(f"{member} string" for member in members)
-    schema = f"body array<struct<{body}>>, closed boolean, corrupt string"
+def _parsed(payload: Column, schema: str) -> Column:
+    text = payload.cast("string")
+    readable = F.when(F.is_valid_utf8(text) & _has_no_leftovers(payload), text)
+    return F.from_json(readable, schema, _STRICT_JSON)
 
-    def unwrap(envelope: Column) -> Column:
-        whole = envelope.closed & envelope.corrupt.isNull() & (F.size(envelope.body) == 1)
-        return F.when(whole, F.array(*(envelope.body[0][member] for member in members)))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+def member_names(payload: Column) -> Column:
+    """The names of a payload's top-level members, or null if it is no well-formed object."""
+    return F.map_keys(_parsed(payload, "map<string, string>"))
 
 
 def decode_flights(
@@ -58,14 +51,14 @@ def decode_flights(
 ) -> DataFrame:
     """One row per message: the `keep` columns, then the flight's `fields` as text.
 
-    A payload that is not exactly one well-formed JSON object in UTF-8 gives nulls. Nearly all
-    messages have one plain form, which a pattern reads at half the cost of the JSON parser.
+    A payload that is not exactly one well-formed JSON object in UTF-8 gives nulls.
     """
-    text = F.col("payload").cast("string")
-    values = F.coalesce(_plain_values(text, fields), _parsed_values(text, fields))
-    decoded = evaluate_once(messages, keep, values=values)
-    named = (F.col("values")[index].alias(field) for index, field in enumerate(fields))
-    return decoded.select(*keep, *named)
+    members = [*(WIRE_NAMES[field] for field in fields), "corrupt"]
+    parsed = _parsed(F.col("payload"), ", ".join(f"{name} string" for name in members))
+    record = F.col("record")
+    intact = record["corrupt"].isNull()
+    values = (F.when(intact, record[WIRE_NAMES[field]]).alias(field) for field in fields)
+    return evaluate_once(messages, keep, record=parsed).select(*keep, *values)
 
 
 def is_void() -> Column:

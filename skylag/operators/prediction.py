@@ -1,10 +1,10 @@
-"""Linear and logistic models over categorical features, trained on pre-aggregated rows.
+"""Linear and logistic models over categorical features.
 
-Flights that agree in all features are merged into one weighted example before training. The
-optimiser's passes then run over the timetable's few combinations and not over every flight.
+Rows that agree in all features are merged into one weighted cell. Training and scoring then run
+over the timetable's few combinations, and each flight only looks up the score of its cell.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -25,72 +25,74 @@ _OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "t
 class CategoricalModel:
     """One coefficient for each value of each feature, shrunk towards zero by a ridge `penalty`.
 
-    Values are hashed, so there is no vocabulary to gather; null and unseen ones have no effect of
-    their own. The fitted model is saved at `path`.
+    A feature is a combination of one or more columns. Its values are hashed, so there is no
+    vocabulary to gather and unseen ones do no harm. The model learns from the rows whose
+    `is_known` is true, predicts the others, and is saved at `path`.
     """
 
-    features: Mapping[str, Column]
+    features: Mapping[str, Sequence[Column | str]]
     penalty: float
     path: str
 
-    def predict_mean(self, known: DataFrame, label: Column, unknown: DataFrame) -> DataFrame:
-        """Learn a numeric `label` from the `known` rows and add `prediction` to the `unknown`."""
-        examples = self._examples(
-            self._with_features(known)
-            .groupBy(*self._names())
-            .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        )
-        if not examples.metrics["varies"]:
-            return unknown.withColumn("prediction", F.lit(examples.metrics["any_label"] or 0.0))
+    def predict_mean(self, rows: DataFrame, label: Column) -> DataFrame:
+        """The unknown rows with a `prediction` of the numeric `label`."""
+        cells = self._cells(rows, label)
+        if not cells.metrics["spread"]:
+            return self._predict_all(rows, cells.metrics["mean"] or 0.0)
         # This estimator divides its penalty by the spread of the label; make up for that.
-        strength = self.penalty * examples.metrics["spread"] / examples.metrics["weight"]
-        scored = self._scored(LinearRegression(regParam=strength, **_OPTIMISER), examples, unknown)
-        return scored.select(*unknown.columns, "prediction")
-
-    def predict_chance(self, known: DataFrame, event: Column, unknown: DataFrame) -> DataFrame:
-        """Learn how likely `event` is from the `known` rows; add `prediction` to the `unknown`."""
-        examples = self._examples(
-            self._with_features(known)
-            .groupBy(*self._names(), event.cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
-        )
-        if not examples.metrics["varies"]:
-            seen = examples.metrics["weight"] or 0
-            smoothed = ((examples.metrics["any_label"] or 0.0) * seen + 1) / (seen + 2)
-            return unknown.withColumn("prediction", F.lit(smoothed))
-        strength = self.penalty / examples.metrics["weight"]
-        estimator = LogisticRegression(regParam=strength, **_OPTIMISER)
-        chance = vector_to_array("probability")[1].alias("prediction")
-        return self._scored(estimator, examples, unknown).select(*unknown.columns, chance)
-
-    def _scored(self, estimator: Estimator, examples: Materialized, rows: DataFrame) -> DataFrame:
-        fitted = estimator.fit(self._hashed(examples.rows))
-        fitted.save(self.path)
-        # The saved copy is free of the training summary, which cannot be sent to executors.
-        return type(fitted).load(self.path).transform(self._hashed(self._with_features(rows)))
+        strength = self.penalty * cells.metrics["spread"] / cells.metrics["known"]
+        scored = self._scored(LinearRegression(regParam=strength, **_OPTIMISER), cells.rows, cells)
+        return self._looked_up(rows, scored, F.col("prediction"))
+
+    def predict_chance(self, rows: DataFrame, event: Column) -> DataFrame:
+        """The unknown rows with a `prediction` of how likely `event` is."""
+        cells = self._cells(rows, event.cast("double"))
+        share, known = cells.metrics["mean"] or 0.0, cells.metrics["known"] or 0
+        if share in (0.0, 1.0):
+            return self._predict_all(rows, (share * known + 1) / (known + 2))
+        hits = F.col("weight") * F.col("label")
+        outcomes = F.stack(F.lit(2), F.lit(1.0), hits, F.lit(0.0), F.col("weight") - hits)
+        examples = cells.rows.select(*self._names(), outcomes.alias("label", "weight"))
+        estimator = LogisticRegression(regParam=self.penalty / known, **_OPTIMISER)
+        chance = vector_to_array("probability")[1]
+        return self._looked_up(rows, self._scored(estimator, examples, cells), chance)
 
     def _names(self) -> list[str]:
         return [f"feature_{name}" for name in self.features]
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        texts = (value.cast("string") for value in self.features.values())
-        return rows.withColumns(dict(zip(self._names(), texts, strict=True)))
+        values = (F.xxhash64(*columns) for columns in self.features.values())
+        return rows.withColumns(dict(zip(self._names(), values, strict=True)))
+
+    def _cells(self, rows: DataFrame, label: Column) -> Materialized:
+        known = F.when(F.col("is_known"), label)
+        return materialize(
+            self._with_features(rows)
+            .groupBy(*self._names())
+            .agg(F.avg(known).alias("label"), F.count(known).alias("weight")),
+            known=F.sum("weight"),
+            mean=F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight")),
+            spread=F.stddev_pop("label"),
+        )
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
+    def _scored(self, estimator: Estimator, examples: DataFrame, cells: Materialized) -> DataFrame:
+        names = self._names()
         hasher = FeatureHasher(
-            numFeatures=_HASH_BUCKETS, inputCols=self._names(), outputCol="features"
+            numFeatures=_HASH_BUCKETS, inputCols=names, categoricalCols=names, outputCol="features"
         )
-        return hasher.transform(rows)
+        fitted = estimator.fit(hasher.transform(examples.where(F.col("weight") > 0)))
+        fitted.save(self.path)
+        # The saved copy is free of the training summary, which cannot be sent to executors.
+        return type(fitted).load(self.path).transform(hasher.transform(cells.rows))
+
+    def _looked_up(self, rows: DataFrame, scored: DataFrame, score: Column) -> DataFrame:
+        scores = materialize(scored.select(*self._names(), score.alias("prediction")))
+        unknown = self._with_features(rows.where(~F.col("is_known")))
+        return unknown.join(scores.lookup, self._names()).select(*rows.columns, "prediction")
 
     @staticmethod
-    def _examples(rows: DataFrame) -> Materialized:
-        return materialize(
-            rows,
-            weight=F.sum("weight"),
-            spread=F.stddev_pop("label"),
-            varies=F.min("label") < F.max("label"),
-            any_label=F.min("label"),
-        )
+    def _predict_all(rows: DataFrame, prediction: float) -> DataFrame:
+        return rows.where(~F.col("is_known")).withColumn("prediction", F.lit(prediction))
 
 
 def ranking_quality(rows: DataFrame, score: str, event: str) -> DataFrame:

@@ -81,7 +81,7 @@ def with_places(
     scope: Sequence[str],
     ranked: str,
     places: int | None = None,
-    by: str = "avg_delay",
+    by: Column | str = "avg_delay",
 ) -> DataFrame:
     """Add `place`, from 1 within each scope: lowest first, nulls before all, ties by code."""
     order = Window.partitionBy(*scope).orderBy(F.asc_nulls_first(by), F.asc_nulls_first(ranked))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.text import flight_label
+from skylag.functions.times import hour_of
 from skylag.operators.extremes import least
+from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import answer_trips
 from skylag.operators.legs import (
     FIRST,
@@ -29,6 +31,9 @@ LEVELS = (["hour"], ["hour", "unique_carrier"], ["hour", "unique_carrier", *ROUT
 # A level outweighs the one before once it has seen more than this many flights.
 PRIOR_FLIGHTS = 50
 
+# The flight that is least in these columns is recommended.
+PREFERENCE = ["expected_delay", "crs_dep_time", "unique_carrier", "flight_num"]
+
 
 def with_expected_delay(timetable: DataFrame, rules: TripRules = ANY_YEAR) -> DataFrame:
     """Add `expected_delay` to candidate legs, learned from the months before their trip starts.
@@ -37,17 +42,20 @@ def with_expected_delay(timetable: DataFrame, rules: TripRules = ANY_YEAR) -> Da
     """
     cell = [*LEVELS[-1], "month"]
     trip_month = F.unix_date(F.trunc(connection(rules)["travel_date"], "month"))
-    legs = timetable.withColumns({"hour": F.hour("sched_dep"), "month": trip_month})
+    minute = F.col("crs_dep_time")
+    legs = timetable.withColumns({"hour": hour_of(minute), "month": trip_month})
     # A flight at the split time is listed as both kinds of leg but must be learned from once.
-    minute = F.col("hour") * 60 + F.minute("sched_dep")
     outcome = F.when((F.col("leg") == FIRST) | (minute > rules.split_minute), F.col("arr_delay"))
     # A leg teaches in the month it flies, and asks in the month in which its trip starts.
-    flight_month = F.unix_date(F.trunc("flight_date", "month"))
-    both = F.stack(F.lit(2), flight_month, outcome, "month", F.lit(None))
+    flight_month = F.unix_date(F.trunc("flight_date", "month")).alias("flight_month")
+    nothing = F.lit(None)
+    both = F.stack(F.lit(2), "flight_month", "flights", "minutes", "month", nothing, nothing)
     cells = (
-        legs.select(*LEVELS[-1], both.alias("month", "delay"))
+        legs.groupBy(*cell, flight_month)
+        .agg(F.count(outcome).alias("flights"), F.sum(outcome).alias("minutes"))
+        .select(*LEVELS[-1], both.alias("month", "flights", "minutes"))
         .groupBy(*cell)
-        .agg(F.count("delay").alias("flights"), F.sum("delay").alias("minutes"))
+        .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
     )
     estimate = F.lit(0.0)
     for level in LEVELS:
@@ -68,14 +76,7 @@ def bookable_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
     timetable = candidate_legs(flights, ANY_YEAR).dropna(
         subset=[*ROUTE, "unique_carrier", "flight_num"]
     )
-    legs = serving_trips(with_expected_delay(timetable), distinct_trips(requests), ANY_YEAR)
-    return legs.select(
-        *SLOT,
-        flight_label(F.col("unique_carrier"), F.col("flight_num")).alias("flight"),
-        F.col("sched_dep").alias("depart"),
-        "expected_delay",
-        "arr_delay",
-    )
+    return serving_trips(with_expected_delay(timetable), distinct_trips(requests), ANY_YEAR)
 
 
 def learn_itinerary_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +86,36 @@ def learn_itinerary_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "itinerary_requests")
     legs = bookable_legs(read_table(spark, data_dir, "flights"), requests)
-    chosen = materialize(least(legs, SLOT, ["expected_delay", "depart", "flight"]))
+    best = least(legs, SLOT, PREFERENCE)
+    label = flight_label(F.col("unique_carrier"), F.col("flight_num")).alias("flight")
+    depart = scheduled_departure().alias("depart")
+    chosen = materialize(best.select(*SLOT, label, depart, "expected_delay"))
     return answer_trips(requests, chosen, ["flight", "depart", "expected_delay"], ANY_YEAR)
+
+
+def itinerary_choice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how the recommended flights fared against a random pick and hindsight.
+
+    A requested route and half day counts once, and only if the recommended flight and at least
+    one other arrived.
+    """
+    requests = read_table(spark, data_dir, "itinerary_requests")
+    choices = least(
+        bookable_legs(read_table(spark, data_dir, "flights"), requests),
+        SLOT,
+        [*PREFERENCE, "arr_delay"],
+        arrivals=F.count("arr_delay"),
+        random=F.avg("arr_delay"),
+        hindsight=F.min("arr_delay"),
+    )
+    return (
+        choices.where(F.col("arr_delay").isNotNull() & (F.col("arrivals") > 1))
+        .groupBy(F.trunc("flight_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("choice_count"),
+            F.avg("expected_delay").alias("expected_delay"),
+            F.avg("arr_delay").alias("recommended_delay"),
+            F.avg("random").alias("random_delay"),
+            F.avg("hindsight").alias("hindsight_delay"),
+        )
+    )

@@ -65,15 +65,14 @@ _STRICT = r"""NOT regexp_matches(
 _MEMBERS = ", ".join(
     f"contents[list_position(names, '{member}')] AS {field}" for field, member in WIRE_NAMES.items()
 )
+OBJECTS = f"""(
+    SELECT *, CASE WHEN json_valid(text) AND {_STRICT} THEN text ELSE '{{}}' END AS object
+    FROM (SELECT *, try(decode(payload)) AS text FROM flight_messages))"""
 DECODED = f"""(
-    WITH texts AS (SELECT *, try(decode(payload)) AS text FROM flight_messages),
-    objects AS (
-        SELECT *, CASE WHEN json_valid(text) AND {_STRICT} THEN text ELSE '{{}}' END AS object
-        FROM texts),
-    members AS (
+    WITH members AS (
         SELECT *, list_reverse(json_keys(object)) AS names,
             list_reverse(json_extract_string(object, '$.*')) AS contents
-        FROM objects)
+        FROM {OBJECTS})
     SELECT message_id, partition_no, appended_at, payload, {_MEMBERS},
         coalesce({ALL_FIELDS}) IS NULL AS is_void
     FROM members)"""

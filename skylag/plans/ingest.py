@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skylag.functions.conditions import all_present
 from skylag.operators.extremes import newest
 from skylag.operators.fields import typed_records
+from skylag.operators.joins import shared_keys
 from skylag.operators.messages import decode_flights, encode_flights, is_void
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER
 from skylag.scratch import materialize, scratch_path
@@ -85,17 +86,16 @@ def replay_flights_to_topic(
 
 
 def merge_reports(flights: DataFrame, reports: DataFrame) -> DataFrame:
-    """The history with each flight's newest report in place of its rows, and an `outcome`."""
-    latest = materialize(newest(reports, FLIGHT_KEY, MESSAGE_ORDER).select(*FIELDS))
-    kept = flights.join(latest.lookup, FLIGHT_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
-    replaced = (
-        flights.select(*FLIGHT_KEY)
-        .distinct()
-        .join(latest.lookup, FLIGHT_KEY, "left_semi")
-        .withColumn("outcome", F.lit("updated"))
-    )
-    merged = latest.rows.join(replaced, FLIGHT_KEY, "left").fillna({"outcome": "inserted"})
-    return kept.unionByName(merged).select(*FIELDS, "outcome")
+    """The history with each flight's newest report in place of its rows, and an `outcome`.
+
+    The flights that are in both are found from the keys alone. While they are few, the wide rows
+    of the history then pass through without a shuffle.
+    """
+    latest = materialize(newest(reports, FLIGHT_KEY, MESSAGE_ORDER).select(*FIELDS)).rows
+    replaced = materialize(shared_keys(flights, latest, FLIGHT_KEY)).lookup
+    kept = flights.join(replaced, FLIGHT_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
+    merged = latest.join(replaced.withColumn("outcome", F.lit("updated")), FLIGHT_KEY, "left")
+    return kept.unionByName(merged.fillna({"outcome": "inserted"})).select(*FIELDS, "outcome")
 
 
 def merge_flight_history(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.conditions import any_of
 from skylag.operators import journeys
+from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import REPORT_COLUMNS, pair_legs
 from skylag.operators.legs import (
     STANDARD_RULES,
@@ -25,7 +26,6 @@ from skylag.scratch import materialize
 from skylag.sources.tables import read_table
 from skylag.watchlist import TRIPS
 
-LEG_COLUMNS = ["leg", "origin", "dest", "unique_carrier", "flight_num", "sched_dep", "arr_delay"]
 WATCHED_DAY_TEXTS = tuple(f"{day:%d/%m/%Y}" for *_, day in TRIPS)
 RETURN_TRIP_PLACES = 10
 FLEXIBLE_STAYS = range(1, 8)
@@ -36,26 +36,31 @@ def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_legs(read_table(spark, data_dir, "flights"))
 
 
+def _leg_report(legs: DataFrame) -> DataFrame:
+    codes = ["origin", "dest", "unique_carrier", "flight_num"]
+    return legs.select("leg", *codes, scheduled_departure(), "arr_delay")
+
+
 def leg_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of 2008 as first legs (until noon) and second legs (from noon)."""
-    return candidate_legs(read_table(spark, data_dir, "flights")).select(*LEG_COLUMNS)
+    return _leg_report(candidate_legs(read_table(spark, data_dir, "flights")))
 
 
 def least_delayed_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best first and second legs of every route and day."""
-    return best_legs(_legs(spark, data_dir)).select(*LEG_COLUMNS)
+    return _leg_report(best_legs(_legs(spark, data_dir)))
 
 
 def two_leg_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of all itineraries, each with a key of its airports and first day."""
-    return pair_legs(best_legs(_legs(spark, data_dir))).drop("travel_date")
+    return pair_legs(materialize(best_legs(_legs(spark, data_dir)))).drop("travel_date")
 
 
 def requested_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itineraries of the trips in `itinerary_requests`, once however often they are asked."""
     trips = materialize(distinct_trips(read_table(spark, data_dir, "itinerary_requests")))
     needed = serving_trips(_legs(spark, data_dir), trips.rows)
-    return pair_legs(best_legs(needed), trips=trips).drop("itinerary_key")
+    return pair_legs(materialize(best_legs(needed)), trips=trips).drop("itinerary_key")
 
 
 def _days_searched(texts: Sequence[str]) -> Column:
@@ -77,7 +82,7 @@ def itineraries_by_depart_text(
     """The itineraries whose first departure, as `HH:mm dd/MM/yyyy`, contains any of `texts`."""
     flights = read_table(spark, data_dir, "flights").where(_days_searched(texts))
     matches = any_of(F.col("depart_1").contains(text) for text in texts)
-    found = pair_legs(best_legs(usable_legs(flights)), first_leg_filter=matches)
+    found = pair_legs(materialize(best_legs(usable_legs(flights))), first_leg_filter=matches)
     return found.select(*REPORT_COLUMNS)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import SharedPath
-from skylag.functions.text import joined_key
 from skylag.functions.times import hour_of, weekday_of
 from skylag.operators.clustering import with_clusters
 from skylag.operators.effects import two_way_effects
 from skylag.operators.fields import scheduled_departure, typed
 from skylag.operators.prediction import CategoricalModel, ranking_quality
+from skylag.schema import LATE_MINUTES
 from skylag.scratch import materialize, scratch_path
 from skylag.sources.tables import read_table
 
@@ -23,8 +23,6 @@ CODES = ["unique_carrier", "flight_num", "origin", "dest"]
 # Models learn from the flights before this day and are tested on the rest.
 FIRST_TEST_DAY = date(2009, 1, 1)
 
-LATE_MINUTES = 15
-
 # Time won or lost in the air counts up to this many minutes in training, so that a garbled
 # delay cannot pull the model.
 MAX_MINUTES_EN_ROUTE = 120.0
@@ -36,10 +34,10 @@ AIRPORT_CLUSTERS = 4
 DAY_PARTS = {"morning_delay": (0, 11), "afternoon_delay": (12, 16), "evening_delay": (17, 23)}
 
 
-def _split(flights: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
-    """Earlier and later untyped flights. Valid dates sort like their text."""
-    is_earlier = F.col("flight_date") < str(first_test_day)
-    return flights.where(is_earlier), flights.where(~is_earlier)
+def _examples(flights: DataFrame, required: list[str], first_test_day: date) -> DataFrame:
+    """Typed flights, of which the earlier are `is_known`. Valid dates sort like their text."""
+    flagged = flights.withColumn("is_known", F.col("flight_date") < str(first_test_day))
+    return typed(flagged, ["flight_date", *required], [*CODES, "is_known"])
 
 
 def _report(spark: SparkSession, output_dir: str, figures: dict[str, float | None]) -> None:
@@ -63,18 +61,20 @@ def learn_arrival_delay(
     and that of assuming none, go to the log and to `quality.json`.
     """
     output_dir = output_dir or scratch_path(spark, "arrival-model")
-    earlier, later = (
-        typed(part, ["flight_date", "dep_delay", "arr_delay"], CODES)
-        for part in _split(read_table(spark, data_dir, "flights"), first_test_day)
-    )
-    features = {code: F.col(code) for code in ("unique_carrier", "origin", "dest")}
-    features["route"] = joined_key("origin", "dest")
+    flights = read_table(spark, data_dir, "flights")
+    examples = _examples(flights, ["dep_delay", "arr_delay"], first_test_day)
+    features = {
+        "carrier": ["unique_carrier"],
+        "origin": ["origin"],
+        "dest": ["dest"],
+        "route": ["origin", "dest"],
+    }
     model = CategoricalModel(features, penalty=20.0, path=f"{output_dir}/model")
     lost = F.col("arr_delay") - F.col("dep_delay")
     bounded = F.greatest(F.lit(-MAX_MINUTES_EN_ROUTE), F.least(lost, F.lit(MAX_MINUTES_EN_ROUTE)))
     predicted = F.col("dep_delay") + F.round("prediction", 2)
     predictions = materialize(
-        model.predict_mean(earlier, bounded, later).select(
+        model.predict_mean(examples, bounded).select(
             "flight_date", *CODES, "dep_delay", "arr_delay", predicted.alias("predicted_delay")
         ),
         f"{output_dir}/predictions",
@@ -97,21 +97,19 @@ def learn_late_risk(
     to `quality.json`.
     """
     output_dir = output_dir or scratch_path(spark, "risk-model")
-    earlier, later = (
-        typed(part, ["flight_date", "crs_dep_time", "dep_delay"], CODES)
-        for part in _split(read_table(spark, data_dir, "flights"), first_test_day)
-    )
+    flights = read_table(spark, data_dir, "flights")
+    examples = _examples(flights, ["crs_dep_time", "dep_delay"], first_test_day)
     features = {
-        "carrier": F.col("unique_carrier"),
-        "origin": F.col("origin"),
-        "station": joined_key("origin", "unique_carrier"),
-        "hour": hour_of(F.col("crs_dep_time")),
-        "weekday": weekday_of(F.col("flight_date")),
-        "month": F.month("flight_date"),
+        "carrier": ["unique_carrier"],
+        "origin": ["origin"],
+        "station": ["origin", "unique_carrier"],
+        "hour": [hour_of(F.col("crs_dep_time"))],
+        "weekday": [weekday_of(F.col("flight_date"))],
+        "month": [F.month("flight_date")],
     }
     is_late = F.col("dep_delay") >= LATE_MINUTES
     model = CategoricalModel(features, penalty=10.0, path=f"{output_dir}/model")
-    risks = model.predict_chance(earlier, is_late, later).select(
+    risks = model.predict_chance(examples, is_late).select(
         scheduled_departure(),
         *CODES,
         is_late.alias("is_late"),

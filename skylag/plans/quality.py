@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.functions.parsing import MINUTES_PER_DAY
-from skylag.functions.times import weekday_of
+from skylag.functions.times import MINUTES_PER_DAY, weekday_of
 from skylag.operators.fields import PARSERS, typed
 from skylag.operators.messages import decode_flights
 from skylag.sources.tables import read_table

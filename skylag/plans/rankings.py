@@ -102,9 +102,8 @@ def airport_traffic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("airport").isNotNull())
         .groupBy("airport")
         .agg(*(value.alias(name) for name, value in figures.items()))
-        .withColumn("busiest_first", -(F.col("departures") + F.col("arrivals")))
     )
-    placed = with_places(airports, [], "airport", by="busiest_first")
+    placed = with_places(airports, [], "airport", by=-(F.col("departures") + F.col("arrivals")))
     return placed.select("airport", "place", *figures)
 
 

@@ -7,7 +7,7 @@ from skylag.functions.conditions import all_of
 from skylag.functions.parsing import parse_delay
 from skylag.functions.text import KEY_SEPARATOR
 from skylag.operators.itineraries import ITINERARY_STORE, itinerary_items
-from skylag.operators.legs import best_legs, usable_legs
+from skylag.operators.legs import DEPARTURE, best_legs, usable_legs
 from skylag.operators.ranking import (
     ORIGIN_CARRIER,
     ORIGIN_DEST,
@@ -55,7 +55,9 @@ def refresh_rankings(flights: DataFrame, stores: Stores, *, drop_stale: bool) ->
 def backfill_itineraries(flights: DataFrame, stores: Stores) -> None:
     """Put every itinerary of the flights into the itinerary store."""
     best = best_legs(usable_legs(flights.where(_fit_for_keys(*ROUTE))))
-    stores.put(itinerary_items(best), unique=True)
+    # Flights that would share a key are merged before pairing, so no item is formed twice.
+    departures = best.select(*DEPARTURE, "arr_delay").distinct()
+    stores.put(itinerary_items(departures), unique=True)
 
 
 def _stores_path(spark: SparkSession, output_dir: str | None) -> str:

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.times import interval_start
+from skylag.functions.times import SECONDS_PER_HOUR, interval_start
 from skylag.operators.sketches import running_distinct
 from skylag.operators.tokens import occurrences, token_and_record_counts
 from skylag.sources.tables import read_table
 
-SECONDS_PER_HOUR = 3600
-
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token occurs, and in how many distinct records."""

@@ -24,6 +24,9 @@ FLIGHT_KEY = ["flight_date", "unique_carrier", "flight_num", "origin"]
 # Of two messages, the one that is greater in these columns is the newer.
 MESSAGE_ORDER = ["appended_at", "message_id"]
 
+# A flight is late from this many minutes of delay.
+LATE_MINUTES = 15
+
 TABLE_SCHEMAS = {
     "flights": ", ".join(f"{field} string" for field in FIELDS),
     "flight_lines": "line_id bigint, file_name string, line_text string",

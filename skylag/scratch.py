@@ -10,13 +10,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from skylag.session import shuffle_partitions
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.skylag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -72,14 +74,21 @@ class Materialized:
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the lookup side of a join.
+        """The rows as the lookup side of a join, with the strategy that their measured size allows.
 
-        They are broadcast if their measured size is within the limit. Otherwise they are a plain
-        scan, so that adaptive execution can split the hot keys of a shuffled join.
+        Within the limit they are broadcast. Beyond it both sides are shuffled, where adaptive
+        execution splits the other side's hot keys, and sorted unless each share is small.
         """
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        fits = self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
-        return F.broadcast(self.rows) if fits else self.rows
+        spark = self.rows.sparkSession
+        limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
+        if self.size <= limit:
+            return F.broadcast(self.rows)
+        share = self.size / shuffle_partitions(spark)
+        return self.rows.hint("shuffle_hash") if share <= limit / 2 else self.rows
+
+    def where(self, condition: Column) -> Self:
+        """Some of the rows. The measurements remain as upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with a number that tells copies apart and is the same when a task is rerun."""

@@ -89,7 +89,7 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in self._schema)
-            return self.spark.range(0).select(*nulls, F.lit(0).alias(_VERSION))
+            return self.spark.range(0).limit(0).select(*nulls, F.lit(0).alias(_VERSION))
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.select(*self._schema.names, _VERSION)

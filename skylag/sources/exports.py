@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.delimited import plain_fields, quoted_fields
+from skylag.functions.delimited import csv_fields, csv_value, plain_fields
 from skylag.operators.fields import evaluate_once
 from skylag.schema import FIELDS, WIRE_NAMES
 
@@ -16,11 +16,12 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     An export that comes in parts, in a folder `file_name=<name>`, goes by that name. Without
     `line_end`, a line ends at LF, CR or both.
     """
-    lines = spark.read.schema("line_text string, file_name string")
-    if "file_name" in spark.read.text(path).columns:
-        return lines.text(path, lineSep=line_end).fillna("").select("file_name", "line_text")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     text = spark.read.text(path, lineSep=line_end)
+    if "file_name" in text.columns:
+        # With a declared schema, an export called 007 keeps its zeros.
+        parts = spark.read.schema("line_text string, file_name string").text(path, lineSep=line_end)
+        return parts.fillna("").select("file_name", "line_text")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -46,10 +47,10 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("line_text"), F.col("fields")
     reason = F.when(fields.isNull(), "bad_quoting").otherwise(_shortfall(line, fields))
-    values = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(FIELDS))]
+    values = [csv_value(F.get(fields, index)) for index in range(len(FIELDS))]
     return (
-        evaluate_once(lines, lines.columns, fields=quoted_fields(line))
+        evaluate_once(lines, lines.columns, fields=csv_fields(line))
         .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull() | (F.get(fields, 0) != _HEADER_START))
+        .where(F.col("reason").isNotNull() | ~values[0].eqNullSafe(_HEADER_START))
         .select(*lines.columns, "reason", *map(Column.alias, values, FIELDS))
     )

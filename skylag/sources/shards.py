@@ -1,8 +1,10 @@
 """Sharded byte streams. Whatever carries them, records have the columns of `shard_records`."""
 
 import functools
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,10 @@ from pyspark.sql import functions as F
 from skylag.files import SharedPath
 from skylag.functions.times import utc_reading
 from skylag.schema import TABLE_SCHEMAS
-from skylag.sources.tables import stream_files
+from skylag.sources.tables import backlog_limit, stream_files
 
 # More shards than this share inputs, so that the plan stays small however many there are.
-MAX_INPUTS = 16
+MAX_INPUTS = 8
 
 _SHARD_FOLDER = "shard_name="
 
@@ -22,6 +24,14 @@ _SHARD_FOLDER = "shard_name="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ShardedStream(Protocol):
+    def shards(self, spark: SparkSession) -> list[str]:
+        """The shards that exist now, found without reading any record."""
+
+    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
+        """Streams of whole shards that together hold every record once, given the known shards."""
+
+
 def unite(inputs: Sequence[DataFrame]) -> DataFrame:
     """All rows of all inputs, repeats included. A single input passes through."""
     if not inputs:
@@ -29,6 +39,15 @@ def unite(inputs: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, inputs)
 
 
+def _shard_name(folder: str) -> str:
+    name = folder.removeprefix(_SHARD_FOLDER)
+    return "" if name == _UNNAMED else unquote(name)
+
+
+def _glob(folders: Sequence[str]) -> str:
+    return "{" + ",".join(re.sub(r"[,}]", r"\\\g<0>", folder) for folder in folders) + "}"
+
+
 @dataclass(frozen=True)
 class ShardFolders:
     """A stream kept as Parquet files, in one `shard_name=<name>` folder per shard.
@@ -38,44 +57,70 @@ class ShardFolders:
 
     path: str
     options: Mapping[str, str] | None = None
+    max_inputs: int = MAX_INPUTS
 
     def shards(self, spark: SparkSession) -> list[str]:
-        """The names of the shards that exist now, found without reading any record."""
-        folders = SharedPath(spark, self.path).names()
-        names = [name.removeprefix(_SHARD_FOLDER) for name in folders if _SHARD_FOLDER in name]
-        return ["" if name == _UNNAMED else unquote(name) for name in names]
-
-    def inputs(
-        self, spark: SparkSession, shards: Sequence[str], max_inputs: int = MAX_INPUTS
-    ) -> list[DataFrame]:
-        """Streams of whole shards that together hold every record once.
-
-        The known `shards` are dealt out in turn. The first input also takes any shard that opens
-        later, so a job can keep its inputs, and with them its checkpoint, when shards are split.
+        names = SharedPath(spark, self.path).names()
+        return [name for name in names if name.startswith(_SHARD_FOLDER)]
+
+    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
+        """Deal the shards out in turn, so that an input lists only its own folders.
+
+        The first input also takes any shard that opens later. A job can therefore keep its
+        inputs, and with them its checkpoint, when shards are split.
         """
-        count = max(1, min(len(shards), max_inputs))
-        hands = [list(shards[turn::count]) for turn in range(1, count)]
-        dealt = [name for hand in hands for name in hand]
-        shard = F.col("shard_name")
-        conditions = [~shard.isin(dealt), *(shard.isin(hand) for hand in hands)]
-        return [self._records(spark).where(condition) for condition in conditions]
-
-    def _records(self, spark: SparkSession) -> DataFrame:
-        records = stream_files(spark, self.path, TABLE_SCHEMAS["shard_records"], self.options)
+        count = min(len(shards), self.max_inputs)
+        hands = [shards[turn::count] for turn in range(1, count)]
+        dealt = [_shard_name(folder) for hand in hands for folder in hand]
+        return [
+            self._records(spark, self.path).where(~F.col("shard_name").isin(dealt)),
+            *(
+                self._records(spark, f"{self.path}/{_glob(hand)}", basePath=self.path)
+                for hand in hands
+            ),
+        ]
+
+    def _records(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
+        options |= backlog_limit(spark) if self.options is None else self.options
+        records = stream_files(spark, path, TABLE_SCHEMAS["shard_records"], options)
         return records.fillna({"shard_name": ""})
 
 
-def connector_records(
-    spark: SparkSession, connector: str, options: Mapping[str, str], columns: Mapping[str, str]
-) -> DataFrame:
-    """The records of any installed streaming connector, which reads its own shards.
+@dataclass(frozen=True)
+class ShardConnector:
+    """A stream read by any installed Spark connector, such as one for Kinesis.
 
     `columns` gives a SQL expression over the connector's rows for each of `sequence_no`,
-    `shard_name`, `arrived_at` (an instant) and `payload`.
+    `shard_name`, `arrived_at` (an instant) and `payload`. Connectors find and unite the shards
+    themselves, so there is one input.
+    """
+
+    format: str
+    columns: Mapping[str, str]
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def shards(self, spark: SparkSession) -> list[str]:
+        return []
+
+    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
+        records = spark.readStream.load(format=self.format, **self.options).select(
+            F.expr(self.columns["sequence_no"]).try_cast("bigint").alias("sequence_no"),
+            F.expr(self.columns["shard_name"]).cast("string").alias("shard_name"),
+            utc_reading(F.expr(self.columns["arrived_at"])).alias("arrived_at"),
+            F.expr(self.columns["payload"]).cast("binary").alias("payload"),
+        )
+        return [records]
+
+
+def open_stream(stream: str, location: str, connector: ShardConnector | None) -> ShardedStream:
+    """The folder `<location>/<stream>`, or else what a connector reads.
+
+    The connector's options may refer to `{stream}` and `{location}`.
     """
-    return spark.readStream.load(format=connector, **options).select(
-        F.expr(columns["sequence_no"]).try_cast("bigint").alias("sequence_no"),
-        F.expr(columns["shard_name"]).cast("string").alias("shard_name"),
-        utc_reading(F.expr(columns["arrived_at"])).alias("arrived_at"),
-        F.expr(columns["payload"]).cast("binary").alias("payload"),
-    )
+    if connector is None:
+        return ShardFolders(f"{location}/{stream}")
+    options = {
+        name: str(value).replace("{stream}", stream).replace("{location}", location)
+        for name, value in connector.options.items()
+    }
+    return ShardConnector(connector.format, connector.columns, options)

@@ -20,16 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def backlog_limit(spark: SparkSession) -> dict[str, str]:
+    """The option that cuts a backlog of files into batches that suit the size of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(cores * BATCH_BYTES_PER_CORE)}
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Parquet files as a stream, oldest first.
-
-    Without `options`, a backlog is cut into batches that suit the size of the cluster.
-    """
+    """Parquet files as a stream, oldest first. Without `options`, the `backlog_limit` applies."""
     if options is None:
-        batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-        options = {"maxBytesPerTrigger": str(batch_bytes)}
+        options = backlog_limit(spark)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -8,10 +8,13 @@ from skylag.operators.extremes import newest
 from skylag.operators.messages import flight_reports
 from skylag.operators.ranking import CARRIER, with_places
 from skylag.schema import FLIGHT_KEY, MESSAGE_ORDER
-from skylag.scratch import materialize
+from skylag.scratch import Materialized, materialize
 from skylag.sinks.tables import Batch, KeyedTable, Table
 from skylag.sources.tables import stream_table
-from skylag.streaming.job import StreamJob
+from skylag.streaming.job import UpdatingJob
+
+# A batch with this many flight dates is looked up in all stored reports instead of by date.
+_NAMED_DAYS = 200
 
 _REPORT_ID = (
     "flight_date string, unique_carrier string, flight_num string, origin string, "
@@ -19,7 +22,7 @@ _REPORT_ID = (
 )
 
 
-class LatestFlightState(StreamJob):
+class LatestFlightState(UpdatingJob):
     """The newest report of every flight, and how many reports it has had.
 
     The table itself picks the newest and adds up the counts, so the stream holds no state and a
@@ -68,7 +71,7 @@ def _carrier_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-class CorrectedCarrierRanking(StreamJob):
+class CorrectedCarrierRanking(UpdatingJob):
     """The carrier ranking in which each flight counts once, by its newest report."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -99,8 +102,8 @@ class CorrectedCarrierRanking(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(newest(rows, FLIGHT_KEY, MESSAGE_ORDER))
-        earlier = self.reports.read(arrived.lookup.select(*FLIGHT_KEY))
-        self.totals.upsert(_carrier_changes(arrived.rows, earlier), batch, unique=True)
+        changes = _carrier_changes(arrived.rows, self._earlier_reports(arrived))
+        self.totals.upsert(changes, batch, unique=True)
         means = self.totals.read().withColumn("avg_delay", F.try_divide("delay_sum", "delay_count"))
         self.board.replace(with_places(means, [], CARRIER.ranked, CARRIER.places), batch)
         # The reports go last: until then, a replay must still find the ones that were replaced.
@@ -109,6 +112,14 @@ class CorrectedCarrierRanking(StreamJob):
     def result(self) -> DataFrame:
         return self.board.read()
 
+    def _earlier_reports(self, arrived: Materialized) -> DataFrame:
+        """The stored reports on a batch's flights. Naming its days lets the scan skip others."""
+        earlier = self.reports.read(arrived.lookup.select(*FLIGHT_KEY))
+        days = [day for (day,) in arrived.rows.select("flight_date").distinct().take(_NAMED_DAYS)]
+        if len(days) == _NAMED_DAYS:
+            return earlier
+        return earlier.where(F.col("flight_date").isin(days))
+
 
 def stream_latest_flight_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -1,20 +1,20 @@
 """Passing the flight topic on to tables: every message, or every distinct one."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.fields import TYPED_FLIGHT_SCHEMA, typed_records
 from skylag.operators.messages import decode_flights, is_void
-from skylag.schema import TABLE_SCHEMAS
+from skylag.schema import FIELDS, TABLE_SCHEMAS
 from skylag.sinks.tables import Batch, DatedTable, Table
 from skylag.sources.tables import stream_table
-from skylag.streaming.job import AppendingJob, StreamJob, cached
-
-# Copies of one payload are thinned out in this many places before they meet in one.
-RESEND_SALTS = 1024
+from skylag.streaming.job import AppendingJob, UpdatingJob, cached
 
 
-class FlightLanding(StreamJob):
+class FlightLanding(UpdatingJob):
     """Lands every message once: typed and laid out by flight date, or raw in quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -43,6 +43,20 @@ class FlightLanding(StreamJob):
         return self.landed.read().unionByName(self.quarantine.read().drop("payload"))
 
 
+def _thinned_payloads(messages: DataFrame) -> DataFrame:
+    """The payloads, without copies within each Arrow batch.
+
+    A stream's `dropDuplicates` has no map-side step. This one cuts a flood of one payload some
+    ten thousand times before it reaches the one task that owns its hash.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["payload"].unique()], schema=batch.schema)
+
+    return messages.select("payload").mapInArrow(distinct, "payload binary")
+
+
 class DistinctMessages(AppendingJob):
     """Passes on each payload that holds a flight once, when it is first seen.
 
@@ -53,18 +67,12 @@ class DistinctMessages(AppendingJob):
     schema = f"payload_hash string, {TABLE_SCHEMAS['flights']}"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        hashed = source.withColumns(
-            {
-                "digest": F.unhex(F.sha2("payload", 256)),
-                "salt": F.pmod(F.hash("message_id"), F.lit(RESEND_SALTS)),
-            }
-        )
+        hashed = _thinned_payloads(source).withColumn("digest", F.unhex(F.sha2("payload", 256)))
         return (
-            decode_flights(hashed, keep=["digest", "salt"])
+            decode_flights(hashed, keep=["digest"])
             .where(~is_void())
-            .dropDuplicates(["digest", "salt"])
             .dropDuplicates(["digest"])
-            .withColumn("payload_hash", F.lower(F.hex("digest")))
+            .select(F.lower(F.hex("digest")).alias("payload_hash"), *FIELDS)
         )
 
 

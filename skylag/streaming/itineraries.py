@@ -1,14 +1,15 @@
 """Itineraries from streams. Legs are compared and paired across batches, not within one."""
 
-from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag import watchlist
 from skylag.functions.conditions import is_listed
-from skylag.operators.extremes import least
+from skylag.operators.extremes import group_minima, least
+from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import (
     ITINERARY_STORE,
     REPORT_COLUMNS,
@@ -20,6 +21,7 @@ from skylag.operators.itineraries import (
 )
 from skylag.operators.legs import (
     CONNECTION,
+    DEPARTURE,
     LEG_FIELDS,
     LEG_SCHEMA,
     SLOT,
@@ -36,46 +38,17 @@ from skylag.scratch import materialize
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch, ScopedTable, Table
 from skylag.sources.tables import read_table, stream_table
-from skylag.streaming.job import AppendingJob, StreamJob
+from skylag.streaming.job import AppendingJob, UpdatingJob
 
 
-class _RevisingJob(StreamJob):
-    """Keeps every leg that was the best of its slot, or tied for it, when it arrived.
+class ItineraryStore(UpdatingJob):
+    """Keeps the itineraries of a few standing trips in the itinerary store.
 
-    A slot's least delay can only fall, so the best legs of all messages are always among these
-    few contenders, and a batch that brings none leaves all itineraries as they are.
+    The state is the least delay of each scheduled minute on the trips' routes and days, so its
+    size does not depend on the number of messages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, rules: TripRules):
-        super().__init__(spark, folder)
-        self.rules = rules
-        self.contenders = Table(spark, f"{self.folder}/contenders", LEG_SCHEMA)
-
-    @abstractmethod
-    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        """Bring the itineraries up to date, given all `best` legs and the slots that `changed`."""
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(rows)
-        if not arrived.row_count:
-            return
-        offers = arrived.rows.withColumn("offer", F.col("arr_delay"))
-        is_changed = F.col("offer") == F.col("arr_delay")
-        slots = materialize(
-            offers.unionByName(self.contenders.read(), allowMissingColumns=True)
-            .groupBy(*SLOT)
-            .agg(F.min("arr_delay").alias("arr_delay"), F.min("offer").alias("offer")),
-            changes=F.count_if(is_changed),
-        )
-        if slots.metrics["changes"]:
-            at_least = [*SLOT, "arr_delay"]
-            self.contenders.append(arrived.rows.join(slots.lookup, at_least, "left_semi"), batch)
-            best = self.contenders.read().join(slots.lookup, at_least, "left_semi")
-            self.revise(best, slots.lookup.where(is_changed), batch)
-
-
-class ItineraryStore(_RevisingJob):
-    """Keeps the itineraries of a few standing trips in the itinerary store."""
+    output_mode = "complete"
 
     def __init__(
         self,
@@ -85,16 +58,20 @@ class ItineraryStore(_RevisingJob):
         rules: TripRules = STANDARD_RULES,
         mirror: Mirror | None = None,
     ):
-        super().__init__(spark, folder, rules)
+        super().__init__(spark, folder)
         self.trips = trips
+        self.rules = rules
         self.stores = Stores(spark, f"{self.folder}/stores", mirror)
 
     def transform(self, source: DataFrame) -> DataFrame:
         routes = [route for trip in self.trips for route in (trip[0:2], trip[1:3])]
         flights = decode_flights(mentioning(source, routes), LEG_FIELDS)
-        return usable_legs(flights_of_trips(flights, self.trips, self.rules), self.rules)
+        legs = usable_legs(flights_of_trips(flights, self.trips, self.rules), self.rules)
+        return group_minima(legs, DEPARTURE, "arr_delay")
 
-    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        place = F.rank().over(Window.partitionBy(*SLOT).orderBy("arr_delay"))
+        best = rows.withColumn("place", place).where(F.col("place") == 1)
         items = itinerary_items(best, self.rules, is_listed(TRIP, self.trips))
         self.stores.replace_scopes(items, trip_of_key, batch)
 
@@ -102,35 +79,65 @@ class ItineraryStore(_RevisingJob):
         return self.stores.store(ITINERARY_STORE)
 
 
-class AllItineraries(_RevisingJob):
-    """Keeps the full report, rewriting only the stopovers and travel dates a batch affects."""
+class AllItineraries(UpdatingJob):
+    """Keeps the full report, rewriting only the stopovers and travel dates a batch affects.
+
+    `contenders` holds every leg that was the best of its slot, or tied for it, when it arrived.
+    A slot's least delay can only fall, so the best legs of all messages are always among these
+    few, and a batch that brings none leaves all itineraries as they are.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, rules: TripRules = STANDARD_RULES
     ):
-        super().__init__(spark, folder, rules)
+        super().__init__(spark, folder)
+        self.rules = rules
+        self.contenders = Table(spark, f"{self.folder}/contenders", LEG_SCHEMA)
         schema = f"travel_date date, {REPORT_SCHEMA}"
         self.report = ScopedTable(spark, f"{self.folder}/report", schema, scope=CONNECTION)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return usable_legs(decode_flights(source, LEG_FIELDS), self.rules)
 
-    def revise(self, best: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        connections = connection(self.rules)
-        affected = best.withColumns(connections).join(
-            changed.withColumns(connections), CONNECTION, "left_semi"
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        # Legs lie within the rules' period, which bounds the set of their days.
+        arrived = materialize(rows, days=F.collect_set("flight_date"))
+        if not arrived.row_count:
+            return
+        stay = timedelta(self.rules.stay_days)
+        days = {day + stay * step for day in arrived.metrics["days"] for step in (-1, 0, 1)}
+        is_near = F.col("flight_date").isin(sorted(map(str, days)))
+
+        is_changed = F.col("offer") == F.col("arr_delay")
+        slots = materialize(
+            arrived.rows.withColumn("offer", F.col("arr_delay"))
+            .unionByName(self.contenders.read().where(is_near), allowMissingColumns=True)
+            .groupBy(*SLOT)
+            .agg(F.min("arr_delay").alias("arr_delay"), F.min("offer").alias("offer")),
+            changes=F.count_if(is_changed),
         )
-        self.report.append(pair_legs(affected.drop(*CONNECTION), self.rules), batch)
+        if slots.metrics["changes"]:
+            at_least = [*SLOT, "arr_delay"]
+            self.contenders.append(arrived.rows.join(slots.lookup, at_least, "left_semi"), batch)
+            best = self.contenders.read().where(is_near).join(slots.lookup, at_least, "left_semi")
+            self._revise(best, slots.lookup.where(is_changed), batch)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*REPORT_COLUMNS)
 
+    def _revise(self, best: DataFrame, changed_slots: DataFrame, batch: Batch) -> None:
+        connections = connection(self.rules)
+        affected = best.withColumns(connections).join(
+            changed_slots.withColumns(connections), CONNECTION, "left_semi"
+        )
+        self.report.append(pair_legs(materialize(affected.drop(*CONNECTION)), self.rules), batch)
+
 
 class RequestAnswers(AppendingJob):
     """Answers each trip request once, from the best legs of the given flight history.
 
-    The history is reduced to one leg per slot when the job is created, so a batch of requests
-    only looks legs up.
+    The history is reduced to one leg per slot when the job starts, so a batch of requests only
+    looks legs up.
     """
 
     schema = (
@@ -142,16 +149,14 @@ class RequestAnswers(AppendingJob):
         self, flights: DataFrame, folder: str | None = None, rules: TripRules = STANDARD_RULES
     ):
         super().__init__(flights.sparkSession, folder)
+        self.flights = flights
         self.rules = rules
-        names = {"arr_delay": "delay", "sched_dep": "depart"}
-        legs = usable_legs(flights, rules).withColumnsRenamed(names)
-        self._best = materialize(least(legs, SLOT, ["delay", "depart"]))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select("request_id", *TRIP)
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        super().write(answer_trips(rows, self._best, ["depart", "delay"], self.rules), batch)
+        earliest = least(usable_legs(self.flights, self.rules), SLOT, ["arr_delay", "crs_dep_time"])
+        details = {"depart": scheduled_departure(), "delay": F.col("arr_delay")}
+        chosen = materialize(earliest.withColumns(details).select(*SLOT, *details))
+        return answer_trips(source, chosen, list(details), self.rules)
 
 
 def stream_itinerary_store(

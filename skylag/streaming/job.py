@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skylag.files import SharedPath
 from skylag.scratch import scratch_path, temporary_scratch
 from skylag.session import overridden
-from skylag.sinks.tables import Batch, KeyedTable, Table
+from skylag.sinks.tables import Batch, KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,8 +54,8 @@ class StreamJob(ABC):
         """The streaming part of the job."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the output of one micro-batch. After a crash, the same batch may come again."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Direct the stream's output to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -68,11 +69,10 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._write_batch)
         )
         chosen = self.spark.conf.get(f"{_STATE}.providerClass", None)
         with overridden(self.spark, _STATE_ON_DISK if self.large_state and not chosen else {}):
-            return writer.start()
+            return self.sink(writer).start()
 
     def drain(self, source: DataFrame) -> Self:
         """Process all that the source holds now and stop. A failed batch is raised here."""
@@ -86,30 +86,37 @@ class StreamJob(ABC):
             file.create_json(first_value())
         return file.read_json()
 
-    def _write_batch(self, rows: DataFrame, number: int) -> None:
-        # The id lives as long as the checkpoint, so a fresh start is not mistaken for a replay.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_scratch(self.spark):
-            self.write(rows, Batch(query_id or self.folder, number))
-
 
 class AppendingJob(StreamJob):
-    """A job that appends its output to one table, each row exactly once."""
+    """A job that appends each row exactly once to a Parquet folder, through Spark's file sink."""
 
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.table = Table(spark, f"{self.folder}/table", self.schema)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/table")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
 
+
+class UpdatingJob(StreamJob):
+    """A job that upserts or has several outputs, and so stores each micro-batch itself."""
+
+    @abstractmethod
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows, batch)
+        """Store the output of one micro-batch. After a crash, the same batch may come again."""
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._write_batch)
+
+    def _write_batch(self, rows: DataFrame, number: int) -> None:
+        # The id lives as long as the checkpoint, so a fresh start is not mistaken for a replay.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_scratch(self.spark):
+            self.write(rows, Batch(query_id or self.folder, number))
 
 
-class RunningAggregate(StreamJob):
+class RunningAggregate(UpdatingJob):
     """A streaming aggregation whose changed groups are upserted into one keyed table."""
 
     output_mode = "update"

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skylag.sinks.stores import LoggedStores
 from skylag.sinks.tables import Batch
 from skylag.sources.tables import stream_table
-from skylag.streaming.job import StreamJob, cached
+from skylag.streaming.job import UpdatingJob, cached
 
 
-class StorePuts(StreamJob):
+class StorePuts(UpdatingJob):
     """Applies puts by the time they were issued, so a late or retried one undoes no newer one."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

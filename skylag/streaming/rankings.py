@@ -30,7 +30,7 @@ from skylag.sinks.stores import ITEM_ID, Mirror, Stores, ranking_scope
 from skylag.sinks.tables import Batch, Table
 from skylag.sources.tables import stream_table
 from skylag.sources.topics import Topic
-from skylag.streaming.job import RunningAggregate, StreamJob
+from skylag.streaming.job import RunningAggregate, UpdatingJob
 
 WATCHED_ORIGIN_CARRIER = ORIGIN_CARRIER.watching(watchlist.ORIGINS)
 WATCHED_ORIGIN_DEST = ORIGIN_DEST.watching(watchlist.ORIGINS)
@@ -59,7 +59,7 @@ def _stored_means(items: DataFrame, *keep: str) -> DataFrame:
     return items.select("item_key", parse_delay(F.col("item_value")).alias("avg_delay"), *keep)
 
 
-class Rankings(StreamJob):
+class Rankings(UpdatingJob):
     """Any number of rankings from one pass over the topic.
 
     After each batch, `board` holds all their places, and those of the rankings by airport or

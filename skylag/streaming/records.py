@@ -9,16 +9,16 @@ from skylag.functions.delimited import payload_text
 from skylag.functions.times import utc_now, zoneless
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch
-from skylag.sources.shards import ShardFolders, unite
+from skylag.sources.shards import ShardedStream, ShardFolders, unite
 from skylag.sources.tables import table_path
-from skylag.streaming.job import AppendingJob, StreamJob
+from skylag.streaming.job import AppendingJob, StreamJob, UpdatingJob
 
 ARCHIVE_STORE = "raw_archive"
 START_POSITIONS = ("earliest", "latest")
 
 
 def subscribe(
-    job: StreamJob, source: ShardFolders, start: str = "earliest", now: datetime | None = None
+    job: StreamJob, source: ShardedStream, start: str = "earliest", now: datetime | None = None
 ) -> DataFrame:
     """All shards of a source as one stream for a job, from the `earliest` or `latest` position.
 
@@ -51,7 +51,7 @@ class TextRecords(AppendingJob):
         return source.withColumn("record_text", payload_text(F.col("payload"))).drop("payload")
 
 
-class RawArchive(StreamJob):
+class RawArchive(UpdatingJob):
     """Keeps every distinct payload under the SHA-256 of its text, so none overwrites another."""
 
     def __init__(

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.parsing import parse_date
 from skylag.functions.times import calendar_day
+from skylag.operators.fields import typed
 from skylag.operators.itineraries import REPORT_SCHEMA, pair_legs
 from skylag.operators.legs import (
     LEG_FIELDS,
@@ -15,19 +15,22 @@ from skylag.operators.legs import (
     TripRules,
     best_legs,
     connection,
-    usable_legs,
+    is_usable,
+    legs_of,
 )
 from skylag.operators.messages import decode_flights
-from skylag.scratch import materialize
+from skylag.scratch import Materialized, materialize
 from skylag.sinks.tables import Batch, Table
 from skylag.sources.tables import stream_table
 from skylag.sources.topics import MESSAGE_SCHEMA
-from skylag.streaming.job import StreamJob
+from skylag.streaming.job import UpdatingJob
 
 WAIT_DAYS = 2
 
+_END_OF_INPUT = Batch("end of input", 0)
 
-class TimelyItineraries(StreamJob):
+
+class TimelyItineraries(UpdatingJob):
     """Appends a trip's itineraries when both its days have closed, and forgets those days.
 
     A message is timely if it is appended on its flight's date or up to `wait_days` later. A day
@@ -48,24 +51,18 @@ class TimelyItineraries(StreamJob):
         self.report = Table(spark, f"{self.folder}/report", REPORT_SCHEMA)
         self.set_aside = Table(spark, f"{self.folder}/aside", f"{MESSAGE_SCHEMA}, reason string")
         self.open_legs = Table(spark, f"{self.folder}/open_legs", LEG_SCHEMA)
-        self._progress = Table(spark, f"{self.folder}/progress", "first_open_day date")
-
-    def first_open_day(self) -> date:
-        """The earliest flight date for which messages still count."""
-        return date.min if self._progress.is_new() else self._progress.read().first()[0]
 
     def transform(self, source: DataFrame) -> DataFrame:
-        lag = F.datediff(F.col("appended_at").cast("date"), "day")
-        undated = F.when(lag.isNull(), "no_date")
-        return (
-            decode_flights(source, LEG_FIELDS, keep=source.columns)
-            .withColumn("day", parse_date(F.col("flight_date")))
-            .withColumn("reason", undated.when(lag < 0, "early").when(lag > self.wait_days, "late"))
+        flights = decode_flights(source, LEG_FIELDS, keep=source.columns)
+        lag = F.datediff(F.col("appended_at").cast("date"), "flight_date")
+        reason = F.when(lag.isNull(), "no_date").when(lag < 0, "early")
+        return typed(flights, optional=flights.columns).withColumn(
+            "reason", reason.when(lag > self.wait_days, "late")
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        first_open = self.first_open_day()
-        overtaken = F.col("day") < calendar_day(first_open)
+        first_open = self._first_open_day(batch.number, date.min)
+        overtaken = F.col("flight_date") < calendar_day(first_open)
         reason = F.coalesce("reason", F.when(overtaken, "day_closed"))
         payload = F.when(reason.isNotNull(), F.col("payload"))
         messages = materialize(rows.withColumns({"reason": reason, "payload": payload})).rows
@@ -73,26 +70,31 @@ class TimelyItineraries(StreamJob):
 
         reached = messages.groupBy("partition_no").agg(F.max("appended_at").alias("reached"))
         (opens,) = reached.agg(F.date_sub(F.min("reached").cast("date"), self.wait_days)).first()
-        timely = usable_legs(messages.where(F.col("reason").isNull()), self.rules)
-        legs = materialize(best_legs(timely.unionByName(self.open_legs.read()))).rows
-        self._close(legs, max(first_open, opens or first_open), batch)
+        timely = legs_of(messages.where(F.col("reason").isNull()), self.rules).where(is_usable())
+        best = materialize(best_legs(timely.unionByName(self.open_legs.read())))
+        next_open = self._first_open_day(batch.number + 1, max(first_open, opens or first_open))
+        self._close(best, next_open, batch)
 
     def finish(self) -> None:
         """Declare the input ended, which closes the remaining days and emits their itineraries."""
-        self._close(self.open_legs.read(), date.max, Batch("end of input", 0))
+        self._close(materialize(self.open_legs.read()), date.max, _END_OF_INPUT)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _close(self, best: DataFrame, first_open: date, batch: Batch) -> None:
-        """Each table is written before those it comes from, so a replay finds them intact."""
+    def _first_open_day(self, batch_number: int, proposed: date) -> date:
+        """The earliest flight date that still counts in a batch. A replay gets the same one."""
+        if self.open_legs.holds(_END_OF_INPUT):
+            return date.max
+        return date.fromisoformat(self.remember(f"open-from/{batch_number}", proposed.isoformat))
+
+    def _close(self, best: Materialized, first_open: date, batch: Batch) -> None:
+        """The report is written before its legs are forgotten, so a replay still finds them."""
         last_leg_day = F.date_add(connection(self.rules)["travel_date"], self.rules.stay_days)
         closed = last_leg_day < calendar_day(first_open)
-        if not best.where(closed).isEmpty():
+        if not best.rows.where(closed).isEmpty():
             self.report.append(pair_legs(best.where(closed), self.rules), batch)
-        self.open_legs.replace(best.where(~closed), batch)
-        row = self.spark.range(1, numPartitions=1)
-        self._progress.replace(row.withColumn("first_open_day", calendar_day(first_open)), batch)
+        self.open_legs.replace(best.rows.where(~closed), batch)
 
 
 def stream_timely_itineraries(

@@ -12,8 +12,8 @@ from skylag.operators.tokens import interval_counts, token_counts
 from skylag.scratch import materialize, shared_folder
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch, KeyedTable, Table
-from skylag.sources.shards import ShardFolders
-from skylag.streaming.job import RunningAggregate, StreamJob
+from skylag.sources.shards import ShardConnector, open_stream
+from skylag.streaming.job import RunningAggregate, UpdatingJob
 from skylag.streaming.records import drain_stored_records, subscribe
 
 TOKEN_STORE = "token"
@@ -24,7 +24,7 @@ def _interval_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["interval_start", "token"], totals=["token_count"])
 
 
-class IntervalCounts(StreamJob):
+class IntervalCounts(UpdatingJob):
     """The count of every token in every two seconds of arrival time.
 
     Batches write their own counts and the table adds them up. The stream needs neither state nor
@@ -45,7 +45,7 @@ class IntervalCounts(StreamJob):
         return self.table.read()
 
 
-class TokenStore(StreamJob):
+class TokenStore(UpdatingJob):
     """Keeps in the token store each token's count in the latest interval that holds it."""
 
     def __init__(
@@ -89,7 +89,7 @@ class RunningCounts(RunningAggregate):
         return token_counts(source)
 
 
-class FrequentTokens(StreamJob):
+class FrequentTokens(UpdatingJob):
     """The tokens that make up at least `share` of the stream, from a summary of fixed size.
 
     Counts are too low by at most a quarter of that share of the total, and no token below three
@@ -122,9 +122,10 @@ def start_token_store(
     target: str | None = None,
     start: str = "earliest",
     interval: str | None = None,
+    connector: ShardConnector | None = None,
     mirror: Mirror | None = None,
 ) -> tuple[TokenStore, StreamingQuery]:
-    """Start counting the tokens of the sharded stream in `<location>/<stream>`.
+    """Start counting the tokens of a sharded `stream` at a `location`.
 
     The read position and the store are kept in `<target>/<application>`, by default in the shared
     folder. Starting the same application again resumes it; another name reads independently.
@@ -133,7 +134,7 @@ def start_token_store(
     if missing := [name for name, value in given.items() if not value]:
         raise ValueError(f"missing arguments: {', '.join(missing)}")
     job = TokenStore(spark, f"{target or shared_folder(spark)}/{application}", mirror)
-    records = subscribe(job, ShardFolders(f"{location}/{stream}"), start)
+    records = subscribe(job, open_stream(stream, location, connector), start)
     return job, job.start(records, interval)
 
 
