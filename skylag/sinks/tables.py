@@ -87,12 +87,12 @@ class Table:
         """Runs between writing new rows and making them count."""
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(_VERSION, "long")
         if not folders:
-            nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in self._schema)
-            return self.spark.range(0).limit(0).select(*nulls, F.lit(0).alias(_VERSION))
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*self._schema.names, _VERSION)
+            nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in schema)
+            return self.spark.range(0).limit(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _current(
         self, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None

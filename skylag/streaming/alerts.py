@@ -24,6 +24,7 @@ class DelayAlerts(AppendingJob):
     a later one arrive.
     """
 
+    state = "small"
     schema = (
         "report_date date, origin string, flight_count bigint, late_count bigint, max_delay double"
     )

@@ -63,7 +63,7 @@ class DistinctMessages(AppendingJob):
     A copy may come any time later, so the state keeps the hash of every payload for good.
     """
 
-    large_state = True
+    state = "large"
     schema = f"payload_hash string, {TABLE_SCHEMAS['flights']}"
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ class ItineraryStore(UpdatingJob):
     """
 
     output_mode = "complete"
+    state = "small"
 
     def __init__(
         self,

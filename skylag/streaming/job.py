@@ -1,16 +1,18 @@
 """What all streaming jobs share: a folder, a checkpoint, and two ways to run."""
 
+import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any, Self
+from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skylag.files import SharedPath
 from skylag.scratch import scratch_path, temporary_scratch
-from skylag.session import overridden
+from skylag.session import overridden, shuffle_partitions
 from skylag.sinks.tables import Batch, KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -22,6 +24,11 @@ _STATE_ON_DISK = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every state partition writes files in every batch, so small state gets only this share of them.
+_SMALL_STATE_SHARE = 1 / 4
+
+_starting = threading.Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
@@ -42,8 +49,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Whether the query's state grows with the data, and so belongs on disk and not in the heap.
-    large_state = False
+    # State that follows the airports and carriers is small. Large state follows the records.
+    state: Literal["none", "small", "large"] = "none"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -70,8 +77,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        chosen = self.spark.conf.get(f"{_STATE}.providerClass", None)
-        with overridden(self.spark, _STATE_ON_DISK if self.large_state and not chosen else {}):
+        # A query copies the session's settings when it starts.
+        with _starting, overridden(self.spark, self._state_settings()):
             return self.sink(writer).start()
 
     def drain(self, source: DataFrame) -> Self:
@@ -86,6 +93,14 @@ class StreamJob(ABC):
             file.create_json(first_value())
         return file.read_json()
 
+    def _state_settings(self) -> dict[str, str]:
+        if self.state == "small":
+            partitions = math.ceil(shuffle_partitions(self.spark) * _SMALL_STATE_SHARE)
+            return {"spark.sql.shuffle.partitions": str(partitions)}
+        if self.state == "large" and not self.spark.conf.get(f"{_STATE}.providerClass", None):
+            return _STATE_ON_DISK
+        return {}
+
 
 class AppendingJob(StreamJob):
     """A job that appends each row exactly once to a Parquet folder, through Spark's file sink."""
@@ -120,6 +135,7 @@ class RunningAggregate(UpdatingJob):
     """A streaming aggregation whose changed groups are upserted into one keyed table."""
 
     output_mode = "update"
+    state = "small"
     schema: str
     key: Sequence[str]
 

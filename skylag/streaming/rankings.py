@@ -68,6 +68,7 @@ class Rankings(UpdatingJob):
     """
 
     output_mode = "complete"
+    state = "small"
 
     def __init__(
         self,

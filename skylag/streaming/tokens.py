@@ -81,7 +81,7 @@ class TokenStore(UpdatingJob):
 class RunningCounts(RunningAggregate):
     """The count of every token since the job first started."""
 
-    large_state = True
+    state = "large"
     key = ["token"]
     schema = "token string, token_count bigint"
 

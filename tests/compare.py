@@ -1,5 +1,7 @@
 """Comparing Spark results with SQL run by DuckDB on the same tables."""
 
+import importlib.util
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def stated_sql(job: Callable[..., DataFrame]) -> str | None:
+    """The SQL for a job: the constant of its name in the `_sql` module beside it."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)

@@ -6,21 +6,31 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skylag.session import build_session
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
 
+# These only shorten the start-up of the many tiny jobs.
+QUICK_START = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
-    session = build_session("tests", settings)
+    session = build_session("tests", settings | QUICK_START)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -29,5 +39,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("dirty"), **made_up.dirty_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "dirty", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

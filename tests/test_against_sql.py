@@ -1,0 +1,30 @@
+"""Every job whose result SQL can state returns what that SQL does, on every set of tables."""
+
+import pytest
+
+from skylag.catalog import table_jobs
+from tests.compare import assert_matches_sql, stated_sql
+
+JOBS = table_jobs()
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if stated_sql(job)])
+def test_job_matches_its_sql(spark, data_dir, name):
+    job = JOBS[name]
+    assert_matches_sql(job(spark, data_dir), stated_sql(job), data_dir)
+
+
+def test_only_estimates_and_models_go_without_sql():
+    assert {name for name, job in JOBS.items() if not stated_sql(job)} == {
+        "airport_importance",
+        "approx_distinct_tokens",
+        "approx_frequent_tokens",
+        "approx_route_delay_quantiles",
+        "itinerary_choice_backtest",
+        "learn_airport_clusters",
+        "learn_arrival_delay",
+        "learn_delay_effects",
+        "learn_itinerary_choice",
+        "learn_late_risk",
+        "sampled_carrier_delay",
+    }
