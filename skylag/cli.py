@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--target": {"help": "where applications keep their folders (default: the shared folder)"},
     "--start": {"choices": START_POSITIONS, "default": "earliest"},
-    "--interval": {"help": "keep running, for instance every '2 seconds' (default: drain and stop)"},
+    "--interval": {"help": "keep running, say every '2 seconds' (default: drain and stop)"},
 }
 
 

@@ -34,8 +34,9 @@ def _check_keys(
 
 
 def _ranking(name: str, settings: Settings) -> Ranking:
-    _check_keys(f"ranking {name}", settings, optional=["places", "watch"])
-    ranking = replace(_STANDING[name], places=settings.get("places", _STANDING[name].places))
+    _check_keys(f"ranking {name}", settings, optional=["places", "min_delays", "watch"])
+    limits = {key: value for key, value in settings.items() if key != "watch"}
+    ranking = replace(_STANDING[name], **limits)
     if settings.get("watch") == "all":
         return replace(ranking, watched=None)
     return ranking.watching(settings["watch"]) if "watch" in settings else ranking

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from skylag.scratch import materialize
 from skylag.session import shuffle_partitions
 
-# The most rows of one side and key that meet the other side in one place.
-TILE_ROWS = 1000
+# A tile holds the pairs of this many rows of each side, or as many pairs in another shape.
+TILE_ROWS = 250
 PAIRS_PER_TASK = 4_000_000
 
 
@@ -39,7 +39,10 @@ def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _tiled(rows: DataFrame, grids: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """Put each row in one band of its own side, and copy it to every band of the other."""
+    """Put each row in one band of its own side, and copy it to every band of the other.
+
+    A key without a grid is one tile. A hot key that the other side lacks has no bands.
+    """
     other = "right" if side == "left" else "left"
 
     def bands(name: str) -> Column:
@@ -61,18 +64,19 @@ def tiled_join(
 ) -> DataFrame:
     """An exact many-to-many inner join in which no key can overload a task.
 
-    A key with many rows on either side is cut into a grid of tiles that are joined separately,
+    A key with many pairs is cut into a grid of tiles that are joined separately,
     and the number of tasks follows the number of result rows. Both inputs are read twice, so
     they should be stored tables. Each needs a well-spread `row_no`, which is dropped.
     """
-    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-    grids = _rows_per_side(left, right, keys).select(
-        *keys,
-        F.ceil(left_rows / tile_rows).alias("left_bands"),
-        F.ceil(right_rows / tile_rows).alias("right_bands"),
-        (left_rows.cast("double") * right_rows).alias("pairs"),
+    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
+    grids = _rows_per_side(left, right, keys).withColumns(
+        {
+            "left_bands": F.ceil(left_rows * F.least(right_rows, F.lit(tile_rows)) / tile_rows**2),
+            "right_bands": F.ceil(right_rows * F.least(left_rows, F.lit(tile_rows)) / tile_rows**2),
+            "pairs": left_rows * right_rows,
+        }
     )
-    is_hot = F.greatest("left_bands", "right_bands") > 1
+    is_hot = F.greatest("pairs", left_rows, right_rows) > tile_rows**2
     pairs, hot_keys = grids.agg(F.zeroifnull(F.sum("pairs")), F.count_if(is_hot)).first()
     on = list(keys)
     if hot_keys:

@@ -26,7 +26,8 @@ BOARD_SCHEMA = "ranking string, scope_code string, place int, ranked_code string
 class Ranking:
     """Within each `scope`, the `places` values of `ranked` with the lowest mean `delay`.
 
-    `places=None` keeps all places and `watched=None` all scopes.
+    `places=None` keeps all places and `watched=None` all scopes. A group needs `min_delays` valid
+    delays to be placed; one that has none has no mean and comes first.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Ranking:
     delay: str
     places: int | None
     watched: tuple[tuple[str, ...], ...] | None = None
+    min_delays: int = 0
 
     @property
     def codes(self) -> list[str]:
@@ -89,16 +91,12 @@ def with_places(
     return placed if places is None else placed.where(F.col("place") <= places)
 
 
-def rank_means(means: DataFrame, ranking: Ranking) -> DataFrame:
-    """The places of a ranking, given the `mean_delays` of its groups."""
-    placed = with_places(means, ranking.scope, ranking.ranked, ranking.places)
-    return placed.select(*ranking.codes, "place", "avg_delay", "flight_count", "delay_count")
-
-
 def rank_flights(flights: DataFrame, ranking: Ranking) -> DataFrame:
     """The places of a ranking over untyped flights."""
-    competing = flights.where(ranking.competes())
-    return rank_means(mean_delays(competing, ranking.codes, ranking.delay), ranking)
+    means = mean_delays(flights.where(ranking.competes()), ranking.codes, ranking.delay)
+    eligible = means.where(F.col("delay_count") >= ranking.min_delays)
+    placed = with_places(eligible, ranking.scope, ranking.ranked, ranking.places)
+    return placed.select(*ranking.codes, "place", "avg_delay", "flight_count", "delay_count")
 
 
 def delay_totals(flights: DataFrame, codes: Sequence[str], delays: Sequence[str]) -> DataFrame:
@@ -132,6 +130,7 @@ def _entry(ranking: Ranking) -> Column:
         F.array(*ranking.scope or [F.lit(EVERYWHERE)]).alias("scope"),
         F.col(ranking.ranked).alias("ranked_code"),
         F.lit(ranking.places).cast("int").alias("places"),
+        F.lit(ranking.min_delays).alias("min_delays"),
         F.col(f"{ranking.delay}_sum").alias("delay_sum"),
         F.col(f"{ranking.delay}_count").alias("delay_count"),
     )
@@ -148,11 +147,15 @@ def ranking_board(
     means = (
         totals.select(*per, F.inline(F.array(*map(_entry, rankings))))
         .where(F.col("ranking").isNotNull())
-        .groupBy(*per, "ranking", "scope", "ranked_code", "places")
-        .agg(pooled_mean("delay").alias("avg_delay"))
+        .groupBy(*per, "ranking", "scope", "ranked_code", "places", "min_delays")
+        .agg(pooled_mean("delay").alias("avg_delay"), F.sum("delay_count").alias("delay_count"))
+        .where(F.col("delay_count") >= F.col("min_delays"))
     )
+    # A constant limit lets Spark drop the hopeless groups before they are shuffled.
+    limits = [ranking.places for ranking in rankings]
+    most_places = None if None in limits else max(limits)
     return (
-        with_places(means, [*per, "ranking", "scope"], "ranked_code")
+        with_places(means, [*per, "ranking", "scope"], "ranked_code", most_places)
         .where(F.col("places").isNull() | (F.col("place") <= F.col("places")))
         .withColumn("scope_code", joined_key("scope"))
         .select(*per, "ranking", "scope_code", "place", "ranked_code", "avg_delay")

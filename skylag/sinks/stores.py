@@ -31,7 +31,8 @@ class Stores:
     """
 
     def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None):
-        self.table = KeyedTable(spark, path, TABLE_SCHEMAS["store_items"], ITEM_ID, on_change=mirror)
+        schema = TABLE_SCHEMAS["store_items"]
+        self.table = KeyedTable(spark, path, schema, ITEM_ID, on_change=mirror)
 
     def items(self) -> DataFrame:
         """The items of all stores."""

@@ -49,7 +49,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
-        self._known: _Manifest | None = None
+        self._known = _Manifest()
 
     def read(self) -> DataFrame:
         return self._current(list(self._manifest().generations))
@@ -139,15 +139,11 @@ class Table:
         self._known = manifest
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. The folder is listed once; after that, one probe finds news."""
-        if self._known is None:
-            names = SharedPath(self.spark, f"{self.path}/_manifests").names()
-            version = max((int(name) for name in names if name.isdigit()), default=0)
-            self._known = _Manifest()
-        else:
-            version = self._known.version
-            while self._manifest_file(version + 1).exists():
-                version += 1
+        """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
+        version, step = self._known.version, 1
+        while step:
+            found = self._manifest_file(version + step).exists()
+            version, step = (version + step, step * 2) if found else (version, step // 2)
         if version != self._known.version:
             self._known = _Manifest(**self._manifest_file(version).read_json())
         return self._known

@@ -64,6 +64,9 @@ class ItineraryStore(UpdatingJob):
         self.rules = rules
         self.stores = Stores(spark, f"{self.folder}/stores", mirror)
 
+    def selection(self) -> str:
+        return f"{sorted(self.trips)}, {self.rules}"
+
     def transform(self, source: DataFrame) -> DataFrame:
         routes = [route for trip in self.trips for route in (trip[0:2], trip[1:3])]
         flights = decode_flights(mentioning(source, routes), LEG_FIELDS)
@@ -97,6 +100,9 @@ class AllItineraries(UpdatingJob):
         schema = f"travel_date date, {REPORT_SCHEMA}"
         self.report = ScopedTable(spark, f"{self.folder}/report", schema, scope=CONNECTION)
 
+    def selection(self) -> str:
+        return str(self.rules)
+
     def transform(self, source: DataFrame) -> DataFrame:
         return usable_legs(decode_flights(source, LEG_FIELDS), self.rules)
 

@@ -68,8 +68,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables hold now."""
 
+    def selection(self) -> str:
+        """The settings that decide which input counts. Input that was skipped is not read again."""
+        return ""
+
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every `interval`, such as `2 seconds`; without one, until the backlog is done."""
+        self._check_resumable()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(source)
@@ -93,6 +98,11 @@ class StreamJob(ABC):
             file.create_json(first_value())
         return file.read_json()
 
+    def _check_resumable(self) -> None:
+        own = f"{type(self).__name__}({self.selection()})"
+        if (first := self.remember("job", lambda: own)) != own:
+            raise ValueError(f"{self.folder} belongs to {first}; start {own} in a new folder")
+
     def _state_settings(self) -> dict[str, str]:
         if self.state == "small":
             partitions = math.ceil(shuffle_partitions(self.spark) * _SMALL_STATE_SHARE)

@@ -1,5 +1,6 @@
 """Delay rankings kept up to date from the flight topic."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -86,6 +87,10 @@ class Rankings(UpdatingJob):
         self.stores = Stores(spark, f"{self.folder}/stores", mirror)
         self._stored = [ranking.name for ranking in rankings if ranking.scope]
 
+    def selection(self) -> str:
+        watched = {one.name: one.watched and sorted(one.watched) for one in self.rankings}
+        return json.dumps(watched, sort_keys=True)
+
     def transform(self, source: DataFrame) -> DataFrame:
         return ranking_totals(_ranked_flights(source, self.rankings), self.rankings)
 

@@ -52,6 +52,9 @@ class TimelyItineraries(UpdatingJob):
         self.set_aside = Table(spark, f"{self.folder}/aside", f"{MESSAGE_SCHEMA}, reason string")
         self.open_legs = Table(spark, f"{self.folder}/open_legs", LEG_SCHEMA)
 
+    def selection(self) -> str:
+        return str(self.rules)
+
     def transform(self, source: DataFrame) -> DataFrame:
         flights = decode_flights(source, LEG_FIELDS, keep=source.columns)
         lag = F.datediff(F.col("appended_at").cast("date"), "flight_date")

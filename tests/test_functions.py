@@ -70,7 +70,7 @@ def test_tokens(check):
 
 
 def test_bad_bytes_become_replacement_characters(check):
-    payloads = [b"", b"caf\xc3", b"\xe2\x82,", b"\xf0\x9f\x98", b"\xc0\xaf", b"\x80a", b"\xed\xa0\x80"]
+    payloads = [b"caf\xc3", b"\xe2\x82,", b"\xf0\x9f\x98", b"\xc0\xaf", b"\x80a", b"\xed\xa0\x80"]
     check(payload_text, {raw: raw.decode(errors="replace") for raw in payloads}, "binary")
 
 

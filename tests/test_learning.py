@@ -59,7 +59,7 @@ def test_late_risk_ranks_and_matches_later_flights(spark, data_dir, tmp_path):
         (learning.learn_late_risk, "dep_delay", "late_risk"),
     ],
 )
-def test_outcomes_of_later_flights_do_not_leak(spark, dirty_dir, tmp_path, job, outcome, prediction):
+def test_later_outcomes_do_not_leak(spark, dirty_dir, tmp_path, job, outcome, prediction):
     def changed(row):
         is_later = (row["flight_date"] or "") >= "2009" and row[outcome] in ("-3", "0", "5")
         return row | {outcome: "600", "arr_time": "0001"} if is_later else row

@@ -1,12 +1,11 @@
 """The properties of plans that matter on large and lopsided data."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.catalog import table_jobs
 from skylag.operators.joins import tiled_join
+from skylag.plans.ingest import unpublished_lines
 from skylag.plans.itineraries import leg_candidates, least_delayed_legs
 from skylag.plans.rankings import best_carriers_per_route, carrier_ranking
 from skylag.scratch import BROADCAST_LIMIT_SETTING, materialize
@@ -14,6 +13,9 @@ from skylag.session import overridden
 from skylag.sources.tables import read_table
 from skylag.streaming.itineraries import ItineraryStore
 from tests.compare import assert_matches_sql, rows_of, stated_sql
+from tests.made_up import PLAIN_LINE, deliver, message, write_tables
+
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def test_ranking_reads_two_columns_and_sorts_only_its_leaders(spark, dirty_dir,
 
 
 def test_places_are_cut_before_their_shuffle(spark, dirty_dir, plan):
-    assert re.search(r"row_number\(\), 10, Partial", plan(best_carriers_per_route(spark, dirty_dir)))
+    assert "row_number(), 10, Partial" in plan(best_carriers_per_route(spark, dirty_dir))
 
 
 def test_period_reaches_the_scan(spark, dirty_dir, plan):
@@ -64,17 +66,34 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, plan):
 )
 def test_results_do_not_depend_on_broadcasts(spark, dirty_dir, name):
     job = table_jobs()[name]
-    settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, settings):
+    with overridden(spark, NO_BROADCASTS):
         assert_matches_sql(job(spark, dirty_dir), stated_sql(job), dirty_dir)
 
 
+def test_hot_line_is_split_when_the_lookup_is_too_large_to_broadcast(spark, tmp_path, plan):
+    folder = write_tables(tmp_path, flight_messages=[message(1, origin="LAX")])
+    for part in range(8):
+        lines = [(part * 500 + number, "april.csv", PLAIN_LINE) for number in range(500)]
+        deliver(tmp_path / "flight_lines.parquet", "flight_lines", lines)
+    settings = NO_BROADCASTS | {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, settings):
+        missing = unpublished_lines(spark, folder)
+        assert len(missing.collect()) == 4000
+        assert "skew=true" in plan(missing)
+
+
 def test_hot_key_is_joined_exactly_and_spread_over_all_tasks(spark):
     def side(name, hot_rows):
         key = F.when(F.col("id") < hot_rows, "hot").when(F.col("id") >= 300, f"only {name}")
         cold = (F.col("id") % 50).cast("string")
         columns = {"key": key.otherwise(cold), "row_no": F.col("id"), name: F.col("id")}
-        return spark.range(350).withColumns(columns).drop("id")
+        return spark.range(450).withColumns(columns).drop("id")
 
     left, right = side("left", 200), side("right", 100)
     with overridden(spark, {"spark.sql.shuffle.partitions": "8"}):

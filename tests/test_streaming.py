@@ -1,10 +1,11 @@
 """What the streaming jobs do from one batch to the next."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from skylag.operators.ranking import ORIGIN_CARRIER, Ranking
+from skylag.operators.ranking import ORIGIN_CARRIER, Ranking, rank_flights
 from skylag.sources.topics import FolderTopic
 from skylag.streaming.boards import RouteCarrierMeans
 from skylag.streaming.corrections import CorrectedCarrierRanking
@@ -13,7 +14,7 @@ from skylag.streaming.itineraries import AllItineraries, ItineraryStore
 from skylag.streaming.rankings import Rankings
 from skylag.streaming.timely import TimelyItineraries
 from tests.compare import rows_of
-from tests.made_up import deliver, message
+from tests.made_up import deliver, flight, frame, message
 
 BEST_CARRIER = Ranking("origin_carrier", ("origin",), "unique_carrier", "dep_delay", places=1)
 ONWARD = {"origin": "ATL", "dest": "LAX", "flight_date": "2008-04-05", "crs_dep_time": "1500"}
@@ -62,6 +63,25 @@ def test_failed_write_fails_the_job_and_is_made_up_for(spark, feed):
     assert rows_of(job.stored_means()) == [("BOS-Q0", 4.0)]
 
 
+def test_groups_with_too_few_delays_can_be_left_out(spark, feed):
+    ranking = replace(BEST_CARRIER, min_delays=1)
+    silent = {"unique_carrier": "Z0", "dep_delay": "NA"}
+    job = feed(Rankings(spark, rankings=[ranking]), message(1), message(2, **silent))
+    assert rows_of(job.stored_means()) == [("BOS-Q0", 7.0)]
+    flights = frame(spark, [flight(), flight(**silent)], "flights")
+    assert rows_of(rank_flights(flights, ranking)) == [("BOS", "Q0", 1, 7.0, 1, 1)]
+
+
+def test_job_resumes_with_other_places_but_not_with_another_watch_list(spark, feed):
+    watched = BEST_CARRIER.watching(["BOS"])
+    folder = feed(Rankings(spark, rankings=[watched]), message(1)).folder
+    with pytest.raises(ValueError, match="in a new folder"):
+        feed(Rankings(spark, folder, [BEST_CARRIER.watching(["BOS", "ATL"])]))
+    job = Rankings(spark, folder, [replace(watched, places=2)])
+    feed(job, message(2, unique_carrier="Z"))
+    assert rows_of(job.stored_means(), "item_key") == [("BOS-Q0",), ("BOS-Z",)]
+
+
 def test_job_keeps_running_with_an_interval(spark, tmp_path):
     deliver(tmp_path, "flight_messages", [message(1)])
     job = RouteCarrierMeans(spark)
@@ -121,7 +141,8 @@ def test_timely_itinerary_is_emitted_when_its_days_close(spark, feed):
 
 def test_landing_separates_periods_and_keeps_raw_rejects(spark, feed):
     undated, void = message(3, flight_date="NA"), message(4) | {"payload": b"\xff"}
-    job = feed(FlightLanding(spark), message(1), message(2, flight_date="2008-05-01"), undated, void)
+    job = FlightLanding(spark)
+    feed(job, message(1), message(2, flight_date="2008-05-01"), undated, void)
     april = job.landed.read_period(date(2008, 4, 2), date(2008, 4, 30))
     assert rows_of(april, "message_id") == [(1,)]
     assert rows_of(job.quarantine.read(), "outcome", "payload") == [
