@@ -46,14 +46,15 @@ VIA_ITINERARY_TOTALS = f"""
 
 FLEXIBLE_STAY_ITINERARIES = f"""
     WITH best AS (SELECT DISTINCT leg, origin, dest, flight_day, arr FROM {best_legs(FLIGHTS)}),
-    options AS (
-        SELECT request_id, CAST(b.flight_day - a.flight_day AS INTEGER) AS stay,
-            a.arr + b.arr AS total
-        FROM itinerary_requests r
+    stopovers AS MATERIALIZED (
+        SELECT request_id, via, r.dest, travel_date, arr FROM itinerary_requests r
         JOIN best a ON a.leg = 1 AND a.origin = r.origin AND a.dest = r.via
-            AND a.flight_day = r.travel_date
-        JOIN best b ON b.leg = 2 AND b.origin = r.via AND b.dest = r.dest
-            AND b.flight_day - r.travel_date BETWEEN 1 AND 7)
+            AND a.flight_day = r.travel_date),
+    options AS (
+        SELECT request_id, CAST(b.flight_day - s.travel_date AS INTEGER) AS stay,
+            s.arr + b.arr AS total
+        FROM stopovers s JOIN best b ON b.leg = 2 AND b.origin = s.via AND b.dest = s.dest
+        WHERE stay BETWEEN 1 AND 7)
     SELECT request_id, first(stay ORDER BY total, stay) AS stay_days, min(total) AS total_delay,
         count(*) AS option_count
     FROM options GROUP BY request_id"""

@@ -4,6 +4,7 @@ import functools
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -11,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import SharedPath
-from skylag.functions.times import utc_reading
-from skylag.schema import TABLE_SCHEMAS
+from skylag.functions.times import utc_instant, utc_reading, zoneless
 from skylag.sources.tables import backlog_limit, stream_files
 
 # More shards than this share inputs, so that the plan stays small however many there are.
@@ -20,6 +20,12 @@ MAX_INPUTS = 8
 
 _SHARD_FOLDER = "shard_name="
 
+# The shard comes last, as Spark puts it once there are folders. A stream may start without any.
+_FOLDER_SCHEMA = "sequence_no bigint, arrived_at timestamp_ntz, payload binary, shard_name string"
+
+# How far the file system's clock may be behind the stream's.
+_CLOCK_SKEW = timedelta(minutes=15)
+
 # How Spark names the partition folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,8 +34,13 @@ class ShardedStream(Protocol):
     def shards(self, spark: SparkSession) -> list[str]:
         """The shards that exist now, found without reading any record."""
 
-    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
-        """Streams of whole shards that together hold every record once, given the known shards."""
+    def inputs(
+        self, spark: SparkSession, shards: Sequence[str], since: datetime | None = None
+    ) -> list[DataFrame]:
+        """Streams of whole shards that together hold every record once, given the known shards.
+
+        Records that arrived before `since` may be left out.
+        """
 
 
 def unite(inputs: Sequence[DataFrame]) -> DataFrame:
@@ -63,7 +74,9 @@ class ShardFolders:
         names = SharedPath(spark, self.path).names()
         return [name for name in names if name.startswith(_SHARD_FOLDER)]
 
-    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
+    def inputs(
+        self, spark: SparkSession, shards: Sequence[str], since: datetime | None = None
+    ) -> list[DataFrame]:
         """Deal the shards out in turn, so that an input lists only its own folders.
 
         The first input also takes any shard that opens later. A job can therefore keep its
@@ -72,17 +85,19 @@ class ShardFolders:
         count = min(len(shards), self.max_inputs)
         hands = [shards[turn::count] for turn in range(1, count)]
         dealt = [_shard_name(folder) for hand in hands for folder in hand]
-        return [
-            self._records(spark, self.path).where(~F.col("shard_name").isin(dealt)),
-            *(
-                self._records(spark, f"{self.path}/{_glob(hand)}", basePath=self.path)
-                for hand in hands
-            ),
-        ]
-
-    def _records(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
+        rest = self._records(spark, self.path, since).where(~F.col("shard_name").isin(dealt))
+        patterns = (f"{self.path}/{_glob(hand)}" for hand in hands)
+        return [rest, *(self._records(spark, path, since, basePath=self.path) for path in patterns)]
+
+    def _records(
+        self, spark: SparkSession, path: str, since: datetime | None, **options: str
+    ) -> DataFrame:
         options |= backlog_limit(spark) if self.options is None else self.options
-        records = stream_files(spark, path, TABLE_SCHEMAS["shard_records"], options)
+        records = stream_files(spark, path, _FOLDER_SCHEMA, options)
+        if since is not None:
+            # An older file can hold only older records, so it is not even opened.
+            written = F.col("_metadata.file_modification_time")
+            records = records.where(written >= utc_instant(zoneless(since - _CLOCK_SKEW)))
         return records.fillna({"shard_name": ""})
 
 
@@ -102,7 +117,9 @@ class ShardConnector:
     def shards(self, spark: SparkSession) -> list[str]:
         return []
 
-    def inputs(self, spark: SparkSession, shards: Sequence[str]) -> list[DataFrame]:
+    def inputs(
+        self, spark: SparkSession, shards: Sequence[str], since: datetime | None = None
+    ) -> list[DataFrame]:
         records = spark.readStream.load(format=self.format, **self.options).select(
             F.expr(self.columns["sequence_no"]).try_cast("bigint").alias("sequence_no"),
             F.expr(self.columns["shard_name"]).cast("string").alias("shard_name"),

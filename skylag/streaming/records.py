@@ -28,12 +28,11 @@ def subscribe(
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
     position = (now or utc_now()).isoformat() if start == "latest" else None
-    since = job.remember("since", lambda: position)
+    settled = job.remember("since", lambda: position)
+    since = datetime.fromisoformat(settled) if settled else None
     shards = job.remember("shards", lambda: source.shards(job.spark))
-    records = unite(source.inputs(job.spark, shards))
-    if since is None:
-        return records
-    return records.where(F.col("arrived_at") >= zoneless(datetime.fromisoformat(since)))
+    records = unite(source.inputs(job.spark, shards, since))
+    return records if since is None else records.where(F.col("arrived_at") >= zoneless(since))
 
 
 def drain_stored_records(job: StreamJob, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skylag.functions.times import utc_instant
 from skylag.operators.extremes import newest
 from skylag.operators.sketches import FREQUENCY_SUMMARY_SCHEMA, frequent_tokens, merge_frequencies
 from skylag.operators.tokens import interval_counts, token_counts
@@ -19,8 +20,8 @@ from skylag.streaming.records import drain_stored_records, subscribe
 TOKEN_STORE = "token"
 
 
-def _interval_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "interval_start timestamp_ntz, token string, token_count bigint"
+def _interval_table(spark: SparkSession, path: str, time_type: str) -> KeyedTable:
+    schema = f"interval_start {time_type}, token string, token_count bigint"
     return KeyedTable(spark, path, schema, ["interval_start", "token"], totals=["token_count"])
 
 
@@ -33,7 +34,7 @@ class IntervalCounts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.table = _interval_table(spark, f"{self.folder}/table")
+        self.table = _interval_table(spark, f"{self.folder}/table", "timestamp_ntz")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("arrived_at", "payload")
@@ -53,19 +54,21 @@ class TokenStore(UpdatingJob):
     ):
         super().__init__(spark, folder)
         self.stores = Stores(spark, f"{self.folder}/stores", mirror)
-        self._tallies = _interval_table(spark, f"{self.folder}/tallies")
+        # Times are kept as seconds, because Spark skips no files by zoneless timestamps.
+        self._tallies = _interval_table(spark, f"{self.folder}/tallies", "bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("arrived_at", "payload")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        latest = newest(interval_counts(rows), ["token"], ["interval_start"])
+        seconds = F.unix_seconds(utc_instant(F.col("interval_start")))
         arrived = materialize(
-            newest(interval_counts(rows), ["token"], ["interval_start"]),
-            since=F.min("interval_start").cast("string"),
+            latest.withColumn("interval_start", seconds), since=F.min("interval_start")
         )
         self._tallies.upsert(arrived.rows, batch, unique=True)
         # Intervals before all of this batch's cannot win, so their files are skipped unread.
-        recent = F.col("interval_start") >= F.lit(arrived.metrics["since"]).cast("timestamp_ntz")
+        recent = F.col("interval_start") >= F.lit(arrived.metrics["since"])
         rivals = self._tallies.read(arrived.lookup.select("token")).where(recent)
         items = newest(rivals, ["token"], ["interval_start"]).select(
             F.lit(TOKEN_STORE).alias("store_name"),

@@ -1,6 +1,7 @@
 """Sources and sinks. All hosts, tables and records are made up for the test."""
 
 import json
+import os
 import uuid
 from contextlib import nullcontext
 from datetime import UTC, datetime
@@ -85,6 +86,25 @@ def test_latest_position_is_settled_at_the_first_start(spark, tmp_path):
     assert rows_of(job.result(), "arrived_at") == [(NOON,)]
 
 
+def test_backlog_files_are_not_opened_from_the_latest_position(spark, tmp_path):
+    backlog = tmp_path / "backlog.parquet"
+    backlog.write_bytes(b"unreadable on purpose")
+    os.utime(backlog, (0, 0))
+    job = TextRecords(spark)
+    assert job.drain(subscribe(job, ShardFolders(str(tmp_path)), "latest")).result().isEmpty()
+
+
+def test_running_job_sees_the_first_shard_open(spark, tmp_path):
+    job = TextRecords(spark)
+    query = job.start(subscribe(job, ShardFolders(str(tmp_path))), "100 milliseconds")
+    try:
+        add_records(spark, tmp_path, ["first"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("first", 1, NOON, "a")]
+
+
 def test_connector_rows_become_records(spark):
     columns = {
         "sequence_no": "value",
