@@ -39,6 +39,7 @@ _ARGUMENTS = {
     "--config": {"type": read_toml, "default": {}, "help": "a TOML file of connection settings"},
     "--folder": {"help": "where a job that maintains tables keeps them between runs"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--show": {"action": "store_true", "help": "afterwards, show some rows of the result"},
     "--target": {"help": "where applications keep their folders (default: the shared folder)"},
     "--start": {"choices": START_POSITIONS, "default": "earliest"},
     "--interval": {"help": "keep running, say every '2 seconds' (default: drain and stop)"},
@@ -104,7 +105,8 @@ def consume(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job on the flight topic."""
     job = _job(catalog.TOPIC_JOBS[given.job], spark, given.folder, given.config)
     job.start(_topic(given).stream(spark), given.interval).awaitTermination()
-    _show(job.result())
+    if given.show:
+        _show(job.result())
 
 
 def shards(spark: SparkSession, given: Namespace) -> None:
@@ -112,7 +114,8 @@ def shards(spark: SparkSession, given: Namespace) -> None:
     job = _job(catalog.SHARD_JOBS[given.job], spark, given.folder, given.config)
     source = open_stream(given.stream, given.location, connector_from(given.config))
     job.start(subscribe(job, source, given.start), given.interval).awaitTermination()
-    _show(job.result())
+    if given.show:
+        _show(job.result())
 
 
 def tokens(spark: SparkSession, given: Namespace) -> None:
@@ -129,7 +132,8 @@ def tokens(spark: SparkSession, given: Namespace) -> None:
         mirror=mirror_from(given.config),
     )
     query.awaitTermination()
-    _show(job.result().orderBy("item_key"))
+    if given.show:
+        _show(job.result())
 
 
 def get(spark: SparkSession, given: Namespace) -> None:
@@ -158,9 +162,10 @@ def _parser() -> ArgumentParser:
     add(load, "exports output")
     add(chain, "exports topic folder --config")
     add(rankings, "config")
-    add(consume, "topic folder --interval --config", list(catalog.TOPIC_JOBS))
-    add(shards, "stream location folder --start --interval --config", list(catalog.SHARD_JOBS))
-    add(tokens, "application stream location --target --start --interval --config")
+    running = "--interval --config --show"
+    add(consume, f"topic folder {running}", list(catalog.TOPIC_JOBS))
+    add(shards, f"stream location folder --start {running}", list(catalog.SHARD_JOBS))
+    add(tokens, f"application stream location --target --start {running}")
     add(get, "folder store prefix")
     return parser
 

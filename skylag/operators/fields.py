@@ -41,11 +41,13 @@ def typed(
     """Select columns, parse the dates, times and delays among them, and drop unusable rows.
 
     Clock times become minutes since midnight. A row is kept if all its `required` columns are
-    present and valid; an invalid `optional` one is null.
+    present and valid; an invalid `optional` one is null. Columns that are no longer text, as in
+    the landed table, are taken as they are.
     """
     names = [*required, *optional]
-    parsed = {name: PARSERS[name](F.col(name)) for name in names if name in PARSERS}
-    codes = [name for name in names if name not in PARSERS]
+    unparsed = {name for name, kind in flights.dtypes if kind == "string" and name in PARSERS}
+    parsed = {name: PARSERS[name](F.col(name)) for name in names if name in unparsed}
+    codes = [name for name in names if name not in parsed]
     usable = all_present(required)
     return evaluate_once(flights.where(usable), codes, **parsed).where(usable).select(*names)
 

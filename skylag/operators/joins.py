@@ -64,9 +64,9 @@ def tiled_join(
 ) -> DataFrame:
     """An exact many-to-many inner join in which no key can overload a task.
 
-    A key with many pairs is cut into a grid of tiles that are joined separately,
-    and the number of tasks follows the number of result rows. Both inputs are read twice, so
-    they should be stored tables. Each needs a well-spread `row_no`, which is dropped.
+    A key with many pairs is cut into a grid of tiles that are joined separately, and the number
+    of tasks follows the number of result rows. Both inputs are counted first, so they should be
+    stored tables. Each needs a well-spread `row_no`, which is dropped.
     """
     left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
     grids = _rows_per_side(left, right, keys).withColumns(

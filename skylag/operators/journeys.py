@@ -16,6 +16,7 @@ from skylag.operators.legs import (
     CONNECTION,
     FIRST,
     SECOND,
+    SLOT,
     STANDARD_RULES,
     TRIP,
     TripRules,
@@ -25,6 +26,7 @@ from skylag.operators.legs import (
     connection,
     distinct_trips,
     least_delays,
+    needed_slots,
 )
 from skylag.operators.ranking import with_places
 from skylag.scratch import materialize
@@ -131,6 +133,24 @@ def best_stays(legs: DataFrame, requests: DataFrame, stays: range) -> DataFrame:
     return answered.select("request_id", "stay_days", "total_delay", "option_count")
 
 
+def missing_legs(
+    legs: DataFrame, requests: DataFrame, rules: TripRules = STANDARD_RULES
+) -> DataFrame:
+    """Per route and kind of leg: how many requests need it, and how many of them find none."""
+    demand = needed_slots(requests, rules).dropna().where(rules.in_period()).groupBy(*SLOT).count()
+    unserved = F.when(F.col("arr_delay").isNull(), F.col("count"))
+    return (
+        demand.join(least_delays(legs), SLOT, "left")
+        .groupBy("origin", "dest", "leg")
+        .agg(
+            F.sum("count").alias("request_count"),
+            F.sum(unserved).alias("unserved_count"),
+            F.count(unserved).alias("unserved_days"),
+        )
+        .where(F.col("unserved_days") > 0)
+    )
+
+
 def shortest_journeys(
     flights: DataFrame, requests: DataFrame, max_legs: int, rules: TripRules = STANDARD_RULES
 ) -> DataFrame:

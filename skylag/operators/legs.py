@@ -134,17 +134,22 @@ def distinct_trips(requests: DataFrame) -> DataFrame:
     return requests.select(*TRIP).where(all_present(TRIP)).distinct()
 
 
-def serving_trips(
-    legs: DataFrame, trips: DataFrame, rules: TripRules = STANDARD_RULES
-) -> DataFrame:
-    """The legs in the slots that a table of trips needs."""
+def needed_slots(trips: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFrame:
+    """Two rows per trip: the `SLOT` of each of its legs."""
     onward_date = F.date_add("travel_date", rules.stay_days)
     both = F.stack(
         F.lit(2),
         *(F.lit(FIRST), "origin", "via", "travel_date"),
         *(F.lit(SECOND), "via", "dest", onward_date),
     )
-    slots = materialize(trips.select(both.alias(*SLOT)).distinct())
+    return trips.select(both.alias(*SLOT))
+
+
+def serving_trips(
+    legs: DataFrame, trips: DataFrame, rules: TripRules = STANDARD_RULES
+) -> DataFrame:
+    """The legs in the slots that a table of trips needs."""
+    slots = materialize(needed_slots(trips, rules).dropna().distinct())
     return legs.join(slots.lookup, SLOT, "left_semi")
 
 

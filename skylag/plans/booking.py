@@ -16,7 +16,6 @@ from skylag.operators.legs import (
     TripRules,
     candidate_legs,
     connection,
-    distinct_trips,
     serving_trips,
 )
 from skylag.schema import ROUTE
@@ -76,7 +75,7 @@ def bookable_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
     timetable = candidate_legs(flights, ANY_YEAR).dropna(
         subset=[*ROUTE, "unique_carrier", "flight_num"]
     )
-    return serving_trips(with_expected_delay(timetable), distinct_trips(requests), ANY_YEAR)
+    return serving_trips(with_expected_delay(timetable), requests, ANY_YEAR)
 
 
 def learn_itinerary_choice(spark: SparkSession, data_dir: str) -> DataFrame:

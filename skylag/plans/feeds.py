@@ -1,15 +1,38 @@
-"""The health of the two feeds: what senders put on the topic, and what the shards deliver."""
+"""The health of the feeds: the export files, what senders put on the topic, and the shards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.parsing import parse_delay
+from skylag.functions.parsing import parse_date, parse_delay
 from skylag.functions.times import SECONDS_PER_HOUR, interval_start
 from skylag.operators.messages import flight_reports, member_names
 from skylag.schema import FLIGHT_KEY, MESSAGE_ORDER, WIRE_NAMES
+from skylag.sources.exports import split_lines
 from skylag.sources.tables import read_table
 
 
+def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file, what publishing it would do: the lines held back and the days covered.
+
+    Quoted lines are counted too, because the publisher would send their quotes as text.
+    """
+    lines = split_lines(read_table(spark, data_dir, "flight_lines"))
+    reason, day = F.col("reason"), F.col("day")
+    sent = reason.isNull()
+    return (
+        lines.withColumn("day", F.when(sent, parse_date(F.col("flight_date"))))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(reason).alias("rejected_count"),
+            F.count_if(sent & F.col("line_text").contains('"')).alias("quoted_count"),
+            (F.count_if(sent) - F.count(day)).alias("undated_count"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+    )
+
+
 def message_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member name that senders use, since when, and whether consumers know it.
 

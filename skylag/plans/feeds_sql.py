@@ -1,8 +1,16 @@
 """The results of `feeds`, stated in SQL."""
 
-from skylag.plans.common_sql import FLIGHT_KEY, MESSAGES, OBJECTS, present
+from skylag.plans.common_sql import FLIGHT_KEY, MESSAGES, OBJECTS, SPLIT_LINES, present, typed
 from skylag.schema import WIRE_NAMES
 
+EXPORT_FILE_PROFILE = f"""
+    SELECT file_name, count(*) AS line_count, count(*) - count(sent.line_text) AS rejected_count,
+        count(*) FILTER (contains(sent.line_text, '"')) AS quoted_count,
+        count(sent.line_text) FILTER (flight_day IS NULL) AS undated_count,
+        min(flight_day) AS first_day, max(flight_day) AS last_day
+    FROM flight_lines LEFT JOIN {typed(SPLIT_LINES)} sent USING (line_id, file_name)
+    GROUP BY file_name"""
+
 MESSAGE_MEMBER_DRIFT = f"""
     SELECT member, member IN {list(WIRE_NAMES.values())} AS is_declared,
         count(DISTINCT message_id) AS message_count,

@@ -117,3 +117,9 @@ def least_delay_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, data_dir, "flights")
     requests = read_table(spark, data_dir, "itinerary_requests")
     return journeys.shortest_journeys(flights, requests, MAX_JOURNEY_LEGS)
+
+
+def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which requests find no morning or afternoon flight, and how often."""
+    requests = read_table(spark, data_dir, "itinerary_requests")
+    return journeys.missing_legs(_legs(spark, data_dir), requests)

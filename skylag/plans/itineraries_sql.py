@@ -75,3 +75,15 @@ LEAST_DELAY_JOURNEYS = f"""
     FROM itinerary_requests
     LEFT JOIN (SELECT * FROM journeys WHERE legs > 0) USING (origin, dest, travel_date)
     GROUP BY request_id"""
+
+UNSERVED_DEMAND = f"""
+    WITH needs AS (
+        SELECT 1 AS leg, origin, via AS dest, travel_date AS flight_day FROM itinerary_requests
+        UNION ALL SELECT 2, via, dest, travel_date + 2 FROM itinerary_requests),
+    served AS (SELECT DISTINCT leg, origin, dest, flight_day, arr FROM {best_legs(FLIGHTS)})
+    SELECT origin, dest, leg, count(*) AS request_count,
+        count(*) FILTER (arr IS NULL) AS unserved_count,
+        count(DISTINCT flight_day) FILTER (arr IS NULL) AS unserved_days
+    FROM needs LEFT JOIN served USING (leg, origin, dest, flight_day)
+    WHERE year(flight_day) = 2008 AND {present("origin, dest")}
+    GROUP BY ALL HAVING unserved_count > 0"""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and two ways to run."""
 
+import logging
 import math
 import threading
 from abc import ABC, abstractmethod
@@ -15,6 +16,8 @@ from skylag.scratch import scratch_path, temporary_scratch
 from skylag.session import overridden, shuffle_partitions
 from skylag.sinks.tables import Batch, KeyedTable
 
+log = logging.getLogger(__name__)
+
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE}.providerClass": (
@@ -139,6 +142,7 @@ class UpdatingJob(StreamJob):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_scratch(self.spark):
             self.write(rows, Batch(query_id or self.folder, number))
+        log.info("%s stored batch %d", type(self).__name__, number)
 
 
 class RunningAggregate(UpdatingJob):

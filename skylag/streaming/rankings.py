@@ -144,24 +144,23 @@ class MonthlyRouteStore(RunningAggregate):
         flights = _ranked_flights(messages, [self.ranking], keep=["month"])
         return delay_totals(flights.where(self.ranking.competes()), self.key, [self.ranking.delay])
 
-    def put_months(self, before: date = date.max) -> None:
-        """Put the ranking of every month that starts `before` a day and has not been put yet."""
+    def put_months(self) -> None:
+        """Put each month's ranking once. The newest month may still grow, so it is put anew."""
         seen = sorted(row.month for row in self.table.read().select("month").distinct().collect())
-        due = [month for month in seen if month < before and not self._is_put(month)]
+        due = [month for month in seen if not self.stores.table.holds(_refresh(month))]
         if not due:
             return
         items = materialize(self._items_through(due)).rows
         for month in due:
-            self.stores.put(items.where(F.col("through") == month), _refresh(month), unique=True)
+            batch = _refresh(month) if month < seen[-1] else None
+            ranking = items.where(F.col("through") == calendar_day(month))
+            self.stores.put(ranking, batch, unique=True)
 
     def result(self) -> DataFrame:
         current = self._items_through([date.max]).select(*ITEM_ID, F.lit(False).alias("is_stale"))
         items = self.stores.items().join(current, ITEM_ID, "left").fillna({"is_stale": True})
         return _stored_means(items, "is_stale")
 
-    def _is_put(self, month: date) -> bool:
-        return self.stores.table.holds(_refresh(month))
-
     def _items_through(self, months: list[date]) -> DataFrame:
         """For each of the months, the items of the ranking over all messages until its end."""
         ends = F.array(*map(calendar_day, months))

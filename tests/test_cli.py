@@ -62,7 +62,8 @@ def test_export_reaches_the_configured_store(skylag, export, tmp_path):
     assert "sent1messages,quarantined1" in skylag("publish", export, topic, tmp_path / "rejects")
     assert "|origin_dest|BOS|1|LGA|7.0|" in skylag("rankings", config)
     assert "|BOS-LGA|7.0|" in skylag("get", job, "origin_dest", "BOS-")
-    assert "|BOS|LGA|Q0|-3.0|1|1|" in skylag("consume", "route-means", topic, tmp_path / "means")
+    means = skylag("consume", "route-means", topic, tmp_path / "means", "--show")
+    assert "|BOS|LGA|Q0|-3.0|1|1|" in means
 
 
 def test_chain_and_load_read_exports(skylag, export, tmp_path):
@@ -78,13 +79,13 @@ def test_replay_fills_a_topic(spark, skylag, dirty_dir, tmp_path):
 
 def test_token_application_resumes_under_its_name(skylag, tmp_path):
     record = (1, "s", datetime(2009, 3, 1), b"a,a")
-    command = ["tokens", "counter", "words", tmp_path, "--target", tmp_path]
+    command = ["tokens", "counter", "words", tmp_path, "--target", tmp_path, "--show"]
     deliver(tmp_path / "words", "shard_records", [record])
     assert "|a|2|" in skylag(*command)
     deliver(tmp_path / "words", "shard_records", [record])
     assert "|a|4|" in skylag(*command)
     assert (tmp_path / "counter" / "checkpoint").is_dir()
-    assert "|a,a|" in skylag("shards", "raw-archive", "words", tmp_path, tmp_path / "archive")
+    assert "|a,a|" in skylag("shards", "raw-archive", "words", tmp_path, tmp_path / "raw", "--show")
 
 
 def test_missing_arguments_are_refused(capsys):

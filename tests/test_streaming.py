@@ -11,7 +11,7 @@ from skylag.streaming.boards import RouteCarrierMeans
 from skylag.streaming.corrections import CorrectedCarrierRanking
 from skylag.streaming.flights import FlightLanding
 from skylag.streaming.itineraries import AllItineraries, ItineraryStore
-from skylag.streaming.rankings import Rankings
+from skylag.streaming.rankings import MonthlyRouteStore, Rankings
 from skylag.streaming.timely import TimelyItineraries
 from tests.compare import rows_of
 from tests.made_up import deliver, flight, frame, message
@@ -82,6 +82,13 @@ def test_job_resumes_with_other_places_but_not_with_another_watch_list(spark, fe
     assert rows_of(job.stored_means(), "item_key") == [("BOS-Q0",), ("BOS-Z",)]
 
 
+def test_monthly_store_refreshes_a_month_that_has_grown(spark, feed):
+    job = MonthlyRouteStore(spark)
+    for number, delay in enumerate(["2", "4"]):
+        feed(job, message(number, dest="LGA", arr_delay=delay)).put_months()
+    assert rows_of(job.result()) == [("BOS-LGA-Q0", 3.0, False)]
+
+
 def test_job_keeps_running_with_an_interval(spark, tmp_path):
     deliver(tmp_path, "flight_messages", [message(1)])
     job = RouteCarrierMeans(spark)
@@ -145,6 +152,7 @@ def test_landing_separates_periods_and_keeps_raw_rejects(spark, feed):
     feed(job, message(1), message(2, flight_date="2008-05-01"), undated, void)
     april = job.landed.read_period(date(2008, 4, 2), date(2008, 4, 30))
     assert rows_of(april, "message_id") == [(1,)]
+    assert rows_of(rank_flights(april, BEST_CARRIER)) == [("BOS", "Q0", 1, 7.0, 1, 1)]
     assert rows_of(job.quarantine.read(), "outcome", "payload") == [
         ("bad_date", undated["payload"]),
         ("void", void["payload"]),
