@@ -11,7 +11,7 @@ from skylag.functions.conditions import all_present, is_listed
 from skylag.operators.extremes import group_minima, rows_at_minimum
 from skylag.operators.fields import typed
 from skylag.schema import FLIGHT_KEY
-from skylag.scratch import materialize
+from skylag.scratch import Materialized, gathered, materialize
 
 FIRST, SECOND = 1, 2
 
@@ -96,6 +96,11 @@ def best_legs(legs: DataFrame) -> DataFrame:
     return rows_at_minimum(legs, SLOT, "arr_delay")
 
 
+def stored_best_legs(legs: DataFrame) -> Materialized:
+    """The `best_legs` as a written table, ready to be paired."""
+    return materialize(gathered(best_legs(legs)))
+
+
 def connection(rules: TripRules = STANDARD_RULES) -> dict[str, Column]:
     """The stopover and the travel date of the trips that a leg can be part of."""
     is_first = F.col("leg") == FIRST

@@ -20,6 +20,7 @@ from skylag.operators.legs import (
     candidate_legs,
     distinct_trips,
     serving_trips,
+    stored_best_legs,
     usable_legs,
 )
 from skylag.scratch import materialize
@@ -53,14 +54,14 @@ def least_delayed_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_leg_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of all itineraries, each with a key of its airports and first day."""
-    return pair_legs(materialize(best_legs(_legs(spark, data_dir)))).drop("travel_date")
+    return pair_legs(stored_best_legs(_legs(spark, data_dir))).drop("travel_date")
 
 
 def requested_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itineraries of the trips in `itinerary_requests`, once however often they are asked."""
     trips = materialize(distinct_trips(read_table(spark, data_dir, "itinerary_requests")))
     needed = serving_trips(_legs(spark, data_dir), trips.rows)
-    return pair_legs(materialize(best_legs(needed)), trips=trips).drop("itinerary_key")
+    return pair_legs(stored_best_legs(needed), trips=trips).drop("itinerary_key")
 
 
 def _days_searched(texts: Sequence[str]) -> Column:
@@ -82,7 +83,7 @@ def itineraries_by_depart_text(
     """The itineraries whose first departure, as `HH:mm dd/MM/yyyy`, contains any of `texts`."""
     flights = read_table(spark, data_dir, "flights").where(_days_searched(texts))
     matches = any_of(F.col("depart_1").contains(text) for text in texts)
-    found = pair_legs(materialize(best_legs(usable_legs(flights))), first_leg_filter=matches)
+    found = pair_legs(stored_best_legs(usable_legs(flights)), first_leg_filter=matches)
     return found.select(*REPORT_COLUMNS)
 
 

@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from skylag.session import shuffle_partitions
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.skylag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -74,17 +72,14 @@ class Materialized:
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the lookup side of a join, with the strategy that their measured size allows.
+        """The rows as the lookup side of a join.
 
-        Within the limit they are broadcast. Beyond it both sides are shuffled, where adaptive
-        execution splits the other side's hot keys, and sorted unless each share is small.
+        They are broadcast if their measured size is within the limit. Otherwise they are a plain
+        scan, so that adaptive execution can split the hot keys of a shuffled join.
         """
-        spark = self.rows.sparkSession
-        limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
-        if self.size <= limit:
-            return F.broadcast(self.rows)
-        share = self.size / shuffle_partitions(spark)
-        return self.rows.hint("shuffle_hash") if share <= limit / 2 else self.rows
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        fits = self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
+        return F.broadcast(self.rows) if fits else self.rows
 
     def where(self, condition: Column) -> Self:
         """Some of the rows. The measurements remain as upper bounds."""
@@ -95,6 +90,11 @@ class Materialized:
         return self.rows.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The few survivors of a large scan in well-sized partitions, not one tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.text import KEY_SEPARATOR
 from skylag.schema import TABLE_SCHEMAS
-from skylag.scratch import materialize
+from skylag.scratch import gathered, materialize
 from skylag.sinks.tables import Batch, KeyedTable, Table
 
 ITEM_ID = ["store_name", "item_key"]
@@ -84,5 +84,6 @@ class LoggedStores:
     def apply(self, puts: DataFrame, batch: Batch | None = None) -> None:
         """Merge in puts, setting aside those without a key."""
         keyless = F.col("item_key").isNull()
-        self.quarantine.append(puts.where(keyless).withColumn("reason", F.lit("no_key")), batch)
+        rejected = puts.where(keyless).withColumn("reason", F.lit("no_key"))
+        self.quarantine.append(gathered(rejected), batch)
         self.table.upsert(puts.where(~keyless), batch)

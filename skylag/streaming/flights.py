@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skylag.operators.fields import TYPED_FLIGHT_SCHEMA, typed_records
 from skylag.operators.messages import decode_flights, is_void
 from skylag.schema import FIELDS, TABLE_SCHEMAS
+from skylag.scratch import gathered
 from skylag.sinks.tables import Batch, DatedTable, Table
 from skylag.sources.tables import stream_table
 from skylag.streaming.job import AppendingJob, UpdatingJob, cached
@@ -36,7 +37,7 @@ class FlightLanding(UpdatingJob):
         lands = F.col("outcome") == "landed"
         with cached(rows):
             self.landed.append(rows.where(lands), batch)
-            self.quarantine.append(rows.where(~lands), batch)
+            self.quarantine.append(gathered(rows.where(~lands)), batch)
 
     def result(self) -> DataFrame:
         """Every message with its `outcome`: `landed`, `bad_date` or `void`."""

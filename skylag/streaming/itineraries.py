@@ -34,7 +34,7 @@ from skylag.operators.legs import (
     usable_legs,
 )
 from skylag.operators.messages import decode_flights, mentioning
-from skylag.scratch import materialize
+from skylag.scratch import gathered, materialize
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch, ScopedTable, Table
 from skylag.sources.tables import read_table, stream_table
@@ -125,7 +125,8 @@ class AllItineraries(UpdatingJob):
         )
         if slots.metrics["changes"]:
             at_least = [*SLOT, "arr_delay"]
-            self.contenders.append(arrived.rows.join(slots.lookup, at_least, "left_semi"), batch)
+            newcomers = arrived.rows.join(slots.lookup, at_least, "left_semi")
+            self.contenders.append(gathered(newcomers), batch)
             best = self.contenders.read().where(is_near).join(slots.lookup, at_least, "left_semi")
             self._revise(best, slots.lookup.where(is_changed), batch)
 

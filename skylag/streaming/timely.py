@@ -13,13 +13,13 @@ from skylag.operators.legs import (
     LEG_SCHEMA,
     STANDARD_RULES,
     TripRules,
-    best_legs,
     connection,
     is_usable,
     legs_of,
+    stored_best_legs,
 )
 from skylag.operators.messages import decode_flights
-from skylag.scratch import Materialized, materialize
+from skylag.scratch import Materialized, gathered, materialize
 from skylag.sinks.tables import Batch, Table
 from skylag.sources.tables import stream_table
 from skylag.sources.topics import MESSAGE_SCHEMA
@@ -69,12 +69,12 @@ class TimelyItineraries(UpdatingJob):
         reason = F.coalesce("reason", F.when(overtaken, "day_closed"))
         payload = F.when(reason.isNotNull(), F.col("payload"))
         messages = materialize(rows.withColumns({"reason": reason, "payload": payload})).rows
-        self.set_aside.append(messages.where(F.col("reason").isNotNull()), batch)
+        self.set_aside.append(gathered(messages.where(F.col("reason").isNotNull())), batch)
 
         reached = messages.groupBy("partition_no").agg(F.max("appended_at").alias("reached"))
         (opens,) = reached.agg(F.date_sub(F.min("reached").cast("date"), self.wait_days)).first()
         timely = legs_of(messages.where(F.col("reason").isNull()), self.rules).where(is_usable())
-        best = materialize(best_legs(timely.unionByName(self.open_legs.read())))
+        best = stored_best_legs(timely.unionByName(self.open_legs.read()))
         next_open = self._first_open_day(batch.number + 1, max(first_open, opens or first_open))
         self._close(best, next_open, batch)
 

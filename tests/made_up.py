@@ -37,7 +37,7 @@ ODD_DELAYS = [None, "", "NA", "NaN", "12min", "1e3", "+4", " 5 ", "-0", "2.50",
 BROKEN_PAYLOADS = [None, b"", b"ping", b"null", b"7", b"{}", b"[1, 2]", b"\xff\xfe{}"]
 RECORD_PAYLOADS = [
     *(b"", b",", b",,,", b"a,,b,,", b",a", b"a,A, a", b"a,a,a", b"ATL,late\n", b"\xff,b\xc3"),
-    *("café,café".encode(), "�,b�".encode(), PLAIN_LINE.encode()),
+    *("café,cafe\u0301".encode(), "\ufffd,b\ufffd".encode(), PLAIN_LINE.encode()),
 ]
 
 

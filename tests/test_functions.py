@@ -64,7 +64,7 @@ def test_tokens(check):
         b",,,": [],
         b"a, ": ["a", " "],
         b"a,\n": ["a", "\n"],
-        b"\xff,b,": ["�", "b"],
+        b"\xff,b,": ["\ufffd", "b"],
     }
     check(tokens, cases, "binary")
 

@@ -54,10 +54,8 @@ def test_filters_repeat_no_parsing(spark, dirty_dir, plan):
 def test_lookup_is_broadcast_only_within_the_limit(spark, plan):
     lookup = materialize(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000)))
     assert 100_000 < lookup.size < 120_000
-    strategies = {200_000: "BroadcastHashJoin", 50_000: "ShuffledHashJoin", 10: "SortMergeJoin"}
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
-    for limit, strategy in strategies.items():
-        with overridden(spark, settings | {BROADCAST_LIMIT_SETTING: str(limit)}):
+    for limit, strategy in [(lookup.size, "BroadcastHashJoin"), (lookup.size - 1, "SortMergeJoin")]:
+        with overridden(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: str(limit)}):
             assert strategy in plan(spark.range(5).join(lookup.lookup, "id"))
 
 
