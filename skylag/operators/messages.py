@@ -9,6 +9,12 @@ from skylag.functions.conditions import all_of, all_present, any_of
 from skylag.operators.fields import evaluate_once
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER, WIRE_NAMES
 
+# What publishers write: all twelve members in order, each a word of printable ASCII.
+_USUAL_MEMBERS = ", ?".join(f'"{member}": ?"[#-~]*"' for member in WIRE_NAMES.values())
+
+# Up to this many fields, counting quotes in a usual message is faster than parsing it.
+_FEW_FIELDS = 6
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,6 +47,20 @@ def _parsed(payload: Column, schema: str) -> Column:
     return F.from_json(readable, schema, _STRICT_JSON)
 
 
+def _is_usual(payload: Column) -> Column:
+    has_layout = payload.cast("string").rlike(rf"\A\{{{_USUAL_MEMBERS}\}}\z")
+    return has_layout & ~F.contains(payload, F.lit(b"\\"))
+
+
+def _usual_value(payload: Column, field: str) -> Column:
+    """A field of a usual message, in which each member has four quotes, from the nearer end."""
+    text = payload.cast("string")
+    before, after = FIELDS.index(field), FIELDS[::-1].index(field)
+    if before < after:
+        return F.substring_index(F.substring_index(text, '"', 4 * before + 4), '"', -1)
+    return F.substring_index(F.substring_index(text, '"', -(4 * after + 2)), '"', 1)
+
+
 def member_names(payload: Column) -> Column:
     """The names of a payload's top-level members, or null if it is no well-formed object."""
     return F.map_keys(_parsed(payload, "map<string, string>"))
@@ -53,8 +73,13 @@ def decode_flights(
 
     A payload that is not exactly one well-formed JSON object in UTF-8 gives nulls.
     """
+    payload = F.col("payload")
     members = [*(WIRE_NAMES[field] for field in fields), "corrupt"]
-    parsed = _parsed(F.col("payload"), ", ".join(f"{name} string" for name in members))
+    parsed = _parsed(payload, ", ".join(f"{name} string" for name in members))
+    if len(fields) <= _FEW_FIELDS:
+        picked = [*(_usual_value(payload, field) for field in fields), F.lit(None)]
+        usual = F.struct(*map(Column.alias, picked, members))
+        parsed = F.when(_is_usual(payload), usual).otherwise(parsed)
     record = F.col("record")
     intact = record["corrupt"].isNull()
     values = (F.when(intact, record[WIRE_NAMES[field]]).alias(field) for field in fields)

@@ -71,8 +71,13 @@ class KafkaTopic:
     # A message id is the partition above this many bits of offset.
     OFFSET_BITS = 46
 
+    # A busy partition is read by several tasks, and a backlog in batches of one task per core.
+    MESSAGES_PER_TASK = 5_000_000
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.readStream.load(format="kafka", **self._subscription()))
+        batch = spark.sparkContext.defaultParallelism * self.MESSAGES_PER_TASK
+        options = {"maxOffsetsPerTrigger": str(batch), **self._subscription()}
+        return self._messages(spark.readStream.load(format="kafka", **options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._messages(spark.read.load(format="kafka", **self._subscription()))
@@ -87,6 +92,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(self.MESSAGES_PER_TASK),
             **self.options,
         }
 

@@ -133,6 +133,7 @@ def test_wrong_arguments_are_refused(spark):
 def test_kafka_topic_is_read_from_its_earliest_message(spark):
     topic = open_topic("kafka://a.invalid:1,b.invalid:2/flights", {"minPartitions": "9"})
     session = mock.Mock()
+    session.sparkContext.defaultParallelism = 2
     session.readStream.load.return_value = spark.createDataFrame(
         [(1, 5, NOON.replace(tzinfo=UTC), b"{}")],
         "partition int, offset bigint, timestamp timestamp, value binary",
@@ -143,6 +144,8 @@ def test_kafka_topic_is_read_from_its_earliest_message(spark):
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
         "subscribe": "flights",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "5000000",
+        "maxOffsetsPerTrigger": "10000000",
         "minPartitions": "9",
     }
 

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skylag.operators.messages import decode_flights, encode_flights, member_names, mentioning
@@ -36,7 +37,8 @@ def mutations(count):
         yield PLAIN[:start] + noise + PLAIN[start + dice.randrange(3) :]
 
 
-def test_decoding_agrees_with_a_strict_parser(spark):
+@pytest.mark.parametrize("fields", [FIELDS, FIELDS[:6], FIELDS[6:]])
+def test_decoding_agrees_with_a_strict_parser(spark, fields):
     tails = [b" ", b"x", b"}", b",", b"{}", b",{}", b"]", b",0]", b"] x"]
     raw = [
         *BROKEN_PAYLOADS,
@@ -48,14 +50,15 @@ def test_decoding_agrees_with_a_strict_parser(spark):
         PLAIN.replace(b'"', b"'"),
         PLAIN.replace(b'"-3"', b"NaN"),
         PLAIN.replace(b'"-3"', b"-3"),
-        PLAIN.replace(b"BOS", b"}"),
+        PLAIN.replace(b" ", b""),
+        *(PLAIN.replace(b"BOS", code) for code in (b"}", b"", b"\\u0042", b'\\"', b"B\\")),
         PLAIN[:-1] + b', "Origin": null, "corrupt": "yes", "Leg": {"Dest": "LAX"}}',
     ]
     messages = payloads(spark, raw).withColumn("members", member_names(F.col("payload")))
-    for row in decode_flights(messages, keep=messages.columns).collect():
-        members = strict_members(row.payload)
-        assert row[2:] == tuple(map((members or {}).get, WIRE_NAMES.values())), row.payload
-        assert set(row.members or ()) == set(members or ()), row.payload
+    for row in decode_flights(messages, fields, keep=messages.columns).collect():
+        members = strict_members(row.payload) or {}
+        assert row[2:] == tuple(members.get(WIRE_NAMES[field]) for field in fields), row.payload
+        assert set(row.members or ()) == set(members), row.payload
 
 
 def test_other_values_give_their_json_text(spark):
