@@ -144,6 +144,9 @@ def get(spark: SparkSession, given: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("skylag", description="Flight on-time analytics on Spark.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Say what every job does.").set_defaults(action=None)
 
@@ -189,4 +192,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skylag").setLevel(logging.INFO)
     name = getattr(given, "application", f"skylag {given.action.__name__}")
-    given.action(SparkSession.getActiveSession() or build_session(name), given)
+    settings = {key: value for key, _, value in (item.partition("=") for item in given.conf)}
+    given.action(SparkSession.getActiveSession() or build_session(name, settings), given)

@@ -156,9 +156,6 @@ class DatedTable(Table):
         super().__init__(spark, path, f"{schema}, month_start date")
         self._day = day
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        super().append(rows.withColumn("month_start", F.trunc(self._day, "month")), batch)
-
     def read(self) -> DataFrame:
         return super().read().drop("month_start")
 
@@ -168,6 +165,9 @@ class DatedTable(Table):
         in_days = F.col(self._day).between(first_day, last_day)
         return super().read().where(in_months & in_days).drop("month_start")
 
+    def _write(self, rows: DataFrame, version: int) -> str:
+        return super()._write(rows.withColumn("month_start", F.trunc(self._day, "month")), version)
+
     def _save(self, rows: DataFrame, path: str) -> None:
         # Unlike a repartition, a rebalance splits a busy day over several files.
         arranged = rows.hint("rebalance", self._day).sortWithinPartitions("month_start", self._day)

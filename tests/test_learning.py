@@ -1,8 +1,11 @@
 """The models, against closed forms and against flights they have not seen."""
 
 import json
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+from operator import attrgetter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +15,7 @@ import pytest
 from skylag.operators.clustering import with_clusters
 from skylag.plans import booking, learning
 from skylag.plans.common_sql import FLIGHTS, present
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.compare import assert_matches_sql, rows_of, run_sql, sql_rows
 from tests.made_up import flight, frame, write_tables
 
 CODES = "unique_carrier, flight_num, origin, dest"
@@ -138,6 +141,45 @@ def test_every_request_gets_one_recommendation(spark, data_dir):
     assert_matches_sql(answers, "SELECT request_id FROM itinerary_requests", data_dir)
 
 
+def test_backtest_agrees_with_choosing_by_hand(spark, dirty_dir):
+    sql = f"""
+        SELECT flight_day, dep_minute // 60 AS hour, dep_minute, {CODES}, arr FROM {FLIGHTS}
+        WHERE {present(f"sched_dep, {CODES}")}"""
+    flights = [SimpleNamespace(**row) for row in run_sql(sql, dirty_dir).to_pylist()]
+
+    def preference(option, trip_month):
+        peers = [one for one in flights if one.flight_day < trip_month and one.arr is not None]
+        estimate = 0.0
+        for level in (["hour"], ["unique_carrier"], ["origin", "dest"]):
+            codes = attrgetter(*level)
+            peers = [peer for peer in peers if codes(peer) == codes(option)]
+            estimate = (sum(peer.arr for peer in peers) + 50 * estimate) / (len(peers) + 50)
+        timetable = option.dep_minute, option.unique_carrier, option.flight_num
+        return estimate, *timetable, option.arr is not None, option.arr
+
+    needs = set()
+    asked = "SELECT origin, via, dest, travel_date FROM itinerary_requests"
+    for origin, via, dest, day in sql_rows(f"{asked} WHERE year(travel_date) < 9999", dirty_dir):
+        needs.add((origin, via, day, range(0, 721), day.replace(day=1)))
+        needs.add((via, dest, day + timedelta(2), range(720, 1440), day.replace(day=1)))
+    months = defaultdict(list)
+    for origin, dest, day, minutes, trip_month in needs:
+        options = [
+            preference(one, trip_month)
+            for one in flights
+            if (one.origin, one.dest, one.flight_day) == (origin, dest, day)
+            and one.dep_minute in minutes
+        ]
+        delays = [delay for *_, delay in options if delay is not None]
+        if len(delays) > 1 and (best := min(options))[-1] is not None:
+            months[day.replace(day=1)].append((best[0], best[-1], np.mean(delays), min(delays)))
+
+    result = rows_of(booking.itinerary_choice_backtest(spark, dirty_dir))
+    assert len(result) == len(months) > 1
+    for month, *figures in result:
+        assert figures == pytest.approx([len(months[month]), *np.mean(months[month], axis=0)])
+
+
 def test_recommendations_beat_a_random_pick(spark, sample_dir):
     larger = str(Path(sample_dir).with_name("sf0.1"))
     months = booking.itinerary_choice_backtest(spark, larger).toPandas()

@@ -11,6 +11,8 @@ from skylag.plans.rankings import best_carriers_per_route, carrier_ranking
 from skylag.scratch import BROADCAST_LIMIT_SETTING, materialize
 from skylag.session import overridden
 from skylag.sources.tables import read_table
+from skylag.sources.topics import FolderTopic
+from skylag.streaming.flights import DistinctMessages
 from skylag.streaming.itineraries import ItineraryStore
 from tests.compare import assert_matches_sql, rows_of, stated_sql
 from tests.made_up import PLAIN_LINE, deliver, message, write_tables
@@ -86,6 +88,15 @@ def test_hot_line_is_split_when_the_lookup_is_too_large_to_broadcast(spark, tmp_
         assert "skew=true" in plan(missing)
 
 
+def test_flood_of_resends_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    deliver(tmp_path, "flight_messages", [message(number) for number in range(30_000)])
+    job = DistinctMessages(spark)
+    query = job.start(FolderTopic(str(tmp_path)).stream(spark))
+    query.awaitTermination()
+    assert job.result().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_hot_key_is_joined_exactly_and_spread_over_all_tasks(spark):
     def side(name, hot_rows):
         key = F.when(F.col("id") < hot_rows, "hot").when(F.col("id") >= 300, f"only {name}")
