@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.operators.joins import lookup_join
 from skylag.scratch import materialize
 
 
@@ -36,4 +37,4 @@ def rows_at_minimum(rows: DataFrame, key: Sequence[str], measure: str) -> DataFr
     The rows are scanned twice but, while the minima fit a broadcast, never shuffled or sorted.
     """
     minima = materialize(group_minima(rows, key, measure))
-    return rows.join(minima.lookup, [*key, measure], "left_semi").select(*rows.columns)
+    return lookup_join(rows, minima, [*key, measure], "left_semi").select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.conditions import all_present
 from skylag.functions.text import day_text, departure_text, flight_label, joined_key, number_text
-from skylag.operators.joins import tiled_join
+from skylag.operators.joins import lookup_join, tiled_join
 from skylag.operators.legs import CONNECTION, STANDARD_RULES, TRIP, TripRules, as_first, as_second
 from skylag.scratch import Materialized, materialize
 
@@ -48,7 +48,7 @@ def pair_legs(
     if first_leg_filter is not None:
         first = first.where(first_leg_filter)
     if trips is not None:
-        first = first.join(trips.lookup, ["origin", *CONNECTION])
+        first = lookup_join(first, trips, ["origin", *CONNECTION])
         keys = [*CONNECTION, "dest"]
     key = joined_key("origin", "via", "dest", "day").alias("itinerary_key")
     return tiled_join(first, second, keys).select("travel_date", *REPORT_COLUMNS, key)

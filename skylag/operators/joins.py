@@ -6,13 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.scratch import materialize
+from skylag.scratch import Materialized, materialize
 from skylag.session import shuffle_partitions
 
 # A tile holds the pairs of this many rows of each side, or as many pairs in another shape.
 TILE_ROWS = 250
 PAIRS_PER_TASK = 4_000_000
 
+# Hot keys are spotted in a sample of this share of the rows, by more than this many sightings.
+SAMPLED_SHARE = 0.01
+MIN_SIGHTINGS = 10
+
+# Salts land on partitions at random, so each carries only a part of a partition's fair load.
+SALTS_PER_PARTITION = 4
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition rows that are about to multiply.
@@ -23,6 +30,46 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The `key_hash` of every key that is too much for one salt, and the `salts` it needs.
+
+    There are at most `SALTS_PER_PARTITION` such keys per partition, so they can be broadcast.
+    """
+    sightings = materialize(
+        rows.select(key_hash).sample(SAMPLED_SHARE, seed=0).groupBy("key_hash").count(),
+        total=F.sum("count"),
+    )
+    all_salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    share = (sightings.metrics["total"] or 0) / all_salts
+    salts = F.ceil(F.col("count") / max(share, MIN_SIGHTINGS))
+    return F.broadcast(sightings.rows.where(salts > 1).select("key_hash", salts.alias("salts")))
+
+
+def lookup_join(
+    rows: DataFrame, table: Materialized, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a table of few rows per key, in which no key overloads a task.
+
+    The table is broadcast if it fits. Otherwise the rows of each hot key are salted, and its rows
+    of the table are copied to every salt. Adaptive execution would often miss such a key, because
+    it goes by compressed size and copies compress to next to nothing.
+    """
+    if table.fits_broadcast:
+        return rows.join(table.lookup, list(keys), how)
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    hot = _hot_hashes(rows, key_hash)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(hot, "key_hash", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    # The task's number tells equal rows apart, and is the same when the task is rerun.
+    scattered = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*keys, "salt"], how).drop("salt")
+
+
 def _rows_per_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its `left_rows` and `right_rows`, counted on the map side first."""
     lefts = left.select(*keys, F.lit(True).alias("is_left"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skylag.operators.extremes import group_minima, least
 from skylag.operators.fields import typed
-from skylag.operators.joins import spread
+from skylag.operators.joins import lookup_join, spread
 from skylag.operators.legs import (
     CONNECTION,
     FIRST,
@@ -129,7 +129,7 @@ def best_stays(legs: DataFrame, requests: DataFrame, stays: range) -> DataFrame:
         .withColumn("total_delay", F.col("delay_1") + F.col("delay_2"))
     )
     best = least(options, TRIP, ["total_delay", "stay_days"], option_count=F.count("*"))
-    answered = requests.join(materialize(best).lookup, TRIP)
+    answered = lookup_join(requests, materialize(best), TRIP)
     return answered.select("request_id", "stay_days", "total_delay", "option_count")
 
 
@@ -191,4 +191,4 @@ def shortest_journeys(
             unanswered = materialize(unanswered.rows.join(found, goal, "left_anti"))
 
     answered = materialize(functools.reduce(DataFrame.unionByName, answers))
-    return requests.join(answered.lookup, goal, "left").select("request_id", "legs", "total_delay")
+    return lookup_join(requests, answered, goal, "left").select("request_id", "legs", "total_delay")

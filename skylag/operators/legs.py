@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skylag.functions.conditions import all_present, is_listed
 from skylag.operators.extremes import group_minima, rows_at_minimum
 from skylag.operators.fields import typed
+from skylag.operators.joins import lookup_join
 from skylag.schema import FLIGHT_KEY
 from skylag.scratch import Materialized, gathered, materialize
 
@@ -155,7 +156,7 @@ def serving_trips(
 ) -> DataFrame:
     """The legs in the slots that a table of trips needs."""
     slots = materialize(needed_slots(trips, rules).dropna().distinct())
-    return legs.join(slots.lookup, SLOT, "left_semi")
+    return lookup_join(legs, slots, SLOT, "left_semi")
 
 
 def flights_of_trips(

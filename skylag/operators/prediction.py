@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.operators.joins import lookup_join
 from skylag.scratch import Materialized, materialize
 
 _HASH_BUCKETS = 1 << 16
@@ -88,7 +89,7 @@ class CategoricalModel:
     def _looked_up(self, rows: DataFrame, scored: DataFrame, score: Column) -> DataFrame:
         scores = materialize(scored.select(*self._names(), score.alias("prediction")))
         unknown = self._with_features(rows.where(~F.col("is_known")))
-        return unknown.join(scores.lookup, self._names()).select(*rows.columns, "prediction")
+        return lookup_join(unknown, scores, self._names()).select(*rows.columns, "prediction")
 
     @staticmethod
     def _predict_all(rows: DataFrame, prediction: float) -> DataFrame:

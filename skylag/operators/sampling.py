@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.operators.joins import lookup_join
 from skylag.scratch import materialize
 
 
@@ -20,8 +21,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
     sizes = materialize(rows.groupBy(group).agg(F.count("*").alias("group_size")))
     draw_order = Window.partitionBy(group).orderBy("ticket")
     return (
-        rows.withColumn("ticket", F.rand(seed))
-        .join(sizes.lookup, group)
+        lookup_join(rows.withColumn("ticket", F.rand(seed)), sizes, [group])
         .where(F.col("ticket") * F.col("group_size") < expected_to_pass)
         .withColumn("draw", F.row_number().over(draw_order))
         .where(F.col("draw") <= size)

@@ -10,6 +10,7 @@ from skylag.functions.times import hour_of
 from skylag.operators.extremes import least
 from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import answer_trips
+from skylag.operators.joins import lookup_join
 from skylag.operators.legs import (
     FIRST,
     SLOT,
@@ -64,7 +65,7 @@ def with_expected_delay(timetable: DataFrame, rules: TripRules = ANY_YEAR) -> Da
         flights = F.zeroifnull(F.sum("flights").over(before))
         estimate = (minutes + PRIOR_FLIGHTS * estimate) / (flights + PRIOR_FLIGHTS)
     model = materialize(cells.select(*cell, estimate.alias("expected_delay")))
-    return legs.join(model.lookup, cell).select(*timetable.columns, "expected_delay")
+    return lookup_join(legs, model, cell).select(*timetable.columns, "expected_delay")
 
 
 def bookable_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:

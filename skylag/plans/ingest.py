@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skylag.functions.conditions import all_present
 from skylag.operators.extremes import newest
 from skylag.operators.fields import typed_records
-from skylag.operators.joins import shared_keys
+from skylag.operators.joins import lookup_join, shared_keys
 from skylag.operators.messages import decode_flights, encode_flights, is_void
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER
 from skylag.scratch import materialize, scratch_path
@@ -92,10 +92,11 @@ def merge_reports(flights: DataFrame, reports: DataFrame) -> DataFrame:
     of the history then pass through without a shuffle.
     """
     latest = materialize(newest(reports, FLIGHT_KEY, MESSAGE_ORDER).select(*FIELDS)).rows
-    replaced = materialize(shared_keys(flights, latest, FLIGHT_KEY)).lookup
-    kept = flights.join(replaced, FLIGHT_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
-    merged = latest.join(replaced.withColumn("outcome", F.lit("updated")), FLIGHT_KEY, "left")
-    return kept.unionByName(merged.fillna({"outcome": "inserted"})).select(*FIELDS, "outcome")
+    replaced = materialize(shared_keys(flights, latest, FLIGHT_KEY))
+    kept = lookup_join(flights, replaced, FLIGHT_KEY, "left_anti")
+    updated = replaced.lookup.withColumn("outcome", F.lit("updated"))
+    merged = latest.join(updated, FLIGHT_KEY, "left").fillna({"outcome": "inserted"})
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(merged).select(*FIELDS, "outcome")
 
 
 def merge_flight_history(
@@ -122,4 +123,4 @@ def unpublished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     published = materialize(flights.where(all_present(FIELDS)).select(content).distinct())
     lines = read_table(spark, data_dir, "flight_lines")
     complete = split_lines(lines).where(F.col("reason").isNull()).select(*lines.columns, content)
-    return complete.join(published.lookup, "content", "left_anti").drop("content")
+    return lookup_join(complete, published, ["content"], "left_anti").drop("content")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.times import hour_of
 from skylag.operators.fields import typed
+from skylag.operators.joins import lookup_join
 from skylag.operators.ranking import (
     CARRIER,
     ORIGIN_CARRIER,
@@ -59,7 +60,7 @@ def best_carriers_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_route_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best carriers on each route that the table `watched_routes` lists."""
     watched = materialize(read_table(spark, data_dir, "watched_routes").dropna().distinct())
-    flights = read_table(spark, data_dir, "flights").join(watched.lookup, ROUTE, "left_semi")
+    flights = lookup_join(read_table(spark, data_dir, "flights"), watched, ROUTE, "left_semi")
     return rank_flights(flights, ROUTE_CARRIER)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.fields import typed
+from skylag.operators.joins import lookup_join
 from skylag.operators.ranking import with_places
 from skylag.schema import LATE_MINUTES, ROUTE
 from skylag.scratch import materialize
@@ -59,11 +60,11 @@ def chronically_late_services(spark: SparkSession, data_dir: str) -> DataFrame:
     ).rows
     route_share = (F.sum("on_time") / F.sum("flight_count")).alias("route_on_time_share")
     routes = materialize(services.groupBy(*ROUTE).agg(route_share))
-    return (
-        services.withColumn("on_time_share", F.col("on_time") / F.col("flight_count"))
-        .where((F.col("flight_count") >= MIN_SERVICE_FLIGHTS) & (F.col("on_time_share") < 0.5))
-        .join(routes.lookup, ROUTE)
-        .select(*SERVICE, "last_flown", "flight_count", "on_time_share", "route_on_time_share")
+    chronic = services.withColumn("on_time_share", F.col("on_time") / F.col("flight_count")).where(
+        (F.col("flight_count") >= MIN_SERVICE_FLIGHTS) & (F.col("on_time_share") < 0.5)
+    )
+    return lookup_join(chronic, routes, ROUTE).select(
+        *SERVICE, "last_flown", "flight_count", "on_time_share", "route_on_time_share"
     )
 
 

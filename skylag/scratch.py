@@ -70,16 +70,18 @@ class Materialized:
     size: int
     metrics: dict[str, Any]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        return self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
+
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the lookup side of a join.
+        """The rows as one side of a join: broadcast if they fit, and otherwise shuffled.
 
-        They are broadcast if their measured size is within the limit. Otherwise they are a plain
-        scan, so that adaptive execution can split the hot keys of a shuffled join.
+        If the other side may have hot keys, use `lookup_join` instead.
         """
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        fits = self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
-        return F.broadcast(self.rows) if fits else self.rows
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
     def where(self, condition: Column) -> Self:
         """Some of the rows. The measurements remain as upper bounds."""

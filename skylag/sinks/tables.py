@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from skylag.files import SharedPath
 from skylag.operators.extremes import newest
+from skylag.operators.joins import lookup_join
 from skylag.scratch import materialize
 
 # This many folders of one generation are rewritten as one folder of the next, which keeps both
@@ -251,4 +252,4 @@ class ScopedTable(Table):
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         latest = materialize(rows.groupBy(*self._scope).agg(F.max(_VERSION).alias(_VERSION)))
-        return rows.join(latest.lookup, [*self._scope, _VERSION], "left_semi")
+        return lookup_join(rows, latest, [*self._scope, _VERSION], "left_semi")

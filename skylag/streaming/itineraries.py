@@ -19,6 +19,7 @@ from skylag.operators.itineraries import (
     pair_legs,
     trip_of_key,
 )
+from skylag.operators.joins import lookup_join
 from skylag.operators.legs import (
     CONNECTION,
     DEPARTURE,
@@ -125,18 +126,19 @@ class AllItineraries(UpdatingJob):
         )
         if slots.metrics["changes"]:
             at_least = [*SLOT, "arr_delay"]
-            newcomers = arrived.rows.join(slots.lookup, at_least, "left_semi")
+            newcomers = lookup_join(arrived.rows, slots, at_least, "left_semi")
             self.contenders.append(gathered(newcomers), batch)
-            best = self.contenders.read().where(is_near).join(slots.lookup, at_least, "left_semi")
-            self._revise(best, slots.lookup.where(is_changed), batch)
+            best = lookup_join(self.contenders.read().where(is_near), slots, at_least, "left_semi")
+            self._revise(best, slots.rows.where(is_changed), batch)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*REPORT_COLUMNS)
 
     def _revise(self, best: DataFrame, changed_slots: DataFrame, batch: Batch) -> None:
         connections = connection(self.rules)
-        affected = best.withColumns(connections).join(
-            changed_slots.withColumns(connections), CONNECTION, "left_semi"
+        changed = changed_slots.withColumns(connections).select(*CONNECTION).distinct()
+        affected = lookup_join(
+            best.withColumns(connections), materialize(changed), CONNECTION, "left_semi"
         )
         self.report.append(pair_legs(materialize(affected.drop(*CONNECTION)), self.rules), batch)
 

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag.catalog import table_jobs
-from skylag.operators.joins import tiled_join
-from skylag.plans.ingest import unpublished_lines
+from skylag.operators.joins import lookup_join, tiled_join
 from skylag.plans.itineraries import leg_candidates, least_delayed_legs
 from skylag.plans.rankings import best_carriers_per_route, carrier_ranking
 from skylag.scratch import BROADCAST_LIMIT_SETTING, materialize
@@ -14,8 +13,8 @@ from skylag.sources.tables import read_table
 from skylag.sources.topics import FolderTopic
 from skylag.streaming.flights import DistinctMessages
 from skylag.streaming.itineraries import ItineraryStore
-from tests.compare import assert_matches_sql, rows_of, stated_sql
-from tests.made_up import PLAIN_LINE, deliver, message, write_tables
+from tests.compare import assert_matches_sql, assert_same_table, rows_of, stated_sql
+from tests.made_up import deliver, message
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,7 +61,15 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["merge_flight_history", "requested_itineraries", "stream_request_answers"]
+    "name",
+    [
+        "flexible_stay_itineraries",
+        "merge_flight_history",
+        "requested_itineraries",
+        "stream_all_itineraries",
+        "stream_request_answers",
+        "unpublished_lines",
+    ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, dirty_dir, name):
     job = table_jobs()[name]
@@ -70,22 +77,18 @@ def test_results_do_not_depend_on_broadcasts(spark, dirty_dir, name):
         assert_matches_sql(job(spark, dirty_dir), stated_sql(job), dirty_dir)
 
 
-def test_hot_line_is_split_when_the_lookup_is_too_large_to_broadcast(spark, tmp_path, plan):
-    folder = write_tables(tmp_path, flight_messages=[message(1, origin="LAX")])
-    for part in range(8):
-        lines = [(part * 500 + number, "april.csv", PLAIN_LINE) for number in range(500)]
-        deliver(tmp_path / "flight_lines.parquet", "flight_lines", lines)
-    settings = NO_BROADCASTS | {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.files.maxPartitionBytes": "1m",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with overridden(spark, settings):
-        missing = unpublished_lines(spark, folder)
-        assert len(missing.collect()) == 4000
-        assert "skew=true" in plan(missing)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_and_null_keys_are_spread_when_the_lookup_is_too_large(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number)
+    rows = spark.range(60_000, numPartitions=16).withColumn("key", key)
+    table = materialize(spark.range(0, 60_000, 2).selectExpr("id AS key", "-id AS value"))
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, NO_BROADCASTS | settings):
+        joined = lookup_join(rows, table, ["key"], how)
+        loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        assert_same_table(joined.toArrow(), rows.join(table.rows, "key", how).toArrow())
+    assert max(loads) < sum(loads) / 5
 
 
 def test_flood_of_resends_is_thinned_before_it_reaches_the_state(spark, tmp_path):
