@@ -12,8 +12,6 @@ pytest.register_assert_rewrite("tests.compare")
 
 # These only shorten the start-up of the many tiny jobs.
 QUICK_START = {
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
