@@ -19,6 +19,7 @@ from skylag.sources.topics import Topic, open_topic
 from skylag.streaming.job import StreamJob
 from skylag.streaming.rankings import rank_exported_routes
 from skylag.streaming.records import START_POSITIONS, subscribe
+from skylag.streaming.timely import TimelyItineraries
 from skylag.streaming.tokens import start_token_store
 
 SHOWN_ROWS = 50
@@ -40,6 +41,7 @@ _ARGUMENTS = {
     "--folder": {"help": "where a job that maintains tables keeps them between runs"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"action": "store_true", "help": "afterwards, show some rows of the result"},
+    "--final": {"action": "store_true", "help": "the input has ended: emit the last open days"},
     "--target": {"help": "where applications keep their folders (default: the shared folder)"},
     "--start": {"choices": START_POSITIONS, "default": "earliest"},
     "--interval": {"help": "keep running, say every '2 seconds' (default: drain and stop)"},
@@ -104,7 +106,11 @@ def rankings(spark: SparkSession, given: Namespace) -> None:
 def consume(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job on the flight topic."""
     job = _job(catalog.TOPIC_JOBS[given.job], spark, given.folder, given.config)
+    if given.final and not isinstance(job, TimelyItineraries):
+        raise SystemExit("--final applies only to timely-itineraries")
     job.start(_topic(given).stream(spark), given.interval).awaitTermination()
+    if given.final:
+        job.finish()
     if given.show:
         _show(job.result())
 
@@ -166,7 +172,7 @@ def _parser() -> ArgumentParser:
     add(chain, "exports topic folder --config")
     add(rankings, "config")
     running = "--interval --config --show"
-    add(consume, f"topic folder {running}", list(catalog.TOPIC_JOBS))
+    add(consume, f"topic folder --final {running}", list(catalog.TOPIC_JOBS))
     add(shards, f"stream location folder --start {running}", list(catalog.SHARD_JOBS))
     add(tokens, f"application stream location --target --start {running}")
     add(get, "folder store prefix")

@@ -13,7 +13,7 @@ from skylag.plans.rankings_sql import CARRIER_RANKING
 from skylag.sinks.stores import Stores
 from skylag.sources.topics import FolderTopic, KafkaTopic
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import PLAIN_LINE, deliver
+from tests.made_up import PLAIN_LINE, deliver, message
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -66,6 +66,14 @@ def test_export_reaches_the_configured_store(skylag, export, tmp_path):
     assert "|BOS|LGA|Q0|-3.0|1|1|" in means
 
 
+def test_final_run_emits_the_open_days(skylag, tmp_path):
+    onward = {"origin": "ATL", "dest": "LAX", "flight_date": "2008-04-05", "crs_dep_time": "1500"}
+    deliver(tmp_path / "topic", "flight_messages", [message(1), message(2, "2008-04-05", **onward)])
+    command = ["consume", "timely-itineraries", tmp_path / "topic", tmp_path / "job", "--show"]
+    assert "|BOS|ATL|LAX|" not in skylag(*command)
+    assert "|BOS|ATL|LAX|" in skylag(*command, "--final")
+
+
 def test_chain_and_load_read_exports(skylag, export, tmp_path):
     assert "|BOS-LGA-Q0|-3.0|" in skylag("chain", export, tmp_path / "topic", tmp_path / "job")
     assert "loaded1flights,quarantined1" in skylag("load", export, tmp_path / "flights")
