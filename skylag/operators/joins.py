@@ -50,12 +50,22 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join with a table of few rows per key, in which no key overloads a task.
 
-    The table is broadcast if it fits. Otherwise the rows of each hot key are salted, and its rows
-    of the table are copied to every salt. Adaptive execution would often miss such a key, because
-    it goes by compressed size and copies compress to next to nothing.
+    The table is broadcast if it fits, and otherwise takes part in a `salted_join`.
     """
     if table.fits_broadcast:
         return rows.join(table.lookup, list(keys), how)
+    return salted_join(rows, table.rows, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled inner or left join with a table of few rows per key.
+
+    The rows of each hot key are salted, and its rows of the table are copied to every salt.
+    Adaptive execution would often miss such a key, because it goes by compressed size and copies
+    compress to next to nothing.
+    """
     key_hash = F.xxhash64(*keys).alias("key_hash")
     hot = _hot_hashes(rows, key_hash)
     salts = F.coalesce("salts", F.lit(1))
@@ -66,7 +76,7 @@ def lookup_join(
 
     # The task's number tells equal rows apart, and is the same when the task is rerun.
     scattered = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*keys, "salt"], how).drop("salt")
 
 

@@ -21,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.skylag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 
+# A broadcast is held several times over while it is built, so it gets only this share of a heap.
+_BROADCAST_HEAP_SHARE = 1 / 16
+
 # What a row and each of its fields cost in a broadcast hash table, apart from their text.
 _ROW_BYTES = 32
 _FIELD_BYTES = 12
@@ -61,6 +64,14 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that one broadcast may take: the setting, or else what suits the session's heap."""
+    if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(limit)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, int(heap * _BROADCAST_HEAP_SHARE))
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A written result, with what was measured while it was written."""
@@ -72,8 +83,7 @@ class Materialized:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
     @property
     def lookup(self) -> DataFrame:
@@ -97,6 +107,13 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def stored(rows: DataFrame, **options: str) -> DataFrame:
+    """Write `rows` as a new Parquet table, with the writer's `options`, and read them back."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0))
