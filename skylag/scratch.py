@@ -97,6 +97,14 @@ class Materialized:
         """Some of the rows. The measurements remain as upper bounds."""
         return replace(self, rows=self.rows.where(condition))
 
+    def select(self, *columns: str) -> Self:
+        """Some of the columns. The measurements remain as upper bounds."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def renamed(self, **names: str) -> Self:
+        """The same table with some columns under new names."""
+        return replace(self, rows=self.rows.withColumnsRenamed(names))
+
     def numbered(self, name: str) -> DataFrame:
         """The rows with a number that tells copies apart and is the same when a task is rerun."""
         return self.rows.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
