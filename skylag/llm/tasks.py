@@ -40,6 +40,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and would otherwise keep its peak memory while idle.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from skylag.llm.tasks import cut_bytes, flat_bytes, offsets
 
-# The ids of this many pre-tokens are remembered by each Python worker, in about 100 MB.
-REMEMBERED_PRETOKENS = 600_000
+# Each Python worker remembers this much of the pre-tokens it met last, and of their ids.
+REMEMBERED_BYTES = 16 << 20
 
 _PRETOKENS_PER_CALL = 4096
 
@@ -54,7 +55,8 @@ class Vocabulary(ABC):
     size: int
 
     def __init__(self) -> None:
-        self._remembered: dict[bytes, bytes] = {}
+        nothing = pa.array([], pa.large_binary())
+        self._remembered = pa.record_batch({"pretoken": nothing, "ids": nothing})
 
     @abstractmethod
     def _can_cut(self, content: np.ndarray) -> np.ndarray:
@@ -93,18 +95,18 @@ class Vocabulary(ABC):
         return content.view(np.uint32), bounds[parts.bounds] // 4
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        pretokens = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, pretokens), object, len(pretokens))
-        new = np.flatnonzero(np.equal(packed, None))
-        ids, counts = self.tokenize(pretokens[new])
-        packed[new] = cut_bytes(ids, offsets(counts) * 4).to_numpy(zero_copy_only=False)
-        if len(self._remembered) > REMEMBERED_PRETOKENS:
-            # Frequent pre-tokens were met early, so it is the later half that goes.
-            while len(self._remembered) > REMEMBERED_PRETOKENS // 2:
-                self._remembered.popitem()
-        short = new[counts <= 8]
-        self._remembered.update(zip(pretokens[short], packed[short], strict=True))
-        return pa.array(packed, pa.large_binary())
+        """The ids of each pre-token as bytes, from memory where possible."""
+        places = pc.index_in(self._remembered["pretoken"], distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        unknown = distinct.take(new)
+        ids, counts = self.tokenize(unknown.to_numpy(zero_copy_only=False))
+        learned = pa.record_batch({"pretoken": unknown, "ids": cut_bytes(ids, offsets(counts) * 4)})
+        used, unused = map(self._remembered.filter, (places.is_valid(), places.is_null()))
+        recent = pa.concat_batches([used, learned, unused])
+        sizes = sum(flat_bytes(column)[1] for column in recent.columns)
+        self._remembered = recent[: int(np.searchsorted(sizes[1:], REMEMBERED_BYTES))]
+        return recent["ids"].take(np.argsort(np.concatenate([known, new])))
 
 
 class ByteBpe(Vocabulary):
@@ -116,6 +118,8 @@ class ByteBpe(Vocabulary):
 
     def __init__(self, path: str):
         super().__init__()
+        # Spark already runs a task per core, so the library's own threads only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

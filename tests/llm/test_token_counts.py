@@ -15,7 +15,8 @@ from skylag.llm.vocabularies import load_vocabulary, tokenizer_file
 from tests.compare import rows_of
 from tests.llm.made_up import BYTE_BPE, PIECE_MODEL, documents, odd_rows
 
-FRAGMENTS = [*" \n\r\t'.,;(|<>_-1aé▁\u00a0\u2003\u2029\x85\x01", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t'.,;(|<>_-1aé▁\u00a0\u2003\u2029\x85\x01", "  ", "the", "'s"]
+FRAGMENTS += ["<|endoftext|>"]
 
 
 @functools.cache
