@@ -25,15 +25,18 @@ from skylag.llm.corpus import texts_of
 from skylag.llm.odd_sketch import Similarity
 from skylag.llm.tasks import Batches, Columns, column_function, map_batches, map_groups
 from skylag.operators.joins import lookup_join, salted_join
-from skylag.scratch import gathered, materialize, stored
+from skylag.scratch import Materialized, gathered, materialize, stored
+from skylag.session import shuffle_partitions
 
 # A block has at most about this many documents and, at `_DOCUMENT_BYTES` each, this much text.
 BLOCK_ROWS = 1024
 _DOCUMENT_BYTES = 4096
 
-# Buckets of up to this size are pooled if they have the same smallest member. A pair of near
-# copies is then looked at once, not once per band.
-_SMALL_BUCKET = 8
+# If there are few suspects, blocks shrink as far as this, so that all tasks get some.
+_SMALLEST_BLOCK = 128
+
+# Up to this many pairs cost less to compare than their documents would cost to shuffle again.
+_FEW_PAIRS = 4096
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -64,30 +67,41 @@ def _represented(signatures: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(represented: DataFrame, crowd_rows: int) -> DataFrame:
-    """Per suspect: its `pools` of candidates, which of them are `crowds`, and how it is placed.
+    """Per suspect: its `pools` of candidates, its buckets that are `crowds`, and how it is placed.
 
-    Its `home` is its smallest neighbour, and its `centrality` the size of its buckets together.
+    Buckets with the same smallest member form one pool if that makes fewer pairs, so a group of
+    near copies is looked at once and not once per band. A suspect's `home` is its smallest
+    neighbour, and its `centrality` the size of its buckets together.
     """
     size, bucket = F.col("size"), F.col("bucket")
     seats = represented.where("doc_id = node").selectExpr("doc_id", "explode(buckets) AS bucket")
     buckets = seats.groupBy(bucket).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    pool = F.when(size <= _SMALL_BUCKET, F.xxhash64("first")).otherwise(bucket)
-    return (
+    ties = stored(
         salted_join(seats, stored(gathered(buckets.where(size > 1))), ["bucket"])
-        .groupBy("doc_id")
+        .groupBy("doc_id", "first")
         .agg(
-            F.collect_set(pool).alias("pools"),
+            F.collect_set(bucket).alias("buckets"),
             F.collect_set(F.when(size > crowd_rows, bucket)).alias("crowds"),
+            F.sum(size.cast("double")).alias("pairs"),
+        )
+    )
+    is_loose = F.count("*") ** 2 > F.greatest(F.sum("pairs"), F.lit(_FEW_PAIRS))
+    loose = materialize(ties.groupBy("first").agg(is_loose.alias("loose")).where("loose"))
+    pools = F.when(F.col("loose"), F.col("buckets")).otherwise(F.array(F.xxhash64("first")))
+    return stored(
+        lookup_join(ties, loose, ["first"], "left")
+        .groupBy("doc_id")
+        .agg(
+            F.flatten(F.collect_list(pools)).alias("pools"),
+            F.flatten(F.collect_list("crowds")).alias("crowds"),
             F.min("first").alias("home"),
-            F.sum(size.cast("double")).alias("centrality"),
+            F.sum("pairs").alias("centrality"),
         )
     )
 
 
-def _suspects(
-    texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_rows: int
-) -> DataFrame:
-    """The neighbourhoods with each suspect's `text`, `n_shingles`, odd `sketch` and `block`."""
+def _suspects(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
+    """The neighbourhoods with each suspect's `text`, its `weight`, `n_shingles` and `sketch`."""
 
     def sketched(values: pa.Array) -> pa.Array:
         sets = (similarity.shingles(text.as_py()) for text in values)
@@ -95,22 +109,35 @@ def _suspects(
         return pa.array([(len(shingles), similarity.sketch(shingles)) for shingles in sets], kind)
 
     sketch = column_function(sketched, "struct<n_shingles: bigint, sketch: binary>")
-    neighbourhoods = stored(gathered(neighbourhoods))
-    ids = materialize(neighbourhoods.select("doc_id"))
-    suspects = stored(
-        lookup_join(texts, ids, ["doc_id"], "left_semi")
+    weight = F.greatest(F.octet_length("text"), F.lit(_DOCUMENT_BYTES))
+    return stored(
+        lookup_join(texts, materialize(neighbourhoods.select("doc_id")), ["doc_id"], "left_semi")
         .withColumn("sketched", sketch("text"))
-        .select("doc_id", "text", "sketched.*")
-        .distinct()
+        .select("doc_id", "text", weight.alias("weight"), "sketched.*")
         .join(neighbourhoods, "doc_id")
+        .distinct()
     )
-    weight = F.sum(F.greatest(F.octet_length("text") / _DOCUMENT_BYTES, F.lit(1)))
-    homes = suspects.groupBy("home").agg(F.ceil(weight / block_rows).alias("blocks"))
+
+
+def _in_blocks(suspects: DataFrame, block_rows: int) -> DataFrame:
+    """Add `block`: the suspects of one `home`, or a share of them if they are too many."""
+    blocks = F.ceil(F.sum("weight") / (block_rows * _DOCUMENT_BYTES)).alias("blocks")
+    large = materialize(suspects.groupBy("home").agg(blocks).where("blocks > 1"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    large = materialize(homes.where("blocks > 1"))
     return lookup_join(suspects, large, ["home"], "left").withColumn("block", block)
 
 
+def _in_circles(suspects: DataFrame, circles: Materialized, block_rows: int) -> DataFrame:
+    """Add `circle`. A large one becomes a home of its own, whose blocks never have to meet."""
+    circle = F.coalesce("component_id", "doc_id")
+    circled = suspects.join(circles.renamed(node="doc_id").lookup, "doc_id", "left")
+    sizes = circles.rows.groupBy(F.col("component_id").alias("circle")).count()
+    large = materialize(sizes.where(F.col("count") > block_rows))
+    home = F.when(F.col("count").isNull(), F.col("home")).otherwise(F.xxhash64("circle"))
+    marked = lookup_join(circled.withColumn("circle", circle), large, ["circle"], "left")
+    return marked.withColumn("home", home)
+
+
 def _anchor_meetings(suspects: DataFrame) -> DataFrame:
     """`meeting` and `doc_id`: each block of a crowd, with the most central document around it."""
     seats = suspects.select("doc_id", "block", "centrality", F.explode("crowds").alias("crowd"))
@@ -198,12 +225,13 @@ def near_duplicates(
     texts = texts_of(docs, id_col, text_col)
     represented = _represented(_signatures(texts, similarity))
     neighbourhoods = _neighbourhoods(represented, crowd_rows=block_rows // 2)
-    suspects = _suspects(texts, neighbourhoods, similarity, block_rows)
+    suspects = _suspects(texts, neighbourhoods, similarity)
+    fair_share = suspects.count() // shuffle_partitions(docs.sparkSession)
+    block_rows = min(block_rows, max(fair_share, _SMALLEST_BLOCK))
 
-    alone = suspects.withColumn("circle", F.col("doc_id"))
+    alone = _in_blocks(suspects.withColumn("circle", F.col("doc_id")), block_rows)
     circles = connected_components(_confirmed(alone, _anchor_meetings(alone), similarity))
-    circled = suspects.join(circles.renamed(node="doc_id").lookup, "doc_id", "left")
-    circled = circled.withColumn("circle", F.coalesce("component_id", "doc_id"))
+    circled = _in_blocks(_in_circles(suspects, circles, block_rows), block_rows)
     links = _confirmed(circled, _likely_meetings(circled, similarity, block_rows), similarity)
 
     components = connected_components(links.union(circles.rows))
