@@ -31,7 +31,7 @@ def _piece_count(tokenizer_path: str) -> Column:
     """The number of pieces of `pretoken`."""
 
     def count(pretokens: pa.Array) -> pa.Array:
-        return pa.array(load_vocabulary(tokenizer_path).tokenize(pretokens.to_pylist())[1])
+        return pa.array(load_vocabulary(tokenizer_path).tokenize(pretokens)[1])
 
     return column_function(count, "bigint")("pretoken").alias("pieces")
 

@@ -9,7 +9,6 @@ import itertools
 import os
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ from skylag.llm.tasks import cut_bytes, flat_bytes, offsets
 # Each Python worker remembers this much of the pre-tokens it met last, and of their ids.
 REMEMBERED_BYTES = 16 << 20
 
-_PRETOKENS_PER_CALL = 4096
+_PRETOKENS_PER_CALL = 256
 
 # How SentencePiece spells a space inside a piece.
 _SPACE_MARK = "▁"
@@ -63,8 +62,8 @@ class Vocabulary(ABC):
         """For each byte but the first, whether a pre-token may start there."""
 
     @abstractmethod
-    def _tokenize(self, pretokens: list[str]) -> list[list[int]]:
-        """The ids of each pre-token, from the tokenizer's own library."""
+    def tokenize(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for pre-tokens, laid end to end, and how many each one has."""
 
     def _prepared(self, texts: pa.Array) -> pa.Array:
         return texts
@@ -79,15 +78,6 @@ class Vocabulary(ABC):
         coded = cut_bytes(content, cuts).dictionary_encode()
         return Pretokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
-    def tokenize(self, pretokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pre-tokens laid end to end, and how many each one has."""
-        ids, counts = [], []
-        for some in itertools.batched(pretokens, _PRETOKENS_PER_CALL):
-            found = self._tokenize([pretoken.decode() for pretoken in some])
-            ids += itertools.chain.from_iterable(found)
-            counts += map(len, found)
-        return np.array(ids, np.uint32), np.array(counts, np.int64)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts laid end to end, and the offsets of the texts among them."""
         parts = self.pretokens(texts)
@@ -100,7 +90,7 @@ class Vocabulary(ABC):
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
         unknown = distinct.take(new)
-        ids, counts = self.tokenize(unknown.to_numpy(zero_copy_only=False))
+        ids, counts = self.tokenize(unknown)
         learned = pa.record_batch({"pretoken": unknown, "ids": cut_bytes(ids, offsets(counts) * 4)})
         used, unused = map(self._remembered.filter, (places.is_valid(), places.is_null()))
         recent = pa.concat_batches([used, learned, unused])
@@ -123,7 +113,8 @@ class ByteBpe(Vocabulary):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = self._tokenizer.get_vocab_size()
+        numbers = self._tokenizer.get_vocab()
+        self.size = max(numbers.values()) + 1
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         if (
@@ -131,10 +122,17 @@ class ByteBpe(Vocabulary):
             or not isinstance(splitter, ByteLevel)
             or splitter.add_prefix_space
             or not splitter.use_regex
-            or any(token.rstrip or token.single_word for token in added)
+            or any(token.lstrip or token.rstrip or token.single_word for token in added)
+            or not numbers.keys() >= set(ByteLevel.alphabet())
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE")
 
+        # An ordinary token is spelled with one character per byte.
+        self._spans = np.zeros(self.size, np.int64)
+        self._spans[list(numbers.values())] = list(map(len, numbers))
+        for token in added:
+            self._spans[numbers[token.content]] = len(token.content.encode())
+
         def codes(characters: str) -> list[int]:
             return list(characters.encode())
 
@@ -158,9 +156,17 @@ class ByteBpe(Vocabulary):
         can_cut[1:] &= ~self._wide_blanks[pairs[:-1]]
         return can_cut
 
-    def _tokenize(self, pretokens: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
+    def tokenize(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pre-tokens that would be cut apart anyway go to the library as one text."""
+        content, bounds = flat_bytes(pretokens)
+        is_break = np.ones(len(bounds), bool)
+        is_break[1:-1] = ~self._can_cut(content)[bounds[1:-1] - 1]
+        is_break[::_PRETOKENS_PER_CALL] = True
+        texts = cut_bytes(content, bounds[is_break]).cast(pa.large_string()).to_pylist()
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        found = itertools.chain.from_iterable(encode([text])[0].ids for text in texts)
+        ids = np.fromiter(found, np.uint32)
+        return ids, np.diff(np.searchsorted(offsets(self._spans[ids]), bounds))
 
 
 class PieceModel(Vocabulary):
@@ -213,10 +219,14 @@ class PieceModel(Vocabulary):
     def _can_cut(self, content: np.ndarray) -> np.ndarray:
         return self._cuts[_byte_pairs(content)]
 
-    def _tokenize(self, pretokens: list[str]) -> list[list[int]]:
-        skipped = len(self._model.encode(self._barrier))
-        shielded = [self._barrier + pretoken for pretoken in pretokens]
-        return [ids[skipped:] for ids in self._model.encode(shielded, num_threads=1)]
+    def tokenize(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        skipped, ids, counts = len(self._model.encode(self._barrier)), [], []
+        for some in itertools.batched(pretokens.to_pylist(), _PRETOKENS_PER_CALL):
+            shielded = [self._barrier + pretoken.decode() for pretoken in some]
+            for found in self._model.encode(shielded, num_threads=1):
+                ids += found[skipped:]
+                counts.append(len(found) - skipped)
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
 
 
 @functools.lru_cache(maxsize=2)
