@@ -24,6 +24,8 @@ BLOCK_COMPONENTS = 4_000_000
 # A query is rounded to this many bits per dimension, so that estimating is counting bits.
 _QUERY_BITS = 4
 
+_ROWS_IN_CACHE = 256
+
 
 class Codes(NamedTuple):
     """Vectors as the signs of their rotated offsets from the centre, with three corrections each.
@@ -96,7 +98,9 @@ def _rerank(
         order = np.argpartition(-bounds[waiting], min(stride, len(waiting)) - 1)
         chosen, waiting = waiting[order[:stride]], waiting[order[stride:]]
         rows = np.concatenate([rows, chosen])
-        scores = np.concatenate([scores, (vectors[chosen] * query).sum(axis=1)])
+        parts = np.split(chosen, range(_ROWS_IN_CACHE, len(chosen), _ROWS_IN_CACHE))
+        exact = (np.einsum("ij,j", vectors.take(part, axis=0), query) for part in parts)
+        scores = np.concatenate([scores, *exact])
         best = np.lexsort((rows, -scores))[:k]
         rows, scores, stride = rows[best], scores[best], 4 * stride
         waiting = waiting[bounds[waiting] >= scores[-1] - 1e-9 * abs(scores[-1])]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skylag.operators.joins import spread
+from skylag.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -65,15 +65,18 @@ def map_groups(
 ) -> DataFrame:
     """Call `function` with batches of whole groups, and the slice that each group takes up.
 
-    Unlike a call per group, this stays cheap when most groups are tiny. The caller must bound
-    the size of a group.
+    Unlike a call per group, this stays cheap when most groups are tiny. The key is an integer, and
+    the caller must bound the size of a group.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in _whole_groups(batches, key):
             yield from function(batch, runs(batch[key].to_numpy()))
 
-    return map_batches(spread(rows, key).sortWithinPartitions(key, *order), run, schema)
+    # Unlike a hash, the remainder gives consecutive keys to different tasks.
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod(key, tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)
 
 
 def _whole_groups(batches: Batches, key: str) -> Batches:
