@@ -23,10 +23,13 @@ from skylag.files import SharedPath
 from skylag.llm.odd_sketch import scramble
 from skylag.llm.positions import with_positions
 from skylag.llm.tasks import Batches, Columns, column_function, cut_bytes, map_batches
+from skylag.scratch import materialize
 from skylag.session import overridden
 
 _ROUNDS = 8
 _SLOTS_AT_ONCE = 2048
+
+# With this, a write frees its shuffle files when it ends, not at some later garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -160,9 +163,9 @@ def write_training_order(
     own = ["slot", "shard", "byte_offset", "n_tokens"]
     others = [f"`{name.replace('`', '``')}`" for name in sequences.drop("ids", *own).columns]
     about = F.struct(n_tokens.cast("bigint").alias("n_tokens"), *others)
-    numbered, total = with_positions(
-        sequences.select(ids.alias("ids"), about.alias("about")), compression="zstd"
-    )
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        staged = sequences.select(ids.alias("ids"), about.alias("about"))
+        numbered, total = with_positions(staged, compression="zstd")
     shards = Shards(target.uri(), key, total, window, id_type, pad_id, per_shard)
 
     slot_of = column_function(lambda rows: pa.array(permute(rows.to_numpy(), total, key)), "bigint")
@@ -181,7 +184,7 @@ def write_training_order(
         )
         receipts = map_batches(ranged, shards._write, "written bigint")
         with overridden(spark, _FREE_SHUFFLE_FILES):
-            written += sum(receipt.written for receipt in receipts.collect())
+            written += materialize(receipts, written=F.sum("written")).metrics["written"]
     if written != total:
         raise RuntimeError(f"wrote {written} of {total} sequences")
     SharedPath(spark, f"{folder}/manifest.json").create_json(asdict(shards))
