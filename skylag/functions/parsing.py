@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DELAY = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
+_DELAY = r"\A *+[+-]?(?=[0-9])0*+[0-9]{0,308}+(?:\.[0-9]++)? *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9]\z"
 
 
 def parse_delay(text: Column) -> Column:
-    """Minutes from a plain decimal number, which may be signed and padded with spaces."""
+    """Minutes from a plain decimal number, which may be signed and padded with spaces.
+
+    A number of 309 digits or more would be infinite as a double, and counts as unreadable.
+    """
     # Adding zero turns -0.0 into 0.0, so that equal delays also print alike.
     return F.when(text.rlike(_DELAY), text.cast("double") + 0.0)
 
@@ -24,3 +27,8 @@ def parse_clock(text: Column) -> Column:
     digits = F.trim(text).substr(1, 4)
     number = digits.cast("int")
     return F.when(digits.rlike(_CLOCK), (number / 100).cast("int") * 60 + number % 100)
+
+
+def parse_actual_clock(text: Column) -> Column:
+    """Like `parse_clock`, for the times at which flights left or landed: midnight may be 2400."""
+    return F.when(F.trim(text).startswith("2400"), 24 * 60).otherwise(parse_clock(text))

@@ -1,5 +1,6 @@
 """Flights to JSON messages and back. Works alike on tables and streams."""
 
+import string
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,14 @@ _USUAL_MEMBERS = ", ?".join(f'"{member}": ?"[#-~]*"' for member in WIRE_NAMES.va
 # Up to this many fields, counting quotes in a usual message is faster than parsing it.
 _FEW_FIELDS = 6
 
+# The parser would respell a bare number, 12.00 as 12.0. So each is first made a string between
+# two marks, and afterwards bare again. The pattern steps over strings, and takes no member name.
+_NUMBER_MARK = "<bare-7f3c9a1e5d2b4c68>"
+_UP_TO_NUMBER = (
+    r'\G((?:[^-"0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?!\s*+:)"
+)
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,11 +31,11 @@ _STRICT_JSON = {
 }
 
 
-def encode_flights(flights: DataFrame) -> DataFrame:
+def encode_flights(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One `payload` per flight: a JSON object with all twelve members, null ones included."""
     record = F.struct(*(F.col(field).alias(member) for field, member in WIRE_NAMES.items()))
     message = F.to_json(record, {"ignoreNullFields": "false"})
-    return flights.select(message.cast("binary").alias("payload"))
+    return flights.select(*keep, message.cast("binary").alias("payload"))
 
 
 def _has_no_leftovers(payload: Column) -> Column:
@@ -44,7 +53,14 @@ def _has_no_leftovers(payload: Column) -> Column:
 def _parsed(payload: Column, schema: str) -> Column:
     text = payload.cast("string")
     readable = F.when(F.is_valid_utf8(text) & _has_no_leftovers(payload), text)
-    return F.from_json(readable, schema, _STRICT_JSON)
+    marked = F.regexp_replace(readable, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return F.from_json(marked, schema, _STRICT_JSON)
+
+
+def _unmarked(value: Column) -> Column:
+    """A parsed value with its bare numbers as they were written, nested ones too."""
+    bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^<]*+){_NUMBER_MARK}"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
 
 
 def _is_usual(payload: Column) -> Column:
@@ -82,10 +98,32 @@ def decode_flights(
         parsed = F.when(_is_usual(payload), usual).otherwise(parsed)
     record = F.col("record")
     intact = record["corrupt"].isNull()
-    values = (F.when(intact, record[WIRE_NAMES[field]]).alias(field) for field in fields)
+    values = (F.when(intact, _unmarked(record[WIRE_NAMES[name]])).alias(name) for name in fields)
     return evaluate_once(messages, keep, record=parsed).select(*keep, *values)
 
 
+def decode_leniently(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `decode_flights`, but names match in any case, and an unquoted export line will do."""
+    text, members, pieces = F.col("payload").cast("string"), F.col("members"), F.col("pieces")
+    parts = evaluate_once(
+        messages,
+        keep,
+        members=F.map_entries(_parsed(F.col("payload"), "map<string, string>")),
+        pieces=F.when(F.is_valid_utf8(text) & ~text.contains('"'), F.split(text, ",")),
+    )
+
+    def value(field: str) -> Column:
+        def is_named(entry: Column) -> Column:
+            name = F.translate(entry["key"], string.ascii_uppercase, string.ascii_lowercase)
+            return name == WIRE_NAMES[field].lower()
+
+        last_match = F.try_element_at(F.filter(members, is_named), F.lit(-1))["value"]
+        piece = F.when(F.size(pieces) == len(FIELDS), F.get(pieces, FIELDS.index(field)))
+        return F.coalesce(piece, _unmarked(last_match))
+
+    return evaluate_once(parts, keep, **{field: value(field) for field in FIELDS})
+
+
 def is_void() -> Column:
     """Whether all twelve decoded fields are null."""
     return F.coalesce(*FIELDS).isNull()

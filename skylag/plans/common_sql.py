@@ -15,7 +15,7 @@ REPORT = "origin, via, dest, flight_1, depart_1, delay_1, flight_2, depart_2, de
 
 def delay(text: str) -> str:
     return (
-        rf"CASE WHEN regexp_full_match(trim({text}, ' '), '[+-]?[0-9]+(\.[0-9]+)?') "
+        rf"CASE WHEN regexp_full_match(trim({text}, ' '), '[+-]?0*[0-9]{{1,308}}(\.[0-9]+)?') "
         f"THEN CAST(trim({text}, ' ') AS DOUBLE) END"
     )
 
@@ -35,6 +35,10 @@ def clock(text: str) -> str:
     )
 
 
+def actual_clock(text: str) -> str:
+    return f"CASE WHEN trim({text}, ' ') LIKE '2400%' THEN 1440 ELSE {clock(text)} END"
+
+
 def present(columns: str) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns.split(", "))
 

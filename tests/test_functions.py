@@ -32,6 +32,7 @@ def check(spark, request):
 def test_delays(check):
     valid = {"7": 7.0, "-3": -3.0, "+4": 4.0, "12.00": 12.0, " 5 ": 5.0, "007.25": 7.25}
     invalid = [None, "", " ", "NA", "NaN", "Infinity", "12min", "1e3", "5d", ".5", "5.", "5\n"]
+    valid |= {"0" * 400 + "7": 7.0, "9" * 400: None}
     check(parse_delay, valid | dict.fromkeys([*invalid, "\t5", "--5", "1 2", "−3", "٣"]))
 
 

@@ -23,7 +23,7 @@ def strict_members(raw):
         raise ValueError(constant)
 
     try:
-        members = json.loads(raw.decode(), parse_constant=reject, parse_int=str)
+        members = json.loads(raw.decode(), parse_constant=reject, parse_int=str, parse_float=str)
     except (AttributeError, ValueError):
         return None
     return members if isinstance(members, dict) else None
@@ -61,6 +61,16 @@ def test_decoding_agrees_with_a_strict_parser(spark, fields):
         assert set(row.members or ()) == set(members), row.payload
 
 
+@pytest.mark.parametrize("fields", [FIELDS, ["arr_delay"]])
+def test_bare_numbers_keep_their_spelling(spark, fields):
+    numbers = ["12.00", "1e3", "0.0005", "12345678.5", "-0", "9" * 2000, '[1.50,{"a":-0,"2":"1"}]']
+    malformed = ["01", "1.", ".5", "+1", "1e", "- 1", "1 2", "{1: 2}"]
+    raw = {PLAIN.replace(b'"-3"', text.encode()): text for text in [*numbers, *malformed]}
+    decoded = decode_flights(payloads(spark, raw), fields, keep=["payload"])
+    found = {raw[body]: delay for body, delay in rows_of(decoded, "payload", "arr_delay")}
+    assert found == {text: text for text in numbers} | dict.fromkeys(malformed)
+
+
 def test_other_values_give_their_json_text(spark):
     raw = b'{"Origin": true, "Dest": [1,"a"], "FlightNum": {"a":null}}'
     decoded = decode_flights(payloads(spark, [raw]), ["origin", "dest", "flight_num"])
