@@ -32,6 +32,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def remove(self) -> None:
+        """Delete the file or folder. Only what made it in the same run may do so."""
+        self._system.delete(self._path, True)
+
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:

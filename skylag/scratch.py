@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from skylag.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.skylag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -60,8 +62,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_folder.reset(token)
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        SharedPath(spark, folder).remove()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -3,7 +3,8 @@
 Every write goes to a new folder and counts only once a small manifest names it. The manifest also
 notes the last micro-batch taken from each stream, so a replayed batch changes nothing. A write
 costs as much as the rows it brings; rows that supersede each other are resolved by Spark when the
-table is read. Nothing is ever overwritten or removed, and a table has one writer at a time.
+table is read. Nothing is overwritten. A table has one writer at a time, which removes its own
+superseded files after a grace period.
 """
 
 import uuid
@@ -19,6 +20,7 @@ from skylag.files import SharedPath
 from skylag.operators.extremes import newest
 from skylag.operators.joins import lookup_join
 from skylag.scratch import materialize
+from skylag.sinks.retention import OwnFiles
 
 # This many folders of one generation are rewritten as one folder of the next, which keeps both
 # the folders to read and the rewrites per row logarithmic in the number of writes.
@@ -51,6 +53,7 @@ class Table:
         self.path = path
         self._schema = StructType.fromDDL(schema)
         self._known = _Manifest()
+        self._own = OwnFiles(spark)
 
     def read(self) -> DataFrame:
         return self._current(list(self._manifest().generations))
@@ -77,10 +80,19 @@ class Table:
         present = SharedPath(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in present if name in written - used]
 
+    def expire(self, grace_seconds: float | None = None) -> None:
+        """Remove what this object wrote and the table has not needed for the grace period."""
+        folders = (f"{self.path}/{folder.split('/')[0]}" for folder in self._known.generations)
+        self._own.expire({self._manifest_path(self._known.version), *folders}, grace_seconds)
+
     def _resolved(self, rows: DataFrame) -> DataFrame:
         """What remains of the rows of several folders."""
         return rows
 
+    def _purged(self, rows: DataFrame) -> DataFrame:
+        """What remains of resolved rows when no older folder is left."""
+        return rows
+
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
@@ -119,8 +131,9 @@ class Table:
         peers = [name for name, age in manifest.generations.items() if age <= generation]
         if len(peers) < FOLDERS_PER_GENERATION:
             return
-        folder = self._write(self._current(peers).hint("rebalance"), manifest.version + 1)
         older = {name: age for name, age in manifest.generations.items() if age > generation}
+        rows = self._current(peers) if older else self._purged(self._current(peers))
+        folder = self._write(rows.hint("rebalance"), manifest.version + 1)
         self._publish(
             _Manifest(manifest.version + 1, older | {folder: generation + 1}, manifest.batches)
         )
@@ -128,25 +141,31 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = f"{_VERSION}={version}/attempt=a{uuid.uuid4().hex}"
+        self._own.claim(f"{self.path}/{_VERSION}={version}")
         declared = (F.col(item.name).cast(item.dataType) for item in self._schema)
         self._save(rows.select(*declared), f"{self.path}/{folder}")
         return folder
 
-    def _manifest_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_manifests/{version}")
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version}"
 
     def _publish(self, manifest: _Manifest) -> None:
-        self._manifest_file(manifest.version).create_json(asdict(manifest))
+        path = self._manifest_path(manifest.version)
+        self._own.claim(path)
+        SharedPath(self.spark, path).create_json(asdict(manifest))
         self._known = manifest
+        self.expire()
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
-        version, step = self._known.version, 1
-        while step:
-            found = self._manifest_file(version + step).exists()
-            version, step = (version + step, step * 2) if found else (version, step // 2)
+        """The newest manifest. Whoever wrote the last one needs only a probe, not a listing."""
+        version = self._known.version
+        is_own = self._manifest_path(version) in self._own
+        if not is_own or SharedPath(self.spark, self._manifest_path(version + 1)).exists():
+            names = SharedPath(self.spark, f"{self.path}/_manifests").names()
+            version = max(map(int, filter(str.isdigit, names)), default=0)
         if version != self._known.version:
-            self._known = _Manifest(**self._manifest_file(version).read_json())
+            saved = SharedPath(self.spark, self._manifest_path(version)).read_json()
+            self._known = _Manifest(**saved)
         return self._known
 
 
@@ -207,7 +226,7 @@ class KeyedTable(Table):
             return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
         current = self._current(list(self._manifest().generations), narrow)
-        return current.where(~F.col(_DELETED)).drop(_DELETED)
+        return self._purged(current).drop(_DELETED)
 
     def upsert(
         self,
@@ -234,6 +253,9 @@ class KeyedTable(Table):
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self._key, [*self._newest_by, _VERSION], self._totals)
 
+    def _purged(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED))
+
     def _save(self, rows: DataFrame, path: str) -> None:
         # In sorted files, a lookup by key skips all pages but one.
         rows.sortWithinPartitions(*self._key).write.parquet(path)

@@ -4,7 +4,9 @@ import pytest
 
 from skylag.files import SharedPath
 from skylag.scratch import materialize, shared_folder, temporary_scratch
+from skylag.session import overridden
 from skylag.sinks import tables
+from skylag.sinks.retention import GRACE_SETTING
 from skylag.sinks.tables import Batch, DatedTable, KeyedTable, ScopedTable, Table
 from tests.compare import rows_of
 from tests.made_up import frame
@@ -56,6 +58,24 @@ def test_last_write_wins_and_deleted_keys_stay_gone(spark, tmp_path, rows, monke
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_writer_frees_its_own_files_and_tombstones_only(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_GENERATION", 2)
+
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    opened().upsert(rows(("a", 1), ("b", 1)))
+    reader, writer = opened(), opened()
+    with overridden(spark, {GRACE_SETTING: "0"}):
+        for value in (2, 3, 4):
+            writer.upsert(rows(("a", value)), delete=rows(("b", None)))
+            assert rows_of(reader.read()) == [("a", value)]
+    assert {path.name[-1] for path in tmp_path.glob("table_version=*")} == {"1", "7"}
+    assert {path.name for path in tmp_path.glob("_manifests/[0-9]*")} == {"1", "7"}
+    assert spark.read.parquet(f"{tmp_path}/table_version=7").count() == 1
+    assert reader.unused_folders() == [f"{tmp_path}/table_version=1"]
+
+
 def test_totals_add_up_across_writes(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_GENERATION", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], totals=["value"])
