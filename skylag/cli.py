@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag import catalog
-from skylag.config import RankingService, Settings, connector_from, mirror_from, read_toml
+from skylag.config import RankingService, connector_from, mirror_from, read_toml
 from skylag.plans.ingest import load_csv_lines, publish_lines, replay_flights_to_topic
 from skylag.scratch import temporary_scratch
 from skylag.session import build_session
 from skylag.sinks.stores import Stores
+from skylag.sinks.tables import Table
 from skylag.sources.exports import read_lines
 from skylag.sources.shards import open_stream
 from skylag.sources.topics import Topic, open_topic
+from skylag.streaming.closing import ClosingJob
 from skylag.streaming.job import StreamJob
 from skylag.streaming.rankings import rank_exported_routes
 from skylag.streaming.records import START_POSITIONS, subscribe
-from skylag.streaming.timely import TimelyItineraries
 from skylag.streaming.tokens import start_token_store
 
 SHOWN_ROWS = 50
@@ -34,6 +35,7 @@ _ARGUMENTS = {
     "application": {"help": "the name under which the read position is recorded"},
     "stream": {"help": "the name of the sharded stream"},
     "location": {"help": "the folder that holds the stream, or a connector's endpoint"},
+    "table": {"help": "a table within a job's folder, such as FOLDER/stores"},
     "store": {"help": "the name of a store, such as route_carrier"},
     "prefix": {"nargs": "?", "default": "", "help": "show only the keys that start like this"},
     "config": {"type": read_toml, "help": "a TOML file like examples/rankings.toml"},
@@ -42,7 +44,7 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"action": "store_true", "help": "afterwards, show some rows of the result"},
     "--final": {"action": "store_true", "help": "the input has ended: emit the last open days"},
-    "--target": {"help": "where applications keep their folders (default: the shared folder)"},
+    "--target": {"help": "where applications keep their folders (default: spark.checkpoint.dir)"},
     "--start": {"choices": START_POSITIONS, "default": "earliest"},
     "--interval": {"help": "keep running, say every '2 seconds' (default: drain and stop)"},
 }
@@ -56,9 +58,10 @@ def _topic(given: Namespace) -> Topic:
     return open_topic(given.topic, given.config.get("topic_options"))
 
 
-def _job(kind: type[StreamJob], spark: SparkSession, folder: str, config: Settings) -> StreamJob:
-    extras = {"mirror": mirror_from(config)} if catalog.accepts(kind, "mirror") else {}
-    return kind(spark, folder, **extras)
+def _job(kind: type[StreamJob], spark: SparkSession, given: Namespace, **more: object) -> StreamJob:
+    offered = {"mirror": mirror_from(given.config), **more}
+    extras = {name: value for name, value in offered.items() if catalog.accepts(kind, name)}
+    return kind(spark, given.folder, **extras)
 
 
 def run(spark: SparkSession, given: Namespace) -> None:
@@ -105,9 +108,9 @@ def rankings(spark: SparkSession, given: Namespace) -> None:
 
 def consume(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job on the flight topic."""
-    job = _job(catalog.TOPIC_JOBS[given.job], spark, given.folder, given.config)
-    if given.final and not isinstance(job, TimelyItineraries):
-        raise SystemExit("--final applies only to timely-itineraries")
+    job = _job(catalog.TOPIC_JOBS[given.job], spark, given, topic=_topic(given))
+    if given.final and not isinstance(job, ClosingJob):
+        raise SystemExit("--final applies only to alerts and timely-itineraries")
     job.start(_topic(given).stream(spark), given.interval).awaitTermination()
     if given.final:
         job.finish()
@@ -117,7 +120,7 @@ def consume(spark: SparkSession, given: Namespace) -> None:
 
 def shards(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job on a sharded byte stream."""
-    job = _job(catalog.SHARD_JOBS[given.job], spark, given.folder, given.config)
+    job = _job(catalog.SHARD_JOBS[given.job], spark, given)
     source = open_stream(given.stream, given.location, connector_from(given.config))
     job.start(subscribe(job, source, given.start), given.interval).awaitTermination()
     if given.show:
@@ -148,6 +151,11 @@ def get(spark: SparkSession, given: Namespace) -> None:
     _show(items.where(F.col("item_key").startswith(given.prefix)).orderBy("item_key"))
 
 
+def unused(spark: SparkSession, given: Namespace) -> None:
+    """List the folders that earlier runs left in a table and that it no longer reads."""
+    print(*Table(spark, given.table, "unread string").unused_folders(), sep="\n")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("skylag", description="Flight on-time analytics on Spark.")
     parser.add_argument(
@@ -176,6 +184,7 @@ def _parser() -> ArgumentParser:
     add(shards, f"stream location folder --start {running}", list(catalog.SHARD_JOBS))
     add(tokens, f"application stream location --target --start {running}")
     add(get, "folder store prefix")
+    add(unused, "table")
     return parser
 
 

@@ -38,13 +38,6 @@ def stream_files(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, in_time_order: bool = False
-) -> DataFrame:
-    """A stored log as a stream, from its first row.
-
-    The files of a table lie in no promised order. For jobs that need their input
-    `in_time_order`, the backlog therefore comes as one batch, in which nothing can be late.
-    """
-    options = {} if in_time_order else None
-    return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], options)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored log as a stream, from its first row."""
+    return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime, time
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import SharedPath
-from skylag.functions.times import utc_now, utc_reading, zoneless
+from skylag.functions.times import calendar_day, utc_now, utc_reading, zoneless
 from skylag.schema import TABLE_SCHEMAS
 from skylag.sources.tables import stream_files
 
@@ -20,8 +21,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest one."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
+    def read(self, spark: SparkSession, since: date = date.min) -> DataFrame:
+        """The messages that the topic holds now, from those appended on the day `since`."""
 
     def publish(self, payloads: DataFrame) -> None:
         """Append one message per `payload`. Returns only once all of them are written."""
@@ -40,8 +41,10 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, MESSAGE_SCHEMA, self.options)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+    def read(self, spark: SparkSession, since: date = date.min) -> DataFrame:
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        is_recent = F.col("appended_at").cast("date") >= calendar_day(since)
+        return messages if since == date.min else messages.where(is_recent)
 
     def publish(self, payloads: DataFrame) -> None:
         """Each writing task opens a new partition, so that ids stay unique without a shuffle."""
@@ -79,8 +82,13 @@ class KafkaTopic:
         options = {"maxOffsetsPerTrigger": str(batch), **self._subscription()}
         return self._messages(spark.readStream.load(format="kafka", **options))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.load(format="kafka", **self._subscription()))
+    def read(self, spark: SparkSession, since: date = date.min) -> DataFrame:
+        seconds = max(0, int(datetime.combine(since, time(), UTC).timestamp()))
+        options = self._subscription() | {
+            "startingTimestamp": str(1000 * seconds),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return self._messages(spark.read.load(format="kafka", **options))
 
     def publish(self, payloads: DataFrame) -> None:
         target = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}

@@ -1,57 +1,84 @@
 """Alerts on airports that have had a bad day, raised once and never revised."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.times import utc_instant, utc_reading
-from skylag.operators.fields import typed
-from skylag.operators.messages import decode_flights
-from skylag.schema import LATE_MINUTES
-from skylag.sources.tables import stream_table
-from skylag.streaming.job import AppendingJob
+from skylag.functions.conditions import all_present
+from skylag.functions.times import calendar_day
+from skylag.operators.extremes import newest
+from skylag.schema import FLIGHT_KEY, LATE_MINUTES, MESSAGE_ORDER
+from skylag.sinks.tables import Batch, Table
+from skylag.sources.topics import Topic
+from skylag.streaming.closing import WAIT_DAYS, ClosingJob
 
-# A day is bad if at least this many of its departures, and at least half of them, were late.
-MIN_LATE_FLIGHTS = 3
 
-# How far one partition of the topic may be read behind another.
-PARTITION_LAG = "1 hour"
+class DelayAlerts(ClosingJob):
+    """Appends an alert when a flight date closes on which half an airport's flights left late.
 
+    It takes at least `min_late` late flights. A flight counts once, by its newest timely report,
+    and only if that has a valid departure delay.
+    """
 
-class DelayAlerts(AppendingJob):
-    """Appends an alert when a day of the topic's time has ended badly for an airport.
+    fields = [*FLIGHT_KEY, "dep_delay"]
 
-    A watermark closes each day and drops its state. The newest day stays open until messages of
-    a later one arrive.
-    """
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        wait_days: int = WAIT_DAYS,
+        min_late: int = 3,
+        *,
+        topic: Topic | None = None,
+    ):
+        super().__init__(spark, folder, topic, wait_days)
+        self.min_late = min_late
+        self.alerts = Table(
+            spark,
+            f"{self.folder}/alerts",
+            "flight_date date, origin string, "
+            "flight_count bigint, late_count bigint, max_delay double",
+        )
+        self.open_reports = Table(
+            spark,
+            f"{self.folder}/open_reports",
+            "flight_date date, unique_carrier string, flight_num string, origin string, "
+            "dep_delay double, appended_at timestamp_ntz, message_id bigint",
+        )
+
+    def selection(self) -> str:
+        return str(self.wait_days)
+
+    def advance(self, timely: DataFrame, first_open: date, batch: Batch) -> None:
+        self.open_reports.append(timely.where(all_present(FLIGHT_KEY)), batch)
+        reports, closed = self.open_reports.read(), F.col("flight_date") < calendar_day(first_open)
+        if reports.where(closed).isEmpty():
+            return
+        # Alerts are written before their reports are forgotten, so a replay still finds those.
+        self.alerts.append(self._bad_days(reports.where(closed)), batch)
+        closing = Batch(f"{batch.writer}, closing", batch.number)
+        self.open_reports.replace(reports.where(~closed), closing)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
-    state = "small"
-    schema = (
-        "report_date date, origin string, flight_count bigint, late_count bigint, max_delay double"
-    )
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        fields = ["origin", "dep_delay"]
-        flights = typed(decode_flights(source, fields, ["appended_at"]), ["appended_at", *fields])
-        figures = {
-            "flight_count": F.count("*"),
-            "late_count": F.count_if(F.col("dep_delay") >= LATE_MINUTES),
-            "max_delay": F.max("dep_delay"),
-        }
+    def _bad_days(self, reports: DataFrame) -> DataFrame:
         late = F.col("late_count")
         return (
-            flights.withColumn("reported", utc_instant(F.col("appended_at")))
-            .withWatermark("reported", PARTITION_LAG)
-            .groupBy(F.window("reported", "1 day"), "origin")
-            .agg(*(value.alias(name) for name, value in figures.items()))
-            .where((late >= MIN_LATE_FLIGHTS) & (2 * late >= F.col("flight_count")))
-            .withColumn("report_date", utc_reading(F.col("window.start")).cast("date"))
-            .select("report_date", "origin", *figures)
+            newest(reports, FLIGHT_KEY, MESSAGE_ORDER)
+            .groupBy("flight_date", "origin")
+            .agg(
+                F.count("dep_delay").alias("flight_count"),
+                F.count_if(F.col("dep_delay") >= LATE_MINUTES).alias("late_count"),
+                F.max("dep_delay").alias("max_delay"),
+            )
+            .where((late >= self.min_late) & (2 * late >= F.col("flight_count")))
         )
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_late: int = 3
 ) -> DataFrame:
-    """Raise one alert for each airport and day on which half the reported departures were late."""
-    messages = stream_table(spark, data_dir, "flight_messages", in_time_order=True)
-    return DelayAlerts(spark, output_dir).drain(messages).result()
+    """Alert once per airport and date on which half the flights, and `min_late`, left late."""
+    return DelayAlerts.over_stored_topic(spark, data_dir, output_dir, min_late=min_late)

@@ -1,11 +1,13 @@
 """The final result of `alerts`, stated in SQL."""
 
-from skylag.plans.common_sql import MESSAGES, present
+from skylag.plans.common_sql import FLIGHT_KEY, MESSAGES, present
 
 STREAM_DELAY_ALERTS = f"""
-    WITH kept AS (SELECT * FROM {MESSAGES} WHERE {present("origin, dep")})
-    SELECT CAST(appended_at AS DATE) AS report_date, origin, count(*) AS flight_count,
+    WITH newest AS (
+        SELECT * FROM {MESSAGES}
+        WHERE {present(FLIGHT_KEY)} AND CAST(appended_at AS DATE) - flight_day BETWEEN 0 AND 2
+        QUALIFY row_number() OVER (
+            PARTITION BY {FLIGHT_KEY} ORDER BY appended_at DESC, message_id DESC) = 1)
+    SELECT flight_day AS flight_date, origin, count(dep) AS flight_count,
         count(*) FILTER (dep >= 15) AS late_count, max(dep) AS max_delay
-    FROM kept
-    WHERE report_date + INTERVAL 25 HOURS <= (SELECT max(appended_at) FROM kept)
-    GROUP BY ALL HAVING late_count >= 3 AND late_count >= flight_count / 2"""
+    FROM newest GROUP BY ALL HAVING late_count >= 3 AND late_count >= flight_count / 2"""

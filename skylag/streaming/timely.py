@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.times import calendar_day
-from skylag.operators.fields import typed
 from skylag.operators.itineraries import REPORT_SCHEMA, pair_legs
 from skylag.operators.legs import (
     LEG_FIELDS,
@@ -18,25 +17,15 @@ from skylag.operators.legs import (
     legs_of,
     stored_best_legs,
 )
-from skylag.operators.messages import decode_flights
-from skylag.scratch import Materialized, gathered, materialize
 from skylag.sinks.tables import Batch, Table
-from skylag.sources.tables import stream_table
-from skylag.sources.topics import MESSAGE_SCHEMA
-from skylag.streaming.job import UpdatingJob
+from skylag.sources.topics import Topic
+from skylag.streaming.closing import WAIT_DAYS, ClosingJob
 
-WAIT_DAYS = 2
 
-_END_OF_INPUT = Batch("end of input", 0)
+class TimelyItineraries(ClosingJob):
+    """Appends a trip's itineraries when both its days have closed, and forgets those days."""
 
-
-class TimelyItineraries(UpdatingJob):
-    """Appends a trip's itineraries when both its days have closed, and forgets those days.
-
-    A message is timely if it is appended on its flight's date or up to `wait_days` later. A day
-    closes when every partition that is being read has moved past that span, so each partition
-    must come in the order of appending. All other messages go to `set_aside` with a reason.
-    """
+    fields = LEG_FIELDS
 
     def __init__(
         self,
@@ -44,67 +33,33 @@ class TimelyItineraries(UpdatingJob):
         folder: str | None = None,
         wait_days: int = WAIT_DAYS,
         rules: TripRules = STANDARD_RULES,
+        *,
+        topic: Topic | None = None,
     ):
-        super().__init__(spark, folder)
-        self.wait_days = wait_days
+        super().__init__(spark, folder, topic, wait_days)
         self.rules = rules
         self.report = Table(spark, f"{self.folder}/report", REPORT_SCHEMA)
-        self.set_aside = Table(spark, f"{self.folder}/aside", f"{MESSAGE_SCHEMA}, reason string")
         self.open_legs = Table(spark, f"{self.folder}/open_legs", LEG_SCHEMA)
 
     def selection(self) -> str:
-        return str(self.rules)
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        flights = decode_flights(source, LEG_FIELDS, keep=source.columns)
-        lag = F.datediff(F.col("appended_at").cast("date"), "flight_date")
-        reason = F.when(lag.isNull(), "no_date").when(lag < 0, "early")
-        return typed(flights, optional=flights.columns).withColumn(
-            "reason", reason.when(lag > self.wait_days, "late")
-        )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        first_open = self._first_open_day(batch.number, date.min)
-        overtaken = F.col("flight_date") < calendar_day(first_open)
-        reason = F.coalesce("reason", F.when(overtaken, "day_closed"))
-        payload = F.when(reason.isNotNull(), F.col("payload"))
-        messages = materialize(rows.withColumns({"reason": reason, "payload": payload})).rows
-        self.set_aside.append(gathered(messages.where(F.col("reason").isNotNull())), batch)
+        return f"{self.wait_days}, {self.rules}"
 
-        reached = messages.groupBy("partition_no").agg(F.max("appended_at").alias("reached"))
-        (opens,) = reached.agg(F.date_sub(F.min("reached").cast("date"), self.wait_days)).first()
-        timely = legs_of(messages.where(F.col("reason").isNull()), self.rules).where(is_usable())
-        best = stored_best_legs(timely.unionByName(self.open_legs.read()))
-        next_open = self._first_open_day(batch.number + 1, max(first_open, opens or first_open))
-        self._close(best, next_open, batch)
-
-    def finish(self) -> None:
-        """Declare the input ended, which closes the remaining days and emits their itineraries."""
-        self._close(materialize(self.open_legs.read()), date.max, _END_OF_INPUT)
-
-    def result(self) -> DataFrame:
-        return self.report.read()
-
-    def _first_open_day(self, batch_number: int, proposed: date) -> date:
-        """The earliest flight date that still counts in a batch. A replay gets the same one."""
-        if self.open_legs.holds(_END_OF_INPUT):
-            return date.max
-        return date.fromisoformat(self.remember(f"open-from/{batch_number}", proposed.isoformat))
-
-    def _close(self, best: Materialized, first_open: date, batch: Batch) -> None:
-        """The report is written before its legs are forgotten, so a replay still finds them."""
+    def advance(self, timely: DataFrame, first_open: date, batch: Batch) -> None:
+        legs = legs_of(timely, self.rules).where(is_usable())
+        best = stored_best_legs(legs.unionByName(self.open_legs.read()))
         last_leg_day = F.date_add(connection(self.rules)["travel_date"], self.rules.stay_days)
         closed = last_leg_day < calendar_day(first_open)
+        # The report is written before its legs are forgotten, so a replay still finds them.
         if not best.rows.where(closed).isEmpty():
             self.report.append(pair_legs(best.where(closed), self.rules), batch)
         self.open_legs.replace(best.rows.where(~closed), batch)
 
+    def result(self) -> DataFrame:
+        return self.report.read()
+
 
 def stream_timely_itineraries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Emit each itinerary once, from the messages that come within two days of their flight."""
-    messages = stream_table(spark, data_dir, "flight_messages", in_time_order=True)
-    job = TimelyItineraries(spark, output_dir).drain(messages)
-    job.finish()
-    return job.result()
+    return TimelyItineraries.over_stored_topic(spark, data_dir, output_dir)

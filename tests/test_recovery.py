@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is cut up and wherever they crash."""
 
+import functools
 import itertools
 from collections.abc import Callable
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from skylag.schema import TABLE_SCHEMAS
 from skylag.sinks import tables
 from skylag.sources.tables import read_table, stream_files
+from skylag.sources.topics import FolderTopic
 from skylag.streaming import (
     alerts,
     boards,
@@ -128,13 +130,32 @@ def test_requests_are_answered_once(spark, run_roughly, dirty_dir):
     assert_matches_sql(answers, stated_sql(itineraries.stream_request_answers), dirty_dir)
 
 
-def test_timely_itineraries_survive_in_time_order(run_roughly, dirty_dir):
-    job = run_roughly(timely.TimelyItineraries, "flight_messages", order="appended_at")
-    job.finish()
-    job.finish()
-    assert_matches_sql(job.result(), stated_sql(timely.stream_timely_itineraries), dirty_dir)
+CLOSING_JOBS = [
+    (timely.TimelyItineraries, timely.stream_timely_itineraries),
+    (alerts.DelayAlerts, alerts.stream_delay_alerts),
+]
 
 
-def test_alerts_survive_in_time_order(run_roughly, dirty_dir):
-    job = run_roughly(alerts.DelayAlerts, "flight_messages", order="appended_at")
-    assert_matches_sql(job.result(), stated_sql(alerts.stream_delay_alerts), dirty_dir)
+@pytest.mark.parametrize(("kind", "query"), CLOSING_JOBS)
+def test_days_close_on_the_way_and_survive(run_roughly, dirty_dir, tmp_path, kind, query):
+    make = functools.partial(kind, topic=FolderTopic(str(tmp_path / "source")))
+    job = run_roughly(make, "flight_messages", order="appended_at")
+    assert not job.result().isEmpty()
+    job.finish()
+    job.finish()
+    assert_matches_sql(job.result(), stated_sql(query), dirty_dir)
+
+
+@pytest.mark.parametrize(("kind", "query"), CLOSING_JOBS)
+def test_backlog_read_by_partition_loses_nothing(spark, sample_dir, tmp_path, kind, query):
+    stored = pq.read_table(Path(sample_dir, "flight_messages.parquet")).sort_by("partition_no")
+    for _, partition in itertools.groupby(stored.to_pylist(), lambda row: row["partition_no"]):
+        deliver(tmp_path, "flight_messages", list(partition))
+    topic = FolderTopic(str(tmp_path), {"maxFilesPerTrigger": "1"})
+    job = kind(spark, topic=topic)
+    running = job.start(topic.stream(spark))
+    running.awaitTermination()
+    job.finish()
+    assert len(running.recentProgress) > 1
+    assert job.set_aside.read().where("reason = 'day_closed'").isEmpty()
+    assert_matches_sql(job.result(), stated_sql(query), sample_dir)
