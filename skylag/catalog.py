@@ -13,7 +13,7 @@ from skylag.streaming.boards import DailyOriginDelay, RouteCarrierMeans, Sliding
 from skylag.streaming.corrections import CorrectedCarrierRanking, LatestFlightState
 from skylag.streaming.flights import DistinctMessages, FlightLanding
 from skylag.streaming.itineraries import AllItineraries, ItineraryStore
-from skylag.streaming.records import RawArchive, TextRecords
+from skylag.streaming.records import RawArchive, ReaderPositions, TextRecords
 from skylag.streaming.timely import TimelyItineraries
 from skylag.streaming.tokens import FrequentTokens, IntervalCounts, RunningCounts
 
@@ -34,6 +34,7 @@ TOPIC_JOBS = {
 SHARD_JOBS = {
     "text-records": TextRecords,
     "raw-archive": RawArchive,
+    "positions": ReaderPositions,
     "interval-counts": IntervalCounts,
     "running-counts": RunningCounts,
     "frequent-tokens": FrequentTokens,

@@ -56,7 +56,7 @@ def connector_from(settings: Settings) -> ShardConnector | None:
     """The connector that the `connector` section of a configuration describes, if it has one."""
     if "connector" not in settings:
         return None
-    _check_keys("connector", settings["connector"], ["format", "columns"], ["options"])
+    _check_keys("connector", settings["connector"], ["format", "columns", "start"], ["options"])
     return ShardConnector(**settings["connector"])
 
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.conditions import all_present
@@ -12,7 +12,7 @@ from skylag.operators.fields import typed_records
 from skylag.operators.joins import lookup_join, shared_keys
 from skylag.operators.messages import decode_flights, encode_flights, is_void
 from skylag.schema import FIELDS, FLIGHT_KEY, MESSAGE_ORDER
-from skylag.scratch import materialize, scratch_path
+from skylag.scratch import materialize, scratch_path, temporary_scratch
 from skylag.sinks.quarantine import Screened, screen
 from skylag.sources.exports import parse_csv_lines, split_lines
 from skylag.sources.tables import read_table
@@ -32,17 +32,21 @@ class Receipt:
 def publish_lines(lines: DataFrame, topic: Topic, quarantine_dir: str) -> Receipt:
     """Publish one message per export line, and add short and blank lines to `quarantine_dir`.
 
-    Fields are sent as they stand, so that consumers decide what is valid.
+    Fields are sent as they stand, so that consumers decide what is valid. The lines are read and
+    split once. They reach the quarantine only after all messages are written, so a retry after a
+    failed publish adds none twice.
     """
-    split = split_lines(lines)
     rejected = F.col("reason").isNotNull()
-    counts = Observation()
-    counted = split.observe(
-        counts, F.count_if(~rejected).alias("sent"), F.count_if(rejected).alias("quarantined")
-    )
-    counted.where(rejected).select(*lines.columns, "reason").write.parquet(quarantine_dir, "append")
-    topic.publish(encode_flights(split.where(~rejected)))
-    receipt = Receipt(**counts.get)
+    with temporary_scratch(lines.sparkSession):
+        split = materialize(
+            split_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text"))),
+            sent=F.count_if(~rejected),
+            quarantined=F.count_if(rejected),
+        )
+        topic.publish(encode_flights(split.rows.where(~rejected)))
+        set_aside = split.rows.where(rejected).select(*lines.columns, "reason")
+        set_aside.write.parquet(quarantine_dir, "append")
+    receipt = Receipt(**{name: count or 0 for name, count in split.metrics.items()})
     log.info("sent %d messages and quarantined %d lines", receipt.sent, receipt.quarantined)
     return receipt
 

@@ -18,6 +18,11 @@ class ServiceTable:
     value: str = "item_value"
 
 
+def service_key(item_key: str) -> str:
+    """The service has no empty key, so a key of nothing but backslashes, or none, gets one more."""
+    return item_key if item_key.strip("\\") else f"{item_key}\\"
+
+
 def _connect(**options: str) -> Any:
     try:
         import boto3
@@ -39,9 +44,8 @@ class DynamoMirror:
     connect: Callable[..., Any] = _connect
 
     def __call__(self, changes: DataFrame) -> None:
-        # The service has no empty key; such an item stays in the Parquet store alone.
-        sendable = F.col("store_name").isin(list(self.tables)) & (F.col("item_key") != "")
-        changes.where(sendable).sortWithinPartitions("store_name").foreachPartition(self._send)
+        mirrored = changes.where(F.col("store_name").isin(list(self.tables)))
+        mirrored.sortWithinPartitions("store_name").foreachPartition(self._send)
 
     def _send(self, changes: Iterable[Row]) -> None:
         service = None
@@ -50,7 +54,7 @@ class DynamoMirror:
             table = self.tables[store]
             with service.Table(table.name).batch_writer() as writer:
                 for item in items:
-                    key = {table.key: item.item_key}
+                    key = {table.key: service_key(item.item_key)}
                     if item.is_deleted:
                         writer.delete_item(Key=key)
                     else:

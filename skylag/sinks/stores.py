@@ -27,11 +27,12 @@ class Stores:
     """The stores in one folder. A single write may change several of them at once.
 
     Items have a `store_name`, an `item_key` and an `item_value`. If there is a `mirror`, such as
-    a key-value service, every change reaches it before the write counts.
+    a key-value service, every change reaches it before the write counts. A writer may keep `notes`,
+    further columns such as `seen bigint`, which other readers do not see.
     """
 
-    def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None):
-        schema = TABLE_SCHEMAS["store_items"]
+    def __init__(self, spark: SparkSession, path: str, mirror: Mirror | None = None, *notes: str):
+        schema = ", ".join([TABLE_SCHEMAS["store_items"], *notes])
         self.table = KeyedTable(spark, path, schema, ITEM_ID, on_change=mirror)
 
     def items(self) -> DataFrame:
@@ -40,7 +41,7 @@ class Stores:
 
     def store(self, name: str) -> DataFrame:
         """`item_key` and `item_value` of one store."""
-        return self.items().where(F.col("store_name") == name).drop("store_name")
+        return self.items().where(F.col("store_name") == name).select("item_key", "item_value")
 
     def get(self, wanted: DataFrame) -> DataFrame:
         """The items whose store and key occur in `wanted`."""

@@ -3,8 +3,8 @@
 import functools
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -12,20 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import SharedPath
-from skylag.functions.times import utc_instant, utc_reading, zoneless
+from skylag.functions.times import utc_reading, zoneless
 from skylag.sources.tables import backlog_limit, stream_files
 
-# More shards than this share inputs, so that the plan stays small however many there are.
-MAX_INPUTS = 8
-
 _SHARD_FOLDER = "shard_name="
 
 # The shard comes last, as Spark puts it once there are folders. A stream may start without any.
 _FOLDER_SCHEMA = "sequence_no bigint, arrived_at timestamp_ntz, payload binary, shard_name string"
 
-# How far the file system's clock may be behind the stream's.
-_CLOCK_SKEW = timedelta(minutes=15)
-
 # How Spark names the partition folder of an empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,7 +33,7 @@ class ShardedStream(Protocol):
     ) -> list[DataFrame]:
         """Streams of whole shards that together hold every record once, given the known shards.
 
-        Records that arrived before `since` may be left out.
+        They start at the earliest record, or at the position that was the latest at `since`.
         """
 
 
@@ -63,12 +57,13 @@ def _glob(folders: Sequence[str]) -> str:
 class ShardFolders:
     """A stream kept as Parquet files, in one `shard_name=<name>` folder per shard.
 
-    Files that hold `shard_name` as a column instead are read as a single input.
+    Files that hold `shard_name` as a column instead are read as a single input. Otherwise each
+    shard is an input; to keep the plan small for thousands of shards, set `max_inputs`.
     """
 
     path: str
     options: Mapping[str, str] | None = None
-    max_inputs: int = MAX_INPUTS
+    max_inputs: int | None = None
 
     def shards(self, spark: SparkSession) -> list[str]:
         names = SharedPath(spark, self.path).names()
@@ -82,7 +77,7 @@ class ShardFolders:
         The first input also takes any shard that opens later. A job can therefore keep its
         inputs, and with them its checkpoint, when shards are split.
         """
-        count = min(len(shards), self.max_inputs)
+        count = min(len(shards), self.max_inputs or len(shards))
         hands = [shards[turn::count] for turn in range(1, count)]
         dealt = [_shard_name(folder) for hand in hands for folder in hand]
         rest = self._records(spark, self.path, since).where(~F.col("shard_name").isin(dealt))
@@ -95,24 +90,34 @@ class ShardFolders:
         options |= backlog_limit(spark) if self.options is None else self.options
         records = stream_files(spark, path, _FOLDER_SCHEMA, options)
         if since is not None:
-            # An older file can hold only older records, so it is not even opened.
-            written = F.col("_metadata.file_modification_time")
-            records = records.where(written >= utc_instant(zoneless(since - _CLOCK_SKEW)))
+            records = records.where(F.col("arrived_at") >= zoneless(since))
         return records.fillna({"shard_name": ""})
 
 
+def _filled(options: Mapping[str, str], **values: str) -> dict[str, str]:
+    """The options with each `{name}` of `values` replaced. Other braces, as in JSON, stay."""
+    return {
+        option: re.sub(r"\{(\w+)\}", lambda found: values.get(found[1], found[0]), str(text))
+        for option, text in options.items()
+    }
+
+
 @dataclass(frozen=True)
 class ShardConnector:
     """A stream read by any installed Spark connector, such as one for Kinesis.
 
     `columns` gives a SQL expression over the connector's rows for each of `sequence_no`,
-    `shard_name`, `arrived_at` (an instant) and `payload`. Connectors find and unite the shards
-    themselves, so there is one input.
+    `shard_name`, `arrived_at` (an instant) and `payload`. Sequence numbers stay text, since they
+    can be longer than any integer. Connectors find and unite the shards, so there is one input.
+
+    `start` has the further options that make the connector begin at the `earliest` or `latest`
+    position. In the latter, `{since}` stands for the moment of the job's first start.
     """
 
     format: str
     columns: Mapping[str, str]
     options: Mapping[str, str] = field(default_factory=dict)
+    start: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def shards(self, spark: SparkSession) -> list[str]:
         return []
@@ -120,8 +125,12 @@ class ShardConnector:
     def inputs(
         self, spark: SparkSession, shards: Sequence[str], since: datetime | None = None
     ) -> list[DataFrame]:
-        records = spark.readStream.load(format=self.format, **self.options).select(
-            F.expr(self.columns["sequence_no"]).try_cast("bigint").alias("sequence_no"),
+        position, moment = ("latest", f"{since.isoformat()}Z") if since else ("earliest", "")
+        if position not in self.start:
+            raise ValueError(f"the connector's settings lack start.{position}")
+        options = {**self.options, **_filled(self.start[position], since=moment)}
+        records = spark.readStream.load(format=self.format, **options).select(
+            F.expr(self.columns["sequence_no"]).cast("string").alias("sequence_no"),
             F.expr(self.columns["shard_name"]).cast("string").alias("shard_name"),
             utc_reading(F.expr(self.columns["arrived_at"])).alias("arrived_at"),
             F.expr(self.columns["payload"]).cast("binary").alias("payload"),
@@ -136,8 +145,4 @@ def open_stream(stream: str, location: str, connector: ShardConnector | None) ->
     """
     if connector is None:
         return ShardFolders(f"{location}/{stream}")
-    options = {
-        name: str(value).replace("{stream}", stream).replace("{location}", location)
-        for name, value in connector.options.items()
-    }
-    return ShardConnector(connector.format, connector.columns, options)
+    return replace(connector, options=_filled(connector.options, stream=stream, location=location))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.delimited import payload_text
-from skylag.functions.times import utc_now, zoneless
+from skylag.functions.times import utc_now
+from skylag.scratch import SHARED_FOLDER_SETTING
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch
 from skylag.sources.shards import ShardedStream, ShardFolders, unite
 from skylag.sources.tables import table_path
-from skylag.streaming.job import AppendingJob, StreamJob, UpdatingJob
+from skylag.streaming.job import AppendingJob, RunningAggregate, StreamJob, UpdatingJob
 
 ARCHIVE_STORE = "raw_archive"
 START_POSITIONS = ("earliest", "latest")
@@ -31,8 +32,15 @@ def subscribe(
     settled = job.remember("since", lambda: position)
     since = datetime.fromisoformat(settled) if settled else None
     shards = job.remember("shards", lambda: source.shards(job.spark))
-    records = unite(source.inputs(job.spark, shards, since))
-    return records if since is None else records.where(F.col("arrived_at") >= zoneless(since))
+    return unite(source.inputs(job.spark, shards, since))
+
+
+def application_folder(spark: SparkSession, application: str, target: str | None) -> str:
+    """Where an application keeps its position and tables, so that a later session finds them."""
+    parent = target or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not parent:
+        raise ValueError(f"a lasting folder is needed: give a target or set {SHARED_FOLDER_SETTING}")
+    return f"{parent.rstrip('/')}/{application}"
 
 
 def drain_stored_records(job: StreamJob, data_dir: str) -> DataFrame:
@@ -44,9 +52,14 @@ def drain_stored_records(job: StreamJob, data_dir: str) -> DataFrame:
 class TextRecords(AppendingJob):
     """Appends every record of every shard, redeliveries too, with its payload as text."""
 
-    schema = "shard_name string, sequence_no bigint, arrived_at timestamp_ntz, record_text string"
+    @property
+    def schema(self) -> str:
+        """Sequence numbers keep the type that the source gives them."""
+        position = f"shard_name string, sequence_no {self.remember('position', lambda: 'bigint')}"
+        return f"{position}, arrived_at timestamp_ntz, record_text string"
 
     def transform(self, source: DataFrame) -> DataFrame:
+        self.remember("position", lambda: dict(source.dtypes)["sequence_no"])
         return source.withColumn("record_text", payload_text(F.col("payload"))).drop("payload")
 
 
@@ -70,6 +83,26 @@ class RawArchive(UpdatingJob):
         return self.stores.store(ARCHIVE_STORE)
 
 
+class ReaderPositions(RunningAggregate):
+    """How many records of each shard an application has read, and its first and last position."""
+
+    key = ["shard_name"]
+    schema = (
+        "shard_name string, delivered_count bigint, first_position string, last_position string"
+    )
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        text = F.col("sequence_no").cast("string")
+        number, digits = text.try_cast("decimal(38, 0)"), F.ltrim(text, F.lit("0"))
+        # Numbers too long for a decimal come after all others, by length and then by digits.
+        position = F.struct(number.isNull(), number, F.length(digits), digits, text.alias("text"))
+        return source.groupBy("shard_name").agg(
+            F.count("*").alias("delivered_count"),
+            F.min(position)["text"].alias("first_position"),
+            F.max(position)["text"].alias("last_position"),
+        )
+
+
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,25 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skylag.functions.times import utc_instant
 from skylag.operators.extremes import newest
 from skylag.operators.sketches import FREQUENCY_SUMMARY_SCHEMA, frequent_tokens, merge_frequencies
 from skylag.operators.tokens import interval_counts, token_counts
-from skylag.scratch import materialize, shared_folder
+from skylag.scratch import Materialized, materialize
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch, KeyedTable, Table
 from skylag.sources.shards import ShardConnector, open_stream
 from skylag.streaming.job import RunningAggregate, UpdatingJob
-from skylag.streaming.records import drain_stored_records, subscribe
+from skylag.streaming.records import application_folder, drain_stored_records, subscribe
 
 TOKEN_STORE = "token"
 
 
-def _interval_table(spark: SparkSession, path: str, time_type: str) -> KeyedTable:
-    schema = f"interval_start {time_type}, token string, token_count bigint"
-    return KeyedTable(spark, path, schema, ["interval_start", "token"], totals=["token_count"])
-
-
 class IntervalCounts(UpdatingJob):
     """The count of every token in every two seconds of arrival time.
 
@@ -34,7 +28,13 @@ class IntervalCounts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.table = _interval_table(spark, f"{self.folder}/table", "timestamp_ntz")
+        self.table = KeyedTable(
+            spark,
+            f"{self.folder}/table",
+            "interval_start timestamp_ntz, token string, token_count bigint",
+            ["interval_start", "token"],
+            totals=["token_count"],
+        )
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("arrived_at", "payload")
@@ -47,35 +47,42 @@ class IntervalCounts(UpdatingJob):
 
 
 class TokenStore(UpdatingJob):
-    """Keeps in the token store each token's count in the latest interval that holds it."""
+    """Keeps in the token store each token's count in the latest interval that holds it.
+
+    An item notes its interval, so the store is all the state: one row per token. A batch writes
+    only the tokens whose item it changes.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, mirror: Mirror | None = None
     ):
         super().__init__(spark, folder)
-        self.stores = Stores(spark, f"{self.folder}/stores", mirror)
-        # Times are kept as seconds, because Spark skips no files by zoneless timestamps.
-        self._tallies = _interval_table(spark, f"{self.folder}/tallies", "bigint")
+        self.stores = Stores(spark, f"{self.folder}/stores", mirror, "interval_start timestamp_ntz")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("arrived_at", "payload")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        latest = newest(interval_counts(rows), ["token"], ["interval_start"])
-        seconds = F.unix_seconds(utc_instant(F.col("interval_start")))
-        arrived = materialize(
-            latest.withColumn("interval_start", seconds), since=F.min("interval_start")
+        counts = interval_counts(rows).withColumnRenamed("token", "item_key")
+        latest = newest(counts, ["item_key"], ["interval_start"])
+        changed = latest if self.stores.table.is_new() else self._changes(materialize(latest))
+        item = {"store_name": F.lit(TOKEN_STORE), "item_value": F.col("token_count")}
+        self.stores.put(changed.withColumns(item), batch, unique=True)
+
+    def _changes(self, arrived: Materialized) -> DataFrame:
+        """Counts of a newer interval replace the stored ones, and those of the same add to them."""
+        stored = self.stores.table.read(arrived.lookup.select("item_key")).select(
+            "item_key",
+            F.col("interval_start").alias("stored_start"),
+            F.col("item_value").cast("bigint").alias("stored_count"),
         )
-        self._tallies.upsert(arrived.rows, batch, unique=True)
-        # Intervals before all of this batch's cannot win, so their files are skipped unread.
-        recent = F.col("interval_start") >= F.lit(arrived.metrics["since"])
-        rivals = self._tallies.read(arrived.lookup.select("token")).where(recent)
-        items = newest(rivals, ["token"], ["interval_start"]).select(
-            F.lit(TOKEN_STORE).alias("store_name"),
-            F.col("token").alias("item_key"),
-            F.col("token_count").cast("string").alias("item_value"),
+        start, stored_start = F.col("interval_start"), F.col("stored_start")
+        carried = F.when(start == stored_start, F.col("stored_count")).otherwise(0)
+        return (
+            arrived.rows.join(stored, "item_key", "left")
+            .where(stored_start.isNull() | (start >= stored_start))
+            .withColumn("token_count", F.col("token_count") + carried)
         )
-        self.stores.put(items, batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.stores.store(TOKEN_STORE)
@@ -130,13 +137,14 @@ def start_token_store(
 ) -> tuple[TokenStore, StreamingQuery]:
     """Start counting the tokens of a sharded `stream` at a `location`.
 
-    The read position and the store are kept in `<target>/<application>`, by default in the shared
-    folder. Starting the same application again resumes it; another name reads independently.
+    The read position and the store are kept in `<target>/<application>`, by default in the folder that
+    `spark.checkpoint.dir` names; without either, the job refuses to start. Starting the same
+    application again resumes it; another name reads independently.
     """
     given = {"application": application, "stream": stream, "location": location}
     if missing := [name for name, value in given.items() if not value]:
         raise ValueError(f"missing arguments: {', '.join(missing)}")
-    job = TokenStore(spark, f"{target or shared_folder(spark)}/{application}", mirror)
+    job = TokenStore(spark, application_folder(spark, application, target), mirror)
     records = subscribe(job, open_stream(stream, location, connector), start)
     return job, job.start(records, interval)
 

@@ -18,7 +18,7 @@ from skylag.sinks.stores import LoggedStores, Stores, ranking_scope
 from skylag.sources.exports import read_lines
 from skylag.sources.shards import ShardConnector, ShardFolders, open_stream, unite
 from skylag.sources.topics import FolderTopic, KafkaTopic, open_topic
-from skylag.streaming.records import TextRecords, subscribe
+from skylag.streaming.records import ReaderPositions, TextRecords, subscribe
 from skylag.streaming.tokens import start_token_store
 from tests.compare import rows_of
 from tests.made_up import PLAIN_LINE, frame
@@ -50,6 +50,14 @@ def test_every_line_is_published_or_quarantined(spark, tmp_path):
     assert topic.read(spark).select("message_id").distinct().count() == 6
 
 
+def test_retried_publish_quarantines_each_line_once(spark, tmp_path):
+    lines, quarantine = export(spark, tmp_path, PLAIN_LINE, "short"), str(tmp_path / "quarantine")
+    with pytest.raises(ConnectionError):
+        publish_lines(lines, mock.Mock(**{"publish.side_effect": ConnectionError}), quarantine)
+    assert publish_lines(lines, FolderTopic(f"{tmp_path}/topic"), quarantine) == Receipt(1, 1)
+    assert spark.read.parquet(quarantine).count() == 1
+
+
 def test_csv_honours_quotes_and_skips_headers(spark, tmp_path):
     def with_carrier(text):
         return PLAIN_LINE.replace("Q0", text)
@@ -86,12 +94,19 @@ def test_latest_position_is_settled_at_the_first_start(spark, tmp_path):
     assert rows_of(job.result(), "arrived_at") == [(NOON,)]
 
 
-def test_backlog_files_are_not_opened_from_the_latest_position(spark, tmp_path):
-    backlog = tmp_path / "backlog.parquet"
-    backlog.write_bytes(b"unreadable on purpose")
-    os.utime(backlog, (0, 0))
+def test_new_record_counts_although_its_file_looks_old(spark, tmp_path):
+    add_records(spark, tmp_path, ["s"], NOON)
+    for file in tmp_path.rglob("*.parquet"):
+        os.utime(file, (0, 0))
     job = TextRecords(spark)
-    assert job.drain(subscribe(job, ShardFolders(str(tmp_path)), "latest")).result().isEmpty()
+    job.drain(subscribe(job, ShardFolders(str(tmp_path)), "latest", now=NOON))
+    assert rows_of(job.result(), "arrived_at") == [(NOON,)]
+
+
+def test_every_shard_is_an_input_by_default(spark, tmp_path):
+    source = ShardFolders(str(tmp_path))
+    add_records(spark, tmp_path, [f"shard-{number}" for number in range(12)])
+    assert len(source.inputs(spark, source.shards(spark))) == 12
 
 
 def test_running_job_sees_the_first_shard_open(spark, tmp_path):
@@ -105,18 +120,34 @@ def test_running_job_sees_the_first_shard_open(spark, tmp_path):
     assert rows_of(job.result()) == [("first", 1, NOON, "a")]
 
 
-def test_connector_rows_become_records(spark):
+@pytest.mark.parametrize(("start", "minute"), [("earliest", 0), ("latest", 1)])
+def test_connector_starts_where_it_is_told_and_keeps_long_positions(spark, start, minute):
     columns = {
-        "sequence_no": "value",
+        "sequence_no": "concat(repeat('9', 55), value)",
         "shard_name": "'only'",
         "arrived_at": "timestamp",
         "payload": "concat('a,', value)",
     }
-    connector = ShardConnector("rate-micro-batch", columns, {"rowsPerBatch": "{location}"})
+    positions = {"earliest": {"startTimestamp": "0"}, "latest": {"startTimestamp": "60000"}}
+    options = {"rowsPerBatch": "{location}"}
+    connector = ShardConnector("rate-micro-batch", columns, options, positions)
     assert open_stream("ticks", "2", connector).options == {"rowsPerBatch": "2"}
     job = TextRecords(spark)
-    job.drain(subscribe(job, open_stream("ticks", "2", connector)))
-    assert rows_of(job.result())[0] == ("only", 0, datetime(1970, 1, 1), "a,0")
+    job.drain(subscribe(job, open_stream("ticks", "2", connector), start))
+    first = ("only", "9" * 55 + "0", datetime(1970, 1, 1, 0, minute), "a,0")
+    assert rows_of(job.result())[0] == first
+
+
+def test_long_positions_are_ordered_as_numbers(spark):
+    numbers = ["9" * 55, "1" + "0" * 55, "10", "9"]
+    schema = "shard_name string, sequence_no string"
+    records = frame(spark, [("s", text) for text in numbers], schema)
+    assert rows_of(ReaderPositions(spark).transform(records)) == [("s", 4, "9", numbers[1])]
+
+
+def test_token_job_refuses_to_start_without_a_lasting_folder():
+    with pytest.raises(ValueError, match="lasting folder"):
+        start_token_store(SimpleNamespace(conf={}), "counter", "stream", "location")
 
 
 def test_wrong_arguments_are_refused(spark):
@@ -124,6 +155,8 @@ def test_wrong_arguments_are_refused(spark):
         start_token_store(spark, "", "stream", "")
     with pytest.raises(ValueError, match="start must be"):
         subscribe(TextRecords(spark), ShardFolders("unused"), "yesterday")
+    with pytest.raises(ValueError, match="lack start.latest"):
+        subscribe(TextRecords(spark), ShardConnector("rate", {}), "latest")
     with pytest.raises(ValueError, match="no input"):
         unite([])
     with pytest.raises(ValueError, match="kafka://servers/topic"):
@@ -185,6 +218,14 @@ def test_mirror_gets_puts_and_deletes_of_its_stores(spark, tmp_path):
     assert rows_of(stores.items()) == [("other", "A-1", "y"), ("ranks", "A-2", "z")]
 
 
+def test_empty_key_is_mirrored_under_an_escape(spark, tmp_path):
+    mirror = DynamoMirror({"token": ServiceTable("t")}, {"folder": tmp_path}, recording_service)
+    items = frame(spark, [("token", key, "1") for key in ("", "\\", "a\\")], "store_items")
+    mirror(items.selectExpr("*", "false AS is_deleted"))
+    sent = {json.loads(file.read_text())[1]["Item"]["item_key"] for file in tmp_path.iterdir()}
+    assert sent == {"\\", "\\\\", "a\\"}
+
+
 def test_keyless_puts_are_quarantined(spark, tmp_path):
     stores = LoggedStores(spark, str(tmp_path))
     stores.apply(frame(spark, [("s", None, "x", NOON, 1), ("s", "", None, NOON, 2)], "store_puts"))
