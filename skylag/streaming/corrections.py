@@ -1,21 +1,27 @@
 """Jobs in which a flight's newest report replaces its earlier ones."""
 
+import io
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from skylag.functions.parsing import parse_delay
+from skylag.functions.times import utc_instant
 from skylag.operators.extremes import newest
 from skylag.operators.messages import flight_reports
 from skylag.operators.ranking import CARRIER, with_places
 from skylag.schema import FLIGHT_KEY, MESSAGE_ORDER
-from skylag.scratch import Materialized, materialize
+from skylag.session import share_package
 from skylag.sinks.tables import Batch, KeyedTable, Table
 from skylag.sources.tables import stream_table
 from skylag.streaming.job import UpdatingJob
 
-# A batch with this many flight dates is looked up in all stored reports instead of by date.
-_NAMED_DAYS = 200
-
 _REPORT_ID = (
     "flight_date string, unique_carrier string, flight_num string, origin string, "
     "appended_at timestamp_ntz, message_id bigint"
@@ -52,44 +58,69 @@ class LatestFlightState(UpdatingJob):
         return self.table.read().drop("appended_at")
 
 
-def _carrier_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per carrier, the totals of the reports that win minus those of the ones they replace."""
-    order = F.struct(*MESSAGE_ORDER)
-    old_order, old_delay = F.col("old_order"), F.col("old_delay")
-    old = earlier.select(
-        *FLIGHT_KEY, order.alias("old_order"), F.col("arr_delay").alias("old_delay")
-    )
-    return (
-        arrived.join(old, FLIGHT_KEY, "left")
-        .where(old_order.isNull() | (order > old_order))
-        .groupBy("unique_carrier")
-        .agg(
-            F.count_if(old_order.isNull()).alias("flight_count"),
-            (F.count("arr_delay") - F.count(old_delay)).alias("delay_count"),
-            F.sum(F.zeroifnull("arr_delay") - F.zeroifnull(old_delay)).alias("delay_sum"),
-        )
-    )
+# A report as the state holds it. Its flight date is part of the state's key.
+_HELD = pa.schema(
+    {
+        "unique_carrier": pa.string(),
+        "flight_num": pa.string(),
+        "origin": pa.string(),
+        "appended_at": pa.int64(),
+        "message_id": pa.int64(),
+        "arr_delay": pa.float64(),
+    }
+)
+_TALLY = ["unique_carrier", "arr_delay"]
+_TALLY_SCHEMA = "unique_carrier string, arr_delay double, flights bigint"
+
+
+def _winners(reports: pa.Table) -> pa.Table:
+    """The newest of each flight's reports."""
+    ordered = reports.sort_by([(name, "ascending") for name in MESSAGE_ORDER])
+    numbered = ordered.append_column("row", pa.array(np.arange(ordered.num_rows)))
+    key = [name for name in FLIGHT_KEY if name in reports.column_names]
+    last_rows = numbered.group_by(key, use_threads=False).aggregate([("row", "max")])
+    return ordered.take(last_rows["row_max"])
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop what loses within its own batch, so that a flood on one flight is never shuffled."""
+    for batch in batches:
+        yield from _winners(pa.table(batch)).to_batches()
+
+
+def _revise(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge reports into one lot's winners, and say how its tallies change."""
+    before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _HELD.empty_table()
+    after = before
+    for reports in arrived:
+        columns = [pa.array(reports[item.name], item.type) for item in _HELD]
+        after = _winners(pa.concat_tables([after, pa.table(columns, schema=_HELD)]))
+    saved = io.BytesIO()
+    with pa.ipc.new_stream(saved, _HELD) as writer:
+        writer.write_table(after)
+    state.update((saved.getvalue(),))
+
+    signs = pa.array(np.repeat([-1, 1], [before.num_rows, after.num_rows]))
+    signed = pa.concat_tables([before, after]).append_column("sign", signs)
+    changes = signed.group_by(_TALLY, use_threads=False).aggregate([("sign", "sum")])
+    yield changes.rename_columns({"sign_sum": "flights"}).to_pandas()
 
 
 class CorrectedCarrierRanking(UpdatingJob):
-    """The carrier ranking in which each flight counts once, by its newest report."""
+    """The carrier ranking in which each flight counts once, by its newest report.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    The stream's state holds these reports in `lots` per flight date, by default one for every four
+    cores at the first start, and a batch touches only the lots of its own flights. Means come from
+    the number of flights per carrier and delay, so taking a delay back is exact however large.
+    """
+
+    output_mode = "update"
+    state = "large"
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, lots: int | None = None):
         super().__init__(spark, folder)
-        self.reports = KeyedTable(
-            spark,
-            f"{self.folder}/reports",
-            f"{_REPORT_ID}, arr_delay double",
-            FLIGHT_KEY,
-            newest_by=MESSAGE_ORDER,
-        )
-        self.totals = KeyedTable(
-            spark,
-            f"{self.folder}/totals",
-            "unique_carrier string, flight_count bigint, delay_count bigint, delay_sum double",
-            ["unique_carrier"],
-            totals=["flight_count", "delay_count", "delay_sum"],
-        )
+        self.lots = lots or math.ceil(spark.sparkContext.defaultParallelism / 4)
+        self.tallies = Table(spark, f"{self.folder}/tallies", _TALLY_SCHEMA)
         self.board = Table(
             spark,
             f"{self.folder}/board",
@@ -97,29 +128,36 @@ class CorrectedCarrierRanking(UpdatingJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        reports = flight_reports(source, ["arr_delay"])
-        return reports.withColumn("arr_delay", parse_delay(F.col("arr_delay")))
+        share_package(self.spark)
+        reports = flight_reports(source, ["arr_delay"]).withColumns(
+            {
+                "arr_delay": parse_delay(F.col("arr_delay")),
+                "appended_at": F.unix_micros(utc_instant(F.col("appended_at"))),
+                "lot": F.pmod(F.xxhash64(*FLIGHT_KEY), self.remember("lots", lambda: self.lots)),
+            }
+        )
+        return (
+            reports.mapInArrow(_thin_out, reports.schema)
+            .groupBy("flight_date", "lot")
+            .applyInPandasWithState(_revise, _TALLY_SCHEMA, "winners binary", "update", "NoTimeout")
+        )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(newest(rows, FLIGHT_KEY, MESSAGE_ORDER))
-        changes = _carrier_changes(arrived.rows, self._earlier_reports(arrived))
-        self.totals.upsert(changes, batch, unique=True)
-        means = self.totals.read().withColumn("avg_delay", F.try_divide("delay_sum", "delay_count"))
+        flights, delay = F.col("flights"), F.col("arr_delay")
+        both = self.tallies.read().union(rows)
+        merged = both.groupBy(*_TALLY).agg(F.sum(flights).alias("flights"))
+        self.tallies.replace(merged.where(flights > 0), batch)
+        mean = F.try_divide(F.sum(delay * flights), F.sum(F.when(delay.isNotNull(), flights)))
+        means = (
+            self.tallies.read()
+            .groupBy("unique_carrier")
+            .agg(F.sum(flights).alias("flight_count"), mean.alias("avg_delay"))
+        )
         self.board.replace(with_places(means, [], CARRIER.ranked, CARRIER.places), batch)
-        # The reports go last: until then, a replay must still find the ones that were replaced.
-        self.reports.upsert(arrived.rows, batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
-    def _earlier_reports(self, arrived: Materialized) -> DataFrame:
-        """The stored reports on a batch's flights. Naming its days lets the scan skip others."""
-        earlier = self.reports.read(arrived.lookup.select(*FLIGHT_KEY))
-        days = [day for (day,) in arrived.rows.select("flight_date").distinct().take(_NAMED_DAYS)]
-        if len(days) == _NAMED_DAYS:
-            return earlier
-        return earlier.where(F.col("flight_date").isin(days))
-
 
 def stream_latest_flight_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

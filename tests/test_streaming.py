@@ -1,18 +1,21 @@
 """What the streaming jobs do from one batch to the next."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from skylag.operators.ranking import ORIGIN_CARRIER, Ranking, rank_flights
+from skylag.sinks.tables import Batch
 from skylag.sources.topics import FolderTopic
+from skylag.streaming.alerts import DelayAlerts
 from skylag.streaming.boards import RouteCarrierMeans
 from skylag.streaming.corrections import CorrectedCarrierRanking
 from skylag.streaming.flights import FlightLanding
 from skylag.streaming.itineraries import AllItineraries, ItineraryStore
 from skylag.streaming.rankings import MonthlyRouteStore, Rankings
 from skylag.streaming.timely import TimelyItineraries
+from skylag.streaming.tokens import TokenStore
 from tests.compare import rows_of
 from tests.made_up import deliver, flight, frame, message
 
@@ -21,12 +24,17 @@ ONWARD = {"origin": "ATL", "dest": "LAX", "flight_date": "2008-04-05", "crs_dep_
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def topic(tmp_path):
+    return FolderTopic(str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def feed(spark, tmp_path, topic):
     """Add messages to a topic and let a job catch up."""
 
     def run(job, *messages):
         deliver(tmp_path / "topic", "flight_messages", messages)
-        return job.drain(FolderTopic(str(tmp_path / "topic")).stream(spark))
+        return job.drain(topic.stream(spark))
 
     return run
 
@@ -116,6 +124,13 @@ def test_correction_takes_the_earlier_delay_back(spark, feed):
     assert rows_of(job.result()) == [(1, "Q0", 2, 5.0)]
 
 
+def test_correcting_an_extreme_delay_leaves_no_trace(spark, feed):
+    first = [message(1, arr_delay=str(10**18)), message(2, flight_num="2", arr_delay="7")]
+    job = feed(CorrectedCarrierRanking(spark), *first)
+    feed(job, message(3, "2008-04-05", arr_delay="13"))
+    assert rows_of(job.result()) == [(1, "Q0", 2, 10.0)]
+
+
 def test_better_flight_supersedes_the_stored_itinerary(spark, feed):
     job = feed(ItineraryStore(spark), message(1))
     assert job.result().isEmpty()
@@ -134,8 +149,9 @@ def test_report_is_revised_only_where_a_batch_matters(spark, feed):
     assert rows_of(job.result(), "delay_1", "delay_2") == [(-3.0, -9.0), (-3.0, -3.0)]
 
 
-def test_timely_itinerary_is_emitted_when_its_days_close(spark, feed):
-    job = feed(TimelyItineraries(spark), message(1), message(2, "2008-04-07 23:59", **ONWARD))
+def test_timely_itinerary_is_emitted_when_its_days_close(spark, feed, topic):
+    job = TimelyItineraries(spark, topic=topic)
+    feed(job, message(1), message(2, "2008-04-07 23:59", **ONWARD))
     assert job.result().isEmpty()
     feed(job, message(3, "2008-04-08", **ONWARD, arr_delay="-60"))
     assert rows_of(job.result(), "delay_1", "delay_2") == [(-3.0, -3.0)]
@@ -146,6 +162,41 @@ def test_timely_itinerary_is_emitted_when_its_days_close(spark, feed):
     assert rows_of(job.set_aside.read(), "message_id", "reason") == reasons
 
 
+def test_partition_that_is_a_little_behind_holds_its_day_open(spark, feed, topic):
+    job = DelayAlerts(spark, topic=topic, min_late=1)
+    feed(job, message(1, "2008-04-05 23:00") | {"partition_no": 1})
+    feed(job, message(2, "2008-04-06 00:01", flight_date="2008-04-06"))
+    feed(job, message(3, "2008-04-05 23:59", dep_delay="60") | {"partition_no": 1})
+    assert job.result().isEmpty()
+    feed(job, message(4, "2008-04-07", flight_date="2008-04-07"))
+    assert rows_of(job.result()) == [(date(2008, 4, 3), "BOS", 1, 1, 60.0)]
+    assert job.open_reports.read().count() == 2
+
+
+def test_alerts_count_flights_on_their_own_date_up_to_the_last(spark, feed, topic):
+    resent = [message(number, dep_delay="60") for number in range(3)]
+    stale = [message(3, "2008-06-10", dep_delay="60", flight_num="other")]
+    last_day = [
+        message(number, "2008-06-10", flight_date="2008-06-10", flight_num=delay, dep_delay=delay)
+        for number, delay in enumerate(["15", "20", "90", "14", "NA"], 10)
+    ]
+    job = feed(DelayAlerts(spark, topic=topic), *resent, *stale, *last_day)
+    assert job.result().isEmpty()
+    job.finish()
+    assert rows_of(job.result()) == [(date(2008, 6, 10), "BOS", 4, 3, 90.0)]
+    assert rows_of(job.set_aside.read(), "message_id", "reason") == [(3, "late")]
+
+
+def test_token_store_writes_only_the_tokens_that_change(spark):
+    job = TokenStore(spark)
+    batches = [[(2, b"a,b,c")], [(0, b"a,a,d"), (3, b"b"), (4, b"c")]]
+    for number, arrivals in enumerate(batches):
+        records = [(0, "s", datetime(2009, 3, 1, 0, 0, second), body) for second, body in arrivals]
+        job.write(frame(spark, records, "shard_records"), Batch("test", number))
+    assert rows_of(job.result()) == [("a", "1"), ("b", "2"), ("c", "1"), ("d", "1")]
+    assert rows_of(newest_rows(spark, job.stores.table), "item_key") == [("b",), ("c",), ("d",)]
+
+
 def test_landing_separates_periods_and_keeps_raw_rejects(spark, feed):
     undated, void = message(3, flight_date="NA"), message(4) | {"payload": b"\xff"}
     job = FlightLanding(spark)
