@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.joins import lookup_join
-from skylag.scratch import materialize
+from skylag.operators.joins import likely_matches, lookup_join
+from skylag.scratch import gathered, materialize, stored
 
 
 def newest(
@@ -34,7 +34,10 @@ def group_minima(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame
 def rows_at_minimum(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
     """All rows that attain their group's least `measure`, ties and copies included.
 
-    The rows are scanned twice but, while the minima fit a broadcast, never shuffled or sorted.
+    The rows are scanned twice. While the minima fit a broadcast, none is shuffled; beyond that,
+    only the likely winners are.
     """
-    minima = materialize(group_minima(rows, key, measure))
-    return lookup_join(rows, minima, [*key, measure], "left_semi").select(*rows.columns)
+    minima, at_minimum = materialize(group_minima(rows, key, measure)), [*key, measure]
+    if not minima.fits_broadcast:
+        rows = stored(gathered(likely_matches(rows, minima, at_minimum)))
+    return lookup_join(rows, minima, at_minimum, "left_semi").select(*rows.columns)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from skylag.functions.conditions import all_present
 from skylag.functions.text import day_text, departure_text, flight_label, joined_key, number_text
 from skylag.operators.joins import lookup_join, tiled_join
-from skylag.operators.legs import CONNECTION, STANDARD_RULES, TRIP, TripRules, as_first, as_second
+from skylag.operators.legs import (
+    CONNECTION,
+    STANDARD_RULES,
+    TRIP,
+    TripRules,
+    as_first,
+    as_second,
+    distinct_trips,
+)
 from skylag.scratch import Materialized, materialize
 
 ITINERARY_STORE = "itinerary"
@@ -84,8 +92,19 @@ def answer_trips(
     """One answer per request, given a table with the one `chosen` flight of every slot.
 
     `status` is `incomplete`, `no_first_leg`, `no_second_leg` or `found`. Only found trips have
-    their `details`, as `<detail>_1` and `<detail>_2`.
+    their `details`, as `<detail>_1` and `<detail>_2`. If the table is too large to broadcast,
+    each distinct trip is answered once, so that a much-asked one overloads no task.
     """
+    asked = requests.select("request_id", *TRIP)
+    if chosen.fits_broadcast:
+        return _with_answers(asked, chosen, details, rules).drop(*TRIP)
+    answers = materialize(_with_answers(distinct_trips(asked), chosen, details, rules))
+    return lookup_join(asked, answers, TRIP, "left").fillna({"status": "incomplete"}).drop(*TRIP)
+
+
+def _with_answers(
+    trips: DataFrame, chosen: Materialized, details: Sequence[str], rules: TripRules
+) -> DataFrame:
     columns = {name: F.col(name) for name in ["leg", *details]}
     status = (
         F.when(~all_present(TRIP), "incomplete")
@@ -96,8 +115,9 @@ def answer_trips(
     found = F.col("status") == "found"
     shown = [f"{name}_{leg}" for leg in (1, 2) for name in details]
     return (
-        requests.join(as_first(chosen.lookup, **columns), ["origin", *CONNECTION], "left")
+        trips.join(as_first(chosen.lookup, **columns), ["origin", *CONNECTION], "left")
         .join(as_second(chosen.lookup, rules, **columns), ["dest", *CONNECTION], "left")
         .withColumn("status", status)
-        .select("request_id", "status", *(F.when(found, F.col(name)).alias(name) for name in shown))
+        .withColumns({name: F.when(found, F.col(name)) for name in shown})
+        .select(*trips.columns, "status", *shown)
     )

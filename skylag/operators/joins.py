@@ -1,12 +1,13 @@
 """Joins that stay evenly spread over the cluster when one key holds much of the data."""
 
+import functools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.scratch import Materialized, materialize
+from skylag.scratch import Materialized, broadcast_limit, materialize
 from skylag.session import shuffle_partitions
 
 # A tile holds the pairs of this many rows of each side, or as many pairs in another shape.
@@ -20,6 +21,13 @@ MIN_SIGHTINGS = 10
 # Salts land on partitions at random, so each carries only a part of a partition's fair load.
 SALTS_PER_PARTITION = 4
 
+# A sieve is an array of 64-bit words, in pages. A key sets three bits of one word, and with four
+# keys to a word, about one other key in a hundred passes. It may always take a mebibyte.
+_WORDS_PER_PAGE = 32
+_KEYS_PER_PAGE = 4 * _WORDS_PER_PAGE
+_PAGE_BYTES = 8 * _WORDS_PER_PAGE + 64
+_LEAST_SIEVE_BYTES = 1 << 20
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition rows that are about to multiply.
@@ -80,6 +88,30 @@ def salted_join(
     return scattered.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def likely_matches(rows: DataFrame, table: Materialized, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a match in the table and a few others, picked without a shuffle.
+
+    They pass a broadcast sieve of under three bytes per key. It stays within the broadcast limit,
+    beyond which it merely lets more rows through.
+    """
+    allowed = max(broadcast_limit(rows.sparkSession), _LEAST_SIEVE_BYTES)
+    pages = min(table.row_count // _KEYS_PER_PAGE + 1, allowed // _PAGE_BYTES)
+    key_hash = F.xxhash64(*keys)
+    page = F.pmod(F.shiftright(key_hash, 24), pages)
+    word, *places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    word %= _WORDS_PER_PAGE
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = functools.reduce(Column.bitwiseOR, bits)
+    words = (F.bit_or(F.when(F.col("word") == n, F.col("mask"))) for n in range(_WORDS_PER_PAGE))
+    sieve = (
+        table.rows.select(page.alias("page"), word.alias("word"), mask.alias("mask"))
+        .groupBy("page")
+        .agg(F.array(*words).alias("words"))
+    )
+    passes = (sieve.page == page) & (F.get(sieve.words, word).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _rows_per_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its `left_rows` and `right_rows`, counted on the map side first."""
     lefts = left.select(*keys, F.lit(True).alias("is_left"))

@@ -119,9 +119,13 @@ def needed_fields(rankings: Sequence[Ranking]) -> tuple[list[str], list[str]]:
 
 
 def ranking_totals(flights: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    """The one aggregate from which all the rankings follow. Works on streams too."""
+    """The `entry_totals` of untyped flights. On a stream, that is all the state there is."""
+    codes, delays = needed_fields(rankings)
     competing = flights.where(any_of(ranking.competes() for ranking in rankings))
-    return delay_totals(competing, *needed_fields(rankings))
+    sums = (F.col(delay).alias(f"{delay}_sum") for delay in delays)
+    counts = (F.col(delay).isNotNull().cast("int").alias(f"{delay}_count") for delay in delays)
+    singles = typed(competing, optional=[*codes, *delays]).select(*codes, *sums, *counts)
+    return entry_totals(singles, rankings)
 
 
 def _entry(ranking: Ranking) -> Column:
@@ -129,27 +133,38 @@ def _entry(ranking: Ranking) -> Column:
         F.lit(ranking.name).alias("ranking"),
         F.array(*ranking.scope or [F.lit(EVERYWHERE)]).alias("scope"),
         F.col(ranking.ranked).alias("ranked_code"),
-        F.lit(ranking.places).cast("int").alias("places"),
-        F.lit(ranking.min_delays).alias("min_delays"),
         F.col(f"{ranking.delay}_sum").alias("delay_sum"),
         F.col(f"{ranking.delay}_count").alias("delay_count"),
     )
     return F.when(ranking.competes(), entry)
 
 
-def ranking_board(
+def entry_totals(
     totals: DataFrame, rankings: Sequence[Ranking], per: Sequence[str] = ()
 ) -> DataFrame:
-    """All places of several rankings in one table, given their `ranking_totals`.
-
-    Totals that differ in the further columns `per` are ranked separately.
-    """
-    means = (
+    """From `delay_totals`, one sum and count per ranking, scope, ranked code and `per` columns."""
+    return (
         totals.select(*per, F.inline(F.array(*map(_entry, rankings))))
         .where(F.col("ranking").isNotNull())
-        .groupBy(*per, "ranking", "scope", "ranked_code", "places", "min_delays")
-        .agg(pooled_mean("delay").alias("avg_delay"), F.sum("delay_count").alias("delay_count"))
-        .where(F.col("delay_count") >= F.col("min_delays"))
+        .groupBy(*per, "ranking", "scope", "ranked_code")
+        .agg(*(F.sum(name).alias(name) for name in ("delay_sum", "delay_count")))
+    )
+
+
+def ranking_board(
+    entries: DataFrame, rankings: Sequence[Ranking], per: Sequence[str] = ()
+) -> DataFrame:
+    """All places of several rankings in one table, given their `entry_totals`.
+
+    Entries that differ in the further columns `per` are ranked separately.
+    """
+
+    def setting(name: str) -> Column:
+        values = (F.when(F.col("ranking") == one.name, getattr(one, name)) for one in rankings)
+        return F.coalesce(*values).cast("int")
+
+    means = entries.where(F.col("delay_count") >= setting("min_delays")).withColumns(
+        {"avg_delay": F.try_divide("delay_sum", "delay_count"), "places": setting("places")}
     )
     # A constant limit lets Spark drop the hopeless groups before they are shuffled.
     limits = [ranking.places for ranking in rankings]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ from skylag.operators.legs import (
     usable_legs,
 )
 from skylag.operators.messages import decode_flights, mentioning
-from skylag.scratch import gathered, materialize
+from skylag.scratch import Materialized, gathered, materialize, scratch_path
 from skylag.sinks.stores import Mirror, Stores
 from skylag.sinks.tables import Batch, ScopedTable, Table
 from skylag.sources.tables import read_table, stream_table
-from skylag.streaming.job import AppendingJob, UpdatingJob
+from skylag.streaming.job import UpdatingJob
 
 
 class ItineraryStore(UpdatingJob):
@@ -143,11 +144,11 @@ class AllItineraries(UpdatingJob):
         self.report.append(pair_legs(materialize(affected.drop(*CONNECTION)), self.rules), batch)
 
 
-class RequestAnswers(AppendingJob):
+class RequestAnswers(UpdatingJob):
     """Answers each trip request once, from the best legs of the given flight history.
 
-    The history is reduced to one leg per slot when the job starts, so a batch of requests only
-    looks legs up.
+    The history is reduced to one leg per slot for the first batch of a run, so later ones only
+    look legs up.
     """
 
     schema = (
@@ -161,12 +162,23 @@ class RequestAnswers(AppendingJob):
         super().__init__(flights.sparkSession, folder)
         self.flights = flights
         self.rules = rules
+        self.answers = Table(self.spark, f"{self.folder}/answers", self.schema)
+        self._best_path = scratch_path(self.spark, "best-legs")
 
     def transform(self, source: DataFrame) -> DataFrame:
+        return source.select("request_id", *TRIP)
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        self.answers.append(answer_trips(rows, self._best, ["depart", "delay"], self.rules), batch)
+
+    def result(self) -> DataFrame:
+        return self.answers.read()
+
+    @cached_property
+    def _best(self) -> Materialized:
         earliest = least(usable_legs(self.flights, self.rules), SLOT, ["arr_delay", "crs_dep_time"])
         details = {"depart": scheduled_departure(), "delay": F.col("arr_delay")}
-        chosen = materialize(earliest.withColumns(details).select(*SLOT, *details))
-        return answer_trips(source, chosen, list(details), self.rules)
+        return materialize(earliest.withColumns(details).select(*SLOT, *details), self._best_path)
 
 
 def stream_itinerary_store(

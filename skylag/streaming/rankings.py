@@ -21,6 +21,7 @@ from skylag.operators.ranking import (
     Ranking,
     board_items,
     delay_totals,
+    entry_totals,
     needed_fields,
     ranking_board,
     ranking_totals,
@@ -65,7 +66,7 @@ class Rankings(UpdatingJob):
 
     After each batch, `board` holds all their places, and those of the rankings by airport or
     route are put into the store of the ranking's name. Items that have left a ranking stay there
-    unless `drop_stale` is set. The state is a few sums for each combination of codes.
+    unless `drop_stale` is set. The state is one sum and count for each group that is ranked.
     """
 
     output_mode = "complete"
@@ -166,7 +167,8 @@ class MonthlyRouteStore(RunningAggregate):
         ends = F.array(*map(calendar_day, months))
         totals = self.table.read().withColumn("through", F.explode(ends))
         so_far = totals.where(F.col("month") <= F.col("through"))
-        return board_items(ranking_board(so_far, [self.ranking], per=["through"]), "through")
+        entries = entry_totals(so_far, [self.ranking], per=["through"])
+        return board_items(ranking_board(entries, [self.ranking], per=["through"]), "through")
 
 
 def rank_exported_routes(lines: DataFrame, topic: Topic, folder: str) -> Rankings:

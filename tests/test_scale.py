@@ -1,20 +1,26 @@
 """The properties of plans that matter on large and lopsided data."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.catalog import table_jobs
-from skylag.operators.joins import lookup_join, tiled_join
+from skylag.operators.extremes import rows_at_minimum
+from skylag.operators.itineraries import answer_trips
+from skylag.operators.joins import likely_matches, lookup_join, tiled_join
+from skylag.operators.legs import SLOT, STANDARD_RULES, usable_legs
 from skylag.plans.itineraries import leg_candidates, least_delayed_legs
 from skylag.plans.rankings import best_carriers_per_route, carrier_ranking
 from skylag.scratch import BROADCAST_LIMIT_SETTING, materialize
 from skylag.session import overridden
-from skylag.sources.tables import read_table
+from skylag.sources.tables import read_table, stream_table
 from skylag.sources.topics import FolderTopic
 from skylag.streaming.flights import DistinctMessages
 from skylag.streaming.itineraries import ItineraryStore
+from skylag.streaming.rankings import Rankings
 from tests.compare import assert_matches_sql, assert_same_table, rows_of, stated_sql
-from tests.made_up import deliver, message
+from tests.made_up import deliver, flight, frame, message
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -91,6 +97,49 @@ def test_hot_and_null_keys_are_spread_when_the_lookup_is_too_large(spark, how):
     assert max(loads) < sum(loads) / 5
 
 
+def test_sieve_keeps_every_match_and_few_others(spark):
+    passed = likely_matches(spark.range(200_000), materialize(spark.range(20_000)), ["id"])
+    assert passed.where("id < 20000").count() == 20_000
+    assert passed.count() < 23_000
+
+
+def test_rows_are_scanned_twice_when_their_minima_are_too_large(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).mapInArrow(counted, "id bigint").withColumn("key", F.col("id") % 50)
+    with overridden(spark, NO_BROADCASTS):
+        assert rows_of(rows_at_minimum(rows, ["key"], "id")) == [(key, key) for key in range(50)]
+    assert scanned.value == 2 * 5000
+
+
+def test_much_asked_trip_is_spread_over_tasks(spark):
+    requests = spark.range(60_000, numPartitions=16).selectExpr(
+        "id AS request_id",
+        "'BOS' AS origin",
+        "'ATL' AS via",
+        "if(id % 3 = 0, 'LAX', string(id)) AS dest",
+        "DATE '2008-04-03' AS travel_date",
+    )
+    legs = materialize(usable_legs(frame(spark, [flight()], "flights")).select(*SLOT, "arr_delay"))
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, NO_BROADCASTS | settings):
+        answers = answer_trips(requests, legs, ["arr_delay"], STANDARD_RULES)
+        loads = [count for _, count in rows_of(answers.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 60_000 and max(loads) < sum(loads) / 5
+
+
+def test_state_of_all_rankings_is_one_row_per_ranked_group(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    query = Rankings(spark).start(stream_table(spark, larger, "flight_messages"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 1000
+
+
 def test_flood_of_resends_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     deliver(tmp_path, "flight_messages", [message(number) for number in range(30_000)])
     job = DistinctMessages(spark)
