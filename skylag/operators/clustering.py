@@ -13,6 +13,9 @@ from skylag.scratch import materialize
 _MAX_ITERATIONS = 1000
 _MAX_STARTS = 100
 
+# Larger points are all scaled down alike, because their squares would overflow.
+_LARGEST_COORDINATE = 1e150
+
 
 def with_clusters(
     rows: DataFrame, columns: Sequence[str], clusters: int, starts: int = 3
@@ -22,12 +25,15 @@ def with_clusters(
     There are fewer than `clusters` clusters only if there are fewer distinct points; a run that
     ends with an empty cluster does not count.
     """
-    points = materialize(rows).rows
+    sizes = F.array(*map(F.abs, columns))
+    measured = materialize(rows, largest=F.max(F.array_max(sizes)))
+    points, shrink = measured.rows, max(1, (measured.metrics["largest"] or 0) / _LARGEST_COORDINATE)
     count = points.select(*columns).distinct().limit(clusters).count()
     if count < 2:
         return points.withColumn("cluster_no", F.lit(0))
 
-    vectors = points.withColumn("features", array_to_vector(F.array(*columns)))
+    scaled = F.array(*(F.col(name) / shrink for name in columns))
+    vectors = points.withColumn("features", array_to_vector(scaled))
     search = KMeans(k=count, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_no")
     runs = (search.fit(vectors, {search.seed: seed}) for seed in range(_MAX_STARTS))
     full = (run for run in runs if sum(size > 0 for size in run.summary.clusterSizes) == count)

@@ -17,12 +17,14 @@ def _conjugate_gradients(
 ) -> np.ndarray:
     """Solve a positive definite system that is known only through products with it."""
     solution = np.zeros_like(target)
-    residual = target.copy()
+    # Solving for a target of size one keeps the squares below from overflowing.
+    scale = np.abs(target).max(initial=0) or 1.0
+    residual = target / scale
     direction = residual / diagonal
     error = first_error = residual @ direction
     for _ in range(4 * len(target) + 10):
         if error <= _TOLERANCE**2 * first_error:
-            return solution
+            return solution * scale
         product = multiply(direction)
         step = error / (direction @ product)
         solution += step * direction

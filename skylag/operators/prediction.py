@@ -4,6 +4,8 @@ Rows that agree in all features are merged into one weighted cell. Training and
 over the timetable's few combinations, and each flight only looks up the score of its cell.
 """
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from skylag.operators.joins import lookup_join
 from skylag.scratch import Materialized, materialize
 
+log = logging.getLogger(__name__)
+
 _HASH_BUCKETS = 1 << 16
-_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-5}
+_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 500, "tol": 1e-5}
 
 
 @dataclass(frozen=True)
@@ -35,19 +39,21 @@ class CategoricalModel:
     penalty: float
     path: str
 
-    def predict_mean(self, rows: DataFrame, label: Column) -> DataFrame:
-        """The unknown rows with a `prediction` of the numeric `label`."""
-        cells = self._cells(rows, label)
-        if not cells.metrics["spread"]:
-            return self._predict_all(rows, cells.metrics["mean"] or 0.0)
+    def predict_mean(self, rows: DataFrame, label: Column, weight: Column) -> DataFrame:
+        """The unknown rows with a `prediction` of the numeric `label`, from weighted examples."""
+        cells = self._cells(rows, label, weight)
+        mean = cells.metrics["mean"] or 0.0
+        spread = math.sqrt(max(0.0, (cells.metrics["mean_square"] or 0.0) - mean * mean))
+        if not 0 < spread < math.inf:
+            return self._predict_all(rows, mean)
         # This estimator divides its penalty by the spread of the label; make up for that.
-        strength = self.penalty * cells.metrics["spread"] / cells.metrics["known"]
+        strength = self.penalty * spread / cells.metrics["known"]
         scored = self._scored(LinearRegression(regParam=strength, **_OPTIMISER), cells.rows, cells)
         return self._looked_up(rows, scored, F.col("prediction"))
 
     def predict_chance(self, rows: DataFrame, event: Column) -> DataFrame:
         """The unknown rows with a `prediction` of how likely `event` is."""
-        cells = self._cells(rows, event.cast("double"))
+        cells = self._cells(rows, event.cast("double"), F.lit(1))
         share, known = cells.metrics["mean"] or 0.0, cells.metrics["known"] or 0
         if share in (0.0, 1.0):
             return self._predict_all(rows, (share * known + 1) / (known + 2))
@@ -65,15 +71,17 @@ class CategoricalModel:
         values = (F.xxhash64(*columns) for columns in self.features.values())
         return rows.withColumns(dict(zip(self._names(), values, strict=True)))
 
-    def _cells(self, rows: DataFrame, label: Column) -> Materialized:
-        known = F.when(F.col("is_known"), label)
+    def _cells(self, rows: DataFrame, label: Column, weight: Column) -> Materialized:
+        known = F.when(F.col("is_known"), weight).otherwise(0)
+        mean = F.try_divide(F.sum(F.when(F.col("is_known"), weight * label)), F.sum(known))
+        weighted = F.col("label") * F.col("weight")
         return materialize(
             self._with_features(rows)
             .groupBy(*self._names())
-            .agg(F.avg(known).alias("label"), F.count(known).alias("weight")),
+            .agg(mean.alias("label"), F.sum(known).alias("weight")),
             known=F.sum("weight"),
-            mean=F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight")),
-            spread=F.stddev_pop("label"),
+            mean=F.try_divide(F.sum(weighted), F.sum("weight")),
+            mean_square=F.try_divide(F.sum(weighted * F.col("label")), F.sum("weight")),
         )
 
     def _scored(self, estimator: Estimator, examples: DataFrame, cells: Materialized) -> DataFrame:
@@ -82,6 +90,8 @@ class CategoricalModel:
             numFeatures=_HASH_BUCKETS, inputCols=names, categoricalCols=names, outputCol="features"
         )
         fitted = estimator.fit(hasher.transform(examples.where(F.col("weight") > 0)))
+        if fitted.summary.totalIterations >= _OPTIMISER["maxIter"]:
+            log.warning("the model at %s did not converge", self.path)
         fitted.save(self.path)
         # The saved copy is free of the training summary, which cannot be sent to executors.
         return type(fitted).load(self.path).transform(hasher.transform(cells.rows))

@@ -23,10 +23,6 @@ CODES = ["unique_carrier", "flight_num", "origin", "dest"]
 # Models learn from the flights before this day and are tested on the rest.
 FIRST_TEST_DAY = date(2009, 1, 1)
 
-# Time won or lost in the air counts up to this many minutes in training, so that a garbled
-# delay cannot pull the model.
-MAX_MINUTES_EN_ROUTE = 120.0
-
 EFFECT_PENALTY = 10.0
 AIRPORT_CLUSTERS = 4
 
@@ -54,11 +50,14 @@ def learn_arrival_delay(
     data_dir: str,
     output_dir: str | None = None,
     first_test_day: date = FIRST_TEST_DAY,
+    outlier_minutes: float = 120.0,
 ) -> DataFrame:
     """Predict the arrival delay of the later flights as of the moment they depart.
 
     The model learns how much time each carrier and route wins or loses in the air. Its error,
-    and that of assuming none, go to the log and to `quality.json`.
+    and that of assuming none, go to the log and to `quality.json`. Every flight counts with its
+    true value, under Huber's weights: one that wins or loses more than `outlier_minutes` weighs
+    less in proportion, so that a garbled delay cannot pull the model far.
     """
     output_dir = output_dir or scratch_path(spark, "arrival-model")
     flights = read_table(spark, data_dir, "flights")
@@ -71,10 +70,10 @@ def learn_arrival_delay(
     }
     model = CategoricalModel(features, penalty=20.0, path=f"{output_dir}/model")
     lost = F.col("arr_delay") - F.col("dep_delay")
-    bounded = F.greatest(F.lit(-MAX_MINUTES_EN_ROUTE), F.least(lost, F.lit(MAX_MINUTES_EN_ROUTE)))
+    weight = 1 / F.greatest(F.abs(lost) / outlier_minutes, F.lit(1))
     predicted = F.col("dep_delay") + F.round("prediction", 2)
     predictions = materialize(
-        model.predict_mean(examples, bounded).select(
+        model.predict_mean(examples, lost, weight).select(
             "flight_date", *CODES, "dep_delay", "arr_delay", predicted.alias("predicted_delay")
         ),
         f"{output_dir}/predictions",
