@@ -5,6 +5,7 @@ and are no longer for a hub than for a small airport.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,22 @@ from skylag.operators.extremes import least
 from skylag.operators.fields import typed
 from skylag.sources.tables import read_table
 
-# A day is disrupted if this many flights or more left, on average, this much later than usual.
-DISRUPTION_FLIGHTS = 3
-DISRUPTION_MINUTES = 30
-
 LAYOVER_MINUTES = (45, 60, 90, 120, 180)
 
 # The time a traveller needs to get from one gate to the next.
 CHANGE_MINUTES = 30
 
+# The minutes from 1970 to the end of the year 9999, after which no flight can be due.
+_END_OF_CALENDAR = ((date.max - date(1970, 1, 1)).days + 1) * MINUTES_PER_DAY
+
+
+def airport_disruption_spells(
+    spark: SparkSession, data_dir: str, min_flights: int = 3, min_excess: float = 30
+) -> DataFrame:
+    """The runs of days on which `min_flights` or more left an airport far later than usual.
 
-def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of consecutive days on which an airport's departures were far later than usual."""
+    On such a day, the mean departure delay is at least `min_excess` minutes above the airport's.
+    """
     days = (
         typed(read_table(spark, data_dir, "flights"), ["origin", "flight_date", "dep_delay"])
         .groupBy("origin", "flight_date")
@@ -38,7 +43,7 @@ def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     spell = F.unix_date("flight_date") - F.row_number().over(airport.orderBy("flight_date"))
     return (
         days.withColumn("usual_delay", usual)
-        .where((F.col("flights") >= DISRUPTION_FLIGHTS) & (excess >= DISRUPTION_MINUTES))
+        .where((F.col("flights") >= min_flights) & (excess >= min_excess))
         .withColumn("spell", spell)
         .groupBy("origin", "spell")
         .agg(
@@ -55,22 +60,38 @@ def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_departure_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and day, the most of its flights that were overdue at once, and when first.
 
-    A flight is overdue from its scheduled time until it leaves. This sizes gates and lounges.
+    A flight is overdue from its scheduled time until it leaves, across any number of midnights.
+    A day is listed if a flight with a known delay was due on it and any flight was overdue. This
+    sizes gates and lounges.
     """
     day = ["origin", "flight_date"]
     flights = typed(read_table(spark, data_dir, "flights"), [*day, "crs_dep_time", "dep_delay"])
-    due = F.col("crs_dep_time")
-    # The backlog of a day's flights only falls after midnight, so later minutes need no detail.
-    leaves = F.ceil(F.least(due + F.col("dep_delay"), F.lit(MINUTES_PER_DAY))).cast("int")
-    changes = F.stack(F.lit(2), due, F.lit(1), leaves, F.lit(-1)).alias("minute", "change")
-    minutes = (
-        flights.where(F.col("dep_delay") > 0)
-        .select(*day, changes)
-        .groupBy(*day, "minute")
-        .agg(F.sum("change").alias("change"))
+    midnight = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY
+    due = F.when(F.col("dep_delay") > 0, midnight + F.col("crs_dep_time"))
+    leaves = due + F.col("dep_delay")
+    # The change of zero at midnight brings the balance of the earlier days into the day.
+    changes = F.stack(
+        F.lit(3),
+        *(midnight, F.lit(0)),
+        *(due, F.lit(1)),
+        *(F.when(leaves < _END_OF_CALENDAR, F.ceil(leaves)), F.lit(-1)),
+    )
+    moment, change = F.col("moment"), F.col("change")
+    moments = (
+        flights.select("origin", changes.alias("moment", "change"))
+        .where(moment.isNotNull())
+        .groupBy("origin", moment)
+        .agg(F.sum(change).alias("net"), F.bool_or(change == 0).alias("opens_day"))
+        .withColumns(
+            {
+                "most_first": -F.sum("net").over(Window.partitionBy("origin").orderBy(moment)),
+                "flight_date": F.date_from_unix_date(F.floor(moment / MINUTES_PER_DAY).cast("int")),
+                "minute": F.pmod(moment, MINUTES_PER_DAY),
+            }
+        )
     )
-    overdue = F.sum("change").over(Window.partitionBy(*day).orderBy("minute"))
-    peaks = least(minutes.withColumn("most_first", -overdue), day, ["most_first", "minute"])
+    peaks = least(moments, day, ["most_first", "minute"], is_served=F.bool_or("opens_day"))
+    peaks = peaks.where(F.col("is_served") & (F.col("most_first") < 0))
     return peaks.select(
         *day,
         (-F.col("most_first")).alias("peak_overdue"),

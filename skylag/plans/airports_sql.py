@@ -19,16 +19,15 @@ AIRPORT_DISRUPTION_SPELLS = f"""
     GROUP BY ALL"""
 
 AIRPORT_DEPARTURE_BACKLOG = f"""
-    WITH late AS (
-        SELECT origin, flight_day, sched_dep, dep_minute, dep FROM {FLIGHTS}
-        WHERE {present("origin, sched_dep")} AND dep > 0),
+    WITH known AS (SELECT * FROM {FLIGHTS} WHERE {present("origin, sched_dep, dep")}),
+    instants AS (
+        SELECT origin, sched_dep AS instant FROM known
+        UNION SELECT origin, CAST(flight_day AS TIMESTAMP) FROM known),
     moments AS (
-        SELECT origin, flight_day, now.sched_dep, count(*) AS overdue
-        FROM (SELECT DISTINCT * EXCLUDE (dep) FROM late) now JOIN late USING (origin, flight_day)
-        WHERE late.dep_minute <= now.dep_minute AND now.dep_minute < late.dep_minute + late.dep
-        GROUP BY ALL)
-    SELECT origin, flight_day AS flight_date, max(overdue) AS peak_overdue,
-        first(sched_dep ORDER BY overdue DESC, sched_dep) AS peak_at
+        SELECT origin, instant, count(*) AS overdue FROM instants JOIN known USING (origin)
+        WHERE sched_dep <= instant AND date_diff('minute', sched_dep, instant) < dep GROUP BY ALL)
+    SELECT origin, CAST(instant AS DATE) AS flight_date, max(overdue) AS peak_overdue,
+        first(instant ORDER BY overdue DESC, instant) AS peak_at
     FROM moments GROUP BY ALL"""
 
 MISSED_CONNECTION_RISK = f"""
