@@ -1,13 +1,17 @@
 """What the log of puts tells about the stores: past values, and where the write load falls."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.functions.times import interval_start
+from skylag.functions.times import interval_start, zoneless
 from skylag.operators.extremes import newest
+from skylag.operators.joins import lookup_join
 from skylag.operators.ranking import with_places
-from skylag.scratch import materialize
+from skylag.scratch import materialize, scratch_path
 from skylag.sinks.stores import ITEM_ID
+from skylag.sinks.tables import Table
 from skylag.sources.tables import read_table
 
 HOT_KEYS_PER_STORE = 20
@@ -15,6 +19,11 @@ HOT_KEYS_PER_STORE = 20
 # A key's history is put in order in slices of this length, so a hot key is spread over tasks.
 SLICE_SECONDS = 10
 
+VERSION_ORDER = ["put_at", "put_id"]
+VERSION_SCHEMA = (
+    "put_id bigint, store_name string, item_key string, item_value string, put_at timestamp_ntz"
+)
+
 
 def _keyed_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_puts").where(F.col("item_key").isNotNull())
@@ -54,3 +63,38 @@ def store_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("put_count"), F.max("count").alias("peak_per_second"))
     )
     return with_places(keys, ["store_name"], "item_key", HOT_KEYS_PER_STORE, -F.col("put_count"))
+
+
+def expire_versions(versions: Table, grace: timedelta) -> None:
+    """Drop the versions that had been overwritten by the time `grace` before the newest put."""
+    rows = versions.read()
+    (newest_put,) = rows.agg(F.max("put_at").cast("string")).first()
+    if newest_put is None:
+        return
+    is_recent = F.col("put_at") > zoneless(datetime.fromisoformat(newest_put) - grace)
+    at_horizon = materialize(newest(rows.where(~is_recent), ITEM_ID, VERSION_ORDER))
+    if at_horizon.row_count < rows.where(~is_recent).count():
+        versions.replace(at_horizon.rows.union(rows.where(is_recent)))
+
+
+def store_expire_versions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grace: timedelta = timedelta(hours=6),
+) -> DataFrame:
+    """Store every version of every item, expire those overwritten before `grace`, list the rest.
+
+    A read as of any time within the grace period sees what it saw before. The files that this run
+    wrote and no longer needs are removed; `skylag unused` lists those of earlier runs.
+    """
+    folder = output_dir or scratch_path(spark, "versions")
+    versions = Table(spark, f"{folder}/versions", VERSION_SCHEMA)
+    if versions.is_new():
+        versions.append(_keyed_puts(spark, data_dir).distinct())
+    expire_versions(versions, grace)
+    versions.expire(grace_seconds=0)
+    left = versions.read()
+    last = newest(left.drop("item_value"), ITEM_ID, VERSION_ORDER)
+    current = materialize(last.select("put_id", F.lit(True).alias("is_current")))
+    return lookup_join(left, current, ["put_id"], "left").fillna({"is_current": False})

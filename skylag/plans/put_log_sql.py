@@ -18,3 +18,11 @@ STORE_HOT_KEYS = f"""
             PARTITION BY store_name, item_key, date_trunc('second', put_at)) AS in_second
         FROM store_puts WHERE item_key IS NOT NULL)
     GROUP BY store_name, item_key QUALIFY place <= 20"""
+
+STORE_EXPIRE_VERSIONS = """
+    WITH versions AS (
+        SELECT *, max(put_at) OVER () - INTERVAL 6 HOURS AS horizon,
+            lead(put_at) OVER (PARTITION BY store_name, item_key ORDER BY put_at, put_id) AS until
+        FROM (SELECT DISTINCT * FROM store_puts WHERE item_key IS NOT NULL))
+    SELECT put_id, store_name, item_key, item_value, put_at, until IS NULL AS is_current
+    FROM versions WHERE until IS NULL OR until > horizon"""

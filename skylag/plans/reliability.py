@@ -1,9 +1,12 @@
 """What a ranking by mean delay hides: flights that never arrive, bad services and mere luck."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.operators.fields import typed
+from skylag.functions.parsing import parse_actual_clock
+from skylag.operators.fields import scheduled_departure, typed
 from skylag.operators.joins import lookup_join
 from skylag.operators.ranking import with_places
 from skylag.schema import LATE_MINUTES, ROUTE
@@ -11,57 +14,83 @@ from skylag.scratch import materialize
 from skylag.sources.tables import read_table
 
 SERVICE = ["unique_carrier", "flight_num", *ROUTE]
-
-# A service is judged once it has this many flights.
-MIN_SERVICE_FLIGHTS = 10
+ACTUAL_TIMES = ["dep_time", "arr_time"]
 
 # A lead is clear at this many standard errors, if both carriers have this many flights.
 CLEAR_LEAD_ERRORS = 1.96
 CLEAR_LEAD_FLIGHTS = 30
 
 
-def _on_time_count() -> Column:
-    return F.count_if(F.col("arr_delay") < LATE_MINUTES)
+def _outcomes(
+    flights: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Dated and `typed` flights with an `outcome`, judged by their delays and actual times.
+
+    It is `on_time`, `late`, `unreadable` (landed, but the delay is not known), `diverted` (left,
+    but did not land) or `cancelled`.
+    """
+    clocked = flights.withColumns(
+        {f"has_{name}": parse_actual_clock(F.col(name)).isNotNull() for name in ACTUAL_TIMES}
+    )
+    signs = ["dep_delay", "arr_delay", "has_dep_time", "has_arr_time"]
+    outcome = (
+        F.when(F.col("arr_delay") < LATE_MINUTES, "on_time")
+        .when(F.col("arr_delay").isNotNull(), "late")
+        .when(F.col("has_arr_time"), "unreadable")
+        .when(F.col("has_dep_time") | F.col("dep_delay").isNotNull(), "diverted")
+        .otherwise("cancelled")
+    )
+    dated = typed(clocked, ["flight_date", *required], [*optional, *signs])
+    return dated.withColumn("outcome", outcome)
+
+
+def _count(outcome: str) -> Column:
+    return F.count_if(F.col("outcome") == outcome)
 
 
 def carrier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers month by month, by the share of their scheduled flights that arrived on time.
 
-    A flight without an arrival delay counts as diverted if it has a departure delay, and as
-    cancelled if not. Unlike a mean, the share does not improve when late flights are cancelled.
+    Unlike a mean, the share does not improve when late flights are cancelled or diverted. Flights
+    that landed with an unreadable delay are counted apart and left out of the share; a carrier
+    that has no others has no share and comes last.
     """
-    flights = read_table(spark, data_dir, "flights")
-    departed, lost = F.col("dep_delay").isNotNull(), F.col("arr_delay").isNull()
+    counted = ("late", "diverted", "cancelled", "unreadable")
+    share = F.try_divide(_count("on_time"), F.count("*") - _count("unreadable"))
     months = (
-        typed(flights, ["flight_date", "unique_carrier"], ["dep_delay", "arr_delay"])
+        _outcomes(read_table(spark, data_dir, "flights"), ["unique_carrier"])
         .groupBy(F.trunc("flight_date", "month").alias("month_start"), "unique_carrier")
         .agg(
             F.count("*").alias("flight_count"),
-            F.count_if(F.col("arr_delay") >= LATE_MINUTES).alias("late_count"),
-            F.count_if(lost & departed).alias("diverted_count"),
-            F.count_if(lost & ~departed).alias("cancelled_count"),
-            (_on_time_count() / F.count("*")).alias("on_time_share"),
+            *(_count(outcome).alias(f"{outcome}_count") for outcome in counted),
+            share.alias("on_time_share"),
         )
     )
-    return with_places(months, ["month_start"], "unique_carrier", by=-F.col("on_time_share"))
+    best_first = F.coalesce(-F.col("on_time_share"), F.lit(1))
+    return with_places(months, ["month_start"], "unique_carrier", by=best_first)
 
 
-def chronically_late_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight numbers that arrive on time less often than not, beside their route as a whole."""
-    flights = read_table(spark, data_dir, "flights")
+def chronically_late_services(
+    spark: SparkSession, data_dir: str, min_flights: int = 10
+) -> DataFrame:
+    """The services of `min_flights` or more that are on time less often than not, and their route.
+
+    Flights that landed with an unreadable delay do not count.
+    """
     services = materialize(
-        typed(flights, [*SERVICE, "flight_date"], ["arr_delay"])
+        _outcomes(read_table(spark, data_dir, "flights"), SERVICE)
+        .where(F.col("outcome") != "unreadable")
         .groupBy(*SERVICE)
         .agg(
             F.count("*").alias("flight_count"),
-            _on_time_count().alias("on_time"),
+            _count("on_time").alias("on_time"),
             F.max("flight_date").alias("last_flown"),
         )
     ).rows
     route_share = (F.sum("on_time") / F.sum("flight_count")).alias("route_on_time_share")
     routes = materialize(services.groupBy(*ROUTE).agg(route_share))
     chronic = services.withColumn("on_time_share", F.col("on_time") / F.col("flight_count")).where(
-        (F.col("flight_count") >= MIN_SERVICE_FLIGHTS) & (F.col("on_time_share") < 0.5)
+        (F.col("flight_count") >= min_flights) & (F.col("on_time_share") < 0.5)
     )
     return lookup_join(chronic, routes, ROUTE).select(
         *SERVICE, "last_flown", "flight_count", "on_time_share", "route_on_time_share"
@@ -101,3 +130,34 @@ def route_leader_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
             (well_known & (lead > CLEAR_LEAD_ERRORS * error)).alias("is_clear"),
         )
     )
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cancelled flight, the next one that left on its route, and the wait for it.
+
+    Of several due at once, the least delayed is taken. Flights are first reduced to one row per
+    route and scheduled minute, so the search runs along the calendar however busy a route is.
+    """
+    codes, slot = ["unique_carrier", "flight_num"], [*ROUTE, "sched_dep"]
+    flights = _outcomes(read_table(spark, data_dir, "flights"), [*ROUTE, "crs_dep_time"], codes)
+    flights = flights.withColumn("sched_dep", scheduled_departure())
+    offer = F.when(F.col("dep_delay").isNotNull(), F.struct("sched_dep", "dep_delay", *codes))
+    later = Window.partitionBy(*ROUTE).orderBy(F.desc("sched_dep"))
+    nearest = F.last("offer", True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = (F.col("next.sched_dep") - F.col("sched_dep")).cast("bigint") / 60
+    replacements = (
+        flights.groupBy(*slot)
+        .agg(F.min(offer).alias("offer"), _count("cancelled").alias("cancelled"))
+        .withColumn("next", nearest)
+        .where("cancelled > 0")
+        .select(
+            *slot,
+            F.col("next.unique_carrier").alias("next_carrier"),
+            F.col("next.flight_num").alias("next_flight_num"),
+            F.col("next.sched_dep").alias("next_sched_dep"),
+            (minutes + F.col("next.dep_delay")).alias("wait_minutes"),
+        )
+    )
+    cancelled = flights.where(F.col("outcome") == "cancelled").select(*codes, *slot)
+    rebooked = lookup_join(cancelled, materialize(replacements), slot)
+    return rebooked.select(*codes, *replacements.columns)

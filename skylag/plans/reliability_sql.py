@@ -1,22 +1,28 @@
 """The results of `reliability`, stated in SQL."""
 
-from skylag.plans.common_sql import FLIGHTS, place, present
+from skylag.plans.common_sql import FLIGHTS, actual_clock, place, present
 
-_ON_TIME_SHARE = "count(*) FILTER (arr < 15) / count(*)"
+_JUDGED = f"""(
+    SELECT *, coalesce(dep, {actual_clock("dep_time")}) IS NOT NULL AS departed,
+        coalesce(arr, {actual_clock("arr_time")}) IS NOT NULL AS landed,
+        landed AND arr IS NULL AS unreadable
+    FROM {FLIGHTS})"""
+_ON_TIME_SHARE = "count(*) FILTER (arr < 15) / nullif(count(*) FILTER (NOT unreadable), 0)"
 
 CARRIER_RELIABILITY = f"""
     SELECT CAST(date_trunc('month', flight_day) AS DATE) AS month_start, unique_carrier,
         count(*) AS flight_count, count(*) FILTER (arr >= 15) AS late_count,
-        count(dep) FILTER (arr IS NULL) AS diverted_count,
-        count(*) FILTER (arr IS NULL AND dep IS NULL) AS cancelled_count,
-        {_ON_TIME_SHARE} AS on_time_share,
-        {place("month_start", "on_time_share DESC, unique_carrier")}
-    FROM {FLIGHTS} WHERE {present("flight_day, unique_carrier")}
+        count(*) FILTER (departed AND NOT landed) AS diverted_count,
+        count(*) FILTER (NOT departed AND NOT landed) AS cancelled_count,
+        count(*) FILTER (unreadable) AS unreadable_count, {_ON_TIME_SHARE} AS on_time_share,
+        {place("month_start", "on_time_share IS NULL, on_time_share DESC, unique_carrier")}
+    FROM {_JUDGED} WHERE {present("flight_day, unique_carrier")}
     GROUP BY month_start, unique_carrier"""
 
 _SERVICE = "unique_carrier, flight_num, origin, dest"
 CHRONICALLY_LATE_SERVICES = f"""
-    WITH kept AS (SELECT * FROM {FLIGHTS} WHERE {present(f"{_SERVICE}, flight_day")}),
+    WITH kept AS (
+        SELECT * FROM {_JUDGED} WHERE {present(f"{_SERVICE}, flight_day")} AND NOT unreadable),
     services AS (
         SELECT {_SERVICE}, max(flight_day) AS last_flown, count(*) AS flight_count,
             {_ON_TIME_SHARE} AS on_time_share
@@ -36,3 +42,18 @@ ROUTE_LEADER_CONFIDENCE = f"""
         sqrt(a.variance / a.n + b.variance / b.n) AS standard_error,
         least(a.n, b.n) >= 30 AND lead_minutes > 1.96 * standard_error AS is_clear
     FROM carriers a JOIN carriers b USING (origin, dest) WHERE a.place = 1 AND b.place = 2"""
+
+REBOOK_CANCELLED_FLIGHTS = f"""
+    WITH kept AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM {_JUDGED}
+        WHERE {present("origin, dest, sched_dep")})
+    SELECT a.unique_carrier, a.flight_num, a.origin, a.dest, a.sched_dep,
+        b.unique_carrier AS next_carrier, b.flight_num AS next_flight_num,
+        b.sched_dep AS next_sched_dep,
+        date_diff('minute', a.sched_dep, b.sched_dep) + b.dep AS wait_minutes
+    FROM (SELECT * FROM kept WHERE NOT departed AND NOT landed) a
+    LEFT JOIN (SELECT * FROM kept WHERE dep IS NOT NULL) b
+        ON a.origin = b.origin AND a.dest = b.dest AND b.sched_dep > a.sched_dep
+    QUALIFY row_number() OVER (
+        PARTITION BY a.row_no
+        ORDER BY b.sched_dep, b.dep, b.unique_carrier NULLS FIRST, b.flight_num NULLS FIRST) = 1"""

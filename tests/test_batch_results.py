@@ -21,6 +21,8 @@ from skylag.plans import (
     rankings_sql,
     reliability,
     reliability_sql,
+    repairs,
+    repairs_sql,
     stores,
     stores_sql,
     tokens,
@@ -58,6 +60,7 @@ SQL = {
     network.fewest_legs_between_airports: network_sql.FEWEST_LEGS_BETWEEN_AIRPORTS,
     put_log.store_item_history: put_log_sql.STORE_ITEM_HISTORY,
     put_log.store_hot_keys: put_log_sql.STORE_HOT_KEYS,
+    put_log.store_expire_versions: put_log_sql.STORE_EXPIRE_VERSIONS,
     quality.flight_field_quality: quality_sql.FLIGHT_FIELD_QUALITY,
     quality.flight_consistency_checks: quality_sql.FLIGHT_CONSISTENCY_CHECKS,
     quality.message_lateness_profile: quality_sql.MESSAGE_LATENESS_PROFILE,
@@ -73,6 +76,9 @@ SQL = {
     reliability.carrier_reliability: reliability_sql.CARRIER_RELIABILITY,
     reliability.chronically_late_services: reliability_sql.CHRONICALLY_LATE_SERVICES,
     reliability.route_leader_confidence: reliability_sql.ROUTE_LEADER_CONFIDENCE,
+    reliability.rebook_cancelled_flights: reliability_sql.REBOOK_CANCELLED_FLIGHTS,
+    repairs.clean_flight_history: repairs_sql.CLEAN_FLIGHT_HISTORY,
+    repairs.redrive_quarantined_messages: repairs_sql.REDRIVE_QUARANTINED_MESSAGES,
     stores.store_refresh_keep_stale: stores_sql.STORE_REFRESH_KEEP_STALE,
     stores.store_refresh_replace_scope: stores_sql.STORE_REFRESH_REPLACE_SCOPE,
     stores.itinerary_store_backfill: stores_sql.ITINERARY_STORE_BACKFILL,
