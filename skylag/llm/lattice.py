@@ -87,22 +87,27 @@ class Lattice:
     span: np.ndarray
     log_prob: np.ndarray
 
+    @functools.cached_property
+    def _prob(self) -> np.ndarray:
+        """The probability of each edge. A node's last takes whatever rounding leaves over."""
+        prob = np.exp(self.log_prob, dtype=np.float32)
+        prob[self.first_edge[1:] - 1] = np.inf
+        return prob
+
     def walk(self, uniforms: np.ndarray) -> np.ndarray:
         """Draw one path through every text: the edge taken at each byte, or -1 inside a piece.
 
         The choice at byte `i` follows from `uniforms[i]`. All pre-tokens advance together.
         """
-        prob = np.exp(self.log_prob, dtype=np.float32)
-        prob[self.first_edge[1:] - 1] = np.inf
         taken = np.full(len(self.nodes), -1, np.int32)
         at, ends = self.pretoken_bounds[:-1], self.pretoken_bounds[1:]
         while at.size:
             edges = self.first_edge.take(self.nodes.take(at))
-            rest = uniforms.take(at) - prob.take(edges)
+            rest = uniforms.take(at) - self._prob.take(edges)
             unsettled = np.flatnonzero(rest >= 0)
             while unsettled.size:
                 edges[unsettled] += 1
-                rest[unsettled] -= prob.take(edges[unsettled])
+                rest[unsettled] -= self._prob.take(edges[unsettled])
                 unsettled = unsettled.compress(rest[unsettled] >= 0)
             taken[at] = edges
             at = at + self.span.take(edges)

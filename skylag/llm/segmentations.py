@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,12 +111,11 @@ def _log_inclusion(margin: float) -> float:
     return margin if margin < -30 else math.log(-math.expm1(-math.exp(min(margin, 30))))
 
 
-def _spelled(model: PieceModel, ids: pa.Array) -> pa.Array:
-    """The bytes that each list of ids stands for, without the space that encoding puts first."""
-    spellings = pa.array(model.spellings, pa.large_binary())
-    content, bounds = flat_bytes(spellings.take(ids.flatten()))
-    texts = cut_bytes(content, bounds[offsets(ids.value_lengths().fill_null(0).to_numpy())])
-    return pa.array([text.removeprefix(model.prefix) for text in texts.to_pylist()], pa.binary())
+def _spelled(model: PieceModel, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The texts whose ids lie between `bounds`, without the space that encoding puts first."""
+    content, starts = flat_bytes(pa.array(model.spellings, pa.large_binary()).take(ids))
+    texts = cut_bytes(content, starts[bounds]).to_pylist()
+    return [text.removeprefix(model.prefix) for text in texts]
 
 
 def _sample_batch(batch: pa.RecordBatch, path: str, samples: int, alpha: float) -> Columns:
@@ -138,9 +136,13 @@ def _sample_batch(batch: pa.RecordBatch, path: str, samples: int, alpha: float)
             found.append((row, rank, edges, log_prob, _log_inclusion(log_prob - threshold)))
     rows, ranks, paths, log_probs, inclusions = map(list, zip(*found, strict=True))
     counts = [len(edges) for edges in paths]
-    ids = pa.ListArray.from_arrays(offsets(counts), lattice.piece.take(np.concatenate(paths)))
-    round_trip = pc.equal(_spelled(trie.model, ids), batch["text"].take(rows))
-    return batch["doc_id"].take(rows), ranks, ids, counts, log_probs, inclusions, round_trip
+    bounds = offsets(counts)
+    ids = lattice.piece.astype(trie.model.id_type).take(np.concatenate(paths))
+    originals = batch["text"].to_pylist()
+    decoded = zip(rows, _spelled(trie.model, ids, bounds), strict=True)
+    round_trip = [text == originals[row] for row, text in decoded]
+    packed = cut_bytes(ids, bounds * ids.itemsize)
+    return batch["doc_id"].take(rows), ranks, packed, counts, log_probs, inclusions, round_trip
 
 
 def sample_segmentations(
@@ -159,7 +161,8 @@ def sample_segmentations(
     Each gets a row: `doc_id`, its `rank` in the draw, its `ids` and `n_pieces`, its `log_prob`,
     and `log_inclusion`, the log-chance of being drawn. Weighting rows by
     `exp(log_prob - log_inclusion)` gives unbiased estimates over all segmentations. `round_trip`
-    says whether decoding the ids gave the text back.
+    says whether decoding the ids gave the text back. Ids are packed as little-endian unsigned
+    integers of 16 bits, or of 32 if the model has more pieces than that can number.
 
     The draw depends on `seed`, the id and the text alone, so reruns and repeated rows agree. A
     null id is a key like any other. A null or empty text has one segmentation, without pieces.
@@ -175,20 +178,25 @@ def sample_segmentations(
     return map_batches(
         texts_of(docs, id_col, text_col).withColumn("key", F.xxhash64(F.lit(seed), "doc_id")),
         sample,
-        "doc_id bigint, rank int, ids array<int>, n_pieces bigint, "
+        "doc_id bigint, rank int, ids binary, n_pieces bigint, "
         "log_prob double, log_inclusion double, round_trip boolean",
     )
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
-    """The text of a column of piece ids. Null gives null, and ids the model lacks are unknowns."""
+    """The text of a column of packed ids.
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return _spelled(load_vocabulary(model_path), lists)
+    Null gives null. An id that the model lacks, or that is cut off, reads as its unknown piece.
+    """
 
-    model = load_vocabulary(model_path)
-    known = F.transform(
-        ids, lambda piece: F.when(piece.between(0, model.size - 1), piece).otherwise(model.unknown)
-    )
-    text = F.make_valid_utf8(column_function(decode, "binary")(known).cast("string"))
-    return F.when(ids.isNotNull(), text)
+    def decode(packed: pa.Array) -> pa.Array:
+        model = load_vocabulary(model_path)
+        width = model.id_type.itemsize
+        whole = [value + b"\xff" * (-len(value) % width) for value in packed.to_pylist()]
+        pieces = np.frombuffer(b"".join(whole), model.id_type)
+        known = np.where(pieces < model.size, pieces, model.unknown)
+        bounds = offsets([len(value) // width for value in whole])
+        return pa.array(_spelled(model, known, bounds), pa.binary())
+
+    text = column_function(decode, "binary")(F.coalesce(ids, F.lit(b"")))
+    return F.when(ids.isNotNull(), F.make_valid_utf8(text.cast("string")))

@@ -180,6 +180,7 @@ class PieceModel(Vocabulary):
         super().__init__()
         self._model = model = SentencePieceProcessor(model_file=path)
         self.size, self.unknown = model.vocab_size(), model.unk_id()
+        self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         probe = " Ａﬁ  \n\U0010ffff "
         if model.decode(model.encode(probe)) != probe:
             raise ValueError(f"{path} normalizes text or lacks byte fallback")

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -13,6 +14,10 @@ from tests.compare import rows_of
 from tests.llm.made_up import PIECE_MODEL, documents, odd_rows, prose
 
 
+def unpacked(ids: bytes) -> tuple[int, ...]:
+    return tuple(np.frombuffer(ids, "<u2").tolist())
+
+
 def all_segmentations(text: str, alpha: float) -> dict[tuple, float]:
     """Every way to spell a text in pieces, with its probability."""
     trie = load_trie(PIECE_MODEL)
@@ -35,7 +40,7 @@ def test_asking_for_more_than_exist_lists_them_all(spark):
     docs = documents(spark, [(1, "the cat.")])
     found = sample_segmentations(docs, PIECE_MODEL, samples=len(expected) + 5).collect()
     assert len(found) == len(expected) > 20
-    assert {tuple(row.ids): math.exp(row.log_prob) for row in found} == pytest.approx(expected)
+    assert {unpacked(row.ids): math.exp(row.log_prob) for row in found} == pytest.approx(expected)
     assert {row.log_inclusion for row in found} == {0.0}
 
 
@@ -44,8 +49,8 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(spar
     docs = documents(spark, [(row, "in the") for row in range(rows)])
     drawn, weighted = defaultdict(Counter), Counter()
     for row in sample_segmentations(docs, PIECE_MODEL, samples=4, alpha=0.15).collect():
-        drawn[row.rank][tuple(row.ids)] += 1 / rows
-        weighted[tuple(row.ids)] += math.exp(row.log_prob - row.log_inclusion) / rows
+        drawn[row.rank][unpacked(row.ids)] += 1 / rows
+        weighted[unpacked(row.ids)] += math.exp(row.log_prob - row.log_inclusion) / rows
     for ids, chance in chances.items():
         second = sum(p * chance / (1 - p) for other, p in chances.items() if other != ids)
         slack = 4 * math.sqrt(chance / rows)
@@ -56,11 +61,12 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(spar
 
 def test_stored_documents_come_back_through_the_library(spark, sample_dir):
     texts = dict(rows_of(read_corpus(spark, sample_dir, "documents"), "doc_id", "text"))
-    found = sampled_segmentations(spark, sample_dir).toArrow().to_pylist()
+    found = sampled_segmentations(spark, sample_dir).collect()
     decode = SentencePieceProcessor(model_file=PIECE_MODEL).decode
-    assert {row["doc_id"] for row in found} == texts.keys()
-    assert all(row["round_trip"] and decode(row["ids"]) == texts[row["doc_id"]] for row in found)
-    assert len({(row["doc_id"], *row["ids"]) for row in found}) == len(found) > 2 * len(texts)
+    assert {row.doc_id for row in found} == texts.keys()
+    assert all(row.round_trip for row in found)
+    assert all(decode(list(unpacked(row.ids))) == texts[row.doc_id] for row in found)
+    assert len({(row.doc_id, row.ids) for row in found}) == len(found) > 2 * len(texts)
 
 
 def test_odd_rows_decode_to_their_texts(spark):
@@ -76,12 +82,14 @@ def test_draw_depends_on_key_and_seed_but_not_on_the_layout(spark):
     first = rows_of(sample_segmentations(docs, PIECE_MODEL))
     assert rows_of(sample_segmentations(docs.repartition(7), PIECE_MODEL)) == first
     reseeded = rows_of(sample_segmentations(docs, PIECE_MODEL, seed=1))
-    assert len({tuple(row[2]) for row in first + reseeded}) == 2 * len(first)
+    assert len({row[2] for row in first + reseeded}) == 2 * len(first)
     assert sample_segmentations(docs.limit(0), PIECE_MODEL).count() == 0
 
 
 def test_decoding_odd_ids(spark):
-    lists = [None, [], [1, 264, 2], [264, 0], [264, None], [264, 99_999], [264, 3 + 0xE2]]
-    rows = spark.createDataFrame(list(enumerate(lists)), "number int, ids array<int>")
+    lists = [[], [1, 264, 2], [264, 0], [264, 40_000], [264, 3 + 0xE2]]
+    packed = [None, *(np.array(ids, "<u2").tobytes() for ids in lists)]
+    packed.insert(3, packed[3][:-1])
+    rows = spark.createDataFrame(list(enumerate(packed)), "number int, ids binary")
     found = rows_of(rows.select("number", decode_pieces(F.col("ids"), PIECE_MODEL)))
     assert [text for _, text in found] == [None, "", "a", *["a ⁇ "] * 3, "a\ufffd"]
