@@ -25,10 +25,12 @@ from skylag.llm.tasks import (
     map_batches,
     offsets,
     ranges,
+    runs,
 )
 from skylag.llm.vocabularies import load_vocabulary
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 19
 
 _PIECE_COLUMNS = {
     "doc_id": "bigint",
@@ -194,16 +196,19 @@ class Packer:
             yield pa.concat_batches(waiting)
 
     def _packed(self, batches: Batches) -> Batches:
+        """The pieces with their places, in batches of whole sequences."""
         first_id = TaskContext.get().partitionId() << 32
         for pool in self._pools(map(self._cut, by_text_size(batches, _TEXT_BYTES_AT_ONCE))):
             lengths = pool["length"].to_numpy()
             windows, places = best_fit_decreasing(lengths, self.window)
             filled = np.bincount(windows, lengths).astype(np.int64)
             padding = np.where(np.bitwise_count(filled) == 1, 0, self.window - filled)
-            yield (
+            placed = (
                 pool.append_column("sequence_id", pa.array(first_id + windows))
                 .append_column("offset", pa.array(places))
                 .append_column("padding", pa.array(padding[windows]))
-                .take(np.lexsort((places, windows)))
             )
+            order = np.lexsort((places, windows))
+            for part in runs(windows[order] * self.window // _IDS_AT_ONCE):
+                yield placed.take(order[part])
             first_id += len(filled)

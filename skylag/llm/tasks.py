@@ -1,9 +1,7 @@
 """Running numpy and Arrow code inside Spark tasks, on batches of bounded size."""
 
 import itertools
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -14,26 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skylag.session import shuffle_partitions
+from skylag.session import share_package, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
 # The columns of some result rows, in the order of the schema, as lists or arrays.
 Columns = Sequence[Any]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def _share_package() -> None:
-    """Let Python workers find this package in a source checkout, whatever their working folder."""
-    environment = SparkSession.active().sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it says otherwise, batches are kept to 4 MiB.
+
+    A batch is held several times over outside the heap, where executors have little room.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into rows of `schema`."""
-    _share_package()
+    _prepare(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
@@ -48,7 +51,7 @@ def map_batches(
 
 def column_function(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
     """A column expression of type `kind` that is computed a batch at a time."""
-    _share_package()
+    _prepare(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
@@ -104,6 +107,7 @@ def by_text_size(batches: Batches, text_bytes: int) -> Batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for part in runs(offsets(sizes)[:-1] // text_bytes):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -23,6 +23,7 @@ from skylag.llm.tasks import cut_bytes, flat_bytes, offsets
 # Each Python worker remembers this much of the pre-tokens it met last, and of their ids.
 REMEMBERED_BYTES = 16 << 20
 
+_MAX_CHUNKS = 64
 _PRETOKENS_PER_CALL = 256
 
 # How SentencePiece spells a space inside a piece.
@@ -48,14 +49,42 @@ def _byte_pairs(content: np.ndarray) -> np.ndarray:
     return content[:-1].astype(np.uint16) << 8 | content[1:]
 
 
+class _Memory:
+    """The packed ids of recently met pre-tokens. It grows in chunks, so it is seldom copied."""
+
+    def __init__(self) -> None:
+        nothing = pa.array([], pa.binary())
+        self._entries = pa.table({"pretoken": nothing, "ids": nothing})
+        self._last_used = np.empty(0, np.int32)
+        self._clock = 0
+
+    def recall(self, pretokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of some distinct pre-tokens are known, and the ids of those."""
+        places = pc.index_in(self._entries["pretoken"], pretokens)
+        is_used = places.is_valid()
+        self._clock += 1
+        self._last_used[is_used.to_numpy()] = self._clock
+        return places.drop_null().to_numpy(), self._entries["ids"].filter(is_used).combine_chunks()
+
+    def learn(self, pretokens: pa.Array, ids: pa.Array) -> None:
+        """Add entries, and forget the longest unused third of all when they take too much room."""
+        learned = pa.table([pretokens, ids], schema=self._entries.schema)
+        self._entries = pa.concat_tables([self._entries, learned])
+        self._last_used = np.append(self._last_used, np.full(len(ids), self._clock, np.int32))
+        while self._entries.nbytes > REMEMBERED_BYTES:
+            kept = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 3 + 1 :]
+            self._entries, self._last_used = self._entries.take(kept), self._last_used[kept]
+        if self._entries["ids"].num_chunks > _MAX_CHUNKS:
+            self._entries = self._entries.combine_chunks()
+
+
 class Vocabulary(ABC):
     """A tokenizer that is applied one distinct pre-token at a time."""
 
     size: int
 
     def __init__(self) -> None:
-        nothing = pa.array([], pa.large_binary())
-        self._remembered = pa.record_batch({"pretoken": nothing, "ids": nothing})
+        self._memory = _Memory()
 
     @abstractmethod
     def _can_cut(self, content: np.ndarray) -> np.ndarray:
@@ -86,17 +115,14 @@ class Vocabulary(ABC):
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each pre-token as bytes, from memory where possible."""
-        places = pc.index_in(self._remembered["pretoken"], distinct)
-        known = places.drop_null().to_numpy()
+        distinct = distinct.cast(pa.binary())
+        known, recalled = self._memory.recall(distinct)
         new = np.delete(np.arange(len(distinct)), known)
         unknown = distinct.take(new)
         ids, counts = self.tokenize(unknown)
-        learned = pa.record_batch({"pretoken": unknown, "ids": cut_bytes(ids, offsets(counts) * 4)})
-        used, unused = map(self._remembered.filter, (places.is_valid(), places.is_null()))
-        recent = pa.concat_batches([used, learned, unused])
-        sizes = sum(flat_bytes(column)[1] for column in recent.columns)
-        self._remembered = recent[: int(np.searchsorted(sizes[1:], REMEMBERED_BYTES))]
-        return recent["ids"].take(np.argsort(np.concatenate([known, new])))
+        learned = cut_bytes(ids, offsets(counts) * 4).cast(pa.binary())
+        self._memory.learn(unknown, learned)
+        return pa.concat_arrays([recalled, learned]).take(np.argsort(np.concatenate([known, new])))
 
 
 class ByteBpe(Vocabulary):
