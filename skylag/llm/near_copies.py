@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.comparisons import compare_sets, compare_sketches
@@ -157,12 +157,13 @@ def _anchor_meetings(suspects: DataFrame) -> DataFrame:
 def _tiles(seats: DataFrame, chunk_rows: int) -> DataFrame:
     """The seats of each `pool` with a `tile`, such that any two of different circles share one.
 
-    A large pool is cut into chunks, and a tile holds two of them. The pool's largest circle gets
-    chunks of its own, which need not meet each other.
+    A large pool is cut into chunks of whole blocks, and a tile holds two of them. The pool's
+    largest circle gets chunks of its own, which need not meet each other.
     """
     members = F.col("count")
     largest = F.max(F.struct(members, "circle"))
-    pools = seats.groupBy("pool", "circle").count().groupBy("pool").agg(
+    circles = seats.groupBy("pool", "circle").count()
+    pools = circles.groupBy("pool").agg(
         F.sum(members).alias("size"),
         largest["circle"].alias("main_circle"),
         F.ceil(largest["count"] / chunk_rows).alias("main_chunks"),
@@ -171,11 +172,7 @@ def _tiles(seats: DataFrame, chunk_rows: int) -> DataFrame:
     large = materialize(gathered(pools.where(F.col("size") > chunk_rows).drop("size")))
     in_main = F.col("circle").eqNullSafe(F.col("main_circle"))
     main, others = F.zeroifnull("main_chunks"), F.coalesce("other_chunks", F.lit(1))
-
-    def one_of(chunks: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), chunks)
-
-    own = F.when(in_main, others + one_of(main)).otherwise(one_of(others))
+    own = F.when(in_main, others + F.pmod("block", main)).otherwise(F.pmod("block", others))
     last_partner = F.when(in_main, others).otherwise(others + main) - 1
     return (
         lookup_join(seats, large, ["pool"], "left")
