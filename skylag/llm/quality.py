@@ -23,6 +23,7 @@ DIMENSIONS = 16
 LONGEST_NGRAM = 4
 
 _CHARACTERS_AT_ONCE = 1 << 18
+_BYTES_PER_STEP = 1 << 15
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # The word that stands for any word that repeats the one before it. An average cannot see
@@ -82,8 +83,9 @@ def train(
 ) -> QualityModel:
     """Stochastic gradient descent, one text per step, at a rate that falls to zero.
 
-    A step averages a random draw of the text's features. Small draws stand in for short texts
-    and keep the model from relying on any one rare feature.
+    A step averages a random draw of the text's features; in a very long text, they come from one
+    passage anywhere in it. Small draws stand in for short texts and keep the model from relying
+    on any one rare feature.
     """
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
@@ -91,7 +93,9 @@ def train(
     bias = np.zeros(2, np.float32)
     for step in range(steps if examples else 0):
         label, text = examples[random.integers(len(examples))]
-        drawn = random.choice(features(text.decode()), int(2 ** random.uniform(5, 10)))
+        start = random.integers(max(1, len(text) - _BYTES_PER_STEP + 1))
+        passage = text[start : start + _BYTES_PER_STEP].decode(errors="ignore")
+        drawn = random.choice(features(passage), int(2 ** random.uniform(5, 10)))
         buckets, counts = np.unique(drawn, return_counts=True)
         shares = (counts / len(drawn)).astype(np.float32)
         vectors = embeddings[buckets]
