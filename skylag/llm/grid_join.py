@@ -133,11 +133,13 @@ def _link_points(points: pa.RecordBatch, one: slice, other: slice, threshold: fl
     links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
     for a, b in close_leaves(as_matrix(points["coordinates"]), one, other, _epsilon(threshold)):
         linked = vectors[a] @ vectors[b].T / np.sqrt(np.outer(squares[a], squares[b])) >= threshold
-        left, right = np.nonzero(np.triu(linked, 1) if a == b else linked)
-        left, right = left + a.start, right + b.start
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        _unite(roots, left, right)
+        if a == b:
+            linked = np.triu(linked, 1)
+        if linked.any():
+            links[a] += linked @ copies[b]
+            links[b] += linked.T @ copies[a]
+            left, right = np.nonzero(linked & (roots[a, None] != roots[b]))
+            _unite(roots, left + a.start, right + b.start)
     rows = np.flatnonzero(links)
     ids = points["vec_id"]
     return points["fingerprint"].take(rows), ids.take(rows), ids.take(roots[rows]), links[rows]
