@@ -6,6 +6,7 @@ full however long they are, and no documents give no rows.
 """
 
 import logging
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ from skylag.llm.language import fit_languages
 from skylag.llm.near_copies import drop_near_duplicates
 from skylag.llm.quality import MIN_QUALITY
 from skylag.llm.queries import standard_packer, stored_quality_model
-from skylag.scratch import stored
+from skylag.scratch import stored, temporary_scratch
+from skylag.session import build_session
 
 # A text is in a language if that one is at least as likely as all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -78,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    given = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_scratch(spark):
+        run(spark, given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
