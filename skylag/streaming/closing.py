@@ -14,6 +14,7 @@ from skylag.functions.times import calendar_day
 from skylag.operators.fields import typed
 from skylag.operators.messages import decode_flights
 from skylag.scratch import gathered, materialize
+from skylag.sinks.retention import OwnFiles
 from skylag.sinks.tables import Batch, Table
 from skylag.sources.tables import table_path
 from skylag.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic
@@ -89,6 +90,7 @@ class ClosingJob(UpdatingJob):
         self.wait_days = wait_days
         self.set_aside = Table(spark, f"{self.folder}/aside", f"{MESSAGE_SCHEMA}, reason string")
         self._census: Counter[date] = Counter()
+        self._own_notes = OwnFiles(spark)
 
     @abstractmethod
     def advance(self, timely: DataFrame, first_open: date, batch: Batch) -> None:
@@ -103,8 +105,8 @@ class ClosingJob(UpdatingJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        saved = self.remember(f"progress/{batch.number}", lambda: _Progress().as_json(date.min))
-        before = _Progress.from_json(saved)
+        notes = [f"progress/{number}" for number in (batch.number, batch.number + 1)]
+        before = _Progress.from_json(self.remember(notes[0], lambda: _Progress().as_json(date.min)))
         overtaken = F.col("flight_date") < calendar_day(self._first_open_day(before))
         reason = F.coalesce("reason", F.when(overtaken, "day_closed"))
         payload = F.when(reason.isNotNull(), F.col("payload"))
@@ -115,7 +117,9 @@ class ClosingJob(UpdatingJob):
             progress = before.including(messages)
             return progress.as_json(self._frontier(progress))
 
-        after = _Progress.from_json(self.remember(f"progress/{batch.number + 1}", settle))
+        self._own_notes.claim(self._settled_path(notes[1]))
+        after = _Progress.from_json(self.remember(notes[1], settle))
+        self._own_notes.expire([self._settled_path(note) for note in notes])
         self.advance(messages.where(F.col("reason").isNull()), self._first_open_day(after), batch)
 
     def finish(self) -> None:

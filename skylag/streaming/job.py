@@ -96,11 +96,14 @@ class StreamJob(ABC):
 
     def remember(self, name: str, first_value: Callable[[], Any]) -> Any:
         """A JSON value that is settled at the job's first start and kept across restarts."""
-        file = SharedPath(self.spark, f"{self.folder}/settled/{name}.json")
+        file = SharedPath(self.spark, self._settled_path(name))
         if not file.exists():
             file.create_json(first_value())
         return file.read_json()
 
+    def _settled_path(self, name: str) -> str:
+        return f"{self.folder}/settled/{name}.json"
+
     def _check_resumable(self) -> None:
         own = f"{type(self).__name__}({self.selection()})"
         if (first := self.remember("job", lambda: own)) != own:

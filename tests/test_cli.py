@@ -11,6 +11,7 @@ from skylag.plans.common_sql import ALL_FIELDS
 from skylag.plans.ingest import published_flights
 from skylag.plans.rankings_sql import CARRIER_RANKING
 from skylag.sinks.stores import Stores
+from skylag.sinks.tables import Table
 from skylag.sources.topics import FolderTopic, KafkaTopic
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import PLAIN_LINE, deliver, message
@@ -96,6 +97,13 @@ def test_token_application_resumes_under_its_name(skylag, tmp_path):
     assert "|a,a|" in skylag("shards", "raw-archive", "words", tmp_path, tmp_path / "raw", "--show")
 
 
+def test_folders_of_earlier_runs_are_listed_and_left(spark, skylag, tmp_path):
+    for _ in range(2):
+        Table(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    assert skylag("unused", tmp_path) == f"{tmp_path}/table_version=1\n"
+    assert (tmp_path / "table_version=1").is_dir()
+
+
 def test_missing_arguments_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["tokens", "counter", "words"])
