@@ -201,7 +201,7 @@ def _confirmed(suspects: DataFrame, meetings: DataFrame, similarity: Similarity)
         materialize(gathered(meetings.distinct())).lookup, "doc_id"
     )
     compare = functools.partial(compare_sets, similarity)
-    return map_groups(guests, "meeting", compare, "circle bigint, smaller bigint")
+    return map_groups(guests, "meeting", compare, "circle bigint, smaller bigint", uneven=True)
 
 
 def near_duplicates(

@@ -64,21 +64,26 @@ def map_groups(
     key: str,
     function: Callable[[pa.RecordBatch, list[slice]], Iterable[Columns]],
     schema: str,
+    *,
     order: Sequence[str] = (),
+    uneven: bool = False,
 ) -> DataFrame:
     """Call `function` with batches of whole groups, and the slice that each group takes up.
 
     Unlike a call per group, this stays cheap when most groups are tiny. The key is an integer, and
-    the caller must bound the size of a group.
+    the caller must bound the size of a group. Groups are dealt to tasks in turn, unless they are
+    `uneven`: then a further pass samples the keys, and each task gets about as many rows.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in _whole_groups(batches, key):
             yield from function(batch, runs(batch[key].to_numpy()))
 
-    # Unlike a hash, the remainder gives consecutive keys to different tasks.
     tasks = shuffle_partitions(rows.sparkSession)
-    dealt = rows.repartitionById(tasks, F.pmod(key, tasks).cast("int"))
+    if uneven:
+        dealt = rows.repartitionByRange(tasks, key)
+    else:
+        dealt = rows.repartitionById(tasks, F.pmod(key, tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)
 
 
