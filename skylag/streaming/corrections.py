@@ -13,7 +13,6 @@ from pyspark.sql.streaming.state import GroupState
 
 from skylag.functions.parsing import parse_delay
 from skylag.functions.times import utc_instant
-from skylag.operators.extremes import newest
 from skylag.operators.messages import flight_reports
 from skylag.operators.ranking import CARRIER, with_places
 from skylag.schema import FLIGHT_KEY, MESSAGE_ORDER
@@ -103,7 +102,8 @@ def _revise(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Ite
     signs = pa.array(np.repeat([-1, 1], [before.num_rows, after.num_rows]))
     signed = pa.concat_tables([before, after]).append_column("sign", signs)
     changes = signed.group_by(_TALLY, use_threads=False).aggregate([("sign", "sum")])
-    yield changes.rename_columns({"sign_sum": "flights"}).to_pandas()
+    # Spark pads these frames with untyped rows, which pandas warns about for typed columns.
+    yield changes.rename_columns({"sign_sum": "flights"}).to_pandas().astype(object)
 
 
 class CorrectedCarrierRanking(UpdatingJob):

@@ -39,7 +39,7 @@ def application_folder(spark: SparkSession, application: str, target: str | None
     """Where an application keeps its position and tables, so that a later session finds them."""
     parent = target or spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not parent:
-        raise ValueError(f"a lasting folder is needed: give a target or set {SHARED_FOLDER_SETTING}")
+        raise ValueError(f"no lasting folder: give a target or set {SHARED_FOLDER_SETTING}")
     return f"{parent.rstrip('/')}/{application}"
 
 

@@ -137,8 +137,8 @@ def start_token_store(
 ) -> tuple[TokenStore, StreamingQuery]:
     """Start counting the tokens of a sharded `stream` at a `location`.
 
-    The read position and the store are kept in `<target>/<application>`, by default in the folder that
-    `spark.checkpoint.dir` names; without either, the job refuses to start. Starting the same
+    The read position and the store are kept in `<target>/<application>`, by default in the folder
+    that `spark.checkpoint.dir` names; without either, the job refuses to start. Starting the same
     application again resumes it; another name reads independently.
     """
     given = {"application": application, "stream": stream, "location": location}
