@@ -1,17 +1,17 @@
 """Packing documents into training sequences by best-fit decreasing.
 
 A document is cut only if it is longer than a sequence (Ding et al., "Fewer Truncations Improve
-Language Modeling", 2024). Documents are dealt to tasks by a hash, so every task has the same mix
+Language Modeling", 2024). Documents are dealt into pools by a hash, so every pool has the same mix
 of lengths, and packing each on its own wastes hardly more than packing all together would.
 """
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +28,20 @@ from skylag.llm.tasks import (
     runs,
 )
 from skylag.llm.vocabularies import load_vocabulary
+from skylag.operators.joins import lookup_join, spread
+from skylag.scratch import materialize
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 19
 
+# What a row weighs in a pool besides its text.
+_ROW_BYTES = 32
+
+# Once every core has this many tasks, a task takes several pools, so that the blocks of the
+# shuffle do not become tiny.
+_TASKS_PER_CORE = 8
+_MOST_POOLS_PER_TASK = 16
+
 _PIECE_COLUMNS = {
     "doc_id": "bigint",
     "start": "bigint",
@@ -98,12 +108,58 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return windows, places
 
 
+def _shared_out(floods: DataFrame, pools: int) -> DataFrame:
+    """Deal the `copies` of each row to the pools in turn, starting at its own `pool`.
+
+    A row multiplies in two steps, so that no task has to write it for every pool.
+    """
+    step, last = math.isqrt(pools), F.least("copies", F.lit(pools)) - 1
+    firsts = floods.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(step - 1))))
+    return (
+        spread(firsts.where(F.col("turn") <= last), "lot", "turn")
+        .withColumn("turn", F.explode(F.sequence("turn", last, F.lit(step))))
+        .withColumn("pool", (F.col("pool") + F.col("turn")) % pools)
+        .withColumn("copies", F.expr(f"(copies - turn - 1) div {pools} + 1"))
+        .drop("turn")
+    )
+
+
+def _pooled(texts: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with a hash `lot`, a `pool` and their `copies` there, and the number of pools.
+
+    A row that is repeated often enough to crowd its pool is counted, and shared by all pools.
+    """
+    lots = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+    is_flood = (F.count("*") > 1) & (weight > pool_bytes / 8)
+    floods = materialize(
+        lots.groupBy("lot")
+        .agg(weight.alias("weight"), is_flood.alias("is_flood"))
+        .groupBy(F.when(F.col("is_flood"), F.col("lot")).alias("lot"))
+        .agg(F.sum("weight").alias("weight")),
+        total=F.sum("weight"),
+        found=F.count("lot"),
+    )
+    pools = math.ceil((floods.metrics["total"] or 1) / pool_bytes)
+    pooled = lots.withColumns({"pool": F.pmod("lot", pools), "copies": F.lit(1)})
+    if not floods.metrics["found"]:
+        return pooled, pools
+    ordinary, flooded = (lookup_join(pooled, floods, ["lot"], how) for how in ("anti", "semi"))
+    counted = flooded.groupBy("lot", "pool", "doc_id", "text").agg(F.count("*").alias("copies"))
+    return ordinary.unionByName(_shared_out(counted, pools)), pools
+
+
+def _by_pool(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    parts = (batch[part] for batch in batches for part in runs(batch["pool"].to_numpy()))
+    return itertools.groupby(parts, key=lambda part: part["pool"][0].as_py())
+
+
 @dataclass(frozen=True)
 class Packer:
     """Turns documents into sequences of at most `window` ids, stored as `id_type`.
 
     A document is the ids of its whole text and then `end_id`; a null or empty text is that id
-    alone. Every row is packed, also one that is repeated or has no id. A task takes about
+    alone. Every row is packed, also one that is repeated or has no id. A pool holds about
     `pool_bytes` of text, so the result depends on the rows but not on their files or the cluster.
     """
 
@@ -156,14 +212,20 @@ class Packer:
         return map_batches(self._dealt(texts_of(docs, id_col, text_col)), pack, schema)
 
     def _dealt(self, texts: DataFrame) -> DataFrame:
-        """The texts in an order that a rerun task finds again."""
+        """The texts by `pool`, in an order that a rerun task finds again."""
         largest_id = max(self.end_id, load_vocabulary(self.tokenizer_path).size - 1)
         if self.window < 1 or largest_id > np.iinfo(self.id_type).max:
             raise ValueError(f"the window must be positive, and {self.id_type} hold {largest_id}")
-        (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
-        lots = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-        tasks = math.ceil((size or 1) / self.pool_bytes)
-        return lots.repartition(tasks, "lot").sortWithinPartitions("lot", "doc_id").drop("lot")
+        pooled, pools = _pooled(texts, self.pool_bytes)
+        enough = _TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+        per_task = min(math.ceil(pools / enough), _MOST_POOLS_PER_TASK)
+        task = F.expr(f"int(pool div {per_task})")
+        return (
+            pooled.repartitionById(math.ceil(pools / per_task), task)
+            .sortWithinPartitions("pool", "lot", "doc_id")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("pool", "doc_id", "text")
+        )
 
     def _cut(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Tokenize documents, and cut each into full windows and what is left."""
@@ -184,31 +246,19 @@ class Packer:
             }
         )
 
-    def _pools(self, parts: Iterable[pa.RecordBatch]) -> Batches:
-        """A task's pieces together, unless repeated rows gave it several times its share."""
-        waiting, size = [], 0
-        for part in parts:
-            waiting.append(part)
-            if (size := size + part.nbytes) > 4 * self.pool_bytes:
-                yield pa.concat_batches(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield pa.concat_batches(waiting)
-
     def _packed(self, batches: Batches) -> Batches:
         """The pieces with their places, in batches of whole sequences."""
-        first_id = TaskContext.get().partitionId() << 32
-        for pool in self._pools(map(self._cut, by_text_size(batches, _TEXT_BYTES_AT_ONCE))):
+        for number, texts in _by_pool(batches):
+            pool = pa.concat_batches(map(self._cut, by_text_size(texts, _TEXT_BYTES_AT_ONCE)))
             lengths = pool["length"].to_numpy()
             windows, places = best_fit_decreasing(lengths, self.window)
             filled = np.bincount(windows, lengths).astype(np.int64)
             padding = np.where(np.bitwise_count(filled) == 1, 0, self.window - filled)
-            placed = (
-                pool.append_column("sequence_id", pa.array(first_id + windows))
+            pool = (
+                pool.append_column("sequence_id", pa.array((number << 32) + windows))
                 .append_column("offset", pa.array(places))
                 .append_column("padding", pa.array(padding[windows]))
             )
             order = np.lexsort((places, windows))
             for part in runs(windows[order] * self.window // _IDS_AT_ONCE):
-                yield placed.take(order[part])
-            first_id += len(filled)
+                yield pool.take(order[part])

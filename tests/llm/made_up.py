@@ -20,8 +20,9 @@ NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "1", "spark.sql.autoBroadcastJoinThres
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "block bucket canonical_url circle component_id count fingerprint home host kept key key_hash "
-    "kind listed lot n_tokens node part path position rank row rule salt score shift tile vector"
+    "block bucket canonical_url circle component_id copies count fingerprint first_key given_id "
+    "home host kept key key_hash kind listed lot n_tokens node part path pool position rank row "
+    "rule salt score shift tile uses vector"
 ).split()
 
 ODD_TEXTS = [

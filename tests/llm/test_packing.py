@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skylag.llm.corpus import read_corpus
 from skylag.llm.packing import Packer, best_fit_decreasing
@@ -64,6 +65,32 @@ def test_odd_rows_and_a_flood_of_one_row(spark):
     pieces.unpersist()
 
 
+@pytest.mark.parametrize("flood", [(7, prose(7, 30)), (None, None)])
+def test_flood_of_one_row_is_shared_by_all_tasks_in_any_layout(spark, flood):
+    rows = [(row, prose(row, row % 60)) for row in range(10, 410)] + [flood] * 1001
+    packer = Packer(BYTE_BPE, end_id=1, window=256, pool_bytes=20_000)
+    docs = documents(spark, rows)
+    found = rows_of(packer.pieces(docs).withColumn("task", F.spark_partition_id()))
+    shares = Counter(row[-1] for row in found if row[0] == flood[0])
+    assert shares.total() == 1001 and max(shares.values()) - min(shares.values()) <= 1
+    assert len(shares) == len({row[-1] for row in found}) > 4
+    assert rows_of(packer.pieces(docs.repartition(3))) == [row[:-1] for row in found]
+
+
+def test_task_packs_several_pools_when_there_are_many(spark):
+    rows = [(row, prose(row, row % 40)) for row in range(3000)]
+    size = sum(len(text) for _, text in rows) // (12 * spark.sparkContext.defaultParallelism)
+    pieces = Packer(BYTE_BPE, end_id=1, window=64, pool_bytes=size).pieces(documents(spark, rows))
+    pieces = pieces.withColumn("task", F.spark_partition_id()).cache()
+    pools = rows_of(pieces.select(F.shiftright("sequence_id", 32), "task").distinct())
+    tasks = [task for _, task in pools]
+    assert tasks == sorted(tasks) and len(dict(pools)) == len(pools) > len(set(tasks))
+    found = rows_of(pieces, "doc_id", "start", "doc_tokens", "ids")
+    assert found == list(expected_pieces(rows, 64))
+    assert all(sequence_lengths(pieces, 64))
+    pieces.unpersist()
+
+
 def test_sequences_are_their_pieces_in_any_layout(spark):
     docs = documents(spark, [(row, prose(row, row % 40)) for row in range(200)])
     packer = Packer(BYTE_BPE, end_id=1, window=64, id_type="<u2", pool_bytes=10_000)
