@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm.components import connected_components
 from skylag.llm.positions import with_positions
+from skylag.llm.row_keys import RowKeys
 from skylag.llm.tasks import Columns, column_function, map_groups, runs
 from skylag.llm.vectors import as_matrix, is_usable, sample_matrix, vector_column
 from skylag.operators.joins import lookup_join
@@ -31,8 +32,15 @@ _FAN_OUT = 16
 _LEAF_ROWS = 192
 
 
+def _rescaled(matrix: np.ndarray) -> np.ndarray:
+    """Each row near size one, so that its square is in range. A power of two rounds nothing."""
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+    return np.ldexp(matrix, -exponents)
+
+
 def _principal_coordinates(sample: np.ndarray) -> Column:
     """The unit `vector` along the sample's leading principal axes; zeros if its length differs."""
+    sample = _rescaled(sample)
     units = sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), np.finfo(float).tiny)
     axes = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:GRID_DIMENSIONS]
 
@@ -40,7 +48,7 @@ def _principal_coordinates(sample: np.ndarray) -> Column:
         coordinates = np.zeros((len(vectors), GRID_DIMENSIONS))
         fitting = vectors.value_lengths().to_numpy() == axes.shape[1]
         if fitting.any():
-            matrix = as_matrix(vectors.filter(fitting))
+            matrix = _rescaled(as_matrix(vectors.filter(fitting)))
             norms = np.linalg.norm(matrix, axis=1, keepdims=True)
             coordinates[fitting, : len(axes)] = matrix @ axes.T / norms
         bounds = np.arange(len(vectors) + 1) * GRID_DIMENSIONS
@@ -128,7 +136,7 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _link_points(points: pa.RecordBatch, one: slice, other: slice, threshold: float) -> Columns:
     """For each linked point, its number of links and the root of its tree: never all pairs."""
-    vectors, copies = as_matrix(points["vector"]), points["copies"].to_numpy()
+    vectors, copies = _rescaled(as_matrix(points["vector"])), points["copies"].to_numpy()
     squares = (vectors**2).sum(axis=1)
     links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
     for a, b in close_leaves(as_matrix(points["coordinates"]), one, other, _epsilon(threshold)):
@@ -187,7 +195,7 @@ def near_duplicate_vectors(
     id it reaches) and `kept` (that id is its own). Only vectors of equal length are compared, and
     only rows that are equal in the column `within`, if one is named. A row links with nothing if
     that column or its id is null, or its vector is null, zero or holds a null or non-finite
-    component. Repeated rows are copies like any others, and rows with one id share a component.
+    component. Repeated rows are copies like any others, and sharing an id is no link.
 
     Exact copies take part once. The axes are fitted on at most `sample_size` vectors, which affects
     only the speed: if no axis stands out, few blocks can be skipped.
@@ -198,12 +206,14 @@ def near_duplicate_vectors(
     group = F.col(within) if within else F.lit(0)
     takes_part = vec_id.isNotNull() & group.isNotNull() & is_usable(vector)
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), group, vector)), 16, "0") for half in (1, 2))
-    keyed = rows.select(
+    given = rows.select(
         vec_id.alias("vec_id"),
         vector.alias("vector"),
         F.xxhash64(group, F.size(vector)).alias("kind"),
         F.when(takes_part, F.unhex(F.concat(*halves))).alias("fingerprint"),
     )
+    keys = RowKeys.of(given, "vec_id")
+    keyed = keys.keyed(given, "fingerprint")
     points = stored(
         keyed.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "kind", "vector")
@@ -227,10 +237,12 @@ def near_duplicate_vectors(
     )
     components = connected_components(linked.select("node", "root"))
     outcomes = materialize(totals.join(components.lookup, "node", "left"))
-    component_id = F.coalesce("component_id", "node", "vec_id")
-    return lookup_join(keyed, outcomes, ["fingerprint"], "left").select(
+    groups = lookup_join(keyed, outcomes, ["fingerprint"], "left").select(
         "vec_id",
+        "given_id",
         F.zeroifnull("n_links").alias("n_links"),
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
+        F.coalesce("component_id", "node", "vec_id").alias("component_id"),
+    )
+    return keys.named(groups).selectExpr(
+        "given_id AS vec_id", "n_links", "component_id", "component_id <=> given_id AS kept"
     )

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from skylag.llm.comparisons import compare_sets, compare_sketches
 from skylag.llm.components import connected_components
-from skylag.llm.corpus import texts_of
+from skylag.llm.corpus import text_bytes, texts_of
 from skylag.llm.odd_sketch import Similarity
+from skylag.llm.row_keys import RowKeys
 from skylag.llm.tasks import Batches, Columns, column_function, map_batches, map_groups
 from skylag.operators.joins import lookup_join, salted_join
 from skylag.scratch import Materialized, gathered, materialize, stored
@@ -51,9 +52,12 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 sizes.append(len(shingles))
                 fingerprints.append(xxhash.xxh3_128_digest(shingles) if linkable else None)
                 buckets.append(similarity.band_keys(shingles) if linkable else None)
-            yield batch["doc_id"], sizes, fingerprints, buckets
+            yield batch["doc_id"], batch["given_id"], sizes, fingerprints, buckets
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>"
+    schema = (
+        "doc_id bigint, given_id bigint, "
+        "n_shingles bigint, fingerprint binary, buckets array<bigint>"
+    )
     return stored(map_batches(texts, sign, schema))
 
 
@@ -204,6 +208,25 @@ def _confirmed(suspects: DataFrame, meetings: DataFrame, similarity: Similarity)
     return map_groups(guests, "meeting", compare, "circle bigint, smaller bigint", uneven=True)
 
 
+def _grouped(texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Per keyed text: `doc_id`, `given_id`, `n_shingles` and its smallest key as `component_id`."""
+    represented = _represented(_signatures(texts, similarity))
+    neighbourhoods = _neighbourhoods(represented, crowd_rows=block_rows // 2)
+    suspects = _suspects(texts, neighbourhoods, similarity)
+    fair_share = suspects.count() // shuffle_partitions(texts.sparkSession)
+    block_rows = min(block_rows, max(fair_share, _SMALLEST_BLOCK))
+
+    alone = _in_blocks(suspects.withColumn("circle", F.col("doc_id")), block_rows)
+    circles = connected_components(_confirmed(alone, _anchor_meetings(alone), similarity))
+    circled = _in_blocks(_in_circles(suspects, circles, block_rows), block_rows)
+    links = _confirmed(circled, _likely_meetings(circled, similarity, block_rows), similarity)
+
+    components = connected_components(links.union(circles.rows))
+    return lookup_join(represented.drop("buckets"), components, ["node"], "left").select(
+        "doc_id", "given_id", "n_shingles", F.coalesce("component_id", "node").alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -217,27 +240,13 @@ def near_duplicates(
     Each row gives `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and `kept`
     (that id is its own). Whole texts count, however long, and every link is confirmed on their
     full sets. A text that is null or has no word links with nothing. Nor does a row without an
-    id, whose component is null. Repeated rows each get the same result.
+    id, whose component is null. Repeated rows each get the same result, and different texts
+    under one id are different documents.
     """
     texts = texts_of(docs, id_col, text_col)
-    represented = _represented(_signatures(texts, similarity))
-    neighbourhoods = _neighbourhoods(represented, crowd_rows=block_rows // 2)
-    suspects = _suspects(texts, neighbourhoods, similarity)
-    fair_share = suspects.count() // shuffle_partitions(docs.sparkSession)
-    block_rows = min(block_rows, max(fair_share, _SMALLEST_BLOCK))
-
-    alone = _in_blocks(suspects.withColumn("circle", F.col("doc_id")), block_rows)
-    circles = connected_components(_confirmed(alone, _anchor_meetings(alone), similarity))
-    circled = _in_blocks(_in_circles(suspects, circles, block_rows), block_rows)
-    links = _confirmed(circled, _likely_meetings(circled, similarity, block_rows), similarity)
-
-    components = connected_components(links.union(circles.rows))
-    component_id = F.coalesce("component_id", "node")
-    return lookup_join(represented.drop("buckets"), components, ["node"], "left").select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    keys = RowKeys.of(texts, "doc_id")
+    return keys.named(_grouped(keys.keyed(texts, "text"), similarity, block_rows)).selectExpr(
+        "given_id AS doc_id", "n_shingles", "component_id", "component_id <=> given_id AS kept"
     )
 
 
@@ -248,22 +257,25 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns.
+    """One row of each group of `near_duplicates`, with all its columns: that of the smallest id.
 
-    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    If several rows of a group have this id, a hash of their texts picks one. Rows without an id
+    all stay.
     """
-    groups = near_duplicates(docs, similarity, id_col=id_col, text_col=text_col)
-    by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    doubtful = materialize(
-        gathered(by_id.where("NOT kept OR n > 1").drop("n")), repeated=F.bool_or("kept")
-    )
     whole = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"),
-        F.xxhash64(text_col).alias("text_hash"),
+        text_bytes(text_col).alias("text"),
         F.struct("*").alias("row"),
     )
-    marked = lookup_join(whole, doubtful, ["doc_id"], "left")
+    keys = RowKeys.of(whole, "doc_id")
+    keyed = keys.keyed(whole, "text")
+    groups = keys.named(_grouped(keyed.drop("row"), similarity, BLOCK_ROWS))
+    by_key = groups.groupBy("doc_id", F.expr("doc_id = first_key").alias("kept")).count()
+    doubtful = materialize(
+        gathered(by_key.where("NOT kept OR count > 1").drop("count")), repeated=F.bool_or("kept")
+    )
+    marked = lookup_join(keyed.select("doc_id", "row"), doubtful, ["doc_id"], "left")
     staying = marked.where(F.col("kept").isNull())
     if doubtful.metrics["repeated"]:
-        staying = staying.union(marked.where("kept").dropDuplicates(["doc_id", "text_hash"]))
+        staying = staying.union(marked.where("kept").dropDuplicates(["doc_id"]))
     return staying.select("row.*")

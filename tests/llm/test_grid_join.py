@@ -53,6 +53,22 @@ def test_odd_rows(spark):
     ]
 
 
+def test_sharing_an_id_is_no_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.1, 1.0]), (6, [-1.0, 0.1])]
+    rows += [(5, vector) for vector in ([1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], None)]
+    found = near_duplicate_vectors(frame(spark, [(*row, 1) for row in rows], SCHEMA))
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [
+        *[(1, 1, 1), (2, 1, 2), (5, 0, 5)],
+        *[(5, 1, 1), (5, 1, 2), (5, 1, 5), (6, 1, 5)],
+    ]
+
+
+def test_huge_and_tiny_vectors_keep_their_direction(spark):
+    rows = [(row, [size, 2 * size], 1) for row, size in enumerate((1.0, 1e200, 1e-200))]
+    found = near_duplicate_vectors(frame(spark, [*rows, (3, [1e200, -1e200], 1)], SCHEMA))
+    assert rows_of(found, "n_links", "component_id") == [(0, 3), (2, 0), (2, 0), (2, 0)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(frame(spark, [], SCHEMA)).count() == 0
 

@@ -94,6 +94,21 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert rows_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in (None, 3, 4, 5)]
 
 
+def test_sharing_an_id_is_no_link(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    rows = [(1, a), (2, b), (5, a), (5, f"{b} more"), (5, c), (5, None), (6, f"{c} more"), (7, d)]
+    found = rows_of(near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(1, 1), (2, 2), (5, 1), (5, 2), (5, 5), (5, 5), (6, 5), (7, 7)]
+
+
+def test_dropping_judges_the_texts_of_a_reused_id_one_by_one(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    staying = [(1, a), (2, b), (5, c), (7, ""), (7, d)]
+    going = [(5, a), (5, f"{b} more"), (5, c), (6, f"{c} more"), (7, d), (7, d.upper())]
+    kept = rows_of(drop_near_duplicates(documents(spark, staying + going)), "doc_id", "text")
+    assert [(doc_id, text.lower()) for doc_id, text in kept] == staying
+
+
 def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     similarity, source = Similarity(), np.random.default_rng(0)
 
