@@ -19,11 +19,12 @@ def labelled_sample(
 
     `texts` has `doc_id` and `text`; `labels` has `doc_id` and `label`, and its rows with a null
     are ignored. Every label gets an equal share of both bounds, so a rare one is not crowded out.
-    Rows are drawn by a hash of their id, so the layout of the tables does not matter. Only the
-    drawn ids are broadcast, and only their texts are shuffled.
+    Rows are drawn by a hash of their id, so the layout of the tables does not matter. An id with
+    several texts gives the least. Only the drawn ids are broadcast, and only their texts shuffled.
     """
     labels = labels.dropna().withColumn("lot", F.pmod(F.xxhash64("doc_id"), _LOTS) / _LOTS)
-    counts = materialize(labels.groupBy("label").count())
+    ids = F.approx_count_distinct("doc_id").alias("ids")
+    counts = materialize(labels.groupBy("label").agg(ids))
     if counts.row_count > MAX_LABELS:
         raise ValueError(f"found {counts.row_count} labels; a model has at most {MAX_LABELS}")
     if not counts.row_count:
@@ -34,20 +35,19 @@ def labelled_sample(
     by_lot = Window.partitionBy("label").orderBy("lot", "doc_id")
     drawn = (
         labels.join(counts.lookup, "label")
-        .where(F.col("lot") * F.col("count") <= 2 * rows_each + 100)
+        .where(F.col("lot") * F.col("ids") <= 2 * rows_each + 100)
         .select("label", "lot", "doc_id")
         .distinct()
         .withColumn("place", F.row_number().over(by_lot))
         .where(F.col("place") <= rows_each)
     )
-    in_turn = Window.partitionBy("label").orderBy("place", "text")
     size = F.octet_length("text")
-    fits = (F.sum(size).over(in_turn) <= bytes_each) & (F.row_number().over(in_turn) <= rows_each)
     sample = (
         texts.join(F.broadcast(drawn), "doc_id")
         .where(size <= bytes_each)
-        .distinct()
-        .withColumn("fits", fits)
-        .where("fits")
+        .groupBy("label", "place")
+        .agg(F.min("text").alias("text"))
+        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("place")))
+        .where(F.col("so_far") <= bytes_each)
     )
     return sorted((label, bytes(text)) for label, text in sample.select("label", "text").collect())

@@ -100,6 +100,20 @@ def test_sample_keeps_its_bounds_and_the_rare_label(spark):
         assert [label for label, _ in sample] == [False] * common + [True] * 3
 
 
+def test_sample_takes_one_text_of_a_reused_id(spark):
+    rows = [(row % 3, f"{row:04}") for row in range(3000)]
+    texts = texts_of(documents(spark, rows), "doc_id", "text")
+    sample = labelled_sample(texts, texts.select("doc_id", F.lit(1).alias("label")), 3000, 10_000)
+    assert sample == [(1, b"0000"), (1, b"0001"), (1, b"0002")]
+
+
+def test_repeated_rows_do_not_thin_the_sample_out(spark):
+    rows = [(row, str(row)) for row in range(10)] * 500
+    texts = texts_of(documents(spark, rows), "doc_id", "text")
+    sample = labelled_sample(texts, texts.select("doc_id", F.lit(1).alias("label")), 10, 10_000)
+    assert len(sample) == 10
+
+
 def test_gradients_of_the_network_match_finite_differences():
     model = language.train([("aa", b"abc"), ("bb", b"xyz")], steps=5)
     source = np.random.default_rng(0)
