@@ -8,10 +8,12 @@ range of slots at a fixed stride, so a trainer reads straight through and can re
 import hashlib
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,15 @@ _SLOTS_AT_ONCE = 2048
 # With this, a write frees its shuffle files when it ends, not at some later garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Arrow's names for the file systems that Spark calls otherwise.
+_ARROW_SCHEMES = {"": "file", "s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(folder: str) -> str:
+    """An absolute folder as Arrow spells it. Spark's spelling escapes no character."""
+    scheme, host, path = re.fullmatch(r"(?s)(?:([^:/]+):)?(?://([^/]*))?(.*)", folder).groups("")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}"
+
 
 def permute(positions: np.ndarray, size: int, key: str) -> np.ndarray:
     """Where the keyed permutation of `range(size)` puts each position.
@@ -67,7 +78,7 @@ class Shards:
     @classmethod
     def open(cls, folder: str) -> Self:
         """The finished shards at a URI or absolute path. This and `read` need no Spark."""
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = fs.FileSystem.from_uri(arrow_uri(folder))
         with system.open_input_stream(f"{path}/manifest.json") as manifest:
             return cls(**json.load(manifest) | {"folder": folder})
 
@@ -111,7 +122,7 @@ class Shards:
         return spark.read.parquet(f"{self.folder}/index")
 
     def _file(self, shard: int) -> tuple[fs.FileSystem, str]:
-        system, path = fs.FileSystem.from_uri(self.folder)
+        system, path = fs.FileSystem.from_uri(arrow_uri(self.folder))
         return system, f"{path}/shard-{shard:08d}.bin"
 
     def _write(self, batches: Batches) -> Iterator[Columns]:

@@ -5,7 +5,7 @@ import pytest
 
 from skylag.llm.corpus import read_corpus
 from skylag.llm.queries import training_shards
-from skylag.llm.training_order import Shards, permute, write_training_order
+from skylag.llm.training_order import Shards, arrow_uri, permute, write_training_order
 from tests.compare import rows_of
 from tests.llm.made_up import BYTE_BPE, frame
 from tests.llm.test_token_counts import library_encoder
@@ -65,6 +65,20 @@ def test_documents_can_be_rebuilt_from_the_shards(spark, sample_dir, tmp_path):
     assert rebuilt == {doc_id: [*library_encoder(BYTE_BPE)(text), 1] for doc_id, text in texts}
 
 
+@pytest.mark.parametrize("name", ["epoch 1", "année#2", "50%25"])
+def test_folder_name_needs_no_escaping(spark, tmp_path, name):
+    rows = frame(spark, [(1, np.array([5, 6], "<u2").tobytes(), "")], SCHEMA)
+    shards = write_training_order(rows, str(tmp_path / name), "k", window=2)
+    assert [file.parent.name for file in tmp_path.glob("*/shard-*")] == [name]
+    for folder in (shards.folder, str(tmp_path / name)):
+        assert [ids.tolist() for ids in Shards.open(folder).read()] == [[[5, 6]]]
+
+
+def test_remote_folders_are_spelled_for_arrow():
+    assert arrow_uri("s3a://bucket/epoch 1") == "s3://bucket/epoch%201"
+    assert arrow_uri("hdfs://host:8020/shards") == "hdfs://host:8020/shards"
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     shards = write_training_order(frame(spark, [], SCHEMA), str(tmp_path), "k")
     assert list(Shards.open(str(tmp_path)).read()) == []
