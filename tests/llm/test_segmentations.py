@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,6 +36,36 @@ def all_segmentations(text: str, alpha: float) -> dict[tuple, float]:
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file that is made up for the test: these pieces, and bytes for everything else."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    ordinary, unknown, byte = 1, 2, 6
+    with_byte_fallback, keeping_spaces = field(2, b"\x98\x02\x01"), field(3, b"\x20\x00")
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(text, score, ordinary) for text, score in scores.items()]
+    return b"".join([*pieces, with_byte_fallback, keeping_spaces])
+
+
+def test_unigram_model_gives_the_segmentations_and_scores_of_its_library(spark, tmp_path):
+    path, text = tmp_path / "unigram.model", "abab baé"
+    scores = {"▁": -2.5, "a": -1.5, "b": -1.75, "ab": -2.25, "▁a": -3.5, "ba": -4.0, "▁aba": -6.5}
+    path.write_bytes(unigram_model(scores))
+    library = SentencePieceProcessor(model_file=str(path))
+    listed = library.nbest_encode_as_ids(text, 100)
+    weights = {tuple(ids): math.exp(0.5 * sum(library.get_score(ids))) for ids in listed}
+    found = sample_segmentations(documents(spark, [(1, text)]), str(path), samples=100).collect()
+    assert 10 < len(found) == len(weights) < 100
+    assert {unpacked(row.ids): math.exp(row.log_prob) for row in found} == pytest.approx(
+        {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+    )
+
+
 def test_asking_for_more_than_exist_lists_them_all(spark):
     expected = all_segmentations("the cat.", 0.5)
     docs = documents(spark, [(1, "the cat.")])
