@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from skylag.scratch import materialize
 
 _TOLERANCE = 1e-13
 
+# Up to this many unknowns, their whole system of equations is fetched: at most a million entries.
+DENSE_UNKNOWNS = 1000
+
 
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
@@ -34,8 +38,25 @@ def _conjugate_gradients(
     raise ArithmeticError("the effects did not converge")
 
 
+def _overlaps(cells: DataFrame, few: str, many: str, codes: pa.Array, penalty: float) -> np.ndarray:
+    """For any two `codes` of `few`, how much of the one's effect `many` takes from the other."""
+    entries = (
+        cells.groupBy(many)
+        .agg(F.collect_list(F.struct(few, "n")).alias("peers"), F.sum("n").alias("total"))
+        .select("peers", "total", F.inline("peers").alias("one", "n"))
+        .select("one", "n", "total", F.inline("peers").alias("other", "m"))
+        .groupBy("one", "other")
+        .agg(F.sum(F.col("n") / (F.col("total") + penalty) * F.col("m")).alias("overlap"))
+        .toArrow()
+    )
+    matrix = np.zeros((len(codes), len(codes)))
+    ones, others = (pc.index_in(entries[side], codes).to_numpy() for side in ("one", "other"))
+    matrix[ones, others] = entries["overlap"].to_numpy()
+    return matrix
+
+
 def two_way_effects(
-    rows: DataFrame, few: str, many: str, measure: str, penalty: float
+    rows: DataFrame, few: str, many: str, measure: str, penalty: float, dense: int = DENSE_UNKNOWNS
 ) -> DataFrame:
     """The effects that minimise the squared errors plus `penalty` times their own squares.
 
@@ -43,9 +64,9 @@ def two_way_effects(
     has `factor`, `code`, `row_count` and `effect`.
 
     The rows are read once, into a count and a sum per pair of codes. Given the effects of `few`,
-    those of `many` have a closed form, so only the former are unknowns. They are found by
-    conjugate gradients, each step one Spark job over the pairs; like any model's coefficients,
-    that vector is all that leaves the cluster.
+    those of `many` have a closed form, so only the former are unknowns. Up to `dense` of them are
+    solved from one aggregation of their equations. More take conjugate gradients, each step one
+    Spark job over the pairs, so that only the vector of coefficients leaves the cluster.
     """
     counted = rows.groupBy(few, many).agg(F.count("*").alias("n"), F.sum(measure).alias("total"))
     cells = materialize(counted, mean=F.try_divide(F.sum("total"), F.sum("n")))
@@ -72,8 +93,12 @@ def two_way_effects(
         rest = left_to_few(with_effects(effects), n * F.col("effect"))["rest"]
         return rest.to_numpy() + penalty * effects
 
-    diagonal = codes["n"].to_numpy() + penalty
-    solved = with_effects(_conjugate_gradients(multiply, codes["rest"].to_numpy(), diagonal))
+    diagonal, target = codes["n"].to_numpy() + penalty, codes["rest"].to_numpy()
+    if len(codes) <= dense:
+        system = np.diag(diagonal) - _overlaps(cells.rows, few, many, codes[few], penalty)
+        solved = with_effects(np.linalg.solve(system, target))
+    else:
+        solved = with_effects(_conjugate_gradients(multiply, target, diagonal))
     both = F.stack(F.lit(2), F.lit(few), few, "effect", F.lit(many), many, "other_effect")
     return (
         solved.withColumn("other_effect", effect_of_many(excess - n * F.col("effect")))

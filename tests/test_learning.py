@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skylag.operators.clustering import with_clusters
+from skylag.operators.effects import two_way_effects
 from skylag.plans import booking, learning
 from skylag.plans.common_sql import FLIGHTS, present
 from tests.compare import assert_matches_sql, rows_of, run_sql, sql_rows
@@ -94,6 +95,17 @@ def test_effects_solve_the_normal_equations(spark, data_dir):
     assert {f"{row.factor} {row.code}": row.flight_count for row in result} == dict(design.sum())
 
 
+def test_effects_are_the_same_when_their_system_is_too_large_to_fetch(spark):
+    rows = spark.range(500).selectExpr(
+        "string(id % 7 % 4) AS carrier", "string(id * id % 11) AS origin", "id % 13 / 2 AS delay"
+    )
+    fetched, iterated = (
+        rows_of(two_way_effects(rows, "carrier", "origin", "delay", 10, dense)) for dense in (4, 3)
+    )
+    assert [row[:3] for row in iterated] == [row[:3] for row in fetched]
+    assert [row[3] for row in iterated] == pytest.approx([row[3] for row in fetched], abs=1e-10)
+
+
 def test_every_airport_is_nearest_to_its_own_cluster(spark, data_dir):
     result = learning.learn_airport_clusters(spark, data_dir)
     sql = f"""
