@@ -54,7 +54,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
 def test_unigram_model_gives_the_segmentations_and_scores_of_its_library(spark, tmp_path):
     path, text = tmp_path / "unigram.model", "abab baé"
-    scores = {"▁": -2.5, "a": -1.5, "b": -1.75, "ab": -2.25, "▁a": -3.5, "ba": -4.0, "▁aba": -6.5}
+    scores = {"▁": -2.5, "a": -1.5, "b": -1.75, "ab": -2.25, "▁a": -3, "ba": -4, "▁aba": -6}
     path.write_bytes(unigram_model(scores))
     library = SentencePieceProcessor(model_file=str(path))
     listed = library.nbest_encode_as_ids(text, 100)
