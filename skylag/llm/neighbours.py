@@ -26,6 +26,9 @@ _QUERY_BITS = 4
 
 _ROWS_IN_CACHE = 256
 
+# After a wave, this many times as much of the index has been searched as before it.
+_WAVE_GROWTH = 8
+
 
 class Codes(NamedTuple):
     """Vectors as the signs of their rotated offsets from the centre, with three corrections each.
@@ -86,6 +89,11 @@ class Quantizer:
             )
 
 
+def _reaching(bounds: np.ndarray, score: float) -> np.ndarray:
+    """Which upper bounds reach a score, with room for rounding. One that overflowed always does."""
+    return ~(bounds < score * (1 - math.copysign(1e-9, score)))
+
+
 def _rerank(
     query: np.ndarray, vectors: np.ndarray, waiting: np.ndarray, bounds: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +111,7 @@ def _rerank(
         scores = np.concatenate([scores, *exact])
         best = np.lexsort((rows, -scores))[:k]
         rows, scores, stride = rows[best], scores[best], 4 * stride
-        waiting = waiting[bounds[waiting] >= scores[-1] - 1e-9 * abs(scores[-1])]
+        waiting = waiting[_reaching(bounds[waiting], scores[-1])]
     return rows, scores
 
 
@@ -115,11 +123,47 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
 
 
-def _dealt(table: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each stored row in one block of its side, and copy it for every block of the other."""
-    row_hash = F.xxhash64("_metadata.row_index", "vec_id")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    return table.withColumn(own, F.pmod(row_hash, blocks)).withColumn(other, copies)
+def _in_blocks(table: DataFrame, name: str, blocks: int) -> DataFrame:
+    """Deal the rows of a stored table to `blocks` at random, repeated rows too."""
+    return table.withColumn(name, F.pmod(F.xxhash64("_metadata.row_index", "vec_id"), blocks))
+
+
+def _copied(rows: DataFrame, name: str, blocks: range) -> DataFrame:
+    """A copy of each row for each of the other side's `blocks`."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+
+
+def _tiles(index: DataFrame, wave: range, asked: DataFrame, query_blocks: int) -> DataFrame:
+    """Both sides by `tile`, in which one index block of the `wave` meets one block of queries."""
+    searched = index.where(F.col("index_block").between(wave[0], wave[-1]))
+    return (
+        _copied(searched, "query_block", range(query_blocks))
+        .unionByName(_copied(asked, "index_block", wave), allowMissingColumns=True)
+        .withColumn("tile", F.col("query_block") * len(wave) + F.col("index_block"))
+        .drop("query_block", "index_block")
+    )
+
+
+def waves(blocks: int, first: int) -> Iterator[range]:
+    """All `blocks` in stretches that grow geometrically, starting with `first` of them."""
+    start, stop = 0, first
+    while start < blocks:
+        yield range(start, min(stop, blocks))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _with_last(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The queries with `last_score` and `last_id` of their k-th neighbour so far, or else nulls."""
+    last = best.where(F.col("rank") == k).selectExpr(
+        "query_id AS vec_id", "score AS last_score", "vec_id AS last_id"
+    )
+    return asked.join(last, "vec_id", "left")
 
 
 @dataclass(frozen=True)
@@ -174,6 +218,10 @@ class OneBitIndex:
         and ties go to the smaller id. A repeated row of the index is found as often as it occurs.
         Queries that share an id count as one, with the least vector. Queries that could not be
         indexed find nothing.
+
+        The index is searched in growing waves of blocks. A later wave reranks and returns only what
+        can displace a query's k-th neighbour so far, so the candidates that a query sends through
+        the shuffle grow with the logarithm of the index.
         """
         length = len(self.quantizer.centre)
         asked = _usable(queries, id_col, vector_col).where(F.size("vector") == length)
@@ -183,28 +231,27 @@ class OneBitIndex:
             max(fewest, math.ceil(side.count() * length / block_components))
             for side in (self.table, asked)
         )
-        tiles = (
-            _dealt(self.table, "index_block", index_blocks, "query_block", query_blocks)
-            .unionByName(
-                _dealt(asked, "query_block", query_blocks, "index_block", index_blocks),
-                allowMissingColumns=True,
-            )
-            .withColumn("tile", F.col("query_block") * index_blocks + F.col("index_block"))
-            .drop("query_block", "index_block")
-        )
+        index = _in_blocks(self.table, "index_block", index_blocks)
+        asked = _in_blocks(asked, "query_block", query_blocks)
         search_tiles = _TileSearch(self.quantizer, k, confidence)
-        schema = "query_id bigint, vec_id bigint, score double"
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            map_groups(tiles, "tile", search_tiles, schema, order=["vec_id"])
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+
+        def found(wave: range, searchers: DataFrame) -> DataFrame:
+            tiles = _tiles(index, wave, searchers, query_blocks)
+            schema = "query_id bigint, vec_id bigint, score double"
+            return map_groups(tiles, "tile", search_tiles, schema, order=["vec_id"])
+
+        first, *later = waves(index_blocks, fewest)
+        fresh = asked.selectExpr("*", "double(NULL) AS last_score", "bigint(NULL) AS last_id")
+        best = _ranked(found(first, fresh), k)
+        for wave in later:
+            best = stored(best)
+            best = _ranked(best.drop("rank").union(found(wave, _with_last(asked, best, k))), k)
+        return best
 
 
 @dataclass(frozen=True)
 class _TileSearch:
-    """Finds the best `k` of one block of the index for each query of one block."""
+    """Finds, per query of a tile, the best `k` rows that rank before its last neighbour so far."""
 
     quantizer: Quantizer
     k: int
@@ -222,9 +269,13 @@ class _TileSearch:
         codes = Codes(bits, *(index[name].to_numpy() for name in Codes._fields[1:]))
         queries = as_matrix(asked["vector"])
         estimates = self.quantizer.estimates(codes, queries)
-        for query_id, query, (estimate, error) in zip(
-            asked["vec_id"].to_numpy(), queries, estimates, strict=True
+        last_scores = asked["last_score"].fill_null(-np.inf).to_numpy()
+        last_ids = asked["last_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        for query_id, query, last_score, last_id, (estimate, error) in zip(
+            asked["vec_id"].to_numpy(), queries, last_scores, last_ids, estimates, strict=True
         ):
             bounds = estimate + self.confidence * error
-            rows, scores = _rerank(query, vectors, np.flatnonzero(ids != query_id), bounds, self.k)
-            yield np.full(len(rows), query_id), ids[rows], scores
+            waiting = np.flatnonzero((ids != query_id) & _reaching(bounds, last_score))
+            rows, scores = _rerank(query, vectors, waiting, bounds, self.k)
+            nearer = (scores > last_score) | (scores == last_score) & (ids[rows] < last_id)
+            yield np.full(nearer.sum(), query_id), ids[rows[nearer]], scores[nearer]

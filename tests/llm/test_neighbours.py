@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
-from skylag.llm.neighbours import OneBitIndex, Quantizer
+from skylag.llm import neighbours
+from skylag.llm.neighbours import OneBitIndex, Quantizer, waves
 from skylag.llm.queries import nearest_embeddings
+from skylag.llm.tasks import map_groups
+from skylag.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.made_up import frame
 
@@ -41,6 +44,28 @@ def test_recall_with_unequal_norms_an_offset_and_many_blocks(spark):
     assert recall(rows_of(found), matrix, range(40), 10) >= 0.98
 
 
+@pytest.mark.parametrize("blocks", [1, 4, 5, 32, 33, 5000])
+def test_waves_take_every_block_once(blocks):
+    assert [block for wave in waves(blocks, 4) for block in wave] == list(range(blocks))
+
+
+def test_later_waves_return_only_what_displaces_a_neighbour(spark, monkeypatch):
+    candidates = []
+
+    def counted(*arguments, **options):
+        candidates.append(materialize(map_groups(*arguments, **options)))
+        return candidates[-1].rows
+
+    monkeypatch.setattr(neighbours, "map_groups", counted)
+    matrix = np.random.default_rng(3).normal(size=(4000, 64)).astype(np.float32).astype(np.float64)
+    rows, blocks, queries, k = vectors(spark, enumerate(matrix.tolist())), 100, 40, 10
+    found = OneBitIndex.build(rows).search(
+        rows.where(f"vec_id < {queries}"), k, block_components=matrix.size // blocks
+    )
+    assert recall(rows_of(found), matrix, range(queries), k) >= 0.98
+    assert sum(wave.row_count for wave in candidates) < blocks * queries * k / 4
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     matrix = np.random.default_rng(2).normal(1, 1, (5000, 128))
     quantizer = Quantizer.fit(matrix, seed=0)
@@ -65,12 +90,20 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
-def test_among_many_copies_the_smallest_ids_are_found(spark):
+@pytest.mark.parametrize("components", [3000, 100])
+def test_among_many_copies_the_smallest_ids_are_found(spark, components):
     table = vectors(spark, [(number, [0.1, 0.7, 0.3]) for number in range(1000)])
-    found = OneBitIndex.build(table).search(table.where("vec_id = 1"), 3)
+    query = table.where("vec_id = 1")
+    found = OneBitIndex.build(table).search(query, 3, block_components=components)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_query_that_lacks_neighbours_takes_all_of_a_later_wave(spark):
+    table = vectors(spark, [(0, [1.0]), *((number, [-1.0 * number]) for number in range(1, 20))])
+    found = OneBitIndex.build(table).search(table.where("vec_id = 0"), 20, block_components=1)
+    assert rows_of(found, "rank", "vec_id") == [(number, number) for number in range(1, 20)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_candidates(spark, rows):
     table = vectors(spark, rows)
