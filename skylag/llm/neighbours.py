@@ -14,9 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.llm.tasks import Batches, Columns, cut_bytes, flat_bytes, map_batches, map_groups
+from skylag.files import SharedPath
+from skylag.llm.tasks import (
+    Batches,
+    Columns,
+    cut_bytes,
+    flat_bytes,
+    freeing_shuffles,
+    map_batches,
+    map_groups,
+)
 from skylag.llm.vectors import as_matrix, is_usable, sample_matrix, vector_column
-from skylag.scratch import gathered, stored
+from skylag.scratch import gathered, materialize, scratch_path, stored
 
 # A task holds one block of the index and one of queries, each with about this many components.
 BLOCK_COMPONENTS = 4_000_000
@@ -144,12 +153,12 @@ def _tiles(index: DataFrame, wave: range, asked: DataFrame, query_blocks: int) -
     )
 
 
-def waves(blocks: int, first: int) -> Iterator[range]:
-    """All `blocks` in stretches that grow geometrically, starting with `first` of them."""
+def waves(blocks: int, first: int, longest: int) -> Iterator[range]:
+    """All `blocks` in stretches that grow geometrically from `first` of them to `longest`."""
     start, stop = 0, first
     while start < blocks:
         yield range(start, min(stop, blocks))
-        start, stop = stop, stop * _WAVE_GROWTH
+        start, stop = stop, min(stop * _WAVE_GROWTH, stop + longest)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -221,16 +230,17 @@ class OneBitIndex:
 
         The index is searched in growing waves of blocks. A later wave reranks and returns only what
         can displace a query's k-th neighbour so far, so the candidates that a query sends through
-        the shuffle grow with the logarithm of the index.
+        the shuffle grow with the logarithm of the index. Waves stop growing when their tiles hold
+        twice as many rows as the index, and each frees its shuffle files before the next begins.
         """
-        length = len(self.quantizer.centre)
+        spark, length = queries.sparkSession, len(self.quantizer.centre)
         asked = _usable(queries, id_col, vector_col).where(F.size("vector") == length)
         asked = stored(gathered(asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))))
-        fewest = math.isqrt(2 * asked.sparkSession.sparkContext.defaultParallelism)
-        index_blocks, query_blocks = (
-            max(fewest, math.ceil(side.count() * length / block_components))
-            for side in (self.table, asked)
-        )
+        # Small inputs are cut finer than memory asks for, so that every core gets a tile or two.
+        fewest = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+        block_rows = block_components / length
+        index_blocks = max(math.ceil(self.table.count() / block_rows), fewest)
+        query_blocks = math.ceil(max(asked.count() / block_rows, fewest**2 / index_blocks))
         index = _in_blocks(self.table, "index_block", index_blocks)
         asked = _in_blocks(asked, "query_block", query_blocks)
         search_tiles = _TileSearch(self.quantizer, k, confidence)
@@ -240,11 +250,14 @@ class OneBitIndex:
             schema = "query_id bigint, vec_id bigint, score double"
             return map_groups(tiles, "tile", search_tiles, schema, order=["vec_id"])
 
-        first, *later = waves(index_blocks, fewest)
+        first, *later = waves(index_blocks, fewest, max(fewest, index_blocks // query_blocks))
         fresh = asked.selectExpr("*", "double(NULL) AS last_score", "bigint(NULL) AS last_id")
-        best = _ranked(found(first, fresh), k)
-        for wave in later:
-            best = stored(best)
+        best, folder = _ranked(found(first, fresh), k), scratch_path(spark, "neighbours")
+        for number, wave in enumerate(later):
+            with freeing_shuffles(spark):
+                best = materialize(best, f"{folder}/{number}").rows
+            if number:
+                SharedPath(spark, f"{folder}/{number - 1}").remove()
             best = _ranked(best.drop("rank").union(found(wave, _with_last(asked, best, k))), k)
         return best
 

@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skylag.session import share_package, shuffle_partitions
+from skylag.session import overridden, share_package, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,6 +33,11 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this, a write frees its shuffle files as it ends, not at a garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

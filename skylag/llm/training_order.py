@@ -24,16 +24,19 @@ from pyspark.sql import functions as F
 from skylag.files import SharedPath
 from skylag.llm.odd_sketch import scramble
 from skylag.llm.positions import with_positions
-from skylag.llm.tasks import Batches, Columns, column_function, cut_bytes, map_batches
+from skylag.llm.tasks import (
+    Batches,
+    Columns,
+    column_function,
+    cut_bytes,
+    freeing_shuffles,
+    map_batches,
+)
 from skylag.scratch import materialize
-from skylag.session import overridden
 
 _ROUNDS = 8
 _SLOTS_AT_ONCE = 2048
 
-# With this, a write frees its shuffle files when it ends, not at some later garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # Arrow's names for the file systems that Spark calls otherwise.
 _ARROW_SCHEMES = {"": "file", "s3a": "s3", "s3n": "s3"}
 
@@ -174,7 +177,7 @@ def write_training_order(
     own = ["slot", "shard", "byte_offset", "n_tokens"]
     others = [f"`{name.replace('`', '``')}`" for name in sequences.drop("ids", *own).columns]
     about = F.struct(n_tokens.cast("bigint").alias("n_tokens"), *others)
-    with overridden(spark, _FREE_SHUFFLE_FILES):
+    with freeing_shuffles(spark):
         staged = sequences.select(ids.alias("ids"), about.alias("about"))
         numbered, total = with_positions(staged, compression="zstd")
     shards = Shards(target.uri(), key, total, window, id_type, pad_id, per_shard)
@@ -194,7 +197,7 @@ def write_training_order(
             .sortWithinPartitions("slot")
         )
         receipts = map_batches(ranged, shards._write, "written bigint")
-        with overridden(spark, _FREE_SHUFFLE_FILES):
+        with freeing_shuffles(spark):
             written += materialize(receipts, written=F.sum("written")).metrics["written"]
     if written != total:
         raise RuntimeError(f"wrote {written} of {total} sequences")

@@ -46,24 +46,43 @@ def test_recall_with_unequal_norms_an_offset_and_many_blocks(spark):
 
 @pytest.mark.parametrize("blocks", [1, 4, 5, 32, 33, 5000])
 def test_waves_take_every_block_once(blocks):
-    assert [block for wave in waves(blocks, 4) for block in wave] == list(range(blocks))
+    assert [block for wave in waves(blocks, 4, 100) for block in wave] == list(range(blocks))
+    assert max(map(len, waves(blocks, 4, 100))) <= 100
+
+
+@pytest.fixture
+def rows_by_wave(spark, monkeypatch):
+    """Search 4000 vectors, check the recall, and count the rows into and out of each wave."""
+    taken, returned = [], []
+
+    def counted(tiles, *arguments, **options):
+        candidates = materialize(map_groups(tiles, *arguments, **options))
+        taken.append(tiles.count())
+        returned.append(candidates.row_count)
+        return candidates.rows
+
+    def search(blocks, queries, k):
+        matrix = np.random.default_rng(3).standard_normal((4000, 64), np.float32).astype(float)
+        rows = vectors(spark, enumerate(matrix.tolist()))
+        found = OneBitIndex.build(rows).search(
+            rows.where(f"vec_id < {queries}"), k, block_components=matrix.size // blocks
+        )
+        assert recall(rows_of(found), matrix, range(queries), k) >= 0.98
+        return taken, returned
 
+    monkeypatch.setattr(neighbours, "map_groups", counted)
+    return search
 
-def test_later_waves_return_only_what_displaces_a_neighbour(spark, monkeypatch):
-    candidates = []
 
-    def counted(*arguments, **options):
-        candidates.append(materialize(map_groups(*arguments, **options)))
-        return candidates[-1].rows
+def test_few_queries_move_the_index_once_and_return_few_candidates(rows_by_wave):
+    taken, returned = rows_by_wave(blocks=100, queries=40, k=10)
+    assert sum(taken) == 4000 + 100 * 40
+    assert sum(returned) < 100 * 40 * 10 / 4
 
-    monkeypatch.setattr(neighbours, "map_groups", counted)
-    matrix = np.random.default_rng(3).normal(size=(4000, 64)).astype(np.float32).astype(np.float64)
-    rows, blocks, queries, k = vectors(spark, enumerate(matrix.tolist())), 100, 40, 10
-    found = OneBitIndex.build(rows).search(
-        rows.where(f"vec_id < {queries}"), k, block_components=matrix.size // blocks
-    )
-    assert recall(rows_of(found), matrix, range(queries), k) >= 0.98
-    assert sum(wave.row_count for wave in candidates) < blocks * queries * k / 4
+
+def test_many_queries_keep_each_wave_to_about_twice_the_index(rows_by_wave):
+    taken, _ = rows_by_wave(blocks=16, queries=1000, k=5)
+    assert max(taken) < 2.2 * 4000 < sum(taken) / 3
 
 
 def test_estimates_are_unbiased_and_within_their_bounds():
