@@ -1,5 +1,6 @@
 """Picking the extreme rows of every group without gathering any group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from skylag.operators.joins import likely_matches, lookup_join
 from skylag.scratch import gathered, materialize, stored
 
+SORTED_ROWS_PER_TASK = 250_000
+
 
 def newest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Sequence[str] = ()
@@ -20,7 +23,10 @@ def newest(
 
 
 def least(rows: DataFrame, key: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
-    """Per key, the `order` columns of the row that is least in them, and further aggregates."""
+    """Per key, the `order` columns of the row that is least in them, and further aggregates.
+
+    Every task sorts all the rows it is given. For the rows of a large scan, use `least_of_many`.
+    """
     extras = [value.alias(name) for name, value in also.items()]
     winners = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("winner"), *extras)
     return winners.select(*key, "winner.*", *also)
@@ -41,3 +47,22 @@ def rows_at_minimum(rows: DataFrame, key: Sequence[str], measure: str) -> DataFr
     if not minima.fits_broadcast:
         rows = stored(gathered(likely_matches(rows, minima, at_minimum)))
     return lookup_join(rows, minima, at_minimum, "left_semi").select(*rows.columns)
+
+
+def least_of_many(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **also: Column
+) -> DataFrame:
+    """Like `least`, for more rows than their tasks should sort. They are scanned repeatedly.
+
+    The key and the first `order` column, a number, must not be null. A sieve passes the rows at
+    their group's minimum of that number and a few others. Only those are sorted, in as many even
+    shares as their count calls for, so ties and copies overload no task. `also` sees all rows.
+    """
+    minima = materialize(group_minima(rows, key, order[0]))
+    likely = materialize(likely_matches(rows.select(*key, *order), minima, [*key, order[0]]))
+    tasks = max(1, math.ceil(likely.row_count / SORTED_ROWS_PER_TASK))
+    winners = least(likely.numbered("row_no").repartition(tasks, "row_no"), key, order)
+    if not also:
+        return winners
+    extras = rows.groupBy(*key).agg(*(value.alias(name) for name, value in also.items()))
+    return winners.join(extras.hint("merge"), list(key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.text import flight_label
 from skylag.functions.times import hour_of
-from skylag.operators.extremes import least
+from skylag.operators.extremes import least, least_of_many
 from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import answer_trips
 from skylag.operators.joins import lookup_join
@@ -20,7 +20,7 @@ from skylag.operators.legs import (
     serving_trips,
 )
 from skylag.schema import ROUTE
-from skylag.scratch import materialize
+from skylag.scratch import materialize, stored
 from skylag.sources.tables import read_table
 
 ANY_YEAR = TripRules(first_day=date.min, last_day=date.max)
@@ -35,15 +35,19 @@ PRIOR_FLIGHTS = 50
 PREFERENCE = ["expected_delay", "crs_dep_time", "unique_carrier", "flight_num"]
 
 
-def with_expected_delay(timetable: DataFrame, rules: TripRules = ANY_YEAR) -> DataFrame:
+def with_expected_delay(
+    timetable: DataFrame, rules: TripRules = ANY_YEAR, *, wanted: DataFrame | None = None
+) -> DataFrame:
     """Add `expected_delay` to candidate legs, learned from the months before their trip starts.
 
     It is what a model that is trained anew on the first of every month would have said.
+    It learns from the whole timetable, even if only a `wanted` part of it is to be returned.
     """
     cell = [*LEVELS[-1], "month"]
     trip_month = F.unix_date(F.trunc(connection(rules)["travel_date"], "month"))
     minute = F.col("crs_dep_time")
-    legs = timetable.withColumns({"hour": hour_of(minute), "month": trip_month})
+    times = {"hour": hour_of(minute), "month": trip_month}
+    legs = timetable.withColumns(times)
     # A flight at the split time is listed as both kinds of leg but must be learned from once.
     outcome = F.when((F.col("leg") == FIRST) | (minute > rules.split_minute), F.col("arr_delay"))
     # A leg teaches in the month it flies, and asks in the month in which its trip starts.
@@ -65,18 +69,21 @@ def with_expected_delay(timetable: DataFrame, rules: TripRules = ANY_YEAR) -> Da
         flights = F.zeroifnull(F.sum("flights").over(before))
         estimate = (minutes + PRIOR_FLIGHTS * estimate) / (flights + PRIOR_FLIGHTS)
     model = materialize(cells.select(*cell, estimate.alias("expected_delay")))
-    return lookup_join(legs, model, cell).select(*timetable.columns, "expected_delay")
+    asking = legs if wanted is None else wanted.withColumns(times)
+    return lookup_join(asking, model, cell).select(*timetable.columns, "expected_delay")
 
 
 def bookable_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """The scheduled flights that serve the requests, with their `expected_delay`.
 
     Flights that were cancelled in the end are among them, since nobody knew that when booking.
+    The legs are written after each lookup, so that no task holds more than one broadcast table.
     """
     timetable = candidate_legs(flights, ANY_YEAR).dropna(
         subset=[*ROUTE, "unique_carrier", "flight_num"]
     )
-    return serving_trips(with_expected_delay(timetable), requests, ANY_YEAR)
+    serving = stored(serving_trips(timetable, requests, ANY_YEAR))
+    return stored(with_expected_delay(timetable, wanted=serving))
 
 
 def learn_itinerary_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +93,7 @@ def learn_itinerary_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "itinerary_requests")
     legs = bookable_legs(read_table(spark, data_dir, "flights"), requests)
-    best = least(legs, SLOT, PREFERENCE)
+    best = least_of_many(legs, SLOT, PREFERENCE)
     label = flight_label(F.col("unique_carrier"), F.col("flight_num")).alias("flight")
     depart = scheduled_departure().alias("depart")
     chosen = materialize(best.select(*SLOT, label, depart, "expected_delay"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag import watchlist
 from skylag.functions.conditions import is_listed
-from skylag.operators.extremes import group_minima, least
+from skylag.operators.extremes import group_minima, least_of_many
 from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import (
     ITINERARY_STORE,
@@ -176,7 +176,8 @@ class RequestAnswers(UpdatingJob):
 
     @cached_property
     def _best(self) -> Materialized:
-        earliest = least(usable_legs(self.flights, self.rules), SLOT, ["arr_delay", "crs_dep_time"])
+        legs = usable_legs(self.flights, self.rules)
+        earliest = least_of_many(legs, SLOT, ["arr_delay", "crs_dep_time"])
         details = {"depart": scheduled_departure(), "delay": F.col("arr_delay")}
         return materialize(earliest.withColumns(details).select(*SLOT, *details), self._best_path)
 

@@ -1,11 +1,14 @@
 """The properties of plans that matter on large and lopsided data."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter, GroupedData
 from pyspark.sql import functions as F
 
 from skylag.catalog import table_jobs
+from skylag.operators import extremes
 from skylag.operators.extremes import rows_at_minimum
 from skylag.operators.itineraries import answer_trips
 from skylag.operators.joins import likely_matches, lookup_join, tiled_join
@@ -20,7 +23,7 @@ from skylag.streaming.flights import DistinctMessages
 from skylag.streaming.itineraries import ItineraryStore
 from skylag.streaming.rankings import Rankings
 from tests.compare import assert_matches_sql, assert_same_table, rows_of, stated_sql
-from tests.made_up import deliver, flight, frame, message
+from tests.made_up import deliver, flight, frame, message, write_tables
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,6 +37,35 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def sorted_loads(monkeypatch, plan):
+    """How many rows each task has to sort in order to find the least row of every group."""
+    loads, agg = [], GroupedData.agg
+
+    def watched(groups, *values):
+        result = agg(groups, *values)
+        if plan(result).count("SortAggregate") > plan(groups._df).count("SortAggregate"):
+            tasks = groups._df.groupBy(F.spark_partition_id()).count()
+            loads.extend(count for _, count in rows_of(tasks))
+        return result
+
+    monkeypatch.setattr(GroupedData, "agg", watched)
+    return loads
+
+
+@pytest.fixture
+def busy_route_dir(tmp_path):
+    """Two days with 400 first legs each, ten of them by the best carrier. One day is asked for."""
+    # These flights are made up for the test.
+    flights = [
+        flight(flight_date=day, unique_carrier=f"C{n % 40}", flight_num=str(n), arr_delay=delay)
+        for day in ("2008-03-31", "2008-04-03")
+        for n, delay in enumerate([str(minutes) for minutes in range(40)] * 10)
+    ]
+    request = (1, datetime(2008, 4, 1), "BOS", "ATL", "LAX", date(2008, 4, 3))
+    return write_tables(tmp_path, flights=flights, itinerary_requests=[request])
+
+
 def test_ranking_reads_two_columns_and_sorts_only_its_leaders(spark, dirty_dir, plan):
     text = plan(carrier_ranking(spark, dirty_dir))
     assert "ReadSchema: struct<unique_carrier:string,arr_delay:string>" in text
@@ -117,6 +149,41 @@ def test_rows_are_scanned_twice_when_their_minima_are_too_large(spark):
     assert scanned.value == 2 * 5000
 
 
+@pytest.mark.parametrize(
+    ("name", "days"), [("learn_itinerary_choice", 1), ("stream_request_answers", 2)]
+)
+def test_only_flights_that_can_win_are_sorted(spark, busy_route_dir, sorted_loads, name, days):
+    assert rows_of(table_jobs()[name](spark, busy_route_dir), "status") == [("no_second_leg",)]
+    assert sum(sorted_loads) == 10 * days
+
+
+def test_choosing_flights_holds_one_broadcast_at_a_time(spark, busy_route_dir, monkeypatch, plan):
+    broadcasts, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        broadcasts.append(plan(writer._df).count(") BroadcastExchange"))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    table_jobs()["learn_itinerary_choice"](spark, busy_route_dir)
+    assert max(broadcasts) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_tied_copies_are_sorted_in_even_shares(spark, monkeypatch, sorted_loads, settings):
+    rows = spark.range(6000, numPartitions=1).selectExpr(
+        "if(id < 5000, 0, id % 50) AS key",
+        "if(id < 5000, 0, id % 7) AS delay",
+        "if(id < 5000, 'copy', nullif(string(id % 11), '3')) AS label",
+    )
+    choice = rows, ["key"], ["delay", "label"]
+    monkeypatch.setattr(extremes, "SORTED_ROWS_PER_TASK", 500)
+    with overridden(spark, settings):
+        winners = extremes.least_of_many(*choice, options=F.count("*")).toArrow()
+    assert sum(sorted_loads) > 5000 and max(sorted_loads) < 650
+    assert_same_table(winners, extremes.least(*choice, options=F.count("*")).toArrow())
+
+
 def test_much_asked_trip_is_spread_over_tasks(spark):
     requests = spark.range(60_000, numPartitions=16).selectExpr(
         "id AS request_id",
