@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.text import flight_label
 from skylag.functions.times import hour_of
-from skylag.operators.extremes import least, least_of_many
+from skylag.operators.extremes import least_of_many
 from skylag.operators.fields import scheduled_departure
 from skylag.operators.itineraries import answer_trips
 from skylag.operators.joins import lookup_join
@@ -107,7 +107,7 @@ def itinerary_choice_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     one other arrived.
     """
     requests = read_table(spark, data_dir, "itinerary_requests")
-    choices = least(
+    choices = least_of_many(
         bookable_legs(read_table(spark, data_dir, "flights"), requests),
         SLOT,
         [*PREFERENCE, "arr_delay"],

@@ -157,6 +157,12 @@ def test_only_flights_that_can_win_are_sorted(spark, busy_route_dir, sorted_load
     assert sum(sorted_loads) == 10 * days
 
 
+def test_backtest_sorts_few_flights_but_compares_with_all(spark, busy_route_dir, sorted_loads):
+    months = table_jobs()["itinerary_choice_backtest"](spark, busy_route_dir)
+    assert rows_of(months, "choice_count", "recommended_delay", "random_delay") == [(1, 0.0, 19.5)]
+    assert sum(sorted_loads) == 10
+
+
 def test_choosing_flights_holds_one_broadcast_at_a_time(spark, busy_route_dir, monkeypatch, plan):
     broadcasts, parquet = [], DataFrameWriter.parquet
 
